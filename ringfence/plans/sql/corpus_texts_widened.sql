@@ -1,0 +1 @@
+SELECT chunked_text, 128 AS dimension FROM corpus

@@ -1,0 +1,10 @@
+WITH records AS (
+    SELECT file_name, export_no, unnest(regexp_extract_all(csv_text, '(?:"[^"]*(?:"|$)|[^"\n])+')[2:]) AS record FROM chunk_files
+), split AS (
+    SELECT *, [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
+               FOR f IN regexp_extract_all(';' || record, ';((?:"[^"]*(?:"|$)|[^";])*)', 1)] AS fields
+    FROM records
+)
+SELECT file_name, export_no, len(fields) = 4 AS well_formed,
+       fields[1] AS path, fields[2] AS chunked_text, fields[3] AS chunk_id, fields[4] AS departments
+FROM split

@@ -1,0 +1 @@
+SELECT DISTINCT ON (request_id) * FROM endpoint_replies
