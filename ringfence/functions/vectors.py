@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Thinner matrix products are limited by memory speed.
+_MIN_PRODUCT_ROWS = 128
+
 
 def is_usable(embedding: str, dimension: int) -> Column:
     """Whether the vector has ``dimension`` elements, none of them null, NaN or infinite. Never null."""
@@ -55,7 +60,30 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
-def product_error(squared_lengths: np.ndarray, dimension: int, dtype: type = np.float64) -> np.ndarray:
-    """How far a distance taken from a matrix product can be off, given the two squared lengths' sum."""
-    precision = np.finfo(dtype)
-    return 4 * (dimension + 4) * (float(precision.eps) * squared_lengths + float(precision.tiny))
+class RoughDistances:
+    """Squared distances between the rows of two matrices from one matrix product, with a bound on their error.
+
+    Single precision is used unless the vectors are too long for it.
+    """
+
+    def __init__(self, left: np.ndarray, right: np.ndarray):
+        self._left_norms, self._right_norms = squared_norms(left), squared_norms(right)
+        dtype = np.float32 if self._left_norms.max() + self._right_norms.max() < 1e30 else np.float64
+        self._precision = np.finfo(dtype)
+        self._left = np.hstack([left, self._left_norms[:, None], np.ones((len(left), 1))], dtype=dtype)
+        self._right = np.hstack([-2 * right, np.ones((len(right), 1)), self._right_norms[:, None]], dtype=dtype)
+
+    def slices(
+        self, left_rows: np.ndarray | None = None, right_rows: np.ndarray | slice = slice(None), size: int = 2**19
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For a few left rows at a time: their numbers, their distances to the right rows, and their error bounds."""
+        left_rows = np.arange(len(self._left)) if left_rows is None else left_rows
+        if not len(left_rows):
+            return
+        right, longest = self._right[right_rows].T, self._right_norms[right_rows].max()
+        width, n_right = right.shape
+        step = max(size // n_right, _MIN_PRODUCT_ROWS)
+        for start in range(0, len(left_rows), step):
+            rows = left_rows[start : start + step]
+            unit = float(self._precision.eps) * (self._left_norms[rows] + longest) + float(self._precision.tiny)
+            yield rows, self._left[rows] @ right, 2 * (width + 4) * unit

@@ -9,6 +9,7 @@ join, so access is never approximate. All other searches are small and stay exac
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,6 +25,8 @@ from ringfence.operators.scoring import Ranking
 from ringfence.session import materialize
 
 MIN_SCANNED_ROWS = 256
+# A label is broad if it fills the average cell with this many chunks. Smaller ones are faster searched whole.
+BROAD_ROWS_PER_CELL = 32
 MAX_BROAD_LABELS = 255
 TUNING_SEARCHES = 160
 _WHOLE_INDEX = 0
@@ -56,7 +59,7 @@ class CellMap:
             .agg(F.sum("n_chunks").alias("n"), (F.grouping("departments") == 1).alias("whole"))
             .groupBy("whole", "departments")
             .agg(F.sum("n").alias("total"), F.collect_list(F.array("cell", "n")).alias("cells"))
-            .where(f"whole OR (departments IS NOT NULL AND total > {2 * MIN_SCANNED_ROWS})")
+            .where(f"whole OR (departments IS NOT NULL AND total > {BROAD_ROWS_PER_CELL * len(centres)})")
             .orderBy(F.desc("whole"), F.desc("total"), "departments")
             .limit(1 + MAX_BROAD_LABELS)
             .toArrow()
@@ -76,6 +79,11 @@ class CellMap:
         return ahead
 
 
+def cell_count(n_chunks: int) -> int:
+    """How many cells an index gets. Batches of queries do best with fewer, larger cells than single lookups."""
+    return max(16, math.isqrt(n_chunks) // 4)
+
+
 def count_cells(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("departments", "cell").agg(F.count("*").alias("n_chunks"))
 

@@ -8,7 +8,7 @@ centre with matrix products, and a small aggregate adds the sums up.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.vectors import paired_distances, product_error, squared_norms, to_matrix
+from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix
 
 # Centres are collected and broadcast, so they hold at most this many numbers (64 MiB).
 MAX_CENTRE_VALUES = 2**23
+# Counting moved rows doubles the work of a pass, and the first passes hardly ever settle.
+_UNCHECKED_PASSES = 3
 
 
 @dataclass(frozen=True)
@@ -33,10 +35,19 @@ class Clustering:
     means: np.ndarray
 
 
+def square_root(n_rows: int) -> int:
+    return math.isqrt(n_rows - 1) + 1
+
+
 def cluster(
-    vectors: DataFrame, n_centres: int | None = None, *, parts: int = 1, max_moved: float = 0.04, max_passes: int = 50
+    vectors: DataFrame,
+    n_centres: int | Callable[[int], int] = square_root,
+    *,
+    parts: int = 1,
+    max_moved: float = 0.045,
+    max_passes: int = 50,
 ) -> Clustering:
-    """Cluster the usable ``embedding`` column, by default around the square root of its row count.
+    """Cluster the usable ``embedding`` column. ``n_centres`` may be a function of the row count.
 
     Passes go on until at most the share ``max_moved`` of the rows lie nearer to another cluster's
     mean than to their own, or ``max_passes`` are done. ``vectors`` should be cheap to read again.
@@ -46,8 +57,9 @@ def cluster(
     centres = split_parts(seeds, parts)
     result = Clustering(centres, centres)
     for number in range(max_passes if len(seeds) else 0):
-        means, moved = _lloyd_pass(vectors, result.means, result.centres if number else None)
-        if number and moved <= max_moved:
+        may_stop = number >= _UNCHECKED_PASSES
+        means, moved = _lloyd_pass(vectors, result.means, result.centres if may_stop else None)
+        if may_stop and moved <= max_moved:
             break
         result = Clustering(result.means, means)
     return result
@@ -77,19 +89,13 @@ def with_cells(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None
 def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The nearest centre of each row. Close calls are settled exactly, so equal rows always agree."""
     nearest = np.empty(len(matrix), dtype=np.int64)
-    norms = squared_norms(centres)
-    factors = -2 * centres.T
-    step = max(1, 2**18 // len(centres))
-    for start in range(0, len(matrix), step):
-        rows = matrix[start : start + step]
-        scores = rows @ factors
-        scores += norms
-        ceiling = scores.min(axis=1) + product_error(squared_norms(rows) + norms.max(), rows.shape[1])
-        at_row, at_centre = np.divmod(np.flatnonzero(scores <= ceiling[:, None]), len(centres))
-        if len(at_row) > len(rows):
-            order = np.lexsort((paired_distances(rows, at_row, centres, at_centre), at_row))
-            at_centre = at_centre[order][np.searchsorted(at_row, np.arange(len(rows)))]
-        nearest[start : start + step] = at_centre
+    for rows, scores, errors in RoughDistances(matrix, centres).slices():
+        ceilings = (scores.min(axis=1) + 2 * errors).astype(scores.dtype)
+        at_row, at_centre = np.divmod(np.flatnonzero(scores <= ceilings[:, None]), len(centres))
+        contested = np.bincount(at_row)[at_row] > 1
+        distances = np.zeros(len(at_row))
+        distances[contested] = paired_distances(matrix, rows[at_row[contested]], centres, at_centre[contested])
+        nearest[rows] = at_centre[np.lexsort((distances, at_row))][np.searchsorted(at_row, np.arange(len(rows)))]
     return nearest
 
 
@@ -100,13 +106,13 @@ def split_parts(matrix: np.ndarray, parts: int) -> np.ndarray:
     return np.ascontiguousarray(padded.reshape(len(matrix), parts, width).swapaxes(0, 1))
 
 
-def _seeds(vectors: DataFrame, n_centres: int | None) -> np.ndarray:
+def _seeds(vectors: DataFrame, n_centres: int | Callable[[int], int]) -> np.ndarray:
     """Distinct vectors to start from: those with the smallest hashes, so that runs repeat."""
     drawn = vectors.withColumn("draw", F.xxhash64("embedding"))
     n_rows, n_distinct, dimension = drawn.selectExpr("count(*)", "approx_count_distinct(draw)", "max(size(embedding))").first()
     if not n_rows:
         return np.empty((0, 0))
-    wanted = min(n_centres or math.isqrt(n_rows - 1) + 1, MAX_CENTRE_VALUES // dimension)
+    wanted = min(n_centres(n_rows) if callable(n_centres) else n_centres, MAX_CENTRE_VALUES // dimension)
     share = (2 * wanted + 64) / n_distinct
     seeds = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).dropDuplicates(["draw"]).orderBy("draw").limit(wanted)
     return to_matrix(seeds.toArrow()["embedding"])
@@ -125,7 +131,8 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray |
             for part, rows in enumerate(split_parts(to_matrix(batch["embedding"]), parts)):
                 cells = nearest_centre(rows, now[part])
                 moved = cells != (cells if before is None else nearest_centre(rows, before[part]))
-                np.add.at(totals[part], cells, np.column_stack([rows, np.ones(len(rows)), moved]))
+                for column, values in enumerate([*rows.T, np.ones(len(rows)), moved]):
+                    totals[part, :, column] += np.bincount(cells, values, n_centres)
         places = np.flatnonzero(totals)
         yield pa.record_batch({"place": places, "value": totals.ravel()[places]})
 

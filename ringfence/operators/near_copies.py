@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.text import digest
-from ringfence.functions.vectors import paired_distances, product_error, squared_norms, to_matrix
+from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix
 from ringfence.operators.joins import lookup
 from ringfence.operators.kmeans import cluster, nearest_centre
-from ringfence.operators.tiles import TILE_ROWS, map_tiles, matching_rows
+from ringfence.operators.tiles import TILE_ROWS, Matches, map_tiles
 from ringfence.session import materialize
 
 
@@ -60,17 +60,15 @@ def _cells_within(points: DataFrame, centres: np.ndarray, margin: float) -> Colu
 
     def choose(embeddings: pa.Array) -> pa.Array:
         matrix, centres = to_matrix(embeddings), shared.value
-        homes, norms = nearest_centre(matrix, centres), squared_norms(centres)
+        homes = nearest_centre(matrix, centres)
         rows, cells = [np.arange(len(matrix))], [homes]
-        step = max(1, 2**20 // len(centres))
-        for start in range(0, len(matrix), step):
-            home = homes[start : start + step, None]
-            scores = norms - 2 * matrix[start : start + step] @ centres.T
-            between = np.sqrt(np.maximum(norms + norms[home] - 2 * centres[home[:, 0]] @ centres.T, 0))
-            close = scores - np.take_along_axis(scores, home, axis=1) <= 2 * margin * between
-            np.put_along_axis(close, home, False, axis=1)
-            at_row, at_cell = np.nonzero(close)
-            rows.append(at_row + start)
+        between_centres = RoughDistances(centres, centres).slices(homes)
+        for (some, scores, errors), (_, spans, _) in zip(RoughDistances(matrix, centres).slices(), between_centres):
+            scores -= (scores.min(axis=1) + 2 * errors)[:, None]
+            close = scores <= 2 * margin * np.sqrt(np.abs(spans))
+            np.put_along_axis(close, homes[some, None], False, axis=1)
+            at_row, at_cell = np.divmod(np.flatnonzero(close), len(centres))
+            rows.append(some[at_row])
             cells.append(at_cell)
         rows, cells = np.concatenate(rows), np.concatenate(cells)
         offsets = np.concatenate([[0], np.cumsum(np.bincount(rows))]).astype(np.int32)
@@ -85,16 +83,14 @@ def _close_pairs(left: pa.Table, right: pa.Table, max_distance: float) -> pa.Tab
         return np.split(both.dictionary_encode(null_encoding="encode").indices.to_numpy(), [len(left)])
 
     ours, theirs = to_matrix(left["embedding"]), to_matrix(right["embedding"])
-    our_norms, their_norms = squared_norms(ours), squared_norms(theirs)
+    rough, found = RoughDistances(ours, theirs), []
     our_labels, their_labels = codes("departments")
-    found = []
-    for visitors, residents in matching_rows(*codes("patch")):
-        factors = -2 * theirs[residents].T
-        for some in np.array_split(visitors, math.ceil(len(visitors) * len(residents) / 2**20)):
-            margin = product_error(our_norms[some] + their_norms[residents].max(), ours.shape[1])
-            close = ours[some] @ factors + their_norms[residents] <= (max_distance + margin - our_norms[some])[:, None]
-            at_visitor, at_resident = np.nonzero(close & (our_labels[some, None] != their_labels[residents]))
-            found.append((some[at_visitor], residents[at_resident]))
+    for visitors, residents in Matches.of(*codes("patch")).groups():
+        for some, scores, errors in rough.slices(visitors, residents):
+            close = np.flatnonzero(scores <= (max_distance + errors).astype(scores.dtype)[:, None])
+            at_left, at_right = some[close // len(residents)], residents[close % len(residents)]
+            differ = our_labels[at_left] != their_labels[at_right]
+            found.append((at_left[differ], at_right[differ]))
     at_left, at_right = map(np.concatenate, zip(*found))
     distances = paired_distances(ours, at_left, theirs, at_right)
     pairs = pa.table({"one": left["point"].take(at_left), "other": right["point"].take(at_right), "distance": distances})

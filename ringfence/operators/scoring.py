@@ -1,8 +1,8 @@
-"""The task-side step of the nearest-neighbour join: score one block of chunks against some queries.
+"""The task-side step of the nearest-neighbour join: score blocks of chunks against some queries.
 
-A single-precision matrix product shortlists each query's nearest visible chunks, with a margin
-that covers its error. Only the shortlist gets exact distances, so results do not depend on how
-rows fall into blocks.
+Single-precision matrix products shortlist each query's nearest visible chunks, with a margin that
+covers their error. Only the shortlist gets exact distances, so results do not depend on how rows
+fall into blocks.
 """
 
 from __future__ import annotations
@@ -14,11 +14,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ringfence.functions.vectors import paired_distances, product_error, squared_norms, to_matrix
-from ringfence.operators.tiles import matching_rows
+from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix
+from ringfence.operators.tiles import Matches
 
-_SCORES_AT_ONCE = 2**21
-_SINGLE_PRECISION_LIMIT = 1e30
+_SCORES_AT_ONCE = 2**20
+_CANDIDATES_AT_ONCE = 2**21
+# Up to this many pairs are cheaper to measure one by one than through a matrix product.
+_FEW_PAIRS = 128
+
+# Query rows, chunk rows, and a lower bound of each pair's distance.
+Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -51,17 +56,18 @@ class _AllowedValues:
         return pc.index_in(column, self._values).fill_null(len(self._values)).to_numpy()
 
     def allows(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        distinct, inverse = np.unique(codes, return_inverse=True)
-        pairs = self._pair(queries[:, None], distinct)
+        """Pair by pair, or as a matrix if ``queries`` is a column vector."""
+        distinct, inverse = np.unique(codes, return_inverse=True) if queries.ndim == 2 else (codes, slice(None))
+        pairs = self._pair(queries, distinct)
         listed = self._pairs[np.searchsorted(self._pairs, pairs)] == pairs
-        return (listed | ~self.is_set[queries, None])[:, inverse]
+        return (listed | ~self.is_set[queries])[..., inverse]
 
     def _pair(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
         return queries.astype(np.int64) * (len(self._values) + 1) + codes
 
 
 class BlockScorer:
-    """Finds the nearest visible chunks of a table of queries in a sequence of chunk blocks.
+    """Finds the nearest visible chunks of a table of queries in one sequence of chunk blocks.
 
     The queries have ``query_id``, ``embedding``, an optional ``as_of``, and for each of ``columns``
     a list of allowed values or null. The first list that is set picks a query's chunks, and the
@@ -70,28 +76,33 @@ class BlockScorer:
 
     def __init__(self, queries: pa.Table, columns: Iterable[str], ranking: Ranking):
         self._ranking = ranking
+        self._tie_width = 0 if ranking.decimals is None else 2 * 10.0**-ranking.decimals
         self._ids = queries["query_id"]
         self._vectors = to_matrix(queries["embedding"])
-        self._norms = squared_norms(self._vectors)
         self._as_of = queries["as_of"].to_numpy() if "as_of" in queries.column_names else None
         self._allowed = {name: _AllowedValues(queries[name].combine_chunks()) for name in columns}
-        self._n_lists = np.zeros(len(queries), dtype=int)
+        n_lists = np.zeros(len(queries), dtype=int)
         self._leads = {}
         for name, allowed in self._allowed.items():
-            leading = self._n_lists[allowed.queries] == 0
+            leading = n_lists[allowed.queries] == 0
             self._leads[name] = (allowed.queries[leading], allowed.codes[leading])
-            self._n_lists += allowed.is_set
+            n_lists += allowed.is_set
+        self._unrestricted = np.flatnonzero(n_lists == 0)
+        self._needs_check = (n_lists > 1) | (self._as_of is not None)
+        # Upper bounds of each query's k smallest distances so far, and the distance that a hit must beat.
+        self._best_bounds = np.full((len(queries), ranking.k), np.inf)
+        self._cutoffs = np.full(len(queries), np.inf)
 
     def search(self, blocks: Iterable[pa.Table]) -> pa.Table | None:
         """At most ``k`` rows per query: ``query_id``, ``distance``, ``chunk_id`` and the carried columns."""
         found, limit = [], 4 * self._ranking.k * len(self._ids)
         for block in blocks:
-            found.append(self._score(block.sort_by("chunk_id")))
+            found.extend(self._hits_in(block.sort_by("chunk_id")))
             if sum(map(len, found)) > limit:
                 found = [self._best(found)]
         if not found:
             return None
-        best = self._best(found)
+        best = found[0] if len(found) == 1 else self._best(found)
         return best.set_column(0, "query_id", self._ids.take(best["query"]))
 
     def _best(self, found: list[pa.Table]) -> pa.Table:
@@ -99,81 +110,90 @@ class BlockScorer:
         hits = hits.sort_by([(name, "ascending") for name in ("query", "distance", "chunk_id")])
         return hits.filter(_among_first(hits["query"].to_numpy(), self._ranking.k))
 
-    def _score(self, block: pa.Table) -> pa.Table:
+    def _hits_in(self, block: pa.Table) -> Iterator[pa.Table]:
         vectors = self._ranking.decode(block["embedding"])
-        copies = _copy_groups(vectors)
+        nothing = (np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))
+        held, n_held = [nothing], 0
+        for candidates in self._candidates(block, vectors):
+            held.append(candidates)
+            n_held += len(candidates[0])
+            if n_held > _CANDIDATES_AT_ONCE:
+                yield self._measure(block, vectors, held)
+                held, n_held = [nothing], 0
+        yield self._measure(block, vectors, held)
+
+    def _measure(self, block: pa.Table, vectors: np.ndarray, held: list[Candidates]) -> pa.Table:
+        """Exact distances of the candidates that can still be hits, cut to ``k`` per query."""
+        queries, rows, lower_bounds = map(np.concatenate, zip(*held))
+        hopeful = lower_bounds <= self._cutoffs[queries]
+        queries, rows = queries[hopeful], rows[hopeful]
+        distances = paired_distances(self._vectors, queries, vectors, rows)
+        if self._ranking.decimals is not None:
+            distances = np.round(distances, self._ranking.decimals)
+        order = np.lexsort((rows, distances, queries))
+        order = order[_among_first(queries[order], self._ranking.k)]
+        hits = block.select(["chunk_id", *self._ranking.carry]).take(rows[order])
+        return hits.add_column(0, "query", [queries[order]]).add_column(1, "distance", [distances[order]])
+
+    def _candidates(self, block: pa.Table, vectors: np.ndarray) -> Iterator[Candidates]:
         codes = {name: allowed.encode(block[name]) for name, allowed in self._allowed.items()}
         validity = [block[name].to_numpy() for name in ("valid_from", "valid_to") if self._as_of is not None]
+        rough, copies = RoughDistances(self._vectors, vectors), _copy_groups(vectors)
+        crowded = np.bincount(copies)[copies] > self._ranking.k
 
         def visible(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            mask = np.ones((len(queries), len(rows)), dtype=bool)
-            if (self._n_lists[queries] > 1).any():
-                for name, allowed in self._allowed.items():
+            mask = np.ones(np.broadcast_shapes(queries.shape, rows.shape), dtype=bool)
+            for name, allowed in self._allowed.items():
+                if allowed.is_set[queries].any():
                     mask &= allowed.allows(queries, codes[name][rows])
             if validity:
-                moments = self._as_of[queries, None]
-                mask &= (validity[0][rows] <= moments) & (moments < validity[1][rows])
+                mask &= (validity[0][rows] <= self._as_of[queries]) & (self._as_of[queries] < validity[1][rows])
             return mask
 
-        found = [(np.empty(0, dtype=int), np.empty(0), np.empty(0, dtype=int))]
-        for queries, rows in self._groups(codes, len(block)):
-            checked = (self._n_lists[queries] > 1) | bool(validity)
-            if checked.any():
-                found.extend(self._nearest(queries[checked], vectors, rows, visible))
-            if not checked.all():
-                found.extend(self._nearest(queries[~checked], vectors, self._first_copies(rows, copies), None))
-        queries, distances, rows = map(np.concatenate, zip(*found))
-        chunks = block.select(["chunk_id", *self._ranking.carry]).take(rows)
-        return chunks.add_column(0, "query", pa.array(queries)).add_column(1, "distance", pa.array(distances))
-
-    def _groups(self, codes: dict[str, np.ndarray], n_rows: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        yield np.flatnonzero(self._n_lists == 0), np.arange(n_rows)
-        for name, (queries, asked) in self._leads.items():
-            for positions, rows in matching_rows(asked, codes[name]):
-                yield queries[positions], rows
-
-    def _first_copies(self, rows: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        """Of equal, equally visible vectors only the ``k`` with the smallest keys can be hits."""
-        rows = rows[np.argsort(copies[rows], kind="stable")]
-        return np.sort(rows[_among_first(copies[rows], self._ranking.k)])
-
-    def _nearest(
-        self, queries: np.ndarray, vectors: np.ndarray, rows: np.ndarray, visible: Callable | None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        k, decimals = self._ranking.k, self._ranking.decimals
-        chunks = vectors[rows]
-        norms = squared_norms(chunks)
-        dtype = np.float32 if norms.max() + self._norms[queries].max() < _SINGLE_PRECISION_LIMIT else np.float64
-        factors, offsets = (-2 * chunks).astype(dtype).T, norms.astype(dtype)
-        tie_width = 0 if decimals is None else 2 * 10.0**-decimals
-        step = max(1, _SCORES_AT_ONCE // len(rows))
-        for start in range(0, len(queries), step):
-            some = queries[start : start + step]
-            scores = self._vectors[some].astype(dtype) @ factors
-            scores += offsets
+        def in_group(queries: np.ndarray, rows: np.ndarray) -> Iterator[Candidates]:
+            checked = self._needs_check[queries]
+            yield from self._shortlist(rough, queries[checked], rows, visible)
+            if crowded[rows].any():
+                # Of equal, equally visible vectors only the k with the smallest keys can be hits.
+                rows = rows[np.argsort(copies[rows], kind="stable")]
+                rows = rows[_among_first(copies[rows], self._ranking.k)]
+            yield from self._shortlist(rough, queries[~checked], rows, None)
+
+        yield from in_group(self._unrestricted, np.arange(len(block)))
+        for name, (askers, asked) in self._leads.items():
+            small, large = Matches.of(asked, codes[name]).split(_FEW_PAIRS)
+            for positions, rows in large.groups():
+                yield from in_group(askers[positions], rows)
+            positions, rows = small.pairs()
+            allowed = visible(askers[positions], rows)
+            yield askers[positions][allowed], rows[allowed], np.zeros(allowed.sum())
+
+    def _shortlist(
+        self, rough: RoughDistances, queries: np.ndarray, rows: np.ndarray, visible: Callable | None
+    ) -> Iterator[Candidates]:
+        k = self._ranking.k
+        for some, scores, errors in rough.slices(queries, rows, _SCORES_AT_ONCE):
             if visible:
-                np.putmask(scores, ~visible(some, rows), np.inf)
-            margin = product_error(self._norms[some] + norms.max(), chunks.shape[1], dtype) + tie_width
-            ceiling = np.minimum(_kth_ceiling(scores, k) + margin, np.finfo(dtype).max).astype(dtype)
-            at_query, at_row = np.divmod(np.flatnonzero(scores <= ceiling[:, None]), len(rows))
-            at_query, at_row = some[at_query], rows[at_row]
-            distances = paired_distances(self._vectors, at_query, vectors, at_row)
-            if decimals is not None:
-                distances = np.round(distances, decimals)
-            order = np.lexsort((at_row, distances, at_query))
-            order = order[_among_first(at_query[order], k)]
-            yield at_query[order], distances[order], at_row[order]
-
-
-def _kth_ceiling(scores: np.ndarray, k: int) -> np.ndarray:
-    """Per row, a close upper bound of the k-th smallest score: the k-th smallest of many stripes' minima."""
+                np.putmask(scores, ~visible(some[:, None], rows), np.inf)
+            minima = _stripe_minima(scores, 16 * k)
+            improving = minima.min(axis=1) - errors <= self._cutoffs[some]
+            if not improving.all():
+                some, scores, errors, minima = (part[improving] for part in (some, scores, errors, minima))
+            bounds = np.partition(np.hstack([self._best_bounds[some], minima + errors[:, None]]), k - 1, axis=1)
+            self._best_bounds[some] = bounds[:, :k]
+            self._cutoffs[some] = bounds[:, k - 1] + self._tie_width
+            ceilings = np.minimum(self._cutoffs[some] + errors, np.finfo(scores.dtype).max).astype(scores.dtype)
+            at_query, at_row = np.divmod(np.flatnonzero(scores <= ceilings[:, None]), len(rows))
+            yield some[at_query], rows[at_row], scores[at_query, at_row] - errors[at_query]
+
+
+def _stripe_minima(scores: np.ndarray, stripes: int) -> np.ndarray:
+    """Narrow a wide matrix to the minima of interleaved stripes. They hold most of a row's smallest scores."""
     n_rows, width = scores.shape
-    if width <= k:
-        return np.full(n_rows, np.inf)
-    stripes = 64 * k
-    if width >= 2 * stripes:
-        scores = scores[:, : width - width % stripes].reshape(n_rows, -1, stripes).min(axis=1)
-    return np.partition(scores, k - 1, axis=1)[:, k - 1]
+    if width < 4 * stripes:
+        return scores
+    even = width - width % stripes
+    return np.hstack([scores[:, :even].reshape(n_rows, -1, stripes).min(axis=1), scores[:, even:]])
 
 
 def _among_first(sorted_groups: np.ndarray, k: int) -> np.ndarray:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,6 @@ def map_tiles(
             .selectExpr("*", f"pmod(salt, {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}")
             .select(*payload, F.concat_ws("/", "lane", "shard", "route").alias("patch"))
             .withColumn("tile", F.pmod(F.xxhash64("patch"), F.lit(n_tiles)))
-            .toDF(*payload, "patch", "tile")
             .repartition(n_tasks, "tile")
         )
 
@@ -63,16 +63,43 @@ def map_tiles(
     return lanes.groupBy("tile").cogroup(shards.groupBy("tile")).applyInArrow(work, schema)
 
 
-def matching_rows(left_codes: np.ndarray, right_codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each code on both sides, the ascending positions that hold it on the left and on the right."""
-    shared = np.intersect1d(left_codes, right_codes)
+@dataclass(frozen=True)
+class Matches:
+    """Within a task, the left and right positions that hold the same integer code, one group per code.
 
-    def positions(codes: np.ndarray) -> Iterator[np.ndarray]:
-        order = np.argsort(codes, kind="stable")
-        starts, ends = (np.searchsorted(codes, shared, side, order) for side in ("left", "right"))
-        return (order[start:end] for start, end in zip(starts, ends))
+    ``runs`` has a row per group: its start and length in ``left``, then in ``right``.
+    """
 
-    return zip(positions(left_codes), positions(right_codes))
+    left: np.ndarray
+    right: np.ndarray
+    runs: np.ndarray
+
+    @classmethod
+    def of(cls, left_codes: np.ndarray, right_codes: np.ndarray) -> Matches:
+        shared = np.intersect1d(left_codes, right_codes)
+        orders, runs = [], []
+        for codes in (left_codes, right_codes):
+            orders.append(np.argsort(codes, kind="stable"))
+            starts, ends = (np.searchsorted(codes, shared, side, orders[-1]) for side in ("left", "right"))
+            runs += [starts, ends - starts]
+        return cls(*orders, np.column_stack(runs))
+
+    def split(self, max_pairs: int) -> tuple[Matches, Matches]:
+        """The groups with at most ``max_pairs`` pairs, and the others."""
+        small = self.runs[:, 1] * self.runs[:, 3] <= max_pairs
+        return Matches(self.left, self.right, self.runs[small]), Matches(self.left, self.right, self.runs[~small])
+
+    def groups(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each group's ascending positions on the two sides."""
+        for left_start, n_left, right_start, n_right in self.runs:
+            yield self.left[left_start : left_start + n_left], self.right[right_start : right_start + n_right]
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The two positions of every pair, for groups that are known to be small."""
+        sizes = self.runs[:, 1] * self.runs[:, 3]
+        left_start, _, right_start, n_right = np.repeat(self.runs, sizes, axis=0).T
+        left_step, right_step = np.divmod(np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes), n_right)
+        return self.left[left_start + left_step], self.right[right_start + right_step]
 
 
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

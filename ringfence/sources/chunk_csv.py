@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -46,14 +46,32 @@ def read_chunks(spark: SparkSession, folder: str, roles: Roles = Roles()) -> Dat
 
 
 def file_report(records: DataFrame) -> DataFrame:
-    """Per ``file_name`` with records: how many are malformed or incomplete, and how many keys fit their text."""
-    good = f"{RAW_RECORD} IS NULL"
-    return records.groupBy("file_name").agg(
-        F.count("*").alias("n_records"),
-        F.expr(f"count_if(NOT {good}) AS n_malformed"),
-        F.expr(f"count_if({good} AND ({' OR '.join(f'{name} IS NULL' for name in Roles().columns)})) AS n_incomplete"),
-        F.expr(f"count_if({good} AND chunk_id = md5(chunked_text)) AS n_hash_ok"),
-        F.expr(f"sum(if({good}, coalesce(length(chunked_text), 0), 0)) AS text_chars"),
+    """Per ``file_name`` with records: how many are malformed or incomplete, and how many keys fit their text.
+
+    Stray quotes can make Spark split a cut-off record into pieces. Malformed pieces that follow
+    an unclosed quote belong to that record, and do not count again.
+    """
+    facts = records.selectExpr(
+        "file_name",
+        "monotonically_increasing_id() AS position",
+        f"{RAW_RECORD} IS NULL AS good",
+        f"coalesce(regexp_count({RAW_RECORD}, '\"'), 0) AS quotes",
+        f"({' OR '.join(f'{name} IS NULL' for name in Roles().columns)}) AS incomplete",
+        "chunk_id = md5(chunked_text) AS fits",
+        "coalesce(length(chunked_text), 0) AS chars",
+    )
+    quotes_before = F.sum("quotes").over(Window.partitionBy("file_name").orderBy("position")) - F.col("quotes")
+    return (
+        facts.withColumn("inside_quote", quotes_before % 2 == 1)
+        .where("good OR NOT inside_quote")
+        .groupBy("file_name")
+        .agg(
+            F.count("*").alias("n_records"),
+            F.expr("count_if(NOT good) AS n_malformed"),
+            F.expr("count_if(good AND incomplete) AS n_incomplete"),
+            F.expr("count_if(good AND fits) AS n_hash_ok"),
+            F.expr("sum(if(good, chars, 0)) AS text_chars"),
+        )
     )
 
 

@@ -69,7 +69,8 @@ class TextIndex(VectorIndex):
             raise ValueError(f"Further source columns may not be called {sorted(_OWN_COLUMNS | set(CHUNK_COLUMNS))}")
 
         with table.transaction():
-            rows = never_changed(by_label(sound_chunks(chunks))).withColumn("embedding", embedder.embed("chunked_text"))
+            rows = never_changed(sound_chunks(chunks))
+            rows = (rows if approximate else by_label(rows)).withColumn("embedding", embedder.embed("chunked_text"))
             _store(table, rows, embedder, approximate)
             table.replace(refused_chunks(chunks, table.read()), REFUSED)
             table.set_properties(
@@ -99,7 +100,8 @@ class TextIndex(VectorIndex):
 
         with table.transaction():
             rows = lookup(table.read(with_removed=True).drop("embedding"), table.read(staging), "text_digest", "left")
-            _store(table, by_label(rows), embedder, table.exists(CENTRES))
+            approximate = table.exists(CENTRES)
+            _store(table, rows if approximate else by_label(rows), embedder, approximate)
             table.drop(staging)
         return cls(table, embedder)
 

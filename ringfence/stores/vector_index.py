@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.vectors import from_matrix, is_usable, to_matrix
-from ringfence.operators.ann import CellMap, ScanShares, approximate_nearest, count_cells, tune_scan_shares
+from ringfence.operators.ann import CellMap, ScanShares, approximate_nearest, cell_count, count_cells, tune_scan_shares
 from ringfence.operators.changes import deciding_changes
 from ringfence.operators.kmeans import cluster, with_cells
 from ringfence.operators.knn import nearest
@@ -24,7 +24,7 @@ CENTRES = "centres"
 CELL_SIZES = "cell_sizes"
 
 # Cells need not have settled, because searches are tuned to the cells as they are.
-_TRAINING_PASSES = 3
+_TRAINING_PASSES = 2
 
 
 class VectorIndex:
@@ -51,7 +51,7 @@ class VectorIndex:
         if not table.exists():
             usable = vectors.where(is_usable("embedding", dimension)).select("chunk_id", "path", "departments", "embedding")
             with table.transaction():
-                store_in_cells(table, never_changed(by_label(usable)), centres)
+                store_in_cells(table, never_changed(usable.hint("rebalance")), centres)
                 table.set_properties(dimension=dimension, synced_version=0)
         elif centres is not None:
             store_in_cells(table, table.read(with_removed=True), centres)
@@ -149,12 +149,12 @@ def by_label(rows: DataFrame) -> DataFrame:
 
 
 def store_in_cells(table: Table, rows: DataFrame, centres: np.ndarray | None = None) -> None:
-    """Replace an index's rows, its cell centres and its row counts per label and cell."""
+    """Replace an index's rows, laid out by cell, its cell centres and its row counts per label and cell."""
     if centres is None:
         rows = materialize(rows)
-        centres = cluster(rows.where("embedding IS NOT NULL"), max_passes=_TRAINING_PASSES).means[0]
+        centres = cluster(rows.where("embedding IS NOT NULL"), cell_count, max_passes=_TRAINING_PASSES).means[0]
     with table.transaction():
-        table.replace(with_cells(rows, centres))
+        table.replace(with_cells(rows, centres).hint("rebalance", "cell").sortWithinPartitions("cell", "departments"))
         table.replace(count_cells(table.read()), CELL_SIZES)
         _store_centres(table, centres)
         table.set_properties(scan_shares=None)
