@@ -50,7 +50,8 @@ def map_tiles(
     n_tasks = max(n_tiles // TILES_PER_TASK, min_tasks)
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
-        payload = [name for name in side.columns if name not in ("route", "salt")]
+        # Aliases keep the two sides apart for the analyzer when they derive from one table.
+        payload = [F.col(name).alias(name) for name in side.columns if name not in ("route", "salt")]
         return (
             side.join(grid, "route")
             .selectExpr("*", f"pmod(salt, {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}")
