@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-TOKEN_PATTERN = r"[\p{L}\p{N}]+"
+# Naming a-z first spares most characters the slower lookup of their Unicode category.
+TOKEN_PATTERN = r"[a-z\p{L}\p{N}]++"
 
 
 def tokens(text: Column | str) -> Column:

@@ -15,10 +15,10 @@ _MIN_PRODUCT_ROWS = 128
 
 def is_usable(embedding: str, dimension: int) -> Column:
     """Whether the vector has ``dimension`` elements, none of them null, NaN or infinite. Never null."""
-    # Spark sorts nulls first and NaN above infinity, so the two ends tell all.
+    # NaN counts as greater than infinity, and a null element turns a failed array_contains into null.
     return F.expr(
         f"""(size({embedding}) = {dimension}
-             AND get(sort_array({embedding}), 0) > double('-inf')
+             AND NOT array_contains({embedding}, float('-inf'))
              AND array_max({embedding}) < double('inf')) IS TRUE"""
     )
 
@@ -27,6 +27,11 @@ def is_zero(embedding: str) -> Column:
     return F.expr(f"array_min({embedding}) = 0 AND array_max({embedding}) = 0")
 
 
+def vector_key(embedding: str, *others: str) -> Column:
+    """A 128-bit hash, as text, that names a vector together with the values of the ``others`` columns."""
+    return F.concat_ws("/", *(F.hex(F.xxhash64(F.lit(half), embedding, *others)) for half in range(2)))
+
+
 def squared_distance(left: str, right: str) -> Column:
     """Squared Euclidean distance in double precision, summed from the first element to the last."""
     return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) - double(b)), 0D, (s, d) -> s + d * d)")
@@ -60,6 +65,17 @@ def squared_norms(matrix: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", matrix, matrix)
 
 
+def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The squared distance from each row of ``left`` to each row of ``right``, but for the last few bits."""
+    return squared_norms(left)[:, None] + squared_norms(right) - 2 * (left @ right.T)
+
+
+def row_slices(rows: np.ndarray, width: int, size: int = 2**20) -> Iterator[np.ndarray]:
+    """Cut row numbers into slices whose matrices of ``width`` columns hold about ``size`` values."""
+    step = max(size // max(width, 1), _MIN_PRODUCT_ROWS)
+    return (rows[start : start + step] for start in range(0, len(rows), step))
+
+
 class RoughDistances:
     """Squared distances between the rows of two matrices from one matrix product, with a bound on their error.
 
@@ -82,8 +98,6 @@ class RoughDistances:
             return
         right, longest = self._right[right_rows].T, self._right_norms[right_rows].max()
         width, n_right = right.shape
-        step = max(size // n_right, _MIN_PRODUCT_ROWS)
-        for start in range(0, len(left_rows), step):
-            rows = left_rows[start : start + step]
+        for rows in row_slices(left_rows, n_right, size):
             unit = float(self._precision.eps) * (self._left_norms[rows] + longest) + float(self._precision.tiny)
             yield rows, self._left[rows] @ right, 2 * (width + 4) * unit

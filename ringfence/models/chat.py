@@ -35,22 +35,21 @@ class ContextEcho(ChatModel):
     context_window: int | None = None
 
     def complete(self, prompts: DataFrame, max_tokens: int, temperature: float) -> DataFrame:
-        before, after = text_around(self.system_template, "context")
-        system = "messages[0].content"
-        context = F.expr(f"substr({system}, {len(before) + 1}, length({system}) - {len(before) + len(after)})")
+        before, after = (F.length(single_spaced(F.lit(text))) for text in text_around(self.system_template, "context"))
+        context = F.trim(F.substring("_system", before + 1, F.length("_system") - before - after))
         refused = F.lit(False)
         if self.context_window is not None:
-            refused = word_count(F.col("_prompt")) > self.context_window
+            question = single_spaced(F.expr("messages[1].content"))
+            refused = word_count(F.col("_system")) + word_count(question) > self.context_window
         reply = F.struct(
             F.when(~F.col("_refused"), F.col("_answer")).alias("answer"),
             F.when(~F.col("_refused"), F.octet_length("_answer") < F.octet_length("_context")).alias("truncated"),
             F.when(F.col("_refused"), "too_long").alias("error"),
         )
         return (
-            prompts.withColumns(
-                {"_context": single_spaced(context), "_prompt": single_spaced(F.array_join("messages.content", " "))}
-            )
+            prompts.withColumn("_system", single_spaced(F.expr("messages[0].content")))
+            .withColumn("_context", context)
             .withColumns({"_answer": F.substring_index("_context", " ", max_tokens), "_refused": refused})
             .withColumn("reply", F.when(F.col("_context").isNotNull(), reply))
-            .drop("_context", "_prompt", "_answer", "_refused")
+            .drop("_system", "_context", "_answer", "_refused")
         )

@@ -81,10 +81,13 @@ def hash_tokens(texts: pa.Array) -> TokenHashes:
     """Hash the tokens of a batch, as ``functions.text.tokens`` defines them. Each distinct word is handled once."""
     words = pc.ascii_split_whitespace(texts)
     distinct = words.flatten().dictionary_encode()
-    word_tokens = pa.array([_TOKEN.findall(word.lower()) for word in distinct.dictionary.to_pylist()], pa.list_(pa.string()))
+    lowered = map(str.lower, distinct.dictionary.to_numpy(zero_copy_only=False))
+    split = [[word] if word.isalnum() else _TOKEN.findall(word) for word in lowered]
+    word_tokens = pa.array(split, pa.list_(pa.binary()))
     vocabulary = word_tokens.flatten().dictionary_encode()
-    hashes = [int.from_bytes(hashlib.md5(token.encode()).digest()[:4], "big") for token in vocabulary.dictionary.to_pylist()]
-    word_hashes = pa.ListArray.from_arrays(word_tokens.offsets, pa.array(hashes, pa.int64()).take(vocabulary.indices))
+    digests = [hashlib.md5(token).digest()[:4] for token in vocabulary.dictionary.to_numpy(zero_copy_only=False)]
+    hashes = np.frombuffer(b"".join(digests), ">u4").astype(np.int64)
+    word_hashes = pa.ListArray.from_arrays(word_tokens.offsets, hashes[vocabulary.indices.to_numpy()])
     occurrences = word_hashes.take(distinct.indices)
     rows = pc.list_parent_indices(words).take(pc.list_parent_indices(occurrences))
     return TokenHashes(rows.to_numpy(), occurrences.flatten().to_numpy())

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.functions.vectors import vector_key
 from ringfence.models.folds import FOLDS, fold_of
+from ringfence.operators.joins import lookup
 from ringfence.operators.kmeans import cluster, with_cells
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
@@ -16,27 +18,38 @@ def suggest_labels(vectors: DataFrame, neighbours: int = 7) -> DataFrame:
     """Each usable vector's ``chunk_id``, ``departments``, ``fold``, ``suggested`` label and ``confidence``.
 
     A document stays in one fold, and only labelled chunks of other folds vote, nearer ones with
-    more weight. The confidence is the winner's share of the vote. Cells merely narrow the search
-    for neighbours: a chunk that has none in its own cell is compared with all.
+    more weight. The confidence is the winner's share of the vote. A fold's copies of one vector are
+    one *point*, which is searched for once and votes once, for its commonest label. Cells merely
+    narrow the search: a point that has no neighbour in its own cell is compared with all.
     """
-    rows = materialize(vectors.select("chunk_id", "departments", "embedding", fold_of("path").alias("fold")).repartition("chunk_id"))
-    rows = materialize(with_cells(rows, cluster(rows, max_passes=2).means[0]))
-    voters = rows.where("departments IS NOT NULL").withColumns({name: F.col(name).cast("string") for name in ("cell", "fold")})
+    rows = vectors.withColumn("fold", fold_of("path")).withColumn("point", vector_key("embedding", "fold"))
+    points = materialize(
+        rows.groupBy("point", "fold").agg(
+            F.first("embedding").alias("embedding"), F.mode("departments", deterministic=True).alias("departments")
+        )
+    )
+    points = materialize(with_cells(points, cluster(points, max_passes=2).means[0]))
+    voters = points.where("departments IS NOT NULL").selectExpr(
+        "point AS chunk_id", "embedding", "departments", "string(cell) AS cell", "string(fold) AS fold"
+    )
     other_folds = f"'fold', cast(array_remove(sequence(0L, {FOLDS - 1}L), fold) AS array<string>)"
     ranking = Ranking(neighbours, carry=("departments",))
 
-    def asking(chunks: DataFrame, rules: str) -> DataFrame:
-        return chunks.selectExpr("chunk_id AS query_id", "embedding", f"map({rules}) AS rules")
+    def asking(some: DataFrame, rules: str) -> DataFrame:
+        return some.selectExpr("point AS query_id", "embedding", f"map({rules}) AS rules")
 
-    in_cell = asking(rows, f"'cell', array(string(cell)), {other_folds}")
+    in_cell = asking(points, f"'cell', array(string(cell)), {other_folds}")
     close = materialize(nearest(in_cell, voters, ranking, ["cell", "fold"], allow_broadcast=False))
-    alone = rows.join(close.selectExpr("query_id AS chunk_id"), "chunk_id", "left_anti")
+    alone = points.join(close.selectExpr("query_id AS point"), "point", "left_anti")
     far = nearest(materialize(asking(alone, other_folds)), voters, ranking, ["fold"])
     winners = (
         close.unionByName(far)
         .groupBy("query_id", "departments")
         .agg(F.sum(1 / F.col("rank")).alias("weight"))
-        .groupBy(F.col("query_id").alias("chunk_id"))
-        .agg(F.expr("max(struct(weight, departments)).departments AS suggested"), F.expr("max(weight) / sum(weight) AS confidence"))
+        .groupBy(F.col("query_id").alias("point"))
+        .agg(
+            F.expr("max(struct(weight, departments)).departments AS suggested"),
+            F.expr("max(weight) / sum(weight) AS confidence"),
+        )
     )
-    return rows.select("chunk_id", "departments", "fold").join(winners, "chunk_id", "left")
+    return lookup(rows.select("chunk_id", "departments", "fold", "point"), winners, "point", "left").drop("point")

@@ -2,16 +2,19 @@
 
 Only broad searches are approximated: those without rules, and those under one of the largest
 labels. Such a search visits the nearest cells until it has seen a set share of *its own visible*
-chunks, so a filter never costs hits. Its rules are narrowed to those cells and go to the exact
-join, so access is never approximate. All other searches are small and stay exact.
+chunks, so a filter never costs hits. All other searches are small and stay exact.
+
+Moving a query costs as much as comparing it with thousands of chunks. So cells are grouped into
+*shelves* of about one tile, and a query travels once to each shelf that has a cell for it. There
+its ``radius`` picks the cells. Shelves are rules of the exact join, so access is never approximate.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +22,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.access import no_rules
-from ringfence.functions.vectors import squared_norms, to_matrix
+from ringfence.functions.vectors import all_distances, row_slices, squared_norms, to_matrix
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
+from ringfence.operators.tiles import TILE_ROWS
 from ringfence.session import materialize
 
 MIN_SCANNED_ROWS = 256
@@ -30,6 +34,8 @@ BROAD_ROWS_PER_CELL = 32
 MAX_BROAD_LABELS = 255
 TUNING_SEARCHES = 160
 _WHOLE_INDEX = 0
+# Widens a radius enough that its last cell is still inside when another task measures the distance.
+_RADIUS_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -70,14 +76,18 @@ class CellMap:
             sizes[scope, numbers] = counts
         return cls(centres, scopes["departments"].to_pylist()[1:], sizes)
 
-    def rows_ahead(self, vectors: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        """Per search and cell, how many visible chunks lie in the cells that the search visits earlier."""
-        order = np.argsort(squared_norms(self.centres) - 2 * vectors @ self.centres.T, axis=1)
+    def rows_ahead(self, gaps: np.ndarray, scopes: np.ndarray) -> np.ndarray:
+        """Per search and cell, the visible chunks in nearer cells. ``gaps`` are the distances to the centres."""
+        order = np.argsort(gaps, axis=1)
         sizes = np.take_along_axis(self.sizes[scopes], order, axis=1)
         ahead = np.empty_like(sizes)
         np.put_along_axis(ahead, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
         return ahead
 
+    def shelf_widths(self, tile_rows: int) -> np.ndarray:
+        """Per scope, how many cells in a row make a shelf. Half a tile on average leaves room for uneven cells."""
+        return np.maximum(tile_rows // 2 * len(self.centres) // np.maximum(self.sizes.sum(axis=1), 1), 1)
+
 
 def cell_count(n_chunks: int) -> int:
     """How many cells an index gets. Batches of queries do best with fewer, larger cells than single lookups."""
@@ -89,35 +99,33 @@ def count_cells(chunks: DataFrame) -> DataFrame:
 
 
 def approximate_nearest(
-    queries: DataFrame, chunks: DataFrame, ranking: Ranking, rule_columns: Sequence[str], cells: CellMap, shares: ScanShares
+    queries: DataFrame,
+    chunks: DataFrame,
+    ranking: Ranking,
+    rule_columns: Sequence[str],
+    cells: CellMap,
+    shares: ScanShares,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """As ``knn.nearest``, with as many hits per query and true distances, but not always the nearest chunks."""
     per_scope = np.array([shares.unfiltered, *[shares.labelled] * len(cells.labels)])
     budgets = np.maximum(per_scope * cells.sizes.sum(axis=1), max(MIN_SCANNED_ROWS, ranking.k))
-    shared = queries.sparkSession.sparkContext.broadcast(vars(cells))
-    step = max(1, 2**20 // max(len(cells.centres), 1))
-
-    def choose(embeddings: pa.Array, scopes: pa.Array) -> pa.Array:
-        cell_map, broad = CellMap(**shared.value), np.flatnonzero(scopes.is_valid())
-        counts, chosen = np.zeros(len(scopes) + 1, dtype=np.int32), [np.empty(0, dtype=np.int64)]
-        for rows in _slices(broad, step):
-            scope = scopes.take(rows).to_numpy()
-            ahead = cell_map.rows_ahead(to_matrix(embeddings.take(rows)), scope)
-            visited = (ahead <= budgets[scope, None]) & (cell_map.sizes[scope] > 0)
-            counts[rows + 1] = visited.sum(axis=1)
-            chosen.append(np.nonzero(visited)[1])
-        return pa.ListArray.from_arrays(np.cumsum(counts, dtype=np.int32), np.concatenate(chosen))
-
+    widths = cells.shelf_widths(tile_rows)
     narrowed = f"""CASE WHEN scope IS NULL THEN rules
-                        WHEN scope = {_WHOLE_INDEX} THEN map('cell', cast(cells AS array<string>))
-                        ELSE map('label_cell', transform(cells, c -> concat(c, '/', rules['departments'][0]))) END"""
-    probes = (
-        _split_by_scope(queries, cells)
-        .withColumn("cells", F.arrow_udf(choose, "array<bigint>")("embedding", "scope"))
-        .selectExpr("query_id", "embedding", f"{narrowed} AS rules")
+                        WHEN scope = {_WHOLE_INDEX} THEN map('shelf', cast(reach.shelves AS array<string>))
+                        ELSE map('label_shelf', transform(reach.shelves, n -> concat(n, '/', rules['departments'][0])))
+                   END AS rules"""
+    probes = _with_reach(_split_by_scope(queries, cells), cells, budgets, widths).selectExpr(
+        "query_id", "embedding", "if(scope IS NULL, NULL, reach.radius) AS radius", narrowed
     )
-    shelved = chunks.withColumns({"cell": F.col("cell").cast("string"), "label_cell": F.expr("concat(cell, '/', departments)")})
-    return nearest(materialize(probes), shelved, ranking, [*rule_columns, "label_cell", "cell"])
+    label_widths = _literal(dict(zip(cells.labels, widths[1:].tolist())), "map<string, bigint>")
+    shelved = chunks.withColumn("label_width", label_widths[F.col("departments")]).selectExpr(
+        "*",
+        f"string(cell DIV {widths[_WHOLE_INDEX]}) AS shelf",
+        "concat(cell DIV label_width, '/', departments) AS label_shelf",
+    )
+    ranking = replace(ranking, centres=queries.sparkSession.sparkContext.broadcast(cells.centres))
+    return nearest(materialize(probes), shelved, ranking, [*rule_columns, "label_shelf", "shelf"], tile_rows=tile_rows)
 
 
 def tune_scan_shares(queries: DataFrame, chunks: DataFrame, k: int, cells: CellMap, recall: float = 0.97) -> ScanShares:
@@ -136,21 +144,28 @@ def tune_scan_shares(queries: DataFrame, chunks: DataFrame, k: int, cells: CellM
     hits = nearest(trial_queries, chunks, Ranking(k, carry=("cell",)), ["departments"]).toArrow()
     scopes = trial["scope"].to_numpy()
     search = np.searchsorted(trial["query_id"].to_numpy(), hits["query_id"].to_numpy())
-    ahead = cells.rows_ahead(to_matrix(trial["embedding"]), scopes)[search, hits["cell"].to_numpy()]
+    gaps = all_distances(to_matrix(trial["embedding"]), cells.centres)
+    ahead = cells.rows_ahead(gaps, scopes)[search, hits["cell"].to_numpy()]
     needed = (ahead + 0.5) / cells.sizes.sum(axis=1)[scopes[search]]
-    is_unfiltered = scopes[search] == _WHOLE_INDEX
-    return ScanShares(
-        *(float(np.quantile(needed[kind], recall, method="higher")) if kind.any() else 1.0 for kind in (is_unfiltered, ~is_unfiltered))
-    )
+
+    def share_for(kind: np.ndarray) -> float:
+        return float(np.quantile(needed[kind], recall, method="higher")) if kind.any() else 1.0
+
+    return ScanShares(share_for(scopes[search] == _WHOLE_INDEX), share_for(scopes[search] != _WHOLE_INDEX))
 
 
 def _split_by_scope(queries: DataFrame, cells: CellMap) -> DataFrame:
-    """One row for each broad ``scope`` of a query, and one with null scope for whatever else it may see."""
-    broad = F.from_json(F.lit(json.dumps(cells.labels)), "array<string>")
+    """One row for each broad ``scope`` of a query, and one with null scope if there is more that it may see."""
+    broad = _literal(cells.labels, "array<string>")
     labels = F.expr("CASE WHEN cardinality(rules) = 1 THEN rules['departments'] END")
-    rest = F.array(F.lit(None).cast("int"))
-    broad_scopes = F.transform(F.array_intersect(broad, labels), lambda label: F.array_position(broad, label).cast("int"))
-    scopes = F.when(F.cardinality("rules") == 0, F.array(F.lit(_WHOLE_INDEX))).otherwise(F.coalesce(F.concat(broad_scopes, rest), rest))
+    broad_scopes = F.transform(F.array_intersect(broad, labels), lambda label: F.array_position(broad, label))
+    narrow_labels = F.array_except(labels, broad)
+    scopes = (
+        F.when(F.cardinality("rules") == 0, F.array(F.lit(_WHOLE_INDEX)))
+        .when(labels.isNull(), F.array(F.lit(None)))
+        .when(F.size(narrow_labels) == 0, broad_scopes)
+        .otherwise(F.array_append(broad_scopes, None))
+    )
 
     def only(allowed: Column) -> Column:
         return F.create_map(F.lit("departments"), allowed)
@@ -158,11 +173,39 @@ def _split_by_scope(queries: DataFrame, cells: CellMap) -> DataFrame:
     rules = (
         F.when(F.col("scope") == _WHOLE_INDEX, no_rules())
         .when(F.col("scope").isNotNull(), only(F.array(F.element_at(broad, F.col("scope")))))
-        .when(labels.isNotNull(), only(F.array_except(labels, broad)))
+        .when(labels.isNotNull(), only(narrow_labels))
         .otherwise(F.col("rules"))
     )
-    return queries.withColumn("scope", F.explode(scopes)).select("query_id", "embedding", "scope", rules.alias("rules"))
+    return queries.withColumn("scope", F.explode(scopes.cast("array<int>"))).select(
+        "query_id", "embedding", "scope", rules.alias("rules")
+    )
 
 
-def _slices(rows: np.ndarray, step: int) -> Iterator[np.ndarray]:
-    return (rows[start : start + step] for start in range(0, len(rows), step))
+def _with_reach(searches: DataFrame, cells: CellMap, budgets: np.ndarray, widths: np.ndarray) -> DataFrame:
+    """Add ``reach``: the ``radius`` that takes in a broad search's budget of chunks, and the ``shelves`` within it."""
+    shared = searches.sparkSession.sparkContext.broadcast(vars(cells))
+
+    def reach(embeddings: pa.Array, scopes: pa.Array) -> pa.Array:
+        cell_map = CellMap(**shared.value)
+        radii, n_shelves, shelves = np.zeros(len(scopes)), np.zeros(len(scopes), dtype=int), [np.empty(0, dtype=int)]
+        for rows in row_slices(np.flatnonzero(scopes.is_valid()), len(cell_map.centres)):
+            scope, vectors = scopes.take(rows).to_numpy(), to_matrix(embeddings.take(rows))
+            gaps = all_distances(vectors, cell_map.centres.reshape(-1, vectors.shape[1]))
+            visited = (cell_map.rows_ahead(gaps, scope) <= budgets[scope, None]) & (cell_map.sizes[scope] > 0)
+            farthest = gaps.max(axis=1, where=visited, initial=0)
+            radii[rows] = farthest + _RADIUS_SLACK * (farthest + squared_norms(vectors))
+            search, cell = np.nonzero(visited)
+            on_shelf = np.zeros_like(visited)
+            on_shelf[search, cell // widths[scope[search]]] = True
+            n_shelves[rows] = on_shelf.sum(axis=1)
+            shelves.append(np.nonzero(on_shelf)[1])
+        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_shelves)).astype(np.int32), np.concatenate(shelves))
+        return pa.StructArray.from_arrays([radii, lists], ["radius", "shelves"])
+
+    measure = F.arrow_udf(reach, "struct<radius: double, shelves: array<bigint>>")
+    return searches.withColumn("reach", measure("embedding", "scope"))
+
+
+def _literal(value: list | dict, data_type: str) -> Column:
+    """A constant collection in one step, however many items it has."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)

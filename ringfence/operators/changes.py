@@ -172,20 +172,27 @@ def chunk_timeline(initial: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def with_version_at(rows: DataFrame, time: str, commits: DataFrame) -> DataFrame:
-    """Add ``index_version``: the greatest ``commit_version`` committed at or before ``time``, or 0.
+    """Add ``index_version`` and ``as_of``: the greatest version and microsecond committed at or before ``time``.
 
-    Rows are joined by hour to a calendar that holds the version at the start of each hour and the
-    commits within it. The one unpartitioned window runs over that calendar, not over rows.
+    They are 0 and ``BEGINNING`` before the first commit. Rows are joined by hour to a calendar that
+    holds the state at the start of each hour and the commits within it. The one unpartitioned
+    window runs over that calendar, not over rows.
     """
     moments = commits.groupBy("committed_at").agg(F.max("commit_version").alias("version"))
-    by_hour = moments.groupBy(utc_hour("committed_at").alias("_hour")).agg(
-        F.max("version").alias("version"), F.collect_list(F.struct("committed_at", "version")).alias("_within")
+    by_hour = (
+        moments.withColumn("micros", F.unix_micros("committed_at"))
+        .groupBy(utc_hour("committed_at").alias("_hour"))
+        .agg(F.collect_list(F.struct("micros", "version")).alias("_within"))
     )
     earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    calendar = (
-        by_hour.join(rows.select(utc_hour(time).alias("_hour")).distinct(), "_hour", "full")
-        .withColumn("_at_start", F.max("version").over(earlier_hours))
-        .drop("version")
+    at_start = (F.max(F.array_max(f"_within.{name}")).over(earlier_hours).alias(name) for name in ("micros", "version"))
+    hours = rows.select(utc_hour(time).alias("_hour")).distinct()
+    calendar = by_hour.join(hours, "_hour", "full").withColumn("_at_start", F.struct(*at_start))
+
+    def latest(name: str, default: int) -> str:
+        so_far = f"filter(_within, moment -> moment.micros <= unix_micros({time}))"
+        return f"coalesce(greatest(_at_start.{name}, array_max({so_far}.{name})), {default}L)"
+
+    return lookup(rows.select("*", utc_hour(time).alias("_hour")), calendar, "_hour").selectExpr(
+        *rows.columns, f"{latest('version', 0)} AS index_version", f"{latest('micros', BEGINNING)} AS as_of"
     )
-    version = f"coalesce(greatest(_at_start, array_max(filter(_within, c -> c.committed_at <= {time}).version)), 0L)"
-    return lookup(rows.select("*", utc_hour(time).alias("_hour")), calendar, "_hour").selectExpr(*rows.columns, f"{version} AS index_version")

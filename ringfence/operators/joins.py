@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most 64-bit words that a sieve broadcasts, whatever the number of its keys.
+_SIEVE_WORDS = 2**21
+# Spark broadcasts fewer keys than this by itself, which beats any sieve.
+_FEW_KEYS = 100_000
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner", where: Column | None = None
@@ -29,6 +34,22 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str, few_keys: int = _FEW_KEYS) -> DataFrame:
+    """``rows`` without most of those whose ``key`` is not in ``wanted``, so that a join on it shuffles few of them.
+
+    No wanted row is lost. The sieve is a Bloom filter that sets three bits of one word per key.
+    ``wanted`` is read twice.
+    """
+    n_keys = wanted.count()
+    if n_keys < few_keys:
+        return rows
+    hashed = f"xxhash64(`{key}`)"
+    word = f"pmod({hashed}, {min(n_keys // 4 + 1, _SIEVE_WORDS)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58))
+    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. When they are few, the stored keys are scanned but not shuffled."""
     keys = [on] if isinstance(on, str) else list(on)

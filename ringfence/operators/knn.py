@@ -50,7 +50,8 @@ def nearest(
     columns = [name for name, used in zip(rule_columns, in_use) if used]
     returned = ["chunk_id", *ranking.carry]
     validity = ["valid_from", "valid_to"] if "as_of" in queries.columns else []
-    chunks = chunks.select(*dict.fromkeys([*returned, "embedding", *columns, *validity]))
+    placement = [] if ranking.centres is None else ["cell"]
+    chunks = chunks.select(*dict.fromkeys([*returned, "embedding", *columns, *validity, *placement]))
     fields = [queries.schema["query_id"], StructField("distance", DoubleType()), *(chunks.schema[c] for c in returned)]
     schema = StructType([StructField(field.name, field.dataType) for field in fields])
 
@@ -79,7 +80,7 @@ def _query_bytes() -> Column:
 
 
 def _query_columns(queries: DataFrame) -> list[str]:
-    return [name for name in ("query_id", "embedding", "as_of") if name in queries.columns]
+    return [name for name in ("query_id", "embedding", "as_of", "radius") if name in queries.columns]
 
 
 def _allowed(name: str) -> Column:
@@ -127,8 +128,8 @@ def _search_tiles(
         *_query_columns(queries),
         *later_lists,
         F.xxhash64("query_id").alias("salt"),
-        F.explode(asked_routes(columns)).alias("route"),
-    )
+        asked_routes(columns).alias("route"),
+    ).withColumn("route", F.explode("route"))
     routes = [*map(offered_route, columns), *([F.lit(OPEN_ROUTE)] if any_open else [])]
     identity = [name for name in ("chunk_id", "valid_from") if name in chunks.columns]
     offering = chunks.select("*", F.xxhash64(*identity).alias("salt"), F.explode(F.array(*routes)).alias("route"))

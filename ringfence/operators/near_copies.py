@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.text import digest
-from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix
+from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix, vector_key
 from ringfence.operators.joins import lookup
 from ringfence.operators.kmeans import cluster, nearest_centre
 from ringfence.operators.tiles import TILE_ROWS, Matches, map_tiles
@@ -25,13 +24,14 @@ def near_copies(vectors: DataFrame, max_distance: float, reach: float = 0.5, til
     pair can be missed. The default misses only pairs that lie across a border and mostly along its
     normal, which is rare in many dimensions. Equal vectors are always found.
     """
-    members = vectors.select("chunk_id", "departments", "embedding", _point_id().alias("point"))
+    point = vector_key("embedding", "departments").alias("point")
+    members = vectors.select("chunk_id", "departments", "embedding", point)
     points = materialize(members.drop("chunk_id").dropDuplicates(["point"]))
     centres = cluster(points, max_passes=2).means[0]
     cells = _cells_within(points, centres, reach * math.sqrt(max_distance) / 2).cast("array<string>")
     placed = materialize(points.withColumns({"cells": cells, "salt": F.xxhash64("point")}))
-    visitors = placed.withColumn("route", F.explode("cells")).drop("cells")
     residents = placed.withColumn("route", F.col("cells")[0]).drop("cells")
+    visitors = _where_other_labels_live(placed.withColumn("route", F.explode("cells")).drop("cells"), residents)
 
     def compare(left: pa.Table, right: pa.Table) -> pa.Table:
         return _close_pairs(left, right, max_distance)
@@ -49,9 +49,16 @@ def near_copies(vectors: DataFrame, max_distance: float, reach: float = 0.5, til
     )
 
 
-def _point_id() -> Column:
-    halves = (F.xxhash64(F.lit(seed), "embedding") for seed in range(2))
-    return digest(F.concat_ws("/", *halves, "departments"))
+def _where_other_labels_live(visitors: DataFrame, residents: DataFrame) -> DataFrame:
+    """Drop the visits to cells that hold only the visitor's own label, as its crowds of near copies do."""
+    uniform = (
+        residents.groupBy(F.col("route").alias("cell"))
+        .agg(F.expr("min(struct(departments)) AS least"), F.expr("max(struct(departments)) AS greatest"))
+        .where("least = greatest")
+        .selectExpr("cell", "least.departments AS only_label")
+    )
+    # There is at most one row per centre, and the number of centres is capped.
+    return visitors.join(F.broadcast(uniform), F.expr("route = cell AND departments <=> only_label"), "left_anti")
 
 
 def _cells_within(points: DataFrame, centres: np.ndarray, margin: float) -> Column:

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 
-from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix
-from ringfence.operators.tiles import Matches
+from ringfence.functions.vectors import RoughDistances, all_distances, paired_distances, row_slices, to_matrix
+from ringfence.operators.sight import QueryRules, Sight
 
 _SCORES_AT_ONCE = 2**20
 _CANDIDATES_AT_ONCE = 2**21
@@ -28,50 +28,24 @@ Candidates = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Ranking:
-    """What to keep for each query.
+    """How to score chunks, and what to keep for each query.
 
     ``decimals`` sets the precision at which distances tie, ``carry`` names chunk columns to return
-    with the hits, and ``decode`` turns the chunks' ``embedding`` column into a matrix.
+    with the hits, and ``decode`` turns the chunks' ``embedding`` column into a matrix. With
+    ``centres``, a query that has a ``radius`` skips every ``cell`` whose centre lies beyond it.
     """
 
     k: int
     decimals: int | None = None
     carry: tuple[str, ...] = ()
     decode: Callable[[pa.ChunkedArray], np.ndarray] = to_matrix
-
-
-class _AllowedValues:
-    """The values that each query allows in one column, as (query, value code) pairs."""
-
-    def __init__(self, lists: pa.ListArray):
-        values = lists.flatten().dictionary_encode()
-        self.is_set = lists.is_valid().to_numpy(zero_copy_only=False)
-        self.queries = pc.list_parent_indices(lists).to_numpy()
-        self.codes = values.indices.to_numpy()
-        self._values = values.dictionary
-        self._pairs = np.append(np.sort(self._pair(self.queries, self.codes)), np.iinfo(np.int64).max)
-
-    def encode(self, column: pa.ChunkedArray) -> np.ndarray:
-        """Value codes of a chunk column. Nulls and values that nobody allows get an unused code."""
-        return pc.index_in(column, self._values).fill_null(len(self._values)).to_numpy()
-
-    def allows(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        """Pair by pair, or as a matrix if ``queries`` is a column vector."""
-        distinct, inverse = np.unique(codes, return_inverse=True) if queries.ndim == 2 else (codes, slice(None))
-        pairs = self._pair(queries, distinct)
-        listed = self._pairs[np.searchsorted(self._pairs, pairs)] == pairs
-        return (listed | ~self.is_set[queries])[..., inverse]
-
-    def _pair(self, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
-        return queries.astype(np.int64) * (len(self._values) + 1) + codes
+    centres: Broadcast | None = None
 
 
 class BlockScorer:
     """Finds the nearest visible chunks of a table of queries in one sequence of chunk blocks.
 
-    The queries have ``query_id``, ``embedding``, an optional ``as_of``, and for each of ``columns``
-    a list of allowed values or null. The first list that is set picks a query's chunks, and the
-    others are checked on those.
+    The queries have ``query_id``, ``embedding``, and their rules for ``columns`` as ``QueryRules`` reads them.
     """
 
     def __init__(self, queries: pa.Table, columns: Iterable[str], ranking: Ranking):
@@ -79,16 +53,8 @@ class BlockScorer:
         self._tie_width = 0 if ranking.decimals is None else 2 * 10.0**-ranking.decimals
         self._ids = queries["query_id"]
         self._vectors = to_matrix(queries["embedding"])
-        self._as_of = queries["as_of"].to_numpy() if "as_of" in queries.column_names else None
-        self._allowed = {name: _AllowedValues(queries[name].combine_chunks()) for name in columns}
-        n_lists = np.zeros(len(queries), dtype=int)
-        self._leads = {}
-        for name, allowed in self._allowed.items():
-            leading = n_lists[allowed.queries] == 0
-            self._leads[name] = (allowed.queries[leading], allowed.codes[leading])
-            n_lists += allowed.is_set
-        self._unrestricted = np.flatnonzero(n_lists == 0)
-        self._needs_check = (n_lists > 1) | (self._as_of is not None)
+        self._rules = QueryRules(queries, columns)
+        self._radii = None if ranking.centres is None else queries["radius"].fill_null(np.inf).to_numpy()
         # Upper bounds of each query's k smallest distances so far, and the distance that a hit must beat.
         self._best_bounds = np.full((len(queries), ranking.k), np.inf)
         self._cutoffs = np.full(len(queries), np.inf)
@@ -136,45 +102,48 @@ class BlockScorer:
         return hits.add_column(0, "query", [queries[order]]).add_column(1, "distance", [distances[order]])
 
     def _candidates(self, block: pa.Table, vectors: np.ndarray) -> Iterator[Candidates]:
-        codes = {name: allowed.encode(block[name]) for name, allowed in self._allowed.items()}
-        validity = [block[name].to_numpy() for name in ("valid_from", "valid_to") if self._as_of is not None]
-        rough, copies = RoughDistances(self._vectors, vectors), _copy_groups(vectors)
-        crowded = np.bincount(copies)[copies] > self._ranking.k
-
-        def visible(queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-            mask = np.ones(np.broadcast_shapes(queries.shape, rows.shape), dtype=bool)
-            for name, allowed in self._allowed.items():
-                if allowed.is_set[queries].any():
-                    mask &= allowed.allows(queries, codes[name][rows])
-            if validity:
-                mask &= (validity[0][rows] <= self._as_of[queries]) & (self._as_of[queries] < validity[1][rows])
-            return mask
+        sight, rough = Sight(self._rules, block), RoughDistances(self._vectors, vectors)
+        equal = _Copies(vectors, self._ranking.k)
+        interchangeable = _Copies(np.column_stack([equal.groups, *sight.traits]), self._ranking.k)
+        cells = None if self._radii is None else block["cell"].to_numpy()
 
         def in_group(queries: np.ndarray, rows: np.ndarray) -> Iterator[Candidates]:
-            checked = self._needs_check[queries]
-            yield from self._shortlist(rough, queries[checked], rows, visible)
-            if crowded[rows].any():
-                # Of equal, equally visible vectors only the k with the smallest keys can be hits.
-                rows = rows[np.argsort(copies[rows], kind="stable")]
-                rows = rows[_among_first(copies[rows], self._ranking.k)]
-            yield from self._shortlist(rough, queries[~checked], rows, None)
-
-        yield from in_group(self._unrestricted, np.arange(len(block)))
-        for name, (askers, asked) in self._leads.items():
-            small, large = Matches.of(asked, codes[name]).split(_FEW_PAIRS)
-            for positions, rows in large.groups():
-                yield from in_group(askers[positions], rows)
-            positions, rows = small.pairs()
-            allowed = visible(askers[positions], rows)
-            yield askers[positions][allowed], rows[allowed], np.zeros(allowed.sum())
+            checked = self._rules.needs_check[queries]
+            yield from self._shortlist(rough, queries[checked], interchangeable.thinned(rows), sight)
+            for probing, probed in self._probes(queries[~checked], equal.thinned(rows), cells):
+                yield from self._shortlist(rough, probing, probed)
+
+        yield from in_group(self._rules.unrestricted, np.arange(len(block)))
+        for matches in sight.matches():
+            small, large = matches.split(_FEW_PAIRS)
+            for group in large.groups():
+                yield from in_group(*group)
+            queries, rows = small.pairs()
+            allowed = sight.visible(queries, rows)
+            yield queries[allowed], rows[allowed], np.zeros(allowed.sum())
+
+    def _probes(
+        self, queries: np.ndarray, rows: np.ndarray, cells: np.ndarray | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The exact queries with all rows, then the rows of each cell with the queries whose radius reaches it."""
+        exact = np.ones(len(queries), dtype=bool) if cells is None else np.isinf(self._radii[queries])
+        yield queries[exact], rows
+        if exact.all():
+            return
+        rows = rows[np.argsort(cells[rows], kind="stable")]
+        numbers, starts = np.unique(cells[rows], return_index=True)
+        centres, members = self._ranking.centres.value[numbers], np.split(rows, starts[1:])
+        for some in row_slices(queries[~exact], len(centres)):
+            for reached, in_cell in zip(all_distances(centres, self._vectors[some]) <= self._radii[some], members):
+                yield some[reached], in_cell
 
     def _shortlist(
-        self, rough: RoughDistances, queries: np.ndarray, rows: np.ndarray, visible: Callable | None
+        self, rough: RoughDistances, queries: np.ndarray, rows: np.ndarray, check: Sight | None = None
     ) -> Iterator[Candidates]:
         k = self._ranking.k
         for some, scores, errors in rough.slices(queries, rows, _SCORES_AT_ONCE):
-            if visible:
-                np.putmask(scores, ~visible(some[:, None], rows), np.inf)
+            if check:
+                np.putmask(scores, ~check.visible(some[:, None], rows), np.inf)
             minima = _stripe_minima(scores, 16 * k)
             improving = minima.min(axis=1) - errors <= self._cutoffs[some]
             if not improving.all():
@@ -187,6 +156,24 @@ class BlockScorer:
             yield some[at_query], rows[at_row], scores[at_query, at_row] - errors[at_query]
 
 
+class _Copies:
+    """The groups of equal rows in a block's matrix. Of each, only the ``k`` with the smallest keys can be hits."""
+
+    def __init__(self, matrix: np.ndarray, k: int):
+        raw = pa.py_buffer(np.ascontiguousarray(matrix))
+        rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, raw])
+        self.groups = rows.dictionary_encode().indices.to_numpy()
+        self._crowded = np.bincount(self.groups)[self.groups] > k
+        self._k = k
+
+    def thinned(self, rows: np.ndarray) -> np.ndarray:
+        """The ascending ``rows`` without their surplus copies."""
+        if not self._crowded[rows].any():
+            return rows
+        rows = rows[np.argsort(self.groups[rows], kind="stable")]
+        return rows[_among_first(self.groups[rows], self._k)]
+
+
 def _stripe_minima(scores: np.ndarray, stripes: int) -> np.ndarray:
     """Narrow a wide matrix to the minima of interleaved stripes. They hold most of a row's smallest scores."""
     n_rows, width = scores.shape
@@ -201,10 +188,3 @@ def _among_first(sorted_groups: np.ndarray, k: int) -> np.ndarray:
     keep = np.ones(len(sorted_groups), dtype=bool)
     keep[k:] = sorted_groups[k:] != sorted_groups[:-k]
     return keep
-
-
-def _copy_groups(vectors: np.ndarray) -> np.ndarray:
-    """A number per row that is shared by exactly the rows with the same bytes."""
-    raw = pa.py_buffer(np.ascontiguousarray(vectors))
-    rows = pa.Array.from_buffers(pa.binary(vectors[0].nbytes), len(vectors), [None, raw])
-    return rows.dictionary_encode().indices.to_numpy()

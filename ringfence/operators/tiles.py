@@ -20,8 +20,8 @@ from pyspark.sql.types import StructType
 
 from ringfence.session import materialize
 
-TILE_ROWS = 8192
-TILES_PER_TASK = 16
+TILE_ROWS = 16384
+TILES_PER_TASK = 4
 MAX_BLOCK_BYTES = 32 * 2**20
 
 

@@ -13,7 +13,7 @@ from ringfence.functions.text import digest
 from ringfence.functions.vectors import is_zero
 from ringfence.models.embedders import Embedder, HashedWords
 from ringfence.operators.changes import deciding_commits
-from ringfence.operators.joins import lookup
+from ringfence.operators.joins import lookup, sieved
 from ringfence.operators.keys import refused_chunks, require_string_columns, sound_chunks
 from ringfence.operators.questions import Questions
 from ringfence.session import materialize
@@ -151,7 +151,8 @@ class TextIndex(VectorIndex):
         """As ``search``, with ``chunked_text`` and ``path`` fetched after the cut. The label is not returned."""
         with self.table.transaction():
             hits = materialize(self.search(questions, k, approximate))
-            return lookup(hits, self.chunks().select("chunk_id", "chunked_text", "path"), "chunk_id")
+            texts = sieved(self.chunks().select("chunk_id", "chunked_text", "path"), hits, "chunk_id")
+            return lookup(hits, texts, "chunk_id")
 
     def sync(self, source: ChunkTable) -> None:
         """Catch up with the table that the index was created from. The rows then equal those of a rebuild."""
