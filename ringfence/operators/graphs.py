@@ -20,21 +20,27 @@ ROWS_PER_TASK = 100_000
 def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``node`` and a representative ``component`` for each node that has an edge to another.
 
-    ``edges`` has two string columns. Each pass merges every node into the neighbour with the
-    smallest random draw, which shrinks the graph by a constant factor (Bögeholz, Brand and Todor,
-    2020). A task finishes the work once no more than ``rows_per_task`` edges are left.
+    ``edges`` has two string columns. In each pass, tasks find the components within their own
+    blocks of edges, and every node merges into the node with the smallest random draw that one of
+    its blocks connects it to. That shrinks the graph by a constant factor at least (Bögeholz, Brand
+    and Todor, 2020), and passes go on until no edge is left.
     """
+
+    def merge_within_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_luckiest_in_block, in_blocks(batches, rows_per_task))
+
     merges = []
     edges = _stored_once(edges.toDF("a", "b"))
-    while edges.count() > rows_per_task:
-        ends = edges.selectExpr("explode(array(a, b)) AS node", "array(a, b) AS ends").selectExpr("node", "explode(ends) AS other")
-        target = F.min(F.struct(F.xxhash64(F.lit(len(merges)), "other"), "other"))["other"]
-        merges.append(materialize(ends.groupBy("node").agg(target.alias("target"))))
+    while not merges or not edges.isEmpty():
+        drawn = edges.selectExpr("*", *(f"xxhash64({len(merges)}, {end}) AS {end}_draw" for end in ("a", "b")))
+        offers = drawn.mapInArrow(merge_within_blocks, "node string, draw bigint, target string")
+        merges.append(materialize(offers.groupBy("node").agg(F.expr("min(struct(draw, target)).target AS target"))))
         for end in ("a", "b"):
-            edges = lookup(edges, merges[-1].withColumnRenamed("node", end), end).drop(end).withColumnRenamed("target", end)
+            merged = lookup(edges, merges[-1].withColumnRenamed("node", end), end)
+            edges = merged.drop(end).withColumnRenamed("target", end)
         edges = _stored_once(edges)
 
-    components = edges.coalesce(1).mapInArrow(_components_in_task, "node string, component string")
+    components = merges.pop().withColumnRenamed("target", "component")
     for merge in reversed(merges):
         placed = lookup(merge, components.withColumnRenamed("node", "target"), "target", "left")
         components = materialize(placed.select("node", F.coalesce("component", "target").alias("component")))
@@ -71,20 +77,21 @@ def _stored_once(edges: DataFrame) -> DataFrame:
     return materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _components_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents: dict[str, str] = {}
+def _luckiest_in_block(edges: pa.Table) -> pa.RecordBatch:
+    """For each node, the ``target`` with the smallest ``draw`` in its component of these edges."""
+    parents: dict[tuple[int, str], tuple[int, str]] = {}
 
-    def root(node: str) -> str:
+    def root(node: tuple[int, str]) -> tuple[int, str]:
         while parents.setdefault(node, node) != node:
             parents[node] = parents[parents[node]]
             node = parents[node]
         return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parents[root(b)] = root(a)
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})
+    for ends in zip(*(zip(edges[f"{end}_draw"].to_pylist(), edges[end].to_pylist()) for end in ("a", "b"))):
+        lucky, other = sorted(map(root, ends))
+        parents[other] = lucky
+    draws, targets = zip(*map(root, parents))
+    return pa.record_batch({"node": [name for _, name in parents], "draw": list(draws), "target": list(targets)})
 
 
 def _follow_in_block(block: pa.Table) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from ringfence.functions.access import OPEN_ROUTE, asked_routes, is_enforceable, offered_route
 from ringfence.operators.scoring import BlockScorer, Ranking
 from ringfence.operators.tiles import TILE_ROWS, in_blocks, map_tiles
+from ringfence.session import no_rows
 
 BROADCAST_SETTING = "spark.ringfence.search.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
@@ -57,7 +58,7 @@ def nearest(
 
     spark = queries.sparkSession
     if size is None:
-        candidates = spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+        candidates = no_rows(spark, schema)
     elif allow_broadcast and size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         candidates = _search_in_place(queries, chunks, ranking, columns, schema)
     else:

@@ -18,16 +18,16 @@ from ringfence.stores.chunk_table import ChunkTable
 
 def read_chunks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all delivered CSV files, each with the name of its file."""
-    folder = archive.unpack(Inputs(spark, data_dir).table("chunk_files"), scratch_path(spark))
-    return chunk_csv.well_formed(chunk_csv.read_records(spark, folder))
+    files = Inputs(spark, data_dir).table("chunk_files")
+    records = chunk_csv.well_formed(chunk_csv.read_records(spark, archive.unpack(files, scratch_path(spark))))
+    return archive.with_delivered_names(records, files).select(*CHUNK_COLUMNS, "file_name")
 
 
 def check_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, empty ones too: what is malformed, and whether the texts still fit their keys."""
     files = Inputs(spark, data_dir).table("chunk_files")
     report = chunk_csv.file_report(chunk_csv.read_records(spark, archive.unpack(files, scratch_path(spark))))
-    delivered = files.select("file_name", "export_no", archive.name_on_disk().alias("on_disk"))
-    return delivered.join(report.withColumnRenamed("file_name", "on_disk"), "on_disk", "left").drop("on_disk").fillna(0)
+    return archive.with_delivered_names(report, files, "left").fillna(0)
 
 
 def load_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, export_no: int = 1) -> DataFrame:

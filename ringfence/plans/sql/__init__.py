@@ -1,7 +1,7 @@
 """The jobs' results, stated as brute-force DuckDB SQL over the input tables. The tests compare the two.
 
-Each file is one SELECT. A first line such as ``-- with: sound_chunks AS corpus, visible`` names
-the other files that it builds on.
+Each file is one SELECT, named for its job, or in ``steps`` for a part that several jobs share. A
+first line such as ``-- with: sound_chunks AS corpus, visible`` names the files that it builds on.
 """
 
 from __future__ import annotations
@@ -11,15 +11,23 @@ from importlib import resources
 _HEADER = "-- with: "
 
 
+def names() -> list[str]:
+    """The jobs whose results SQL can state exactly."""
+    files = resources.files(__name__).iterdir()
+    return sorted(file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql"))
+
+
 def statement(name: str) -> str:
-    """The complete statement for ``name``, with everything that it builds on."""
+    """The complete statement for a job or a step, with everything that it builds on."""
     steps: dict[str, str] = {}
     _add(name, "result", steps)
-    return "WITH " + ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in steps.items()) + "\nSELECT * FROM result"
+    definitions = ",\n".join(f"{alias} AS MATERIALIZED (\n{text})" for alias, text in steps.items())
+    return f"WITH {definitions}\nSELECT * FROM result"
 
 
 def _add(name: str, alias: str, steps: dict[str, str]) -> None:
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    path = f"{name}.sql" if name in names() else f"steps/{name}.sql"
+    text = resources.files(__name__).joinpath(path).read_text(encoding="utf-8")
     if text.startswith(_HEADER):
         for needed in text.splitlines()[0].removeprefix(_HEADER).split(", "):
             file, _, called = needed.partition(" AS ")

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ringfence.sources.filesystem import Folder
 
@@ -22,7 +24,6 @@ RECOMMENDED_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_RUN_NAME = f"ringfence-{uuid.uuid4().hex}"
 _run_folders: dict[tuple[str, str], Folder] = {}
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 
@@ -74,11 +75,16 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
+
+
 def _run_folder(spark: SparkSession) -> Folder:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _run_folders:
-        folder = Folder(spark, f"{root.rstrip('/')}/{_RUN_NAME}-{len(_run_folders)}")
+        folder = Folder(spark, f"{root.rstrip('/')}/ringfence-{uuid.uuid4().hex}")
         folder.create()
         folder.remove_on_exit()
         _run_folders[key] = folder

@@ -21,6 +21,12 @@ def name_on_disk() -> Column:
     return F.when(is_plain, F.col("file_name")).otherwise(F.concat(F.sha2("file_name", 256), F.lit(".txt")))
 
 
+def with_delivered_names(rows: DataFrame, archive: DataFrame, how: str = "inner") -> DataFrame:
+    """Join the ``archive`` to ``rows`` that were read from its unpacked files, restoring their ``file_name``."""
+    delivered = archive.select("file_name", "export_no", name_on_disk().alias("on_disk"))
+    return delivered.join(rows.withColumnRenamed("file_name", "on_disk"), "on_disk", how).drop("on_disk")
+
+
 def unpack(archive: DataFrame, folder: str, by_export: bool = False) -> str:
     """Write each row's ``csv_text``, byte for byte, as a file in ``folder``, and return the folder.
 
@@ -45,5 +51,6 @@ def unpack(archive: DataFrame, folder: str, by_export: bool = False) -> str:
             yield batch.select(["name"])
 
     name = F.format_string("export_no=%d/%s", "export_no", name_on_disk()) if by_export else name_on_disk()
-    archive.select(name.alias("name"), "csv_text").mapInArrow(write, "name string").write.format("noop").mode("append").save()
+    written = archive.select(name.alias("name"), "csv_text").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
     return folder

@@ -30,7 +30,12 @@ def record_schema(roles: Roles = Roles()) -> StructType:
 def read_records(spark: SparkSession, folder: str, roles: Roles = Roles()) -> DataFrame:
     """Every record of a folder's files, with its ``file_name``. ``raw_record`` is set if it is malformed."""
     reader = spark.read.schema(record_schema(roles)).options(**READ_OPTIONS, recursiveFileLookup=True)
-    return reader.csv(current_export(spark, folder)).withColumn("file_name", F.col("_metadata.file_name"))
+    return with_file_name(reader.csv(current_export(spark, folder)))
+
+
+def with_file_name(records: DataFrame) -> DataFrame:
+    """Add ``file_name`` to a file scan. Spark gives it percent-encoded, where a plus sign is no space."""
+    return records.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
 
 
 def well_formed(records: DataFrame) -> DataFrame:

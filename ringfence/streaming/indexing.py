@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringfence.functions.text import digest
 from ringfence.operators.chunking import Chunking, current_revisions, document_chunks
 from ringfence.operators.joins import lookup
-from ringfence.session import materialize
+from ringfence.session import materialize, no_rows
 from ringfence.settings import CHUNK_COLUMNS
 from ringfence.sources.chunk_csv import RAW_RECORD, well_formed
 from ringfence.sources.warehouse import REMOVED, Table
@@ -54,13 +54,13 @@ def load_files(table: Table, records: DataFrame, every: str | None = None) -> St
     A key takes its row from the newest export that has it. If that export's records of the key
     differ, the key has no row until a newer export settles it.
     """
+    if not table.exists():
+        table.replace(no_rows(table.spark, records.select(*CHUNK_COLUMNS, "export_no").schema))
 
     def apply(batch: DataFrame) -> None:
         delivered = well_formed(batch).where("chunk_id IS NOT NULL").withColumn(REMOVED, F.lit(False))
-        claims = delivered
-        if table.exists():
-            stored = table.read(with_removed=True).join(delivered.select("chunk_id").distinct(), "chunk_id", "left_semi")
-            claims = claims.unionByName(stored, allowMissingColumns=True)
+        stored = table.read(with_removed=True).join(delivered.select("chunk_id").distinct(), "chunk_id", "left_semi")
+        claims = delivered.unionByName(stored, allowMissingColumns=True)
         settled = table.upsert(_settle(claims), ["chunk_id"])
         disputed = lookup(claims.where(~F.col(REMOVED)), settled.where(REMOVED), ["chunk_id", "export_no"], "left_semi")
         reason = F.expr(f"CASE WHEN {RAW_RECORD} IS NOT NULL THEN 'malformed' WHEN chunk_id IS NULL THEN 'null_key' END")

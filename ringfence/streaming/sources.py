@@ -5,11 +5,10 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ringfence.sources.chunk_csv import READ_OPTIONS, record_schema
+from ringfence.sources.chunk_csv import READ_OPTIONS, record_schema, with_file_name
 from ringfence.sources.datasets import SCHEMAS, read_input
 from ringfence.sources.filesystem import Folder
 
@@ -28,7 +27,7 @@ def file_stream(
 def chunk_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The records of chunk CSV files that land in partition folders such as ``export_no=2``."""
     reader = _reader(spark, record_schema().add("export_no", "integer"), files_per_batch).options(**READ_OPTIONS)
-    return reader.csv(folder).withColumn("file_name", F.col("_metadata.file_name"))
+    return with_file_name(reader.csv(folder))
 
 
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:

@@ -31,7 +31,8 @@ def rows(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order. Floats may differ in their last digits."""
     actual, expected = (frame.toArrow() if isinstance(frame, DataFrame) else frame for frame in (actual, expected))
-    assert [(field.name, _kind(field.type)) for field in actual.schema] == [(field.name, _kind(field.type)) for field in expected.schema]
+    assert actual.column_names == expected.column_names
+    assert list(map(_kind, actual.schema.types)) == list(map(_kind, expected.schema.types))
     for ours, theirs in zip(rows(actual), rows(expected)):
         assert _close(ours, theirs), f"{_short(ours)} != {_short(theirs)}"
     assert len(actual) == len(expected)
