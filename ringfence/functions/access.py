@@ -17,7 +17,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ringfence.functions.text import digest
+from ringfence.functions.text import digest, renamed
 from ringfence.settings import Roles
 
 # The standard columns that rules can name, most selective first.
@@ -33,11 +33,10 @@ def no_rules() -> Column:
 def rules_from_filters(filters: Column | str, roles: Roles = Roles()) -> Column:
     """Rules for a request's filters, which name source columns and spell texts out."""
     stored_names = {**roles.to_standard, roles.chunk_text: "text_digest"}
-    renaming = F.create_map(*(F.lit(name) for pair in stored_names.items() for name in pair))
     digested = F.transform_values(
         filters, lambda name, values: F.when(name == roles.chunk_text, F.transform(values, digest)).otherwise(values)
     )
-    return F.transform_keys(digested, lambda name, _: F.coalesce(renaming[name], name))
+    return F.transform_keys(digested, lambda name, _: renamed(name, stored_names))
 
 
 def rules_from_lists(**allowed: str) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,6 +16,11 @@ def tokens(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
+def token_hashes(text: Column | str) -> Column:
+    """A 64-bit hash for each of the ``tokens``, from which runs of tokens are hashed cheaply."""
+    return F.transform(tokens(text), lambda token: F.xxhash64(token))
+
+
 def lines(text: Column | str) -> Column:
     """The text split at every LF. CR stays, and a final LF gives an empty last line."""
     return F.split(text, "\n")
@@ -28,6 +35,12 @@ def digest(text: Column | str) -> Column:
     return F.sha2(text, 256)
 
 
+def renamed(name: Column, renames: Mapping[str, str]) -> Column:
+    """The new name if ``renames`` has one for exactly this name, else the name itself."""
+    lookup = F.create_map(*(F.lit(value) for pair in renames.items() for value in pair)).cast("map<string, string>")
+    return F.coalesce(lookup[name], name)
+
+
 def single_spaced(text: Column | str) -> Column:
     """The words of the text joined by single spaces. Space, tab, CR and LF separate words."""
     return F.trim(F.regexp_replace(text, r"[ \t\r\n]{2,}|[\t\r\n]", " "))

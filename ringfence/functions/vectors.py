@@ -70,6 +70,14 @@ def all_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return squared_norms(left)[:, None] + squared_norms(right) - 2 * (left @ right.T)
 
 
+def sparse_nonzero(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As ``np.nonzero`` of a matrix, and several times faster if few of its values are true."""
+    packed = np.packbits(mask)
+    at_byte = np.flatnonzero(packed != 0)
+    bits = np.flatnonzero(np.unpackbits(packed[at_byte]).view(bool))
+    return np.divmod(at_byte[bits // 8] * 8 + bits % 8, mask.shape[1])
+
+
 def row_slices(rows: np.ndarray, width: int, size: int = 2**20) -> Iterator[np.ndarray]:
     """Cut row numbers into slices whose matrices of ``width`` columns hold about ``size`` values."""
     step = max(size // max(width, 1), _MIN_PRODUCT_ROWS)

@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any, Iterator
 
 import numpy as np
@@ -83,7 +84,7 @@ class HostedEmbedder(Embedder):
         call = self.policy.govern(self.connect())
 
         def embed(texts: pa.Array) -> np.ndarray:
-            batches = (texts.slice(start, self.batch_size).to_pylist() for start in range(0, len(texts), self.batch_size))
+            batches = map(list, batched(texts.to_pylist(), self.batch_size))
             with ThreadPoolExecutor(self.policy.concurrent_calls) as pool:
                 return np.concatenate(list(pool.map(call, batches)))
 

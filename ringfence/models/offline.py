@@ -26,6 +26,7 @@ def offline_chat_model(system_template: str, policy: CallPolicy = CallPolicy())
 
     def chat(messages: list[dict[str, str]], max_tokens: int, temperature: float) -> dict[str, str]:
         words = re.findall(r"[^ \t\r\n]+", messages[0]["content"].removeprefix(before).removesuffix(after))
-        return {"content": " ".join(words[:max_tokens]), "finish_reason": "length" if len(words) > max_tokens else "stop"}
+        reason = "length" if len(words) > max_tokens else "stop"
+        return {"content": " ".join(words[:max_tokens]), "finish_reason": reason}
 
     return HostedChatModel(lambda: chat, policy)

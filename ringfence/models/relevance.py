@@ -38,7 +38,8 @@ def train(table: Table, pairs: DataFrame) -> DataFrame:
 
     def fit_without(fold: int) -> LogisticRegressionModel | None:
         training = examples.where(F.col("fold") != fold).withColumn("label", F.col("relevant").cast("double"))
-        return LogisticRegression(family="binomial", maxIter=10, regParam=0.01).fit(training) if filled - {fold} else None
+        learner = LogisticRegression(family="binomial", maxIter=10, regParam=0.01)
+        return learner.fit(training) if filled - {fold} else None
 
     with ThreadPoolExecutor(FOLDS + 1) as pool:
         *held_out, final = pool.map(inheritable_thread_target(table.spark)(fit_without), range(FOLDS + 1))
@@ -46,7 +47,8 @@ def train(table: Table, pairs: DataFrame) -> DataFrame:
         name = f"models/{uuid.uuid4().hex}"
         final.save(table.folder.child(name))
         table.set_properties(model=name)
-    return reduce(DataFrame.unionByName, (_scored(examples.where(F.col("fold") == fold), model) for fold, model in enumerate(held_out)))
+    scored = (_scored(examples.where(F.col("fold") == fold), model) for fold, model in enumerate(held_out))
+    return reduce(DataFrame.unionByName, scored)
 
 
 def score(table: Table, pairs: DataFrame) -> DataFrame:

@@ -41,10 +41,12 @@ class TermWeights(Embedder):
             for batch in batches:
                 _, terms, _ = _term_counts(batch.column(0).drop_null())
                 terms, n_texts = np.unique(terms, return_counts=True)
-                yield pa.record_batch({"term": np.append(terms, _EVERY_TEXT).astype(np.int32), "n": np.append(n_texts, len(batch))})
+                terms, n_texts = np.append(terms, _EVERY_TEXT), np.append(n_texts, len(batch))
+                yield pa.record_batch({"term": terms.astype(np.int32), "n": n_texts})
 
         with table.transaction():
-            table.replace(texts.mapInArrow(count_terms, "term int, n bigint").groupBy("term").agg(F.sum("n").alias("n_texts")))
+            counts = texts.mapInArrow(count_terms, "term int, n bigint")
+            table.replace(counts.groupBy("term").agg(F.sum("n").alias("n_texts")))
             table.set_properties(dimension=dimension)
         return cls(table)
 
@@ -61,7 +63,8 @@ class TermWeights(Embedder):
             rows, terms, counts = _term_counts(texts)
             sign_bits, slots = np.divmod(terms, self.dimension - 1)
             values = (1 + np.log(counts)) * weights[terms] * (1 - 2 * (sign_bits % 2))
-            matrix = np.bincount(rows * self.dimension + slots, values, len(texts) * self.dimension).reshape(len(texts), -1)
+            sums = np.bincount(rows * self.dimension + slots, values, len(texts) * self.dimension)
+            matrix = sums.reshape(len(texts), self.dimension)
             matrix[:, -1] = ~matrix.any(axis=1)
             return unit_length(matrix)
 

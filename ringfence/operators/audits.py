@@ -35,7 +35,11 @@ def violations_by_label(requests: DataFrame, replies: DataFrame, chunks: DataFra
     return (
         checked_hits(paired_hits(requests, replies), chunks)
         .groupBy("request_id", "departments")
-        .agg(F.count("*").alias("n_hits"), F.expr("count_if(NOT known) AS n_gone"), F.expr("count_if(NOT allowed) AS n_violations"))
+        .agg(
+            F.count("*").alias("n_hits"),
+            F.expr("count_if(NOT known) AS n_gone"),
+            F.expr("count_if(NOT allowed) AS n_violations"),
+        )
     )
 
 
@@ -44,16 +48,21 @@ def alerts(hits: DataFrame, chunks: DataFrame, columns: Sequence[str] = RULE_COL
     reason = """CASE WHEN error IS NOT NULL THEN 'invalid_request'
                      WHEN NOT known THEN 'unknown_chunk'
                      ELSE 'outside_filter' END AS reason"""
-    return checked_hits(hits, chunks, columns).where("NOT allowed").selectExpr("request_id", "rank", "chunk_id", "caller_id", reason)
+    violations = checked_hits(hits, chunks, columns).where("NOT allowed")
+    return violations.selectExpr("request_id", "rank", "chunk_id", "caller_id", reason)
 
 
-def violations_at_request_time(requests: DataFrame, replies: DataFrame, initial: DataFrame, feed: DataFrame) -> DataFrame:
+def violations_at_request_time(
+    requests: DataFrame, replies: DataFrame, initial: DataFrame, feed: DataFrame
+) -> DataFrame:
     """The hits of valid requests that were absent or hidden at ``received_at``, with the likely ``cause``.
 
     A hit that the ``initial`` chunks allow points to an index that was never synced.
     """
     hits = paired_hits(requests.where("error IS NULL"), replies)
-    cause = "CASE WHEN NOT known THEN 'unknown_chunk' WHEN allowed THEN 'stale_index' ELSE 'filter_ignored' END AS cause"
+    cause = """CASE WHEN NOT known THEN 'unknown_chunk'
+                    WHEN allowed THEN 'stale_index'
+                    ELSE 'filter_ignored' END AS cause"""
     explained = checked_hits(hits, initial).selectExpr("request_id", "rank", "chunk_id", "rules", "received_at", cause)
     return (
         _in_force(explained, "received_at", _timeline(initial, feed), "left")
@@ -66,7 +75,7 @@ def violations_at_request_time(requests: DataFrame, replies: DataFrame, initial:
 def stale_answers(replies: DataFrame, initial: DataFrame, feed: DataFrame) -> DataFrame:
     """The successful replies with a source chunk that was deleted, edited or relabelled after ``replied_at``."""
     timeline = materialize(_timeline(initial, feed))
-    current = timeline.where(F.col("valid_to") == END).select("chunk_id", F.struct("text_digest", "departments").alias("now"))
+    current = timeline.where(f"valid_to = {END}").selectExpr("chunk_id", "struct(text_digest, departments) AS now")
     sources = replies.where(F.col("status_code") == HTTP_OK).select(
         "request_id", "replied_at", F.explode(F.array_distinct("hit_ids")).alias("chunk_id")
     )
@@ -117,7 +126,8 @@ def exposure_without_label(requests: DataFrame, replies: DataFrame, chunks: Data
 
 def drift(vectors: DataFrame, chunks: DataFrame, dimension: int) -> DataFrame:
     """One row per key and way in which a dump of an index disagrees with the chunk table."""
-    indexed = vectors.select("chunk_id", F.struct("path", "departments", is_usable("embedding", dimension).alias("usable")).alias("dump"))
+    usable = is_usable("embedding", dimension).alias("usable")
+    indexed = vectors.select("chunk_id", F.struct("path", "departments", usable).alias("dump"))
     expected = chunks.select("chunk_id", F.struct("path", "departments").alias("chunk"))
     problems = """CASE WHEN dump IS NULL THEN array('missing')
                        WHEN chunk IS NULL THEN array('orphan')
@@ -142,4 +152,5 @@ def _timeline(initial: DataFrame, feed: DataFrame) -> DataFrame:
 
 def _in_force(rows: DataFrame, time: str, timeline: DataFrame, how: str) -> DataFrame:
     """Join each row to the image that its ``chunk_id`` had at ``time``."""
-    return lookup(rows, timeline, "chunk_id", how, F.expr(f"valid_from <= unix_micros({time}) AND unix_micros({time}) < valid_to"))
+    at_time = F.expr(f"valid_from <= unix_micros({time}) AND unix_micros({time}) < valid_to")
+    return lookup(rows, timeline, "chunk_id", how, at_time)

@@ -132,7 +132,9 @@ def label_history(sound: DataFrame, feed: DataFrame) -> DataFrame:
     Changes are first reduced to one per key and commit, so a window never holds more rows than
     there are commits.
     """
-    loaded = sound.selectExpr("chunk_id", "0L AS from_version", "0 AS step", "struct(true AS alive, departments) AS state")
+    loaded = sound.selectExpr(
+        "chunk_id", "0L AS from_version", "0 AS step", "struct(true AS alive, departments) AS state"
+    )
     changed = deciding_changes(
         feed.withColumn("from_version", F.expr("greatest(commit_version, 0L)")), per=["from_version"]
     ).selectExpr("chunk_id", "from_version", "1 AS step", "struct(NOT removed AS alive, departments) AS state")

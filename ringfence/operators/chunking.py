@@ -46,7 +46,8 @@ def chunk_texts(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFr
     by_line = chunking.unit == "line"
     units = lines("doc_text") if by_line else F.split(single_spaced("doc_text"), " ")
     starts = F.expr(f"sequence(1, greatest(size(units) - {chunking.overlap}, 1), {chunking.size - chunking.overlap})")
-    pieces = F.transform(starts, lambda start: F.array_join(F.slice("units", start, chunking.size), "\n" if by_line else " "))
+    separator = "\n" if by_line else " "
+    pieces = F.transform(starts, lambda start: F.array_join(F.slice("units", start, chunking.size), separator))
     inherited = [name for name in documents.columns if name != "doc_text"]
     return (
         documents.where("doc_text IS NOT NULL")
@@ -75,11 +76,12 @@ def scoped_id() -> Column:
 
 def key_collisions(chunks: DataFrame) -> DataFrame:
     """Both keys of each chunk, and how many chunks and labels share its content key."""
-    keyed = chunks.select("path", "chunk_no", "departments", content_id().alias("content_id"), scoped_id().alias("scoped_id"))
+    keys = content_id().alias("content_id"), scoped_id().alias("scoped_id")
+    keyed = chunks.select("path", "chunk_no", "departments", *keys)
     sharing = (
         keyed.groupBy("content_id", "departments")
         .count()
         .groupBy("content_id")
         .agg(F.sum("count").alias("n_same"), F.count("*").alias("n_labels"))
     )
-    return lookup(keyed, sharing, "content_id").select("path", "chunk_no", "content_id", "scoped_id", "n_same", "n_labels")
+    return lookup(keyed.drop("departments"), sharing, "content_id")

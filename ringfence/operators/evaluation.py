@@ -70,7 +70,12 @@ def mean_scores(scores: DataFrame, depths: Sequence[int]) -> DataFrame:
 
 
 def recall_curve(
-    queries: DataFrame, chunks: DataFrame, centres: np.ndarray, k: int, probes: Sequence[int], rule_columns: Sequence[str]
+    queries: DataFrame,
+    chunks: DataFrame,
+    centres: np.ndarray,
+    k: int,
+    probes: Sequence[int],
+    rule_columns: Sequence[str],
 ) -> DataFrame:
     """Recall and work when each query searches only its nearest cells among those with a visible chunk.
 
@@ -92,7 +97,8 @@ def recall_curve(
         .select("query_id", "cell", "n_visible", squared_distance("embedding", "centre").alias("gap"))
         .withColumn("turn", F.row_number().over(by_distance))
     )
-    hits = nearest(queries, chunks, Ranking(k, carry=("cell",)), rule_columns).groupBy("query_id", "cell").agg(F.count("*").alias("n_hits"))
+    exact = nearest(queries, chunks, Ranking(k, carry=("cell",)), rule_columns)
+    hits = exact.groupBy("query_id", "cell").agg(F.count("*").alias("n_hits"))
     points = ", ".join(
         f"""struct({n}L AS n_probes,
                    coalesce(sum(n_hits), 0) AS exact_hits,
@@ -101,4 +107,5 @@ def recall_curve(
                    sum(n_visible) FILTER (WHERE turn <= {n}) / sum(n_visible) AS scanned_share)"""
         for n in probes
     )
-    return turns.join(hits, ["query_id", "cell"], "left").selectExpr(f"array({points}) AS points").select(F.inline("points"))
+    curve = turns.join(hits, ["query_id", "cell"], "left").selectExpr(f"array({points}) AS points")
+    return curve.select(F.inline("points"))

@@ -66,7 +66,9 @@ def chain_positions(nodes: DataFrame, near: str, rows_per_task: int = ROWS_PER_T
     while n_pending and n_pending != n_before:
         ahead = done.unionByName(pending).toDF("head", "next_head", "steps", "reached")
         state = materialize(
-            pending.join(ahead, "head").selectExpr("node", "next_head AS head", "position + steps AS position", "reached AS done")
+            pending.join(ahead, "head").selectExpr(
+                "node", "next_head AS head", "position + steps AS position", "reached AS done"
+            )
         )
         done, pending = done.unionByName(state.where("done")), state.where("NOT done")
         n_pending, n_before = pending.count(), n_pending
@@ -105,4 +107,5 @@ def _follow_in_block(block: pa.Table) -> pa.RecordBatch:
         reached, steps = reached[reached], steps + steps[reached]
     on_cycle, leaves = ~is_stop[reached], is_stop[reached] & ~is_head[reached]
     heads = np.select([on_cycle, leaves], [nodes, block["previous"].fill_null(0).to_numpy()[reached]], nodes[reached])
-    return pa.record_batch({"node": nodes, "head": heads, "position": np.where(on_cycle, 0, steps + leaves), "done": ~leaves})
+    positions = np.where(on_cycle, 0, steps + leaves)
+    return pa.record_batch({"node": nodes, "head": heads, "position": positions, "done": ~leaves})

@@ -50,6 +50,11 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str, few_keys: int = _FEW_KE
     return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` is in a ``batch`` of distinct keys. Few others are ever shuffled."""
+    return sieved(stored, batch, key).join(batch.select(key), key, "left_semi")
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. When they are few, the stored keys are scanned but not shuffled."""
     keys = [on] if isinstance(on, str) else list(on)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix
+from ringfence.functions.vectors import RoughDistances, paired_distances, sparse_nonzero, to_matrix
 
 # Centres are collected and broadcast, so they hold at most this many numbers (64 MiB).
 MAX_CENTRE_VALUES = 2**23
@@ -83,7 +83,8 @@ def with_cells(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None
 
     located = F.arrow_udf(locate, "struct<cell: bigint, distance: double>")("embedding")
     fields = ["cell"] if means is None else ["cell", "distance"]
-    return vectors.withColumn("_located", located).withColumns({name: F.col("_located")[name] for name in fields}).drop("_located")
+    added = {name: F.col("_located")[name] for name in fields}
+    return vectors.withColumn("_located", located).withColumns(added).drop("_located")
 
 
 def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -91,7 +92,7 @@ def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
     nearest = np.empty(len(matrix), dtype=np.int64)
     for rows, scores, errors in RoughDistances(matrix, centres).slices():
         ceilings = (scores.min(axis=1) + 2 * errors).astype(scores.dtype)
-        at_row, at_centre = np.divmod(np.flatnonzero(scores <= ceilings[:, None]), len(centres))
+        at_row, at_centre = sparse_nonzero(scores <= ceilings[:, None])
         contested = np.bincount(at_row)[at_row] > 1
         distances = np.zeros(len(at_row))
         distances[contested] = paired_distances(matrix, rows[at_row[contested]], centres, at_centre[contested])
@@ -109,7 +110,8 @@ def split_parts(matrix: np.ndarray, parts: int) -> np.ndarray:
 def _seeds(vectors: DataFrame, n_centres: int | Callable[[int], int]) -> np.ndarray:
     """Distinct vectors to start from: those with the smallest hashes, so that runs repeat."""
     drawn = vectors.withColumn("draw", F.xxhash64("embedding"))
-    n_rows, n_distinct, dimension = drawn.selectExpr("count(*)", "approx_count_distinct(draw)", "max(size(embedding))").first()
+    shape = drawn.selectExpr("count(*)", "approx_count_distinct(draw)", "max(size(embedding))")
+    n_rows, n_distinct, dimension = shape.first()
     if not n_rows:
         return np.empty((0, 0))
     wanted = min(n_centres(n_rows) if callable(n_centres) else n_centres, MAX_CENTRE_VALUES // dimension)
@@ -136,7 +138,8 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray |
         places = np.flatnonzero(totals)
         yield pa.record_batch({"place": places, "value": totals.ravel()[places]})
 
-    sums = vectors.mapInArrow(add_up, "place bigint, value double").groupBy("place").agg(F.sum("value").alias("value")).toArrow()
+    per_task = vectors.mapInArrow(add_up, "place bigint, value double")
+    sums = per_task.groupBy("place").agg(F.sum("value").alias("value")).toArrow()
     shared.destroy()
     totals = np.zeros(shape)
     totals.flat[sums["place"].to_numpy()] = sums["value"].to_numpy()

@@ -12,7 +12,7 @@ from ringfence.session import materialize
 
 
 def mixed_documents(chunks: DataFrame) -> DataFrame:
-    """Per document with several labels and per label: its distinct rows, and whether it is the document's main label."""
+    """Per label of each document with several: its distinct rows, and whether it is the document's main label."""
     counts = (
         chunks.where("path IS NOT NULL")
         .select("path", "departments", "chunk_id", digest("chunked_text"))
@@ -35,15 +35,18 @@ def mixed_documents(chunks: DataFrame) -> DataFrame:
 
 
 def coverage(requests: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per label in ``chunks`` or in the parsed ``requests``: its use on both sides, and a larger label spelled like it."""
+    """Per label of ``chunks`` or parsed ``requests``: its use on both sides, and a larger label spelled like it."""
     stored = (
         chunks.where("departments IS NOT NULL")
         .groupBy(F.col("departments").alias("label"))
         .agg(F.count("*").alias("n_chunks"), F.count_distinct("path").alias("n_documents"))
     )
-    asked = requests.selectExpr("explode(rules['departments']) AS label").groupBy("label").agg(F.count("*").alias("n_requests"))
+    named = requests.selectExpr("explode(rules['departments']) AS label")
+    asked = named.groupBy("label").agg(F.count("*").alias("n_requests"))
     labels = materialize(stored.join(asked, "label", "full").fillna(0).withColumn("spelling", F.trim(F.lower("label"))))
-    largest = labels.groupBy("spelling").agg(F.expr("min(struct(-n_chunks, label)).label AS top"), F.max("n_chunks").alias("n_top"))
+    largest = labels.groupBy("spelling").agg(
+        F.expr("min(struct(-n_chunks, label)).label AS top"), F.max("n_chunks").alias("n_top")
+    )
     return lookup(labels, largest, "spelling").selectExpr(
         "label", "n_chunks", "n_documents", "n_requests", "CASE WHEN n_top > n_chunks THEN top END AS likely_meant"
     )
@@ -57,7 +60,8 @@ def shared_text_groups(chunks: DataFrame) -> DataFrame:
     """
     text = F.when(F.col("chunked_text") != "", digest("chunked_text")).alias("text")
     rows = materialize(chunks.where("path IS NOT NULL").select("path", "departments", text).distinct())
-    shared = rows.where("text IS NOT NULL").groupBy("text").agg(F.min("path").alias("first"), F.max("path").alias("last"))
+    holders = F.min("path").alias("first"), F.max("path").alias("last")
+    shared = rows.where("text IS NOT NULL").groupBy("text").agg(*holders)
     links = lookup(rows, shared.where("first != last"), "text").select("path", "first")
     components = connected_components(links).withColumnRenamed("node", "path")
     members = lookup(rows.select("path", "departments").distinct(), components, "path", "left").withColumn(

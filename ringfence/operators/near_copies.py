@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.vectors import RoughDistances, paired_distances, to_matrix, vector_key
+from ringfence.functions.vectors import RoughDistances, paired_distances, sparse_nonzero, to_matrix, vector_key
 from ringfence.operators.joins import lookup
 from ringfence.operators.kmeans import cluster, nearest_centre
 from ringfence.operators.tiles import TILE_ROWS, Matches, map_tiles
@@ -44,8 +44,13 @@ def near_copies(vectors: DataFrame, max_distance: float, reach: float = 0.5, til
     for side in ("one", "other"):
         chunks = members.select(F.col("point").alias(side), F.struct("chunk_id", "departments").alias(f"{side}_chunk"))
         pairs = lookup(chunks, pairs, side)
-    return pairs.selectExpr("least(one_chunk, other_chunk) AS a", "greatest(one_chunk, other_chunk) AS b", "distance").selectExpr(
-        "a.chunk_id AS chunk_a", "b.chunk_id AS chunk_b", "a.departments AS departments_a", "b.departments AS departments_b", "distance"
+    ordered = pairs.selectExpr("least(one_chunk, other_chunk) AS a", "greatest(one_chunk, other_chunk) AS b", "*")
+    return ordered.selectExpr(
+        "a.chunk_id AS chunk_a",
+        "b.chunk_id AS chunk_b",
+        "a.departments AS departments_a",
+        "b.departments AS departments_b",
+        "distance",
     )
 
 
@@ -74,7 +79,7 @@ def _cells_within(points: DataFrame, centres: np.ndarray, margin: float) -> Colu
             scores -= (scores.min(axis=1) + 2 * errors)[:, None]
             close = scores <= 2 * margin * np.sqrt(np.abs(spans))
             np.put_along_axis(close, homes[some, None], False, axis=1)
-            at_row, at_cell = np.divmod(np.flatnonzero(close), len(centres))
+            at_row, at_cell = sparse_nonzero(close)
             rows.append(some[at_row])
             cells.append(at_cell)
         rows, cells = np.concatenate(rows), np.concatenate(cells)
@@ -94,11 +99,12 @@ def _close_pairs(left: pa.Table, right: pa.Table, max_distance: float) -> pa.Tab
     our_labels, their_labels = codes("departments")
     for visitors, residents in Matches.of(*codes("patch")).groups():
         for some, scores, errors in rough.slices(visitors, residents):
-            close = np.flatnonzero(scores <= (max_distance + errors).astype(scores.dtype)[:, None])
-            at_left, at_right = some[close // len(residents)], residents[close % len(residents)]
+            at_visitor, at_resident = sparse_nonzero(scores <= (max_distance + errors).astype(scores.dtype)[:, None])
+            at_left, at_right = some[at_visitor], residents[at_resident]
             differ = our_labels[at_left] != their_labels[at_right]
             found.append((at_left[differ], at_right[differ]))
     at_left, at_right = map(np.concatenate, zip(*found))
     distances = paired_distances(ours, at_left, theirs, at_right)
-    pairs = pa.table({"one": left["point"].take(at_left), "other": right["point"].take(at_right), "distance": distances})
+    one, other = left["point"].take(at_left), right["point"].take(at_right)
+    pairs = pa.table({"one": one, "other": other, "distance": distances})
     return pairs.filter(distances <= max_distance)

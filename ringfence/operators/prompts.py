@@ -41,7 +41,9 @@ def prompt_messages(system_template: str = Settings.system_template) -> Column:
     return F.array(*(F.struct(F.lit(role).alias("role"), text.alias("content")) for role, text in contents.items()))
 
 
-def generate_answers(requests: DataFrame, model: ChatModel, settings: Settings = Settings(), only: Column | bool = True) -> DataFrame:
+def generate_answers(
+    requests: DataFrame, model: ChatModel, settings: Settings = Settings(), only: Column | bool = True
+) -> DataFrame:
     """Replace ``context`` by the model's ``answer`` and ``truncated``, or set ``error``.
 
     Rows that already have an ``error``, or fail the condition ``only``, never reach the model.
@@ -50,5 +52,9 @@ def generate_answers(requests: DataFrame, model: ChatModel, settings: Settings =
     messages = F.when(F.col("error").isNull() & only, prompt_messages(settings.system_template))
     replies = model.complete(requests.withColumn("messages", messages), settings.max_tokens, settings.temperature)
     return replies.withColumns(
-        {"answer": F.col("reply.answer"), "truncated": F.col("reply.truncated"), "error": F.coalesce("error", "reply.error")}
+        {
+            "answer": F.col("reply.answer"),
+            "truncated": F.col("reply.truncated"),
+            "error": F.coalesce("error", "reply.error"),
+        }
     ).drop("context", "messages", "reply")

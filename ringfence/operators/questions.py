@@ -26,7 +26,7 @@ class Questions:
 
     @classmethod
     def embed(cls, requests: DataFrame, embedder: Embedder) -> Questions:
-        """Take ``request_id``, ``question``, ``rules`` and an optional ``as_of``. Rows with a null in one are left out."""
+        """Take ``request_id``, ``question``, ``rules`` and an optional ``as_of``, and leave out invalid requests."""
         scope = [name for name in ("rules", "as_of") if name in requests.columns]
         keyed = requests.where("question IS NOT NULL AND rules IS NOT NULL").withColumn(
             "query_id", digest(F.to_json(F.struct("question", *scope)))

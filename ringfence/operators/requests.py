@@ -43,7 +43,9 @@ def parse_requests(requests: DataFrame, roles: Roles = Roles(), extra_columns: S
             """try_variant_get(coalesce(_body['custom_inputs'], parse_json('{"filters": {}}')),
                                '$.filters', 'map<string, variant>') AS _given""",
         )
-        .selectExpr("*", "transform_values(_given, (_, v) -> coalesce(try_cast(v AS array<variant>), array(v))) AS _lists")
+        .selectExpr(
+            "*", "transform_values(_given, (_, v) -> coalesce(try_cast(v AS array<variant>), array(v))) AS _lists"
+        )
         .withColumn("_unknown", F.array_except(F.map_keys("_given"), F.lit([*roles.columns, *extra_columns])))
         .selectExpr(
             "*",
@@ -69,7 +71,9 @@ def parse_requests(requests: DataFrame, roles: Roles = Roles(), extra_columns: S
 def deny_unrestricted(parsed: DataFrame) -> DataFrame:
     """Fail closed: a valid request that does not restrict the access label gets the error ``denied``."""
     denied = F.expr("error IS NULL AND rules['departments'] IS NULL")
-    return parsed.withColumns({"error": F.when(denied, "denied").otherwise(F.col("error")), "rules": F.when(~denied, F.col("rules"))})
+    return parsed.withColumns(
+        {"error": F.when(denied, "denied").otherwise(F.col("error")), "rules": F.when(~denied, F.col("rules"))}
+    )
 
 
 def search_parameters(parsed: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -129,7 +133,10 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     is_answer = F.expr(is_string_sql("_content"))
     failure = F.when(succeeded, "bad_reply").otherwise(F.coalesce("reply_text", F.lit("")))
     return computed_once(
-        content, replies.columns, answer=F.when(is_answer, F.col("_content").cast("string")), error=F.when(~is_answer, failure)
+        content,
+        replies.columns,
+        answer=F.when(is_answer, F.col("_content").cast("string")),
+        error=F.when(~is_answer, failure),
     )
 
 

@@ -14,10 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 
-from ringfence.functions.vectors import RoughDistances, all_distances, paired_distances, row_slices, to_matrix
+from ringfence.functions.vectors import (
+    RoughDistances,
+    all_distances,
+    paired_distances,
+    row_slices,
+    sparse_nonzero,
+    to_matrix,
+)
 from ringfence.operators.sight import QueryRules, Sight
 
-_SCORES_AT_ONCE = 2**20
+# The scores of this many chunks stay in the processor's cache.
+_ROWS_PER_PRODUCT = 1024
 _CANDIDATES_AT_ONCE = 2**21
 # Up to this many pairs are cheaper to measure one by one than through a matrix product.
 _FEW_PAIRS = 128
@@ -140,20 +148,35 @@ class BlockScorer:
     def _shortlist(
         self, rough: RoughDistances, queries: np.ndarray, rows: np.ndarray, check: Sight | None = None
     ) -> Iterator[Candidates]:
+        """The pairs that beat their query's cutoff, which falls as the slices of ``rows`` go by."""
         k = self._ranking.k
-        for some, scores, errors in rough.slices(queries, rows, _SCORES_AT_ONCE):
-            if check:
-                np.putmask(scores, ~check.visible(some[:, None], rows), np.inf)
-            minima = _stripe_minima(scores, 16 * k)
-            improving = minima.min(axis=1) - errors <= self._cutoffs[some]
-            if not improving.all():
-                some, scores, errors, minima = (part[improving] for part in (some, scores, errors, minima))
-            bounds = np.partition(np.hstack([self._best_bounds[some], minima + errors[:, None]]), k - 1, axis=1)
-            self._best_bounds[some] = bounds[:, :k]
-            self._cutoffs[some] = bounds[:, k - 1] + self._tie_width
-            ceilings = np.minimum(self._cutoffs[some] + errors, np.finfo(scores.dtype).max).astype(scores.dtype)
-            at_query, at_row = np.divmod(np.flatnonzero(scores <= ceilings[:, None]), len(rows))
-            yield some[at_query], rows[at_row], scores[at_query, at_row] - errors[at_query]
+        for start in range(0, len(rows) if len(queries) else 0, _ROWS_PER_PRODUCT):
+            part = rows[start : start + _ROWS_PER_PRODUCT]
+            for some, scores, errors in rough.slices(queries, part):
+                if check:
+                    np.putmask(scores, ~check.visible(some[:, None], part), np.inf)
+                close = self._beats_cutoff(some, scores, errors)
+                too_many = np.count_nonzero(close) > 4 * k * len(some)
+                if too_many:
+                    self._lower_cutoffs(some, _stripe_minima(scores, 8 * k) + errors[:, None])
+                    close = self._beats_cutoff(some, scores, errors)
+                at_query, at_row = sparse_nonzero(close)
+                found = scores[at_query, at_row]
+                if not too_many:
+                    minima = np.full((len(some), k), np.inf)
+                    np.minimum.at(minima.reshape(-1), at_query * k + np.arange(len(found)) % k, found.astype(float))
+                    self._lower_cutoffs(some, minima + errors[:, None])
+                yield some[at_query], part[at_row], found - errors[at_query]
+
+    def _beats_cutoff(self, queries: np.ndarray, scores: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        ceilings = np.minimum(self._cutoffs[queries] + errors, np.finfo(scores.dtype).max)
+        return scores <= ceilings.astype(scores.dtype)[:, None]
+
+    def _lower_cutoffs(self, queries: np.ndarray, bounds: np.ndarray) -> None:
+        """Take in upper ``bounds`` of each query's distances to chunks that it has not counted before."""
+        k = self._ranking.k
+        best = np.partition(np.hstack([self._best_bounds[queries], bounds]), k - 1, axis=1)[:, :k]
+        self._best_bounds[queries], self._cutoffs[queries] = best, best[:, -1] + self._tie_width
 
 
 class _Copies:

@@ -11,6 +11,7 @@ from ringfence.functions.access import no_rules, passes
 from ringfence.operators.audits import checked_hits
 from ringfence.operators.kmeans import cluster, with_cells
 from ringfence.operators.knn import nearest
+from ringfence.operators.prompts import in_rank_order
 from ringfence.operators.scoring import Ranking
 from ringfence.session import materialize
 
@@ -22,10 +23,13 @@ def filter_losses(queries: DataFrame, chunks: DataFrame, k: int, rule_columns: S
     """
     restricted = queries.where("cardinality(rules) > 0")
     searches = restricted.withColumn("open", F.explode(F.lit([False, True]))).select(
-        F.struct("query_id", "open").alias("query_id"), "embedding", F.when(F.col("open"), no_rules()).otherwise(F.col("rules")).alias("rules")
+        F.struct("query_id", "open").alias("query_id"),
+        "embedding",
+        F.when(F.col("open"), no_rules()).otherwise(F.col("rules")).alias("rules"),
     )
     carried = tuple(name for name in rule_columns if name != "chunk_id")
-    hits = nearest(searches, chunks, Ranking(k, carry=carried), rule_columns).select("query_id.*", "rank", "chunk_id", "distance", *carried)
+    found = nearest(searches, chunks, Ranking(k, carry=carried), rule_columns)
+    hits = found.select("query_id.*", "rank", "chunk_id", "distance", *carried)
     hidden = F.expr("min(struct(rank, chunk_id, departments, distance)) FILTER (WHERE open AND NOT visible)")
     return (
         restricted.select("query_id", "rules")
@@ -58,11 +62,12 @@ def changed_hits(requests: DataFrame, before: DataFrame, after: DataFrame, chunk
     """The requests whose ranked hits differ, with the earlier hits that ``chunks`` no longer allow as ``n_revoked``."""
     earlier = checked_hits(before.join(requests.select("request_id", "rules"), "request_id"), chunks)
     hits = earlier.select("request_id", "rank", "chunk_id", "allowed").unionByName(after, allowMissingColumns=True)
+    is_earlier = F.col("allowed").isNotNull()
     return (
         hits.groupBy("request_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(rank, chunk_id)) FILTER (WHERE allowed IS NOT NULL)).chunk_id AS earlier"),
-            F.expr("sort_array(collect_list(struct(rank, chunk_id)) FILTER (WHERE allowed IS NULL)).chunk_id AS later"),
+            F.array_compact(in_rank_order(F.when(is_earlier, F.col("chunk_id")))).alias("earlier"),
+            F.array_compact(in_rank_order(F.when(~is_earlier, F.col("chunk_id")))).alias("later"),
             F.expr("count_if(NOT allowed) AS n_revoked"),
         )
         .where("earlier != later")

@@ -27,7 +27,9 @@ def stitch(chunks: DataFrame, min_overlap: int = 2, max_overlap: int = 20) -> Da
     own_lines = F.slice(lines("chunked_text"), F.col("overlap") + 1, F.length("chunked_text"))
     return (
         pieces.join(positions.join(links, "node", "left"), "node")
-        .withColumn("text", F.when(F.col("position") == 0, F.col("chunked_text")).otherwise(F.array_join(own_lines, "\n")))
+        .withColumn(
+            "text", F.when(F.col("position") == 0, F.col("chunked_text")).otherwise(F.array_join(own_lines, "\n"))
+        )
         .groupBy("path", "head")
         .agg(F.sort_array(F.collect_list(F.struct("position", "text")))["text"].alias("texts"))
         .select(
@@ -50,9 +52,13 @@ def _sure_links(pieces: DataFrame, min_overlap: int, max_overlap: int) -> DataFr
     run = "slice(lines, if(at_start, 1, -n), n)"
     ends = (
         pieces.select("path", "node", lines("chunked_text").alias("lines"))
-        .selectExpr("*", f"explode(CASE WHEN {longest} >= {min_overlap} THEN sequence({min_overlap}, {longest}) END) AS n")
+        .selectExpr(
+            "*", f"explode(CASE WHEN {longest} >= {min_overlap} THEN sequence({min_overlap}, {longest}) END) AS n"
+        )
         .selectExpr("*", "explode(array(true, false)) AS at_start")
-        .selectExpr("node", "n", "at_start", *(f"xxhash64({seed}, path, {run}) AS {name}" for seed, name in enumerate(_SEAM)))
+        .selectExpr(
+            "node", "n", "at_start", *(f"xxhash64({seed}, path, {run}) AS {name}" for seed, name in enumerate(_SEAM))
+        )
     )
     facing = ends.groupBy(*_SEAM, F.expr("NOT at_start AS at_start")).agg(
         F.count("*").alias("n_facing"), F.min("node").alias("low"), F.max("node").alias("high")
@@ -70,7 +76,9 @@ def _sure_links(pieces: DataFrame, min_overlap: int, max_overlap: int) -> DataFr
         .where("partner = rival AND n_facing <= 2")
     )
     return (
-        choices.groupBy(F.expr("if(at_start, node, partner) AS node"), F.expr("if(at_start, partner, node) AS previous"), "overlap")
+        choices.groupBy(
+            F.expr("if(at_start, node, partner) AS node"), F.expr("if(at_start, partner, node) AS previous"), "overlap"
+        )
         .count()
         .where("count = 2")
         .drop("count")

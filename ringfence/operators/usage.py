@@ -13,8 +13,9 @@ from ringfence.operators.requests import HTTP_OK, served_hits
 
 
 def known_hits(replies: DataFrame, chunks: DataFrame) -> DataFrame:
-    """``request_id``, ``rank``, ``chunk_id``, ``chunked_text`` and ``path`` of the logged hits that are among ``chunks``."""
-    return lookup(served_hits(replies.select("request_id", "hit_ids")), chunks.select("chunk_id", "chunked_text", "path"), "chunk_id")
+    """``request_id``, ``rank``, ``chunk_id``, ``chunked_text`` and ``path`` of the logged hits among ``chunks``."""
+    hits = served_hits(replies.select("request_id", "hit_ids"))
+    return lookup(hits, chunks.select("chunk_id", "chunked_text", "path"), "chunk_id")
 
 
 def group_by_document(hits: DataFrame) -> DataFrame:
@@ -22,7 +23,11 @@ def group_by_document(hits: DataFrame) -> DataFrame:
     by_best_hit = Window.partitionBy("request_id").orderBy("best_rank")
     return (
         hits.groupBy("request_id", "path")
-        .agg(F.count("*").alias("n_hits"), F.min("rank").alias("best_rank"), F.array_join(in_rank_order("chunk_id"), ",").alias("chunk_ids"))
+        .agg(
+            F.count("*").alias("n_hits"),
+            F.min("rank").alias("best_rank"),
+            F.array_join(in_rank_order("chunk_id"), ",").alias("chunk_ids"),
+        )
         .withColumn("document_rank", F.row_number().over(by_best_hit).cast("bigint"))
         .select("request_id", "document_rank", "path", "n_hits", "best_rank", "chunk_ids")
     )
@@ -71,7 +76,7 @@ def daily_context_volume(replies: DataFrame, chunks: DataFrame) -> DataFrame:
 
 
 def grounding(answers: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Per row of ``request_id``, ``answer`` and ``hit_ids``: the share of the answer's distinct tokens found in its hits."""
+    """Per ``request_id``, the share of its ``answer``'s distinct tokens that the chunks in its ``hit_ids`` hold."""
     worded = answers.select("request_id", F.array_distinct(tokens("answer")).alias("said"))
     sources = (
         known_hits(answers, chunks)
@@ -80,10 +85,11 @@ def grounding(answers: DataFrame, chunks: DataFrame) -> DataFrame:
     )
     return (
         worded.join(sources, "request_id", "left")
+        .fillna("", "source_text")
         .select(
             "request_id",
             F.size("said").cast("bigint").alias("n_tokens"),
-            F.size(F.array_intersect("said", tokens(F.coalesce("source_text", F.lit(""))))).cast("bigint").alias("n_grounded"),
+            F.size(F.array_intersect("said", tokens("source_text"))).cast("bigint").alias("n_grounded"),
         )
         .withColumn("grounded_share", F.try_divide("n_grounded", "n_tokens"))
     )
@@ -98,7 +104,11 @@ def usage_per_label(requests: DataFrame, replies: DataFrame) -> DataFrame:
     successes = replies.where(F.col("status_code") == HTTP_OK).select("request_id", "replied_at")
     return (
         requests.join(successes, "request_id", "left")
-        .select(F.expr("explode(rules['departments']) AS label"), "caller_id", F.when(latency >= 0, latency).alias("latency"))
+        .select(
+            F.expr("explode(rules['departments']) AS label"),
+            "caller_id",
+            F.when(latency >= 0, latency).alias("latency"),
+        )
         .groupBy("label")
         .agg(
             F.count("*").alias("n_requests"),
@@ -106,5 +116,7 @@ def usage_per_label(requests: DataFrame, replies: DataFrame) -> DataFrame:
             F.count("latency").alias("n_timed"),
             F.percentile_approx("latency", [0.5, 0.95], 1000).alias("percentiles"),
         )
-        .selectExpr("label", "n_requests", "n_callers", "n_timed", "percentiles[0] AS p50_us", "percentiles[1] AS p95_us")
+        .selectExpr(
+            "label", "n_requests", "n_callers", "n_timed", "percentiles[0] AS p50_us", "percentiles[1] AS p95_us"
+        )
     )

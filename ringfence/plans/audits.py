@@ -16,9 +16,10 @@ def audit_access(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_access_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits that broke the labels in force at their request's time, and whether a stale index or the filter is to blame."""
+    """The hits that broke the labels of their request's time, and whether a stale index or the filter is to blame."""
     inputs = Inputs(spark, data_dir)
-    return audits.violations_at_request_time(inputs.requests(), inputs.replies(), inputs.sound_chunks(), inputs.table("chunk_changes"))
+    initial, feed = inputs.sound_chunks(), inputs.table("chunk_changes")
+    return audits.violations_at_request_time(inputs.requests(), inputs.replies(), initial, feed)
 
 
 def leak_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

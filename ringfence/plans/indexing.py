@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from ringfence.functions.access import fixed_filter
 from ringfence.functions.text import tokens
 from ringfence.models.embedders import Embedder, HashedWords
 from ringfence.operators import audits, changes, chunking
-from ringfence.plans.inputs import VECTOR_DIMENSION, Inputs
+from ringfence.plans.inputs import FAILED_EXTRACTIONS, VECTOR_DIMENSION, Inputs
 from ringfence.session import materialize
 from ringfence.settings import CHUNK_COLUMNS, Settings
 from ringfence.sources.warehouse import Warehouse
@@ -17,8 +19,10 @@ from ringfence.stores.chunk_table import ChunkTable
 from ringfence.stores.text_index import TextIndex
 from ringfence.streaming.indexing import follow_changes
 
+# The labels that jobs filter on or mend unless they are given others.
 ONE_LABEL = "HR"
 SEVERAL_LABELS = ("Finance", "IT/Ops", "007", "*", "Finance")
+MISSPELT_LABELS = {"hr": "HR", "HR ": "HR"}
 
 
 def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = HashedWords()) -> DataFrame:
@@ -31,13 +35,17 @@ def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = HashedWo
     )
 
 
-def create_index(spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None) -> DataFrame:
+def create_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
     """Index the sound chunks unless the index exists, and return its rows."""
     index = Inputs(spark, data_dir).index(Warehouse(spark, warehouse), embedder=embedder)
     return index.chunks().select(*CHUNK_COLUMNS, "embedding")
 
 
-def sync_index(spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None) -> DataFrame:
+def sync_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
     """Apply the change feed to the index as a stream, and return the rows that result."""
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
     index = inputs.index(store, embedder=embedder)
@@ -54,12 +62,18 @@ def describe_index(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return created.unionByName(index.describe().select(F.lit("synced").alias("stage"), "*"))
 
 
-def open_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def open_index(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    label: str = ONE_LABEL,
+    labels: Sequence[str] = SEVERAL_LABELS,
+) -> DataFrame:
     """What a filter on one label, and one on a list of labels, may see of the index, under its column roles."""
     index = Inputs(spark, data_dir).index(Warehouse(spark, warehouse))
     one, several = (
         index.scan({index.roles.access_label: allowed}).select(F.lit(name).alias("filter_name"), "*")
-        for name, allowed in (("equals", ONE_LABEL), ("in", SEVERAL_LABELS))
+        for name, allowed in (("equals", label), ("in", labels))
     )
     return one.unionByName(several)
 
@@ -69,16 +83,18 @@ def filter_equals(spark: SparkSession, data_dir: str, label: str = ONE_LABEL) ->
     return Inputs(spark, data_dir).table("chunks").where(fixed_filter({"departments": label}))
 
 
-def filter_in(spark: SparkSession, data_dir: str, labels: tuple[str, ...] = SEVERAL_LABELS) -> DataFrame:
+def filter_in(spark: SparkSession, data_dir: str, labels: Sequence[str] = SEVERAL_LABELS) -> DataFrame:
     """The rows of the chunk table whose label is in a given list."""
     return Inputs(spark, data_dir).table("chunks").where(fixed_filter({"departments": labels}))
 
 
-def index_documents(spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None) -> DataFrame:
+def index_documents(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None
+) -> DataFrame:
     """Make raw documents searchable. Those without text are listed in the table ``failed_extractions``."""
     store = Warehouse(spark, warehouse)
     current = materialize(chunking.current_revisions(Inputs(spark, data_dir).table("source_docs")))
-    store.table("failed_extractions").replace(chunking.failed_extractions(current))
+    store.table(FAILED_EXTRACTIONS).replace(chunking.failed_extractions(current))
     chunks = ChunkTable(store.table(Settings.chunk_table))
     chunks.replace(chunking.document_chunks(current).drop("revision_id"))
     index = TextIndex.create(store.table(Settings.index), chunks, embedder)
@@ -86,7 +102,9 @@ def index_documents(spark: SparkSession, data_dir: str, warehouse: str | None =
     return index.chunks().select("chunk_id", "path", "chunk_no", "departments", "chunked_text", "embedding")
 
 
-def restore_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, version: int = 28) -> DataFrame:
+def restore_chunk_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, version: int = 28
+) -> DataFrame:
     """Roll the current table and its index back to ``version``, and say what that did to each chunk."""
     inputs = Inputs(spark, data_dir)
     chunks, index = _table_and_index(Warehouse(spark, warehouse), inputs.current_chunks())
@@ -101,11 +119,17 @@ def restore_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | Non
     return index.chunks().join(actions, "chunk_id", "left").fillna("kept", "action").select(*CHUNK_COLUMNS, "action")
 
 
-def revoke_and_relabel(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
-    """Withdraw the Facilities chunks and mend two misspellings of HR. Returns the index's label counts before and after."""
+def revoke_and_relabel(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    revoked: Sequence[str] = ("Facilities",),
+    renames: Mapping[str, str] = MISSPELT_LABELS,
+) -> DataFrame:
+    """Withdraw the ``revoked`` labels' chunks and mend misspelt labels. Returns the index's counts before and after."""
     chunks, index = _table_and_index(Warehouse(spark, warehouse), Inputs(spark, data_dir).sound_chunks())
     before = index.chunks().selectExpr("departments", "false AS after")
-    chunks.relabel({"hr": "HR", "HR ": "HR"}, revoked=["Facilities"])
+    chunks.relabel(renames, revoked)
     index.sync(chunks)
     return (
         before.unionByName(index.chunks().selectExpr("departments", "true AS after"))
@@ -114,7 +138,9 @@ def revoke_and_relabel(spark: SparkSession, data_dir: str, warehouse: str | None
     )
 
 
-def reembed_index(spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder = HashedWords(128)) -> DataFrame:
+def reembed_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder = HashedWords(128)
+) -> DataFrame:
     """Move the index to another embedding model while the old vectors stay searchable."""
     store = Warehouse(spark, warehouse)
     table = store.table(Settings.index)

@@ -22,6 +22,7 @@ from ringfence.stores.text_index import TextIndex
 from ringfence.streaming.sources import replay
 
 EXACT = Settings(query_type="exact")
+FAILED_EXTRACTIONS = "failed_extractions"
 VECTOR_DIMENSION = 64
 VECTOR_RULE_COLUMNS = ("path", "departments")
 
@@ -31,8 +32,8 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
-    def table(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name)
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        return read_input(self.spark, self.data_dir, name, spread)
 
     def stream(self, name: str, store: Warehouse) -> DataFrame:
         """A log, replayed in order of arrival."""
@@ -40,7 +41,8 @@ class Inputs:
 
     def export(self, export_no: int) -> str:
         """Unpack one export of the archived CSV files, and return its folder."""
-        return unpack(self.table("chunk_files").where(F.col("export_no") == export_no), scratch_path(self.spark))
+        files = self.table("chunk_files", spread=True).where(F.col("export_no") == export_no)
+        return unpack(files, scratch_path(self.spark))
 
     def sound_chunks(self) -> DataFrame:
         return sound_chunks(self.table("chunks"))
@@ -50,7 +52,8 @@ class Inputs:
 
     def index(self, store: Warehouse, settings: Settings = EXACT, embedder: Embedder | None = None) -> TextIndex:
         """The index of ``chunks``, created unless the warehouse has it, and opened by name."""
-        TextIndex.create(store.table(settings.index), self.table("chunks"), embedder, approximate=settings.query_type == "ann")
+        approximate = settings.query_type == "ann"
+        TextIndex.create(store.table(settings.index), self.table("chunks"), embedder, approximate=approximate)
         return TextIndex(store.table(settings.index), embedder)
 
     def raw_requests(self) -> DataFrame:
@@ -66,8 +69,8 @@ class Inputs:
     def logged_answers(self) -> DataFrame:
         return parse_replies(self.replies()).where("answer IS NOT NULL").drop("error")
 
-    def vectors(self) -> DataFrame:
-        return self.table("chunk_vectors").where(is_usable("embedding", VECTOR_DIMENSION))
+    def vectors(self, spread: bool = False) -> DataFrame:
+        return self.table("chunk_vectors", spread).where(is_usable("embedding", VECTOR_DIMENSION))
 
     def vector_queries(self) -> DataFrame:
         rules = rules_from_lists(path="allowed_paths", departments="allowed_departments")

@@ -21,7 +21,7 @@ def train_embedder(spark: SparkSession, data_dir: str, warehouse: str | None = N
     The votes are only joined to the finished hits, so they can show how good the model is.
     """
     inputs = Inputs(spark, data_dir)
-    index = learned_index(inputs, Warehouse(spark, warehouse))
+    index = _learned_index(inputs, Warehouse(spark, warehouse))
     hits = index.search(index.embed(materialize(inputs.requests().select("request_id", "question", "rules"))), k)
     voted = hits.join(verdicts(inputs.table("relevance_votes")), ["request_id", "chunk_id"], "left")
     return voted.select("request_id", "rank", "chunk_id", "distance", "relevant")
@@ -43,8 +43,9 @@ def suggest_labels(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return Warehouse(spark, warehouse).table("label_suggestions").replace(suggestions)
 
 
-def learned_index(inputs: Inputs, store: Warehouse) -> TextIndex:
+def _learned_index(inputs: Inputs, store: Warehouse) -> TextIndex:
     """The index of the chunks under a model learned from them. Both are made unless the warehouse has them."""
     weights = store.table("term_weights")
-    model = TermWeights(weights) if weights.exists() else TermWeights.train(weights, inputs.sound_chunks().select("chunked_text"))
+    texts = inputs.sound_chunks().select("chunked_text")
+    model = TermWeights(weights) if weights.exists() else TermWeights.train(weights, texts)
     return TextIndex.create(store.table("learned_index"), inputs.table("chunks"), model)

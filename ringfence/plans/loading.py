@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.operators import changes, chunking, keys, stitching
-from ringfence.plans.inputs import Inputs
-from ringfence.session import scratch_path
+from ringfence.plans.inputs import FAILED_EXTRACTIONS, Inputs
+from ringfence.session import materialize, scratch_path
 from ringfence.settings import CHUNK_COLUMNS, Settings
 from ringfence.sources import archive, catalog, chunk_csv, documents
 from ringfence.sources.warehouse import Warehouse
@@ -18,14 +18,14 @@ from ringfence.stores.chunk_table import ChunkTable
 
 def read_chunks_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed records of all delivered CSV files, each with the name of its file."""
-    files = Inputs(spark, data_dir).table("chunk_files")
+    files = Inputs(spark, data_dir).table("chunk_files", spread=True)
     records = chunk_csv.well_formed(chunk_csv.read_records(spark, archive.unpack(files, scratch_path(spark))))
     return archive.with_delivered_names(records, files).select(*CHUNK_COLUMNS, "file_name")
 
 
 def check_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, empty ones too: what is malformed, and whether the texts still fit their keys."""
-    files = Inputs(spark, data_dir).table("chunk_files")
+    files = Inputs(spark, data_dir).table("chunk_files", spread=True)
     report = chunk_csv.file_report(chunk_csv.read_records(spark, archive.unpack(files, scratch_path(spark))))
     return archive.with_delivered_names(report, files, "left").fillna(0)
 
@@ -47,7 +47,9 @@ def reload_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | None
     return chunks.changes()
 
 
-def write_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, name: str | None = None) -> DataFrame:
+def write_chunk_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, name: str | None = None
+) -> DataFrame:
     """Publish the chunks as a table of the session's catalog, for SQL users, and read it back by name.
 
     Without a ``name`` a new one is made up, so that no existing table is replaced by accident.
@@ -93,16 +95,23 @@ def assign_chunk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.key_collisions(chunk_documents(spark, data_dir))
 
 
-def ingest_source_formats(spark: SparkSession, data_dir: str, warehouse: str | None = None, files: str | None = None) -> DataFrame:
+def ingest_source_formats(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, files: str | None = None
+) -> DataFrame:
     """Turn crawled pages, and the slides, PDFs and pages in the folder ``files``, into the chunk table.
 
     A page is labelled with its site, and a file with the name of the folder that it lies in.
+    Documents that give no text are listed in the table ``failed_extractions``.
     """
-    revisions = documents.page_revisions(Inputs(spark, data_dir).table("pages"), F.try_parse_url("url", F.lit("HOST")))
+    store, pages = Warehouse(spark, warehouse), Inputs(spark, data_dir).table("pages", spread=True)
+    revisions = documents.page_revisions(pages, F.try_parse_url("url", F.lit("HOST")))
     if files:
-        revisions = revisions.unionByName(documents.file_revisions(spark, files, F.split_part("path", F.lit("/"), F.lit(-2))))
-    chunks = ChunkTable(Warehouse(spark, warehouse).table(Settings.chunk_table))
-    chunks.replace(chunking.document_chunks(chunking.current_revisions(revisions)).select(*CHUNK_COLUMNS))
+        folder_name = F.split_part("path", F.lit("/"), F.lit(-2))
+        revisions = revisions.unionByName(documents.file_revisions(spark, files, folder_name))
+    current = materialize(chunking.current_revisions(revisions))
+    store.table(FAILED_EXTRACTIONS).replace(chunking.failed_extractions(current))
+    chunks = ChunkTable(store.table(Settings.chunk_table))
+    chunks.replace(chunking.document_chunks(current).select(*CHUNK_COLUMNS))
     return chunks.read()
 
 

@@ -24,11 +24,14 @@ CITING_TEMPLATE = "[{document_uri}] {chunk_text}\n"
 def parse_requests(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Check every request against the request schema. Invalid ones are quarantined with their raw text."""
     table = Warehouse(spark, warehouse).table("parsed_requests")
-    parsed = Inputs(spark, data_dir).requests().withColumn("request_json", F.when(F.col("error").isNotNull(), F.col("request_json")))
+    invalid_text = F.when(F.col("error").isNotNull(), F.col("request_json")).alias("request_json")
+    parsed = Inputs(spark, data_dir).requests()
     with table.transaction():
-        stored = table.replace(parsed.select("request_id", "error", "question", "n_messages", "filters", "request_json"))
-        table.replace(stored.where("error IS NOT NULL").selectExpr("request_id", "request_json", "error AS reason"), "quarantine")
-    return stored.selectExpr("request_id", "error", "question", "n_messages", "if(error IS NULL, cardinality(filters) > 0, NULL) AS filtered")
+        stored = table.replace(parsed.select("request_id", "error", "question", "n_messages", "filters", invalid_text))
+        invalid = stored.where("error IS NOT NULL").selectExpr("request_id", "request_json", "error AS reason")
+        table.replace(invalid, "quarantine")
+    filtered = F.when(F.col("error").isNull(), F.cardinality("filters") > 0).alias("filtered")
+    return stored.select("request_id", "error", "question", "n_messages", filtered)
 
 
 def extract_question(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,8 @@ def encode_requests(spark: SparkSession, data_dir: str, warehouse: str | None =
     """Write the batch questions as request files, and decode question and department from them again."""
     folder = Warehouse(spark, warehouse).files(f"requests/{uuid.uuid4().hex}")
     write_requests(as_requests(Inputs(spark, data_dir).table("batch_questions")), folder)
-    schema = "messages array<struct<content: string>>, custom_inputs struct<filters: struct<departments: array<string>>>"
+    schema = """messages array<struct<content: string>>,
+                custom_inputs struct<filters: struct<departments: array<string>>>"""
     return (
         read_requests(spark, folder)
         .withColumn("sent", F.from_json("request_json", schema))
@@ -68,7 +72,11 @@ def render_passage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged hit as a plain passage and as one that cites its document."""
     inputs = Inputs(spark, data_dir)
     return known_hits(inputs.replies(), inputs.sound_chunks()).select(
-        "request_id", "rank", "chunk_id", prompts.passage().alias("passage"), prompts.passage(CITING_TEMPLATE).alias("cited_passage")
+        "request_id",
+        "rank",
+        "chunk_id",
+        prompts.passage().alias("passage"),
+        prompts.passage(CITING_TEMPLATE).alias("cited_passage"),
     )
 
 
@@ -84,7 +92,9 @@ def build_prompt(spark: SparkSession, data_dir: str, settings: Settings = Settin
     inputs = Inputs(spark, data_dir)
     return (
         _with_logged_contexts(inputs.requests().where("error IS NULL"), inputs, settings)
-        .select("request_id", F.posexplode(prompts.prompt_messages(settings.system_template)).alias("position", "message"))
+        .select(
+            "request_id", F.posexplode(prompts.prompt_messages(settings.system_template)).alias("position", "message")
+        )
         .selectExpr("request_id", "position + 1L AS message_no", "message.*")
     )
 
@@ -109,7 +119,8 @@ def generate(
 
 def parse_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged reply as its answer text or its error text."""
-    return requests.parse_replies(Inputs(spark, data_dir).replies()).select("request_id", "status_code", "answer", "error")
+    parsed = requests.parse_replies(Inputs(spark, data_dir).replies())
+    return parsed.select("request_id", "status_code", "answer", "error")
 
 
 def _with_logged_contexts(rows: DataFrame, inputs: Inputs, settings: Settings) -> DataFrame:

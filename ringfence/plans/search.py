@@ -20,12 +20,15 @@ from ringfence.stores.vector_index import VectorIndex
 VECTOR_INDEX = "vector_index"
 
 
-def similarity_search(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
+def similarity_search(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k
+) -> DataFrame:
     """The chunks nearest to each probe question, whatever their label."""
     inputs = Inputs(spark, data_dir)
     index = inputs.index(Warehouse(spark, warehouse))
-    probes = inputs.table("probe_questions").select(F.col("probe_id").alias("request_id"), "question", no_rules().alias("rules"))
-    return index.retrieve(index.embed(probes), k).selectExpr("request_id AS probe_id", "rank", "chunk_id", "chunked_text", "path", "distance")
+    probes = inputs.table("probe_questions").selectExpr("probe_id AS request_id", "question")
+    hits = index.retrieve(index.embed(probes.withColumn("rules", no_rules())), k)
+    return hits.selectExpr("request_id AS probe_id", "rank", "chunk_id", "chunked_text", "path", "distance")
 
 
 def project_hits(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
@@ -35,14 +38,18 @@ def project_hits(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     rules = rules_from_lists(departments="array(department)").alias("rules")
     questions = inputs.table("batch_questions").select(F.col("question_id").alias("request_id"), "question", rules)
     return index.retrieve(index.embed(questions), k).selectExpr(
-        "request_id AS question_id", "rank", "chunk_id AS primary_key", "chunked_text AS chunk_text", "path AS document_uri"
+        "request_id AS question_id",
+        "rank",
+        "chunk_id AS primary_key",
+        "chunked_text AS chunk_text",
+        "path AS document_uri",
     )
 
 
 def filtered_knn_join(spark: SparkSession, data_dir: str, k: int = Settings.k) -> DataFrame:
     """For every embedded query, exactly the nearest chunk vectors that pass its own filter."""
     inputs = Inputs(spark, data_dir)
-    return nearest(inputs.vector_queries(), inputs.vectors(), Ranking(k), VECTOR_RULE_COLUMNS)
+    return nearest(inputs.vector_queries(), inputs.vectors(spread=True), Ranking(k), VECTOR_RULE_COLUMNS)
 
 
 def ann_knn_join(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
@@ -59,26 +66,32 @@ def sync_ann_index(spark: SparkSession, data_dir: str, warehouse: str | None = N
     return index.search_vectors(inputs.vector_queries(), k, approximate=True)
 
 
-def compressed_knn_join(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
+def compressed_knn_join(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k
+) -> DataFrame:
     """As ``filtered_knn_join``, with candidates picked from stored 16-byte codes."""
     inputs = Inputs(spark, data_dir)
-    index = CodeIndex.create(Warehouse(spark, warehouse).table("code_index"), inputs.table("chunk_vectors"), VECTOR_DIMENSION)
+    table = Warehouse(spark, warehouse).table("code_index")
+    index = CodeIndex.create(table, inputs.table("chunk_vectors", spread=True), VECTOR_DIMENSION)
     return index.search(inputs.vector_queries(), k)
 
 
 def train_index_cells(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Cluster the vectors until the cells settle, store them as the approximate index, and report each vector's fit."""
-    vectors = materialize(Inputs(spark, data_dir).vectors().repartition("chunk_id"))
+    vectors = materialize(Inputs(spark, data_dir).vectors(spread=True))
     cells = cluster(vectors)
     table = Warehouse(spark, warehouse).table(VECTOR_INDEX)
     index = VectorIndex.from_vectors(table, vectors, VECTOR_DIMENSION, cells.centres[0])
-    return with_cells(index.chunks(), cells.centres[0], cells.means[0]).select("chunk_id", "departments", "cell", "distance")
+    fitted = with_cells(index.chunks(), cells.centres[0], cells.means[0])
+    return fitted.select("chunk_id", "departments", "cell", "distance")
 
 
-def ann_recall_curve(spark: SparkSession, data_dir: str, probes: tuple[int, ...] = (1, 2, 4, 8, 16), k: int = Settings.k) -> DataFrame:
+def ann_recall_curve(
+    spark: SparkSession, data_dir: str, probes: tuple[int, ...] = (1, 2, 4, 8, 16), k: int = Settings.k
+) -> DataFrame:
     """How recall and work grow with the number of cells searched, up to all of them."""
     inputs = Inputs(spark, data_dir)
-    vectors = materialize(inputs.vectors().repartition("chunk_id"))
+    vectors = materialize(inputs.vectors(spread=True))
     centres = cluster(vectors, max(probes), max_passes=3).means[0]
     chunks = materialize(with_cells(vectors, centres))
     return evaluation.recall_curve(inputs.vector_queries(), chunks, centres, k, probes, VECTOR_RULE_COLUMNS)
@@ -87,13 +100,13 @@ def ann_recall_curve(spark: SparkSession, data_dir: str, probes: tuple[int, ...]
 def filter_cost(spark: SparkSession, data_dir: str, k: int = Settings.k) -> DataFrame:
     """What each filtered query loses to its filter, and who owns the best match that it cannot see."""
     inputs = Inputs(spark, data_dir)
-    return search_reports.filter_losses(inputs.vector_queries(), inputs.vectors(), k, VECTOR_RULE_COLUMNS)
+    return search_reports.filter_losses(inputs.vector_queries(), inputs.vectors(spread=True), k, VECTOR_RULE_COLUMNS)
 
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the queries into topics, and show which topics the visible chunks cover badly."""
     inputs = Inputs(spark, data_dir)
-    return search_reports.topic_gaps(inputs.vector_queries(), inputs.vectors(), VECTOR_RULE_COLUMNS)
+    return search_reports.topic_gaps(inputs.vector_queries(), inputs.vectors(spread=True), VECTOR_RULE_COLUMNS)
 
 
 def sync_impact(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
@@ -109,4 +122,4 @@ def sync_impact(spark: SparkSession, data_dir: str, warehouse: str | None = None
 
 def _vector_index(inputs: Inputs, warehouse: str | None) -> VectorIndex:
     table = Warehouse(inputs.spark, warehouse).table(VECTOR_INDEX)
-    return VectorIndex.from_vectors(table, inputs.table("chunk_vectors"), VECTOR_DIMENSION)
+    return VectorIndex.from_vectors(table, inputs.table("chunk_vectors", spread=True), VECTOR_DIMENSION)

@@ -48,7 +48,9 @@ class Release:
         fields = json.loads(row.release)
         return cls(**{**fields, "settings": Settings.from_dict(fields["settings"])})
 
-    def responder(self, warehouse: Warehouse, embedder: Embedder | None = None, model: ChatModel | None = None) -> Responder:
+    def responder(
+        self, warehouse: Warehouse, embedder: Embedder | None = None, model: ChatModel | None = None
+    ) -> Responder:
         return Responder(TextIndex(warehouse.table(self.settings.index), embedder), self.settings, model)
 
     def trial(self, responder: Responder, requests: DataFrame) -> DataFrame:
@@ -67,5 +69,7 @@ class Release:
                           WHEN size(hits) = 0 THEN 'no_hits'
                           ELSE 'answered' END"""
         return answers.groupBy(F.expr(outcome).alias("outcome"), F.expr(fits).alias("fits_signature")).agg(
-            F.count("*").alias("n_requests"), F.min("request_id").alias("example_id"), F.count_if("truncated").alias("n_truncated")
+            F.count("*").alias("n_requests"),
+            F.min("request_id").alias("example_id"),
+            F.count_if("truncated").alias("n_truncated"),
         )

@@ -62,7 +62,13 @@ def trace(answers: DataFrame) -> DataFrame:
     """One row per valid request and hit, or with rank 0 if there is none: what was asked, allowed and found."""
     return (
         answers.where("question IS NOT NULL")
-        .select("request_id", "question", F.to_json("filters").alias("filters_json"), F.md5("answer").alias("answer_hash"), "hits")
+        .select(
+            "request_id",
+            "question",
+            F.to_json("filters").alias("filters_json"),
+            F.md5("answer").alias("answer_hash"),
+            "hits",
+        )
         .withColumn("hit", F.explode_outer("hits"))
         .selectExpr(
             "request_id",

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ringfence.sources.filesystem import Folder
+
+_BYTES_PER_TASK = 2**20
+
 CHUNK_SCHEMA = "path string, chunked_text string, chunk_id string, departments string"
 
 SCHEMAS = {
@@ -36,5 +40,14 @@ SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """An input table. Jobs that do heavy work before their first shuffle ask to have it ``spread``.
+
+    That affects only a table in a single file, which may be one row group and thus go to one task.
+    """
+    folder, file = Folder(spark, data_dir), f"{name}.parquet"
+    rows = spark.read.schema(SCHEMAS[name]).parquet(folder.child(file))
+    if spread and folder.is_file(file):
+        tasks = min(folder.size(file) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+        return rows.repartition(tasks) if tasks > 1 else rows
+    return rows

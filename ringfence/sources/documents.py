@@ -17,13 +17,14 @@ _ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^<>])*+>"""
 _BLOCK_TAG = rf"(?i)</?(?:p|br|hr|div|li|tr|h[1-6]|article|section|blockquote|pre|table|ul|ol|dt|dd)\b{_ATTRIBUTES}"
 _CELL_TAG = rf"(?i)</?t[dh]\b{_ATTRIBUTES}"
 _OTHER_TAG = rf"</?[A-Za-z!]{_ATTRIBUTES}"
+_LAYOUT = ((_BLOCK_TAG, "\n"), (_CELL_TAG, " "), (_OTHER_TAG, ""), (" {2,}", " "), (r" ?\n[ \n]*", "\n"))
 _DRAWING = "{http://schemas.openxmlformats.org/drawingml/2006/main}"
 
 
 def html_text(markup: Column | str) -> Column:
     """The readable text of a page, one line per block, without scripts, navigation and footers."""
     text = F.regexp_replace(F.regexp_replace(markup, _NOT_CONTENT, " "), r"[\t\r\n]", " ")
-    for pattern, replacement in ((_BLOCK_TAG, "\n"), (_CELL_TAG, " "), (_OTHER_TAG, ""), (" {2,}", " "), (r" ?\n[ \n]*", "\n")):
+    for pattern, replacement in _LAYOUT:
         text = F.regexp_replace(text, pattern, replacement)
 
     def unescape(texts: pa.Array) -> pa.Array:
@@ -83,9 +84,11 @@ def _binary_text(kind: str, content: bytes | None) -> str | None:
 def _slide_text(content: bytes) -> str:
     with zipfile.ZipFile(io.BytesIO(content)) as deck:
         matches = filter(None, (re.fullmatch(r"ppt/slides/slide(\d+)\.xml", name) for name in deck.namelist()))
-        slides = [ElementTree.fromstring(deck.read(match[0])) for match in sorted(matches, key=lambda match: int(match[1]))]
+        in_order = sorted(matches, key=lambda match: int(match[1]))
+        slides = [ElementTree.fromstring(deck.read(match[0])) for match in in_order]
     paragraphs = (paragraph for slide in slides for paragraph in slide.iter(f"{_DRAWING}p"))
-    return "\n".join(filter(None, ("".join(run.text or "" for run in paragraph.iter(f"{_DRAWING}t")) for paragraph in paragraphs)))
+    lines = ("".join(run.text or "" for run in paragraph.iter(f"{_DRAWING}t")) for paragraph in paragraphs)
+    return "\n".join(filter(None, lines))
 
 
 def _pdf_text(content: bytes) -> str:

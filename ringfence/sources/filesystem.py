@@ -47,6 +47,9 @@ class Folder:
         """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._to_path(self.child(pattern))) or ())
 
+    def is_file(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._to_path(self.child(name))).isFile()
+
     def size(self, name: str) -> int:
         """The bytes stored under an entry."""
         return self._fs.getContentSummary(self._to_path(self.child(name))).getLength()

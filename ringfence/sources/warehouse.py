@@ -153,7 +153,9 @@ class Table:
             schema = StructType([field for field in rows.schema if field.name != REMOVED])
             if section not in sections:
                 name = self._write(rows)
-                sections[section] = {"schema": schema.jsonValue(), "key": key, "base": name, "increments": [], "writes": 0}
+                sections[section] = {
+                    "schema": schema.jsonValue(), "key": key, "base": name, "increments": [], "writes": 0
+                }
             else:
                 layout = sections[section]
                 self._check_fit(layout, schema, key)

@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.functions.text import renamed
 from ringfence.operators.changes import diff_snapshots
 from ringfence.operators.keys import require_string_columns
 from ringfence.settings import Roles
@@ -81,8 +82,7 @@ class ChunkTable:
         label = F.col(name)
         rows = self.read()
         old = rows.join(rows.where(label.isin([*renames, *revoked])).select(key).distinct(), key, "left_semi")
-        renaming = F.create_map(*(F.lit(value) for pair in renames.items() for value in pair)).cast("map<string, string>")
-        new = old.where(label.isNull() | ~label.isin(list(revoked))).withColumn(name, F.coalesce(renaming[label], label))
+        new = old.where(label.isNull() | ~label.isin(list(revoked))).withColumn(name, renamed(label, renames))
         self.merge(old, new)
 
     def _record(self, old: DataFrame, new: DataFrame) -> DataFrame | None:

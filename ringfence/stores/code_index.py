@@ -17,6 +17,7 @@ from ringfence.sources.warehouse import Table
 
 CODEBOOKS = "codebooks"
 _WORDS_PER_BYTE = 256
+_MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT = 8, 20
 
 
 class CodeIndex:
@@ -31,21 +32,22 @@ class CodeIndex:
         words = table.read(CODEBOOKS).toArrow().sort_by("entry")["word"]
         matrix = to_matrix(words)
         self.dimension = properties["dimension"]
-        self.codebooks = matrix.reshape(properties["code_bytes"], len(matrix) // properties["code_bytes"], matrix.shape[1])
+        n_parts = properties["code_bytes"]
+        self.codebooks = matrix.reshape(n_parts, len(matrix) // n_parts, matrix.shape[1])
 
     @classmethod
     def create(cls, table: Table, vectors: DataFrame, dimension: int, code_bytes: int = 16) -> CodeIndex:
-        """Learn the codebooks from the usable ``vectors`` and store them with every vector's code, unless they exist."""
+        """Learn codebooks from the usable ``vectors`` and store them with each vector's code, unless they exist."""
         if table.exists():
             return cls(table)
         usable = vectors.where(is_usable("embedding", dimension)).select("chunk_id", "path", "departments", "embedding")
-        usable = materialize(usable.repartition("chunk_id"))
+        usable = materialize(usable)
         codebooks = cluster(usable, _WORDS_PER_BYTE, parts=code_bytes, max_passes=2).means
         words = codebooks.reshape(code_bytes * codebooks.shape[1], codebooks.shape[2])
         entries = pa.table({"entry": np.arange(len(words)), "word": from_matrix(words)})
         with table.transaction():
             table.replace(table.spark.createDataFrame(entries, "entry bigint, word array<double>"), CODEBOOKS)
-            table.set_properties(dimension=dimension, code_bytes=code_bytes)
+            table.set_properties(dimension=dimension, code_bytes=code_bytes, n_chunks=usable.count())
             index = cls(table)
             table.replace(usable.withColumn("code", index.encode("embedding")))
         return index
@@ -57,13 +59,19 @@ class CodeIndex:
         def to_codes(embeddings: pa.Array) -> pa.Array:
             parts = split_parts(to_matrix(embeddings), len(codebooks))
             codes = np.column_stack([nearest_centre(*pair) for pair in zip(parts, codebooks)]).astype(np.uint8)
-            return pa.Array.from_buffers(pa.binary(len(codebooks)), len(codes), [None, pa.py_buffer(codes)]).cast(pa.binary())
+            fixed_width = pa.Array.from_buffers(pa.binary(len(codebooks)), len(codes), [None, pa.py_buffer(codes)])
+            return fixed_width.cast(pa.binary())
 
         return F.arrow_udf(to_codes, "binary")(embedding)
 
-    def search(self, queries: DataFrame, k: int, candidates: int = 40) -> DataFrame:
-        """The ``k`` nearest, by true distance, of the visible ``candidates`` whose codes are nearest to each query."""
+    def search(self, queries: DataFrame, k: int, candidates: int | None = None) -> DataFrame:
+        """The ``k`` nearest, by true distance, of the visible ``candidates`` whose codes are nearest to each query.
+
+        In a larger index neighbours lie closer than codes can tell, so the default number grows with it.
+        """
         codebooks, dimension = self.codebooks, self.dimension
+        per_hit = 0.75 * self.table.properties["n_chunks"] ** 0.25
+        candidates = candidates or k * int(np.clip(per_hit, _MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT))
 
         def decode(codes: pa.ChunkedArray) -> np.ndarray:
             numbers = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
@@ -71,7 +79,8 @@ class CodeIndex:
 
         rows = self.table.read()
         coded = rows.withColumn("embedding", F.col("code"))
-        shortlist = nearest(queries, coded, Ranking(max(k, candidates), decode=decode), ["chunk_id", "path", "departments"])
-        pairs = lookup(materialize(shortlist.select("query_id", "chunk_id")), rows.selectExpr("chunk_id", "embedding AS stored"), "chunk_id")
-        scored = pairs.join(queries, "query_id").select("query_id", "chunk_id", squared_distance("embedding", "stored").alias("distance"))
+        by_code = Ranking(max(k, candidates), decode=decode)
+        shortlist = nearest(queries, coded, by_code, ["chunk_id", "path", "departments"]).select("query_id", "chunk_id")
+        pairs = lookup(materialize(shortlist), rows.selectExpr("chunk_id", "embedding AS stored"), "chunk_id")
+        scored = pairs.join(queries, "query_id").withColumn("distance", squared_distance("embedding", "stored"))
         return keep_nearest(scored, k)

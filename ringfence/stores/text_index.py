@@ -13,7 +13,7 @@ from ringfence.functions.text import digest
 from ringfence.functions.vectors import is_zero
 from ringfence.models.embedders import Embedder, HashedWords
 from ringfence.operators.changes import deciding_commits
-from ringfence.operators.joins import lookup, sieved
+from ringfence.operators.joins import lookup, sieved, with_keys_of
 from ringfence.operators.keys import refused_chunks, require_string_columns, sound_chunks
 from ringfence.operators.questions import Questions
 from ringfence.session import materialize
@@ -76,7 +76,9 @@ class TextIndex(VectorIndex):
             table.set_properties(
                 roles=asdict(roles),
                 source_columns=chunks.columns,
-                extra_filter_columns=[name for name, kind in chunks.dtypes if kind == "string" and name not in CHUNK_COLUMNS],
+                extra_filter_columns=[
+                    name for name, kind in chunks.dtypes if kind == "string" and name not in CHUNK_COLUMNS
+                ],
                 synced_version=version,
             )
         return cls(table, embedder)
@@ -123,7 +125,8 @@ class TextIndex(VectorIndex):
         if unknown:
             raise ValueError(f"Index {self.table.name!r} cannot be filtered on {sorted(unknown)}")
         rows = _renamed(self.chunks(), self.roles.from_standard).where(fixed_filter(filters))
-        return rows.select(*(F.col(getattr(self.roles, role)).alias(role) for role in ("primary_key", "chunk_text", "document_uri")))
+        returned = ("primary_key", "chunk_text", "document_uri")
+        return rows.select(*(F.col(getattr(self.roles, role)).alias(role) for role in returned))
 
     def describe(self) -> DataFrame:
         """One row of counts, with the dimension and the synced version."""
@@ -134,7 +137,8 @@ class TextIndex(VectorIndex):
                 F.count_distinct("departments").alias("n_labels"),
                 F.count_if(F.col("departments").isNull()).alias("n_unlabelled"),
                 F.count_if(is_zero("embedding")).alias("n_zero_vectors"),
-                *(F.lit(self.table.properties[name]).cast("bigint").alias(name) for name in ("dimension", "synced_version")),
+                F.lit(self.table.properties["dimension"]).cast("bigint").alias("dimension"),
+                F.lit(self.synced_version).cast("bigint").alias("synced_version"),
             )
 
     def embed(self, requests: DataFrame) -> Questions:
@@ -168,11 +172,13 @@ class TextIndex(VectorIndex):
         A text that one of these documents already had keeps its vector, wherever it has moved.
         """
         with self.table.transaction():
-            old = materialize(self.chunks().join(paths, "path", "left_semi").select("chunk_id", "text_digest", "embedding"))
-            known = old.dropDuplicates(["text_digest"]).select("text_digest", F.struct("text_digest", "embedding").alias("stored"))
+            old = materialize(with_keys_of(self.chunks(), paths, "path").select("chunk_id", "text_digest", "embedding"))
+            stored = F.struct("text_digest", "embedding").alias("stored")
+            known = old.dropDuplicates(["text_digest"]).select("text_digest", stored)
             new = chunks.withColumns({"text_digest": digest("chunked_text"), "removed": F.lit(False)})
             gone = old.join(chunks, "chunk_id", "left_anti").select("chunk_id", F.lit(True).alias("removed"))
-            rows = self._with_embeddings(lookup(new, known, "text_digest", "left")).unionByName(gone, allowMissingColumns=True)
+            embedded = self._with_embeddings(lookup(new, known, "text_digest", "left"))
+            rows = embedded.unionByName(gone, allowMissingColumns=True)
             self._upsert(never_changed(rows).withColumnRenamed("removed", REMOVED))
 
     def _with_embeddings(self, decisions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.vectors import from_matrix, is_usable, to_matrix
 from ringfence.operators.ann import CellMap, ScanShares, approximate_nearest, cell_count, count_cells, tune_scan_shares
 from ringfence.operators.changes import deciding_changes
+from ringfence.operators.joins import with_keys_of
 from ringfence.operators.kmeans import cluster, with_cells
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
@@ -25,6 +26,8 @@ CELL_SIZES = "cell_sizes"
 
 # Cells need not have settled, because searches are tuned to the cells as they are.
 _TRAINING_PASSES = 2
+# What a change needs to know about the row that it replaces.
+_REMEMBERED = ("embedding", "text_digest", "last_version", "last_change")
 
 
 class VectorIndex:
@@ -43,15 +46,18 @@ class VectorIndex:
         self._cell_map: tuple[list[str], CellMap] | None = None
 
     @classmethod
-    def from_vectors(cls, table: Table, vectors: DataFrame, dimension: int, centres: np.ndarray | None = None) -> VectorIndex:
+    def from_vectors(
+        cls, table: Table, vectors: DataFrame, dimension: int, centres: np.ndarray | None = None
+    ) -> VectorIndex:
         """Index the usable ``vectors`` in cells, learned unless ``centres`` are given.
 
         An index that exists keeps its rows, and only moves them to the given ``centres``.
         """
         if not table.exists():
-            usable = vectors.where(is_usable("embedding", dimension)).select("chunk_id", "path", "departments", "embedding")
+            entries = vectors.select("chunk_id", "path", "departments", "embedding")
+            usable = entries.where(is_usable("embedding", dimension))
             with table.transaction():
-                store_in_cells(table, never_changed(usable.hint("rebalance")), centres)
+                store_in_cells(table, never_changed(usable), centres)
                 table.set_properties(dimension=dimension, synced_version=0)
         elif centres is not None:
             store_in_cells(table, table.read(with_removed=True), centres)
@@ -77,7 +83,9 @@ class VectorIndex:
             raise ValueError(f"Index {self.table.name!r} was built for exact search and has no cells")
         return to_matrix(self.table.read(CENTRES).toArrow().sort_by("cell")["centre"])
 
-    def search_vectors(self, queries: DataFrame, k: int, approximate: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    def search_vectors(
+        self, queries: DataFrame, k: int, approximate: bool = False, carry: Sequence[str] = ()
+    ) -> DataFrame:
         """The hits of ``queries``, as ``knn.nearest`` defines both.
 
         An approximate search of an index that was never tuned first tunes itself on these queries.
@@ -107,9 +115,9 @@ class VectorIndex:
     def _apply(self, decisions: DataFrame, version: int) -> None:
         with self.table.transaction():
             decisions = materialize(decisions)
-            stored = self.table.read(with_removed=True).join(decisions.select("chunk_id"), "chunk_id", "left_semi")
-            remembered = [name for name in ("embedding", "text_digest", "last_version", "last_change") if name in stored.columns]
-            newer = decisions.join(stored.select("chunk_id", F.struct(*remembered).alias("stored")), "chunk_id", "left").where(
+            stored = with_keys_of(self.table.read(with_removed=True), decisions, "chunk_id")
+            remembered = F.struct(*(name for name in _REMEMBERED if name in stored.columns)).alias("stored")
+            newer = decisions.join(stored.select("chunk_id", remembered), "chunk_id", "left").where(
                 "stored.last_change IS NULL OR (last_version, last_change) > (stored.last_version, stored.last_change)"
             )
             self._upsert(self._with_embeddings(newer).withColumnRenamed("removed", REMOVED))

@@ -63,7 +63,7 @@ def load_files(table: Table, records: DataFrame, every: str | None = None) -> St
         claims = delivered.unionByName(stored, allowMissingColumns=True)
         settled = table.upsert(_settle(claims), ["chunk_id"])
         disputed = lookup(claims.where(~F.col(REMOVED)), settled.where(REMOVED), ["chunk_id", "export_no"], "left_semi")
-        reason = F.expr(f"CASE WHEN {RAW_RECORD} IS NOT NULL THEN 'malformed' WHEN chunk_id IS NULL THEN 'null_key' END")
+        reason = F.when(F.col(RAW_RECORD).isNotNull(), "malformed").when(F.col("chunk_id").isNull(), "null_key")
         unusable = batch.withColumn("reason", reason).where("reason IS NOT NULL")
         disputed = disputed.drop(REMOVED).withColumn("reason", F.lit("disputed_key"))
         table.append(unusable.unionByName(disputed, allowMissingColumns=True), QUARANTINE)

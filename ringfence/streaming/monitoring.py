@@ -21,22 +21,28 @@ from ringfence.sources.warehouse import REMOVED, Table
 from ringfence.streaming.runner import interleave, start
 
 
-def count_traffic(table: Table, requests: DataFrame, roles: Roles = Roles(), every: str | None = None) -> StreamingQuery:
+def count_traffic(
+    table: Table, requests: DataFrame, roles: Roles = Roles(), every: str | None = None
+) -> StreamingQuery:
     """Keep the number of requests per UTC hour and kind of label filter."""
     kind = """CASE WHEN error IS NOT NULL THEN 'invalid'
                    WHEN rules['departments'] IS NULL THEN 'open'
                    WHEN size(rules['departments']) = 0 THEN 'empty'
                    WHEN size(rules['departments']) = 1 THEN 'single'
                    ELSE 'multiple' END AS kind"""
-    kinds = parse_requests(requests, roles).select("request_id", utc_hour("received_at").alias("hour_start"), F.expr(kind))
+    hour = utc_hour("received_at").alias("hour_start")
+    kinds = parse_requests(requests, roles).select("request_id", hour, F.expr(kind))
     counts = once_each(kinds).groupBy("hour_start", "kind").agg(F.count("*").alias("n_requests"))
-    return start(counts, table, "requests", lambda changed: table.upsert(changed, ["hour_start", "kind"]), every, "update")
+    return start(counts, table, "requests", lambda rows: table.upsert(rows, ["hour_start", "kind"]), every, "update")
 
 
-def raise_alerts(table: Table, chunks: DataFrame, requests: DataFrame, replies: DataFrame, every: str | None = None) -> StreamingQuery:
+def raise_alerts(
+    table: Table, chunks: DataFrame, requests: DataFrame, replies: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Add an alert for each hit that the sound ``chunks`` do not allow, once its request and its reply are both in."""
     chunks = materialize(chunks.select(*RULE_COLUMNS))
-    pairs = _pair(parse_requests(requests).select("request_id", "caller_id", "error", "rules"), replies.select("request_id", "hit_ids"))
+    asked = parse_requests(requests).select("request_id", "caller_id", "error", "rules")
+    pairs = _pair(asked, replies.select("request_id", "hit_ids"))
 
     def apply(changed: DataFrame) -> None:
         complete = changed.where("request IS NOT NULL AND reply IS NOT NULL").select("request.*", "reply.hit_ids")
@@ -51,7 +57,8 @@ def track_problems(
     table: Table, requests: DataFrame, replies: DataFrame, slow_seconds: float = 10, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per request that lacks a reply or a request, failed, or was slow. A late partner clears the row."""
-    pairs = _pair(requests.select("request_id", "received_at"), replies.select("request_id", "replied_at", "status_code"))
+    outcomes = replies.select("request_id", "replied_at", "status_code")
+    pairs = _pair(requests.select("request_id", "received_at"), outcomes)
     problem = f"""CASE WHEN reply IS NULL THEN 'no_reply'
                        WHEN request IS NULL THEN 'no_request'
                        WHEN NOT (reply.status_code <=> {HTTP_OK}) THEN 'failed'
@@ -65,7 +72,8 @@ def track_problems(
     def apply(changed: DataFrame) -> None:
         rows = changed.where(~F.col(REMOVED))
         if table.exists():
-            rows = rows.unionByName(changed.where(REMOVED).join(table.read().select("request_id"), "request_id", "left_semi"))
+            cleared = changed.where(REMOVED).join(table.read().select("request_id"), "request_id", "left_semi")
+            rows = rows.unionByName(cleared)
         table.upsert(rows, ["request_id"])
 
     return start(problems, table, "requests_and_replies", apply, every, "update")

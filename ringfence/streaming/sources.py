@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -12,13 +10,17 @@ from ringfence.sources.chunk_csv import READ_OPTIONS, record_schema, with_file_n
 from ringfence.sources.datasets import SCHEMAS, read_input
 from ringfence.sources.filesystem import Folder
 
-_REPLAY_FILE_BYTES = 32 * 2**20
+_MIN_REPLAY_FILE_BYTES, _MAX_REPLAY_FILE_BYTES = 2**18, 2**25
 # By default Spark would ignore files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
 
 def file_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet", files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """The rows of a folder's files, as they land."""
     return _reader(spark, schema, files_per_batch).format(file_format).load(folder)
@@ -35,11 +37,14 @@ def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches:
 
     The rows are laid out as files in ``folder`` once, so a restarted stream finds the same files.
     """
-    files_per_batch = math.ceil(Folder(spark, data_dir).size(f"{name}.parquet") / (batches * _REPLAY_FILE_BYTES)) or 1
+    batch_bytes = Folder(spark, data_dir).size(f"{name}.parquet") // batches
+    one_per_core = min(batch_bytes // _MIN_REPLAY_FILE_BYTES, spark.sparkContext.defaultParallelism)
+    files_per_batch = max(batch_bytes // _MAX_REPLAY_FILE_BYTES, one_per_core, 1)
     deliveries = Folder(spark, folder)
     if not deliveries.count("_SUCCESS"):
         log = read_input(spark, data_dir, name)
-        log.repartitionByRange(batches * files_per_batch, "arrived_at", log.columns[0]).write.mode("append").parquet(folder)
+        in_order = log.repartitionByRange(batches * files_per_batch, "arrived_at", log.columns[0])
+        in_order.write.mode("append").parquet(folder)
         deliveries.stamp_in_name_order("part-*")
     return file_stream(spark, folder, SCHEMAS[name], files_per_batch=files_per_batch)
 

@@ -48,10 +48,15 @@ def test_one_question_gets_only_the_chunks_of_each_filter(spark, warehouse, quer
 
 def test_the_model_gets_the_configured_prompt_and_no_denied_or_invalid_request(spark, warehouse, spy):
     settings = replace(
-        EXACT, k=1, require_label_filter=True, passage_template="<{document_uri}>{chunk_text}", system_template="{context}!"
+        EXACT,
+        k=1,
+        require_label_filter=True,
+        passage_template="<{document_uri}>{chunk_text}",
+        system_template="{context}!",
     )
     index = TextIndex.create(warehouse.table("index"), frame(spark, CHUNKS, "chunks"))
-    texts = request_json("leave booked", departments="HR"), request_json("no hits", departments=[]), request_json("x"), "{"
+    texts = [request_json("leave booked", departments="HR"), request_json("no hits", departments=[])]
+    texts += [request_json("no filter"), "{"]
     table = warehouse.table("answers")
     add_answers(table, Responder(index, settings, spy.chat_model()), frame(spark, logged(*texts), "chat_requests"))
     assert spy.take_calls() == [
@@ -70,7 +75,8 @@ def test_own_column_names_and_further_filter_columns(spark, warehouse):
     filters = [{"team": "HR", "language": "de"}, {"body": CHUNKS[2][1]}, {"departments": "HR"}]
     requests = frame(spark, [(n, request_json("q", **given)) for n, given in enumerate(filters)], REQUESTS)
     answers = summarize(Responder(index, EXACT).respond(requests), "request_id")
-    assert rows(answers, "request_id", "hit_ids", "error") == [(0, "hr2", None), (1, "fin1", None), (2, None, "unknown_column")]
+    expected = [(0, "hr2", None), (1, "fin1", None), (2, None, "unknown_column")]
+    assert rows(answers, "request_id", "hit_ids", "error") == expected
 
 
 def test_a_rerun_with_hosted_models_calls_them_only_for_what_failed(spark, tmp_path, warehouse, spy):

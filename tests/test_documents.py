@@ -24,7 +24,7 @@ def write_slides(path, *slides):
             deck.writestr(f"ppt/slides/slide{number}.xml", f"<sld>{body}</sld>")
 
 
-def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path):
+def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path, warehouse):
     pages = [
         (1, "https://hr.test/leave", "<p>An older crawl</p>"),
         (2, "https://hr.test/leave#top", PAGE),
@@ -37,7 +37,9 @@ def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path):
     write_slides(folder / "plan.pptx", (10, "Tenth"), (2, "Second"))
     (folder / "note.MD").write_text("# Note")
     (folder / "damaged.pptx").write_bytes(b"not a deck")
-    chunks = loading.ingest_source_formats(spark, write_tables(tmp_path / "data", pages=pages), files=str(folder.parent))
+    data_dir = write_tables(tmp_path / "data", pages=pages)
+    chunks = loading.ingest_source_formats(spark, data_dir, warehouse.root, str(folder.parent))
+    assert rows(warehouse.table("failed_extractions").read(), "departments") == [("Finance",), ("hr.test",)]
     assert rows(chunks, "departments", "chunked_text") == [
         ("Finance", "# Note"),
         ("Finance", "Second\nTenth"),

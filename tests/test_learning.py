@@ -62,7 +62,8 @@ def test_held_out_relevant_pairs_outscore_irrelevant_ones(spark, data_dir, wareh
     assert np.mean(good[:, None] > bad) > 0.95
 
     passage = "subject1 subject2 subject3 subject4 " + "w1 " * 44
-    new = [(1, "subject1 subject2 subject3 subject4 w1", passage), (2, "subject6 subject7 subject8 subject9 w1", passage)]
+    questions = "subject1 subject2 subject3 subject4 w1", "subject6 subject7 subject8 subject9 w1"
+    new = [(number, question, passage) for number, question in enumerate(questions)]
     pairs = frame(spark, new, "id int, question string, chunked_text string")
     (_, fitting), (_, unrelated) = rows(relevance.score(warehouse.table("relevance_model"), pairs))
     assert fitting > 0.5 > unrelated

@@ -62,7 +62,8 @@ def test_unfit_sources_filters_and_models_are_refused(spark, warehouse):
 @pytest.mark.parametrize("approximate", [False, True])
 def test_a_sync_equals_a_rebuild_and_embeds_only_new_text(spark, warehouse, spy, approximate):
     source = ChunkTable(warehouse.table("chunks"))
-    source.replace(frame(spark, [*CHUNKS, ("p", "x", "d", "HR"), ("p", "x", "d", "IT"), ("p", "y", "e", "HR")], "chunks"))
+    disputed = [("p", "x", "d", "HR"), ("p", "x", "d", "IT")]
+    source.replace(frame(spark, [*CHUNKS, *disputed, ("p", "y", "e", "HR")], "chunks"))
     index = TextIndex.create(warehouse.table("index"), source, spy.embedder(), approximate=approximate)
     assert spy.take_calls() == ["alpha", "beta", "gamma", "y"]
 
@@ -112,7 +113,8 @@ def test_a_change_of_model_resumes_and_never_mixes_vectors(spark, warehouse, spy
 def test_a_second_run_leaves_table_and_index_as_they_are(spark, awkward_dir, warehouse, job):
     def run():
         job(spark, awkward_dir, warehouse.root)
-        return ChunkTable(warehouse.table(Settings.chunk_table)).version, TextIndex(warehouse.table(Settings.index)).chunks()
+        index = TextIndex(warehouse.table(Settings.index))
+        return ChunkTable(warehouse.table(Settings.chunk_table)).version, index.chunks()
 
     (version, indexed), (version_after, indexed_after) = run(), run()
     assert version_after == version
