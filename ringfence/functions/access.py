@@ -12,6 +12,7 @@ exactly one route with the rules, so joins on routes neither lose nor repeat it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
@@ -25,6 +26,9 @@ RULE_COLUMNS = ("chunk_id", "text_digest", "path", "departments")
 RULES_TYPE = "map<string, array<string>>"
 OPEN_ROUTE = "open"
 
+# A filter as callers write it: for each source column, one allowed value or several.
+Filters = Mapping[str, str | Sequence[str]]
+
 
 def no_rules() -> Column:
     return F.expr(f"cast(map() AS {RULES_TYPE})")
@@ -45,17 +49,19 @@ def rules_from_lists(**allowed: str) -> Column:
     return F.expr(f"map_filter(map({entries}), (name, allowed) -> allowed IS NOT NULL)")
 
 
-def fixed_filter(filters: Mapping[str, str | Sequence[str]]) -> Column:
+def fixed_filter(filters: Filters) -> Column:
     """One filter for a whole scan, as a predicate that reaches the files."""
     predicate = F.lit(True)
-    for name, allowed in filters.items():
-        values = [allowed] if isinstance(allowed, str) else list(allowed)
-        if not all(isinstance(value, str) for value in values):
-            raise TypeError(f"Filter values must be strings, got {allowed!r}")
+    for name, values in _as_lists(filters).items():
         predicate &= F.col(name).isin(values)
     return predicate
 
 
+def filter_literal(filters: Filters) -> Column:
+    """One filter in the form that a parsed request has it."""
+    return F.from_json(F.lit(json.dumps(_as_lists(filters))), RULES_TYPE)
+
+
 def is_enforceable(columns: Sequence[str] = RULE_COLUMNS) -> Column:
     """Whether the row has rules, and all of them are lists for one of ``columns``."""
     known = " + ".join(["0", *(f"int(rules['{name}'] IS NOT NULL)" for name in columns)])
@@ -74,6 +80,19 @@ def asked_routes(columns: Sequence[str] = RULE_COLUMNS) -> Column:
     return F.expr(f"array_distinct(coalesce({', '.join([*choices, f'array({OPEN_ROUTE!r})'])}))")
 
 
+def rules_beyond_route(columns: Sequence[str] = RULE_COLUMNS) -> Column:
+    """The row's ``rules`` without the list that gives its routes, which every chunk on them passes."""
+    leading = ", ".join(f"CASE WHEN rules['{name}'] IS NOT NULL THEN '{name}' END" for name in columns)
+    return F.expr(f"map_filter(rules, (name, allowed) -> NOT name <=> coalesce({leading}))")
+
+
 def offered_route(column: str) -> Column:
     """The route on which a chunk is found by its value in ``column``, null if it has none."""
     return F.expr(f"concat('{column}=', `{column}`)")
+
+
+def _as_lists(filters: Filters) -> dict[str, list[str]]:
+    lists = {name: [allowed] if isinstance(allowed, str) else list(allowed) for name, allowed in filters.items()}
+    if not all(isinstance(value, str) for values in lists.values() for value in values):
+        raise TypeError(f"Filter values must be strings, got {filters!r}")
+    return lists

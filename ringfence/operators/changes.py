@@ -42,6 +42,16 @@ def diff_snapshots(old: DataFrame, new: DataFrame, key: str = "chunk_id") -> Dat
     return lookup(rows, changed_keys, key).select(*columns, change_type).distinct()
 
 
+def from_change_data_feed(rows: DataFrame) -> DataFrame:
+    """Adapt the batch or stream of a table format that adds ``_change_type``, ``_commit_version`` and its time.
+
+    Such a feed does not order the changes of a commit, so a key's new image counts after its deletion.
+    """
+    names = {"_change_type": "change_type", "_commit_version": "commit_version", "_commit_timestamp": "committed_at"}
+    position = F.expr("2L * commit_version + int(change_type != 'delete')")
+    return rows.withColumnsRenamed(names).withColumn("change_id", position)
+
+
 def deciding_changes(feed: DataFrame, columns: Sequence[str] = CHUNK_COLUMNS, per: Sequence[str] = ()) -> DataFrame:
     """The decision for each key, or each key and ``per`` group. A delete or an image without text removes the key."""
     decision = F.struct(

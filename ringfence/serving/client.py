@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +29,15 @@ def ask(responder: Responder, questions: DataFrame) -> DataFrame:
     return parse_replies(replies).selectExpr("request_id AS question_id", "department", "hit_ids", "answer", "error")
 
 
+def invoke(responder: Responder, request: Mapping[str, Any]) -> str:
+    """The answer to a single request, for trying a setup out. An invalid, denied or failed request raises its error."""
+    one_row = responder.index.table.spark.range(1).toDF("request_id")
+    reply = responder.respond(one_row.withColumn("request_json", F.lit(json.dumps(request)))).first()
+    if reply.error is not None:
+        raise ValueError(reply.error)
+    return reply.answer
+
+
 def probe(responder: Responder, probes: DataFrame) -> DataFrame:
     """Ask each probe under its own department, under another and without a filter, and say whether it ``passed``.
 

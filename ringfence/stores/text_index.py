@@ -8,7 +8,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.access import RULE_COLUMNS, fixed_filter
+from ringfence.functions.access import RULE_COLUMNS, Filters, filter_literal, fixed_filter, rules_from_filters
 from ringfence.functions.text import digest
 from ringfence.functions.vectors import is_zero
 from ringfence.models.embedders import Embedder, HashedWords
@@ -17,7 +17,7 @@ from ringfence.operators.joins import lookup, sieved, with_keys_of
 from ringfence.operators.keys import refused_chunks, require_string_columns, sound_chunks
 from ringfence.operators.questions import Questions
 from ringfence.session import materialize
-from ringfence.settings import CHUNK_COLUMNS, Roles
+from ringfence.settings import CHUNK_COLUMNS, Roles, Settings
 from ringfence.sources.warehouse import REMOVED, Table
 from ringfence.stores.chunk_table import ChunkTable
 from ringfence.stores.vector_index import CENTRES, VectorIndex, by_label, never_changed, store_in_cells
@@ -59,10 +59,11 @@ class TextIndex(VectorIndex):
         """
         if table.exists():
             return cls(table, embedder)
-        embedder, version = embedder or HashedWords(), 0
+        embedder, origin = embedder or HashedWords(), {"chunk_table": None, "synced_version": 0}
         if isinstance(source, ChunkTable):
             with source.table.transaction():
-                source, roles, version = source.read(), source.roles, source.version
+                origin = {"chunk_table": source.table.name, "synced_version": source.version}
+                source, roles = source.read(), source.roles
         require_string_columns(source, roles.columns)
         chunks = _renamed(source, roles.to_standard)
         if _OWN_COLUMNS & set(chunks.columns) or len(set(chunks.columns)) < len(chunks.columns):
@@ -79,7 +80,7 @@ class TextIndex(VectorIndex):
                 extra_filter_columns=[
                     name for name, kind in chunks.dtypes if kind == "string" and name not in CHUNK_COLUMNS
                 ],
-                synced_version=version,
+                **origin,
             )
         return cls(table, embedder)
 
@@ -119,12 +120,9 @@ class TextIndex(VectorIndex):
         """The source rows that were kept out at creation, with their ``reason``."""
         return _renamed(self.table.read(REFUSED), self.roles.from_standard)
 
-    def scan(self, filters: Mapping[str, str | Sequence[str]]) -> DataFrame:
+    def scan(self, filters: Filters) -> DataFrame:
         """``primary_key``, ``chunk_text`` and ``document_uri`` of the chunks that one fixed filter allows."""
-        unknown = set(filters) - {*self.roles.columns, *self.extra_filter_columns}
-        if unknown:
-            raise ValueError(f"Index {self.table.name!r} cannot be filtered on {sorted(unknown)}")
-        rows = _renamed(self.chunks(), self.roles.from_standard).where(fixed_filter(filters))
+        rows = _renamed(self.chunks(), self.roles.from_standard).where(fixed_filter(self._checked(filters)))
         returned = ("primary_key", "chunk_text", "document_uri")
         return rows.select(*(F.col(getattr(self.roles, role)).alias(role) for role in returned))
 
@@ -158,8 +156,20 @@ class TextIndex(VectorIndex):
             texts = sieved(self.chunks().select("chunk_id", "chunked_text", "path"), hits, "chunk_id")
             return lookup(hits, texts, "chunk_id")
 
+    def similarity_search(self, text: str, filters: Filters | None = None, k: int = Settings.k) -> DataFrame:
+        """The exact hits of one query text, nearest first, with key, text and URI under their source names."""
+        rules = rules_from_filters(filter_literal(self._checked(filters or {})), self.roles)
+        request = self.table.spark.range(1).toDF("request_id").withColumns({"question": F.lit(text), "rules": rules})
+        hits = self.retrieve(self.embed(request), k).drop("request_id")
+        return _renamed(hits.orderBy("rank"), self.roles.from_standard)
+
+    def apply_changes(self, feed: DataFrame) -> None:
+        """Apply any part of a change feed whose images have the source's column names."""
+        super().apply_changes(_renamed(feed, self.roles.to_standard))
+
     def sync(self, source: ChunkTable) -> None:
         """Catch up with the table that the index was created from. The rows then equal those of a rebuild."""
+        self._require_source(source.table.name)
         with source.table.transaction():
             version, feed = source.version, _renamed(source.changes(), self.roles.to_standard)
         if version > self.synced_version:
@@ -188,6 +198,12 @@ class TextIndex(VectorIndex):
         fresh = self.embedder.embed(F.when(kept.isNull() & ~F.col("removed"), F.col("chunked_text")))
         return decisions.withColumn("embedding", F.coalesce(kept, fresh))
 
+    def _checked(self, filters: Filters) -> Filters:
+        unknown = set(filters) - {*self.roles.columns, *self.extra_filter_columns}
+        if unknown:
+            raise ValueError(f"Index {self.table.name!r} cannot be filtered on {sorted(unknown)}")
+        return filters
+
     def _require_model(self, identity: str) -> None:
         built_with = self.table.properties["model"]
         if identity != built_with:

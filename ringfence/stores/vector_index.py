@@ -108,10 +108,17 @@ class VectorIndex:
 
     def apply_changes(self, feed: DataFrame) -> None:
         """Apply any part of a change feed in one commit, and record the greatest version seen."""
+        self._require_source(None)
         version = feed.agg(F.max("commit_version")).first()[0]
         if version is not None:
             self._apply(deciding_changes(feed, self.source_columns), version)
 
+    def _require_source(self, chunk_table: str | None) -> None:
+        """Versions of different sources cannot be compared, and mixing them could skip a revocation."""
+        followed = self.table.properties.get("chunk_table")
+        if followed != chunk_table:
+            raise ValueError(f"Index {self.table.name!r} follows {followed or 'an outside change feed'}")
+
     def _apply(self, decisions: DataFrame, version: int) -> None:
         with self.table.transaction():
             decisions = materialize(decisions)

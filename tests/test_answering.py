@@ -14,6 +14,7 @@ from ringfence.plans import answering
 from ringfence.plans import requests as request_jobs
 from ringfence.plans.inputs import EXACT
 from ringfence.serving.answer_table import DENIED, add_answers
+from ringfence.serving.client import invoke
 from ringfence.serving.releases import Release
 from ringfence.serving.responder import Responder, summarize, trace
 from ringfence.settings import Roles, Settings
@@ -46,6 +47,13 @@ def test_one_question_gets_only_the_chunks_of_each_filter(spark, warehouse, quer
     assert hit_ids == [["hr1", "hr2"], ["fin1", "fin2"]] * 2 + [[], ["fin1", "fin2", "hr1", "hr2"]]
 
 
+def test_a_single_request_gives_its_answer_or_raises_its_error(spark, warehouse):
+    responder = Responder(TextIndex.create(warehouse.table("index"), frame(spark, CHUNKS, "chunks")), EXACT)
+    assert invoke(responder, json.loads(request_json(QUESTION, chunk_id="hr2"))) == "Passage: Leave is booked online"
+    with pytest.raises(ValueError, match="bad_messages"):
+        invoke(responder, {"messages": []})
+
+
 def test_the_model_gets_the_configured_prompt_and_no_denied_or_invalid_request(spark, warehouse, spy):
     settings = replace(
         EXACT,

@@ -9,8 +9,9 @@ from pyspark.errors import PythonException
 
 from ringfence.functions.access import no_rules
 from ringfence.models.embedders import HashedWords
+from ringfence.operators.changes import from_change_data_feed
 from ringfence.plans import indexing
-from ringfence.settings import CHUNK_COLUMNS, Settings
+from ringfence.settings import CHUNK_COLUMNS, Roles, Settings
 from ringfence.stores.chunk_table import ChunkTable
 from ringfence.stores.text_index import TextIndex
 from tests.brute_force import embed
@@ -88,6 +89,27 @@ def test_a_late_older_change_revives_neither_a_chunk_nor_a_label(spark, warehous
         assert index.synced_version == 6
 
 
+def test_an_index_takes_changes_only_from_its_own_source(spark, warehouse):
+    source = ChunkTable(warehouse.table("chunks"))
+    source.replace(frame(spark, CHUNKS, "chunks"))
+    with pytest.raises(ValueError, match="follows an outside change feed"):
+        TextIndex.create(warehouse.table("of_rows"), source.read()).sync(source)
+    with pytest.raises(ValueError, match="follows chunks"):
+        TextIndex.create(warehouse.table("of_table"), source).apply_changes(frame(spark, [], "chunk_changes"))
+
+
+def test_an_outside_feed_and_a_direct_search_use_the_names_of_the_source(spark, warehouse):
+    columns = "url string, body string, id string, team string"
+    roles = Roles(document_uri="url", chunk_text="body", primary_key="id", access_label="team")
+    index = TextIndex.create(warehouse.table("index"), frame(spark, CHUNKS, columns), roles=roles)
+    overwrite = [("r", "alpha beta", "a", "Legal", "insert", 1, at(1)), (*CHUNKS[0], "delete", 1, at(1))]
+    schema = f"{columns}, _change_type string, _commit_version bigint, _commit_timestamp timestamp"
+    index.apply_changes(from_change_data_feed(frame(spark, overwrite, schema)))
+    assert rows(index.similarity_search("beta", k=2), "rank", "id") == [(1, "b"), (2, "a")]
+    filtered = index.similarity_search("beta", {"team": "Legal"})
+    assert rows(filtered, "rank", "id", "body", "url") == [(1, "a", "alpha beta", "r"), (2, "c", "gamma", "q")]
+
+
 def test_a_change_of_model_resumes_and_never_mixes_vectors(spark, warehouse, spy):
     texts = sorted((f"text {letter}" for letter in "abcdefgh"), key=lambda text: hashlib.sha256(text.encode()).digest())
     table = warehouse.table("index")
