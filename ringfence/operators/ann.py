@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -23,9 +23,10 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.access import no_rules
 from ringfence.functions.vectors import all_distances, row_slices, squared_norms, to_matrix
+from ringfence.operators.kmeans import cluster, nearest_centre
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
-from ringfence.operators.tiles import TILE_ROWS
+from ringfence.operators.tiles import TileShape
 from ringfence.session import materialize
 
 MIN_SCANNED_ROWS = 256
@@ -34,6 +35,8 @@ BROAD_ROWS_PER_CELL = 32
 MAX_BROAD_LABELS = 255
 TUNING_SEARCHES = 160
 _WHOLE_INDEX = 0
+# Cells need not have settled, because searches are tuned to the cells as they are.
+_TRAINING_PASSES = 2
 # Widens a radius enough that its last cell is still inside when another task measures the distance.
 _RADIUS_SLACK = 1e-9
 
@@ -76,6 +79,10 @@ class CellMap:
             sizes[scope, numbers] = counts
         return cls(centres, scopes["departments"].to_pylist()[1:], sizes)
 
+    @property
+    def n_chunks(self) -> int:
+        return int(self.sizes[_WHOLE_INDEX].sum())
+
     def rows_ahead(self, gaps: np.ndarray, scopes: np.ndarray) -> np.ndarray:
         """Per search and cell, the visible chunks in nearer cells. ``gaps`` are the distances to the centres."""
         order = np.argsort(gaps, axis=1)
@@ -84,9 +91,9 @@ class CellMap:
         np.put_along_axis(ahead, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
         return ahead
 
-    def shelf_widths(self, tile_rows: int) -> np.ndarray:
-        """Per scope, how many cells in a row make a shelf. Half a tile on average leaves room for uneven cells."""
-        return np.maximum(tile_rows // 2 * len(self.centres) // np.maximum(self.sizes.sum(axis=1), 1), 1)
+    def shelf_widths(self, shard_rows: int) -> np.ndarray:
+        """Per scope, how many cells in a row make a shelf. Half a shard on average leaves room for uneven cells."""
+        return np.maximum(shard_rows // 2 * len(self.centres) // np.maximum(self.sizes.sum(axis=1), 1), 1)
 
 
 def cell_count(n_chunks: int) -> int:
@@ -94,6 +101,14 @@ def cell_count(n_chunks: int) -> int:
     return max(16, math.isqrt(n_chunks) // 4)
 
 
+def learn_cells(vectors: DataFrame, n_cells: Callable[[int], int] = cell_count) -> np.ndarray:
+    """Cell centres, numbered so that neighbours tend to share a shelf."""
+    centres = cluster(vectors, n_cells, max_passes=_TRAINING_PASSES).means[0]
+    if not len(centres):
+        return centres
+    return centres[np.argsort(nearest_centre(centres, centres[::4]), kind="stable")]
+
+
 def count_cells(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("departments", "cell").agg(F.count("*").alias("n_chunks"))
 
@@ -105,12 +120,13 @@ def approximate_nearest(
     rule_columns: Sequence[str],
     cells: CellMap,
     shares: ScanShares,
-    tile_rows: int = TILE_ROWS,
+    tiles: TileShape | None = None,
 ) -> DataFrame:
     """As ``knn.nearest``, with as many hits per query and true distances, but not always the nearest chunks."""
     per_scope = np.array([shares.unfiltered, *[shares.labelled] * len(cells.labels)])
     budgets = np.maximum(per_scope * cells.sizes.sum(axis=1), max(MIN_SCANNED_ROWS, ranking.k))
-    widths = cells.shelf_widths(tile_rows)
+    tiles = tiles or TileShape.for_search(ranking.k, cells.centres.shape[1])
+    widths = cells.shelf_widths(tiles.shard_rows)
     narrowed = f"""CASE WHEN scope IS NULL THEN rules
                         WHEN scope = {_WHOLE_INDEX} THEN map('shelf', cast(reach.shelves AS array<string>))
                         ELSE map('label_shelf', transform(reach.shelves, n -> concat(n, '/', rules['departments'][0])))
@@ -125,10 +141,12 @@ def approximate_nearest(
         "concat(cell DIV label_width, '/', departments) AS label_shelf",
     )
     ranking = replace(ranking, centres=queries.sparkSession.sparkContext.broadcast(cells.centres))
-    return nearest(materialize(probes), shelved, ranking, [*rule_columns, "label_shelf", "shelf"], tile_rows=tile_rows)
+    return nearest(materialize(probes), shelved, ranking, [*rule_columns, "label_shelf", "shelf"], tiles=tiles)
 
 
-def tune_scan_shares(queries: DataFrame, chunks: DataFrame, k: int, cells: CellMap, recall: float = 0.97) -> ScanShares:
+def tune_scan_shares(
+    queries: DataFrame, chunks: DataFrame, ranking: Ranking, cells: CellMap, recall: float = 0.97
+) -> ScanShares:
     """The smallest shares at which broad searches like those of ``queries`` find ``recall`` of their exact hits.
 
     It is measured on ``TUNING_SEARCHES`` searches of each kind, at the cost of one scan of the chunks.
@@ -141,7 +159,7 @@ def tune_scan_shares(queries: DataFrame, chunks: DataFrame, k: int, cells: CellM
         return ScanShares(1.0, 1.0)
 
     trial_queries = queries.sparkSession.createDataFrame(trial, searches.schema)
-    hits = nearest(trial_queries, chunks, Ranking(k, carry=("cell",)), ["departments"]).toArrow()
+    hits = nearest(trial_queries, chunks, replace(ranking, carry=("cell",)), ["departments"]).toArrow()
     scopes = trial["scope"].to_numpy()
     search = np.searchsorted(trial["query_id"].to_numpy(), hits["query_id"].to_numpy())
     gaps = all_distances(to_matrix(trial["embedding"]), cells.centres)

@@ -101,10 +101,15 @@ def nearest_centre(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def split_parts(matrix: np.ndarray, parts: int) -> np.ndarray:
-    """Cut rows into equally wide parts, padded with zeros. The shape is (parts, rows, width)."""
+    """Deal the columns out to equally wide parts, padded with zeros. The shape is (parts, rows, width)."""
     width = math.ceil(matrix.shape[1] / parts)
     padded = np.pad(matrix, ((0, 0), (0, parts * width - matrix.shape[1])))
-    return np.ascontiguousarray(padded.reshape(len(matrix), parts, width).swapaxes(0, 1))
+    return np.ascontiguousarray(padded.reshape(len(matrix), width, parts).transpose(2, 0, 1))
+
+
+def join_parts(parts: np.ndarray) -> np.ndarray:
+    """The matrix that ``split_parts`` cut up, with its padding."""
+    return parts.transpose(1, 2, 0).reshape(parts.shape[1], -1)
 
 
 def _seeds(vectors: DataFrame, n_centres: int | Callable[[int], int]) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ringfence.functions.access import OPEN_ROUTE, asked_routes, is_enforceable, offered_route
 from ringfence.operators.scoring import BlockScorer, Ranking
-from ringfence.operators.tiles import TILE_ROWS, in_blocks, map_tiles
+from ringfence.operators.tiles import TileShape, in_blocks, map_tiles
 from ringfence.session import no_rows
 
 BROADCAST_SETTING = "spark.ringfence.search.broadcastBytes"
@@ -26,7 +26,7 @@ def nearest(
     rule_columns: Sequence[str],
     *,
     allow_broadcast: bool = True,
-    tile_rows: int = TILE_ROWS,
+    tiles: TileShape | None = None,
 ) -> DataFrame:
     """The exact hits: ``query_id``, ``rank``, ``chunk_id``, ``distance`` and the carried columns.
 
@@ -43,8 +43,9 @@ def nearest(
     a task passes on at most ``k`` rows per query.
     """
     queries = queries.where(is_enforceable(rule_columns))
-    size, any_open, *in_use = queries.agg(
+    size, dimension, any_open, *in_use = queries.agg(
         F.sum(_query_bytes()),
+        F.max(F.size("embedding")),
         F.expr("bool_or(cardinality(rules) = 0)"),
         *(F.expr(f"bool_or(rules['{name}'] IS NOT NULL)") for name in rule_columns),
     ).first()
@@ -62,7 +63,8 @@ def nearest(
     elif allow_broadcast and size <= int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
         candidates = _search_in_place(queries, chunks, ranking, columns, schema)
     else:
-        candidates = _search_tiles(queries, chunks, ranking, columns, schema, any_open, tile_rows)
+        tiles = tiles or TileShape.for_search(ranking.k, dimension)
+        candidates = _search_tiles(queries, chunks, ranking, columns, schema, any_open, tiles)
     return keep_nearest(candidates, ranking.k, ranking.carry)
 
 
@@ -118,7 +120,7 @@ def _search_tiles(
     columns: list[str],
     schema: StructType,
     any_open: bool,
-    tile_rows: int,
+    tiles: TileShape,
 ) -> DataFrame:
     # A query's route settles its first list, so only the later ones travel with it.
     later_lists = [
@@ -139,7 +141,8 @@ def _search_tiles(
         patches = tile_queries["patch"].combine_chunks()
         as_lists = pa.ListArray.from_arrays(pa.array(range(len(patches) + 1), pa.int32()), patches)
         tile_queries = tile_queries.drop_columns("patch").append_column("patch", as_lists)
-        hits = BlockScorer(tile_queries, ["patch", *columns[1:]], ranking).search([tile_chunks])
+        blocks = in_blocks(tile_chunks.to_batches(_BLOCK_ROWS), _BLOCK_ROWS)
+        hits = BlockScorer(tile_queries, ["patch", *columns[1:]], ranking).search(blocks)
         return pa.table(hits.columns, names=hits.column_names)
 
-    return map_tiles(asking, offering, search, schema, tile_rows)
+    return map_tiles(asking, offering, search, schema, tiles)

@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from ringfence.functions.vectors import RoughDistances, paired_distances, sparse_nonzero, to_matrix, vector_key
 from ringfence.operators.joins import lookup
 from ringfence.operators.kmeans import cluster, nearest_centre
-from ringfence.operators.tiles import TILE_ROWS, Matches, map_tiles
+from ringfence.operators.tiles import Matches, TileShape, map_tiles
 from ringfence.session import materialize
 
 
-def near_copies(vectors: DataFrame, max_distance: float, reach: float = 0.5, tile_rows: int = TILE_ROWS) -> DataFrame:
+def near_copies(
+    vectors: DataFrame, max_distance: float, reach: float = 0.5, tiles: TileShape = TileShape()
+) -> DataFrame:
     """The pairs of usable ``vectors`` with different labels and a squared distance of at most ``max_distance``.
 
     Chunks with the same vector and label count as one point. Points are clustered, and each is
@@ -37,7 +39,7 @@ def near_copies(vectors: DataFrame, max_distance: float, reach: float = 0.5, til
         return _close_pairs(left, right, max_distance)
 
     pairs = (
-        map_tiles(visitors, residents, compare, "one string, other string, distance double", tile_rows)
+        map_tiles(visitors, residents, compare, "one string, other string, distance double", tiles)
         .selectExpr("least(one, other) AS one", "greatest(one, other) AS other", "distance")
         .distinct()
     )

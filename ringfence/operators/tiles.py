@@ -20,17 +20,33 @@ from pyspark.sql.types import StructType
 
 from ringfence.session import materialize
 
-TILE_ROWS = 16384
-TILES_PER_TASK = 4
+MAX_TILES_PER_TASK = 16
+TASKS_PER_CORE = 8
+MAX_SIDE_BYTES = 128 * 2**20
 MAX_BLOCK_BYTES = 32 * 2**20
 
 
+@dataclass(frozen=True)
+class TileShape:
+    """About how many left rows make a lane, and how many right rows a shard."""
+
+    lane_rows: int = 16384
+    shard_rows: int = 16384
+
+    @classmethod
+    def for_search(cls, k: int, dimension: int) -> TileShape:
+        """A query brings ``k`` rows back from every shard, so a deep search gets long shards and short lanes."""
+        most_rows = MAX_SIDE_BYTES // (8 * max(dimension, 1))
+        sides = (2 * cls.lane_rows / math.sqrt(k), cls.shard_rows * math.sqrt(k))
+        return cls(*(min(math.ceil(rows), most_rows) for rows in sides))
+
+
 def map_tiles(
     left: DataFrame,
     right: DataFrame,
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
-    tile_rows: int = TILE_ROWS,
+    shape: TileShape = TileShape(),
 ) -> DataFrame:
     """Apply ``work`` to the left and right rows of every tile.
 
@@ -42,12 +58,14 @@ def map_tiles(
         left.groupBy("route")
         .agg(F.count("*").alias("n_left"))
         .join(right.groupBy("route").agg(F.count("*").alias("n_right")), "route")
-        .selectExpr("*", f"ceil(n_left / {tile_rows}) AS lanes", f"ceil(n_right / {tile_rows}) AS shards")
+        .selectExpr("*", f"ceil(n_left / {shape.lane_rows}) AS lanes", f"ceil(n_right / {shape.shard_rows}) AS shards")
     )
     copies = grid.selectExpr("sum(n_left * shards + n_right * lanes)").first()[0] or 0
-    min_tasks = spark.sparkContext.defaultParallelism
-    n_tiles = max(math.ceil(copies / tile_rows), 4 * min_tasks)
-    n_tasks = max(n_tiles // TILES_PER_TASK, min_tasks)
+    cores = spark.sparkContext.defaultParallelism
+    n_tiles = max(math.ceil(2 * copies / (shape.lane_rows + shape.shard_rows)), cores)
+    n_tasks = max(min(n_tiles, TASKS_PER_CORE * cores), n_tiles // MAX_TILES_PER_TASK)
+    # The patches of a route take consecutive tiles, so those of a hot one are spread evenly.
+    tile = F.expr(f"pmod(shiftright(xxhash64(route), 1) + lane * shards + shard, {n_tiles}) AS tile")
 
     def deal(side: DataFrame, own: str, other: str) -> DataFrame:
         # Aliases keep the two sides apart for the analyzer when they derive from one table.
@@ -55,13 +73,13 @@ def map_tiles(
         return (
             side.join(grid, "route")
             .selectExpr("*", f"pmod(salt, {own}s) AS {own}", f"explode(sequence(0, {other}s - 1)) AS {other}")
-            .select(*payload, F.concat_ws("/", "lane", "shard", "route").alias("patch"))
-            .withColumn("tile", F.pmod(F.xxhash64("patch"), F.lit(n_tiles)))
-            .repartition(n_tasks, "tile")
+            .select(*payload, F.concat_ws("/", "lane", "shard", "route").alias("patch"), tile)
+            .withColumn("task", F.expr(f"int(tile % {n_tasks})"))
+            .repartitionById(n_tasks, "task")
         )
 
     lanes, shards = deal(left, "lane", "shard"), deal(right, "shard", "lane")
-    return lanes.groupBy("tile").cogroup(shards.groupBy("tile")).applyInArrow(work, schema)
+    return lanes.groupBy("task", "tile").cogroup(shards.groupBy("task", "tile")).applyInArrow(work, schema)
 
 
 @dataclass(frozen=True)

@@ -11,10 +11,11 @@ from ringfence.functions.access import rules_from_lists
 from ringfence.functions.vectors import is_usable
 from ringfence.models.embedders import Embedder
 from ringfence.operators.changes import current_chunks
+from ringfence.operators.joins import computed_once
 from ringfence.operators.keys import sound_chunks
 from ringfence.operators.requests import once_each, parse_replies, parse_requests
 from ringfence.session import scratch_path
-from ringfence.settings import Settings
+from ringfence.settings import Roles, Settings
 from ringfence.sources.archive import unpack
 from ringfence.sources.datasets import read_input
 from ringfence.sources.warehouse import Warehouse
@@ -52,9 +53,14 @@ class Inputs:
 
     def index(self, store: Warehouse, settings: Settings = EXACT, embedder: Embedder | None = None) -> TextIndex:
         """The index of ``chunks``, created unless the warehouse has it, and opened by name."""
+        if settings.roles != Roles():
+            raise ValueError("The input tables have the standard column names, so their roles cannot be changed")
         approximate = settings.query_type == "ann"
         TextIndex.create(store.table(settings.index), self.table("chunks"), embedder, approximate=approximate)
-        return TextIndex(store.table(settings.index), embedder)
+        index = TextIndex(store.table(settings.index), embedder)
+        if approximate:
+            index.add_cells()
+        return index
 
     def raw_requests(self) -> DataFrame:
         return self.table("chat_requests").drop("arrived_at")
@@ -74,5 +80,5 @@ class Inputs:
 
     def vector_queries(self) -> DataFrame:
         rules = rules_from_lists(path="allowed_paths", departments="allowed_departments")
-        usable = self.table("vector_queries").where(is_usable("embedding", VECTOR_DIMENSION))
-        return usable.select("query_id", "embedding", rules.alias("rules"))
+        usable = self.table("vector_queries", spread=True).where(is_usable("embedding", VECTOR_DIMENSION))
+        return computed_once(usable, ["query_id", "embedding"], rules=rules)

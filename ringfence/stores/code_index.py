@@ -4,83 +4,72 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.vectors import from_matrix, is_usable, squared_distance, to_matrix
-from ringfence.operators.joins import lookup
-from ringfence.operators.kmeans import cluster, nearest_centre, split_parts
-from ringfence.operators.knn import keep_nearest, nearest
+from ringfence.functions.vectors import is_usable, squared_distance
+from ringfence.operators.ann import CellMap, approximate_nearest, count_cells, tune_scan_shares
+from ringfence.operators.codes import Coder, learn_coder
+from ringfence.operators.joins import lookup, sieved
+from ringfence.operators.knn import keep_nearest
 from ringfence.operators.scoring import Ranking
 from ringfence.session import materialize
 from ringfence.sources.warehouse import Table
+from ringfence.stores.vector_index import CELL_SIZES, CENTRES, ENTRY_COLUMNS, by_cell, read_matrix, store_matrix
 
 CODEBOOKS = "codebooks"
-_WORDS_PER_BYTE = 256
-_MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT = 8, 20
+_MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT = 6, 20
 
 
 class CodeIndex:
-    """Product quantisation (Jégou, Douze and Schmid, 2011): each part of a vector is coded as one byte.
-
-    A search scans only the ``code`` column, and reads full vectors for its few candidates.
-    """
+    """Vectors with their codes. A search scans only codes, and reads full vectors for its few candidates."""
 
     def __init__(self, table: Table):
         self.table = table
-        properties = table.properties
-        words = table.read(CODEBOOKS).toArrow().sort_by("entry")["word"]
-        matrix = to_matrix(words)
-        self.dimension = properties["dimension"]
-        n_parts = properties["code_bytes"]
-        self.codebooks = matrix.reshape(n_parts, len(matrix) // n_parts, matrix.shape[1])
+        self._centres = read_matrix(table, CENTRES)
+        codebooks = read_matrix(table, CODEBOOKS).reshape(table.properties["codebook_shape"])
+        self._coder = table.spark.sparkContext.broadcast((self._centres, codebooks))
 
     @classmethod
     def create(cls, table: Table, vectors: DataFrame, dimension: int, code_bytes: int = 16) -> CodeIndex:
-        """Learn codebooks from the usable ``vectors`` and store them with each vector's code, unless they exist."""
+        """Learn a ``Coder`` from the usable ``vectors`` and store it with each vector's code, unless that is done."""
         if table.exists():
             return cls(table)
-        usable = vectors.where(is_usable("embedding", dimension)).select("chunk_id", "path", "departments", "embedding")
-        usable = materialize(usable)
-        codebooks = cluster(usable, _WORDS_PER_BYTE, parts=code_bytes, max_passes=2).means
-        words = codebooks.reshape(code_bytes * codebooks.shape[1], codebooks.shape[2])
-        entries = pa.table({"entry": np.arange(len(words)), "word": from_matrix(words)})
+        usable = materialize(vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension)))
+        coder = learn_coder(usable, code_bytes)
         with table.transaction():
-            table.replace(table.spark.createDataFrame(entries, "entry bigint, word array<double>"), CODEBOOKS)
-            table.set_properties(dimension=dimension, code_bytes=code_bytes, n_chunks=usable.count())
+            store_matrix(table, CENTRES, coder.centres)
+            store_matrix(table, CODEBOOKS, np.concatenate(coder.codebooks))
+            table.set_properties(codebook_shape=coder.codebooks.shape)
             index = cls(table)
-            table.replace(usable.withColumn("code", index.encode("embedding")))
+            table.replace(count_cells(table.replace(by_cell(index.with_codes(usable)))), CELL_SIZES)
         return index
 
-    def encode(self, embedding: Column | str) -> Column:
-        """The binary code of each usable vector."""
-        codebooks = self.codebooks
+    def with_codes(self, vectors: DataFrame) -> DataFrame:
+        """Add the ``cell`` and ``code`` of each usable ``embedding``."""
+        shared = self._coder
 
-        def to_codes(embeddings: pa.Array) -> pa.Array:
-            parts = split_parts(to_matrix(embeddings), len(codebooks))
-            codes = np.column_stack([nearest_centre(*pair) for pair in zip(parts, codebooks)]).astype(np.uint8)
-            fixed_width = pa.Array.from_buffers(pa.binary(len(codebooks)), len(codes), [None, pa.py_buffer(codes)])
-            return fixed_width.cast(pa.binary())
+        def encode(embeddings: pa.Array) -> pa.Array:
+            return Coder(*shared.value).encode(embeddings)
 
-        return F.arrow_udf(to_codes, "binary")(embedding)
+        coded = F.arrow_udf(encode, "struct<cell: bigint, code: binary>")("embedding")
+        return vectors.withColumn("coded", coded).select(*vectors.columns, "coded.*")
 
     def search(self, queries: DataFrame, k: int, candidates: int | None = None) -> DataFrame:
         """The ``k`` nearest, by true distance, of the visible ``candidates`` whose codes are nearest to each query.
 
         In a larger index neighbours lie closer than codes can tell, so the default number grows with it.
         """
-        codebooks, dimension = self.codebooks, self.dimension
-        per_hit = 0.75 * self.table.properties["n_chunks"] ** 0.25
-        candidates = candidates or k * int(np.clip(per_hit, _MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT))
-
-        def decode(codes: pa.ChunkedArray) -> np.ndarray:
-            numbers = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-            return codebooks[np.arange(len(codebooks)), numbers].reshape(len(codes), -1)[:, :dimension]
+        rows, shared = self.table.read(), self._coder
+        cells = CellMap.collect(self._centres, self.table.read(CELL_SIZES))
+        per_hit = int(np.clip(cells.n_chunks**0.25 / 2, _MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT))
+        by_code = Ranking(max(k, candidates or k * per_hit), decode=lambda codes: Coder(*shared.value).decode(codes))
 
-        rows = self.table.read()
         coded = rows.withColumn("embedding", F.col("code"))
-        by_code = Ranking(max(k, candidates), decode=decode)
-        shortlist = nearest(queries, coded, by_code, ["chunk_id", "path", "departments"]).select("query_id", "chunk_id")
-        pairs = lookup(materialize(shortlist), rows.selectExpr("chunk_id", "embedding AS stored"), "chunk_id")
-        scored = pairs.join(queries, "query_id").withColumn("distance", squared_distance("embedding", "stored"))
-        return keep_nearest(scored, k)
+        shares = tune_scan_shares(queries, coded, by_code, cells)
+        shortlist = approximate_nearest(queries, coded, by_code, ENTRY_COLUMNS, cells, shares)
+        shortlist = materialize(shortlist.select("query_id", "chunk_id"))
+
+        stored = sieved(rows.selectExpr("chunk_id", "embedding AS stored"), shortlist, "chunk_id")
+        pairs = lookup(shortlist, stored, "chunk_id").join(queries, "query_id")
+        return keep_nearest(pairs.withColumn("distance", squared_distance("embedding", "stored")), k)

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.vectors import from_matrix, is_usable, to_matrix
-from ringfence.operators.ann import CellMap, ScanShares, approximate_nearest, cell_count, count_cells, tune_scan_shares
+from ringfence.operators.ann import CellMap, ScanShares, approximate_nearest, count_cells, learn_cells, tune_scan_shares
 from ringfence.operators.changes import deciding_changes
 from ringfence.operators.joins import with_keys_of
-from ringfence.operators.kmeans import cluster, with_cells
+from ringfence.operators.kmeans import with_cells
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
 from ringfence.session import materialize
@@ -23,9 +23,8 @@ from ringfence.sources.warehouse import REMOVED, Table
 
 CENTRES = "centres"
 CELL_SIZES = "cell_sizes"
+ENTRY_COLUMNS = ("chunk_id", "path", "departments")
 
-# Cells need not have settled, because searches are tuned to the cells as they are.
-_TRAINING_PASSES = 2
 # What a change needs to know about the row that it replaces.
 _REMEMBERED = ("embedding", "text_digest", "last_version", "last_change")
 
@@ -54,8 +53,7 @@ class VectorIndex:
         An index that exists keeps its rows, and only moves them to the given ``centres``.
         """
         if not table.exists():
-            entries = vectors.select("chunk_id", "path", "departments", "embedding")
-            usable = entries.where(is_usable("embedding", dimension))
+            usable = vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension))
             with table.transaction():
                 store_in_cells(table, never_changed(usable), centres)
                 table.set_properties(dimension=dimension, synced_version=0)
@@ -69,7 +67,7 @@ class VectorIndex:
 
     @property
     def rule_columns(self) -> Sequence[str]:
-        return ("chunk_id", "path", "departments")
+        return ENTRY_COLUMNS
 
     @property
     def source_columns(self) -> Sequence[str]:
@@ -80,8 +78,14 @@ class VectorIndex:
 
     def centres(self) -> np.ndarray:
         if not self.table.exists(CENTRES):
-            raise ValueError(f"Index {self.table.name!r} was built for exact search and has no cells")
-        return to_matrix(self.table.read(CENTRES).toArrow().sort_by("cell")["centre"])
+            raise ValueError(f"Index {self.table.name!r} has no cells: search it exactly, or call add_cells first")
+        return read_matrix(self.table, CENTRES)
+
+    def add_cells(self) -> None:
+        """Make an index fit for approximate search, unless it is already. Nothing is embedded again."""
+        with self.table.transaction():
+            if not self.table.exists(CENTRES):
+                store_in_cells(self.table, self.table.read(with_removed=True))
 
     def search_vectors(
         self, queries: DataFrame, k: int, approximate: bool = False, carry: Sequence[str] = ()
@@ -96,13 +100,13 @@ class VectorIndex:
             if not approximate:
                 return nearest(queries, chunks, ranking, self.rule_columns)
             cells, tuned = self._cells(), self.table.properties.get("scan_shares")
-            shares = ScanShares(**tuned) if tuned else tune_scan_shares(queries, chunks, k, cells)
+            shares = ScanShares(**tuned) if tuned else tune_scan_shares(queries, chunks, ranking, cells)
             return approximate_nearest(queries, chunks, ranking, self.rule_columns, cells, shares)
 
     def tune(self, queries: DataFrame, k: int, recall: float = 0.97) -> ScanShares:
         """Measure and store how much approximate searches like ``queries`` must scan to reach ``recall``."""
         with self.table.transaction():
-            shares = tune_scan_shares(queries, self.chunks(), k, self._cells(), recall)
+            shares = tune_scan_shares(queries, self.chunks(), Ranking(k), self._cells(), recall)
             self.table.set_properties(scan_shares=asdict(shares))
         return shares
 
@@ -142,7 +146,7 @@ class VectorIndex:
         centres = self.centres()
         if not len(centres):
             centres = np.zeros((1, self.table.properties["dimension"]))
-            _store_centres(self.table, centres)
+            store_matrix(self.table, CENTRES, centres)
         self.table.upsert(with_cells(rows, centres).select(columns), ["chunk_id"])
         self.table.replace(count_cells(self.chunks()), CELL_SIZES)
 
@@ -163,18 +167,28 @@ def by_label(rows: DataFrame) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def by_cell(rows: DataFrame) -> DataFrame:
+    """Lay rows out so that a task finds whole cells, while a crowded cell spans many files."""
+    return rows.hint("rebalance", "cell").sortWithinPartitions("cell", "departments")
+
+
 def store_in_cells(table: Table, rows: DataFrame, centres: np.ndarray | None = None) -> None:
     """Replace an index's rows, laid out by cell, its cell centres and its row counts per label and cell."""
     if centres is None:
         rows = materialize(rows)
-        centres = cluster(rows.where("embedding IS NOT NULL"), cell_count, max_passes=_TRAINING_PASSES).means[0]
+        centres = learn_cells(rows.where("embedding IS NOT NULL"))
     with table.transaction():
-        table.replace(with_cells(rows, centres).hint("rebalance", "cell").sortWithinPartitions("cell", "departments"))
+        table.replace(by_cell(with_cells(rows, centres)))
         table.replace(count_cells(table.read()), CELL_SIZES)
-        _store_centres(table, centres)
+        store_matrix(table, CENTRES, centres)
         table.set_properties(scan_shares=None)
 
 
-def _store_centres(table: Table, centres: np.ndarray) -> None:
-    rows = pa.table({"cell": np.arange(len(centres)), "centre": from_matrix(centres)})
-    table.replace(table.spark.createDataFrame(rows, "cell bigint, centre array<double>"), CENTRES)
+def store_matrix(table: Table, section: str, matrix: np.ndarray) -> None:
+    """Keep a model of bounded size, such as cell centres, with one row per numbered vector."""
+    rows = pa.table({"number": np.arange(len(matrix)), "vector": from_matrix(matrix)})
+    table.replace(table.spark.createDataFrame(rows, "number bigint, vector array<double>"), section)
+
+
+def read_matrix(table: Table, section: str) -> np.ndarray:
+    return to_matrix(table.read(section).toArrow().sort_by("number")["vector"])

@@ -6,14 +6,18 @@ import math
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from ringfence.functions.vectors import from_matrix
 from ringfence.operators import ann
+from ringfence.operators.codes import Coder
 from ringfence.operators.evaluation import recall_curve
-from ringfence.operators.kmeans import with_cells
+from ringfence.operators.kmeans import split_parts, with_cells
 from ringfence.operators.knn import BROADCAST_SETTING
 from ringfence.operators.near_copies import near_copies
 from ringfence.operators.scoring import Ranking
+from ringfence.operators.tiles import TileShape
 from ringfence.plans import audits, search
 from ringfence.plans.inputs import VECTOR_RULE_COLUMNS, Inputs
 from ringfence.session import materialize
@@ -69,7 +73,7 @@ def test_the_smallest_scan_costs_recall_but_no_hit_and_both_strategies_agree(spa
 
     def recall():
         arguments = Ranking(20), VECTOR_RULE_COLUMNS, cells, ann.ScanShares(0, 0)
-        hits = ann.approximate_nearest(inputs.vector_queries(), chunks, *arguments, tile_rows=700)
+        hits = ann.approximate_nearest(inputs.vector_queries(), chunks, *arguments, tiles=TileShape(700, 700))
         return checked_recall(hits, visible, k=20)(UNFILTERED)
 
     in_place = recall()
@@ -99,11 +103,20 @@ def test_changes_take_effect_without_learning_the_cells_again(spark, tmp_path, w
 def test_stored_codes_are_short_and_can_be_made_again(spark, data_dir, warehouse):
     CodeIndex.create(warehouse.table("codes"), Inputs(spark, data_dir).table("chunk_vectors"), 64)
     index = CodeIndex(warehouse.table("codes"))
-    codes = rows(index.table.read().select("code", index.encode("embedding")))
+    codes = rows(index.with_codes(index.table.read().selectExpr("code AS stored", "embedding")), "stored", "code")
     assert len(codes) == len(CHUNKS)
     assert all(len(stored) == 16 and stored == again for stored, again in codes)
 
 
+@pytest.mark.parametrize("n_cells", [256, 300])
+def test_a_code_names_the_nearest_cell_and_the_nearest_word_of_each_part(n_cells):
+    centres = np.arange(n_cells)[:, None] * np.full(3, 100.0)
+    coder = Coder(centres, split_parts(np.array([[0.0, 0, 0], [1, 2, 3]]), 2))
+    vectors = centres[[0, -1]] + [[1, 0, 3], [0, 2, 0]]
+    codes = coder.encode(from_matrix(vectors + 0.1)).field("code")
+    assert np.array_equal(coder.decode(pa.chunked_array([codes])), vectors)
+
+
 def test_cells_settle_and_are_stored_with_their_sizes(spark, data_dir, warehouse):
     keys, labels, cells, distances = zip(*rows(search.train_index_cells(spark, data_dir, warehouse.root)))
     assert list(zip(keys, labels)) == [(key, label) for key, _, label, _ in sorted(CHUNKS)]
@@ -159,4 +172,4 @@ def test_near_copies_are_true_pairs_and_a_full_reach_misses_none(spark, tmp_path
     found = rows(audits.near_copies_across_labels(spark, write_tables(tmp_path, **tables)))
     assert {pair for pair in true_pairs if pair[-1] == 0} < set(found) <= set(true_pairs)
     assert len(found) == len(set(found)) >= 0.9 * len(true_pairs)
-    assert rows(near_copies(frame(spark, chunks, "chunk_vectors"), 0.05, reach=1, tile_rows=8)) == true_pairs
+    assert rows(near_copies(frame(spark, chunks, "chunk_vectors"), 0.05, reach=1, tiles=TileShape(8, 8))) == true_pairs

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from ringfence.functions.access import RULES_TYPE
 from ringfence.operators.knn import BROADCAST_SETTING, nearest
 from ringfence.operators.scoring import BlockScorer, Ranking
-from ringfence.operators.tiles import map_tiles
+from ringfence.operators.tiles import TileShape, map_tiles
 from ringfence.plans.inputs import VECTOR_RULE_COLUMNS, Inputs
 from tests import brute_force
 from tests.compare import rows
@@ -24,7 +24,8 @@ QUERIES = f"query_id bigint, embedding array<float>, rules {RULES_TYPE}"
 def search(request, configure):
     if request.param == "tiles":
         configure(BROADCAST_SETTING, 0)
-    return lambda queries, chunks, k=5: nearest(queries, chunks, Ranking(k), VECTOR_RULE_COLUMNS, tile_rows=40)
+    tiles = TileShape(lane_rows=30, shard_rows=40)
+    return lambda queries, chunks, k=5: nearest(queries, chunks, Ranking(k), VECTOR_RULE_COLUMNS, tiles=tiles)
 
 
 def test_hits_equal_brute_force_to_the_last_bit(spark, tmp_path, search):
@@ -57,7 +58,7 @@ def test_a_hot_route_is_cut_into_small_patches_that_cover_each_pair_once(spark):
         sizes = [part.group_by("patch").aggregate([([], "count_all")]).sort_by("patch") for part in (left, right)]
         return pa.table([part["count_all"] for part in sizes], names=["n_left", "n_right"])
 
-    patches = rows(map_tiles(side, side, patch_sizes, "n_left bigint, n_right bigint", tile_rows=100))
+    patches = rows(map_tiles(side, side, patch_sizes, "n_left bigint, n_right bigint", TileShape(100, 100)))
     assert max(map(max, patches)) < 150
     assert sum(n_left * n_right for n_left, n_right in patches) == 1000**2 + 400 * 5**2
 
