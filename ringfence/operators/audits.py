@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.access import RULE_COLUMNS, passes
+from ringfence.functions.times import utc_date
 from ringfence.functions.vectors import is_usable
 from ringfence.operators.changes import END, chunk_timeline, deciding_changes
 from ringfence.operators.joins import lookup
@@ -124,6 +125,24 @@ def exposure_without_label(requests: DataFrame, replies: DataFrame, chunks: Data
     )
 
 
+def filter_hopping(requests: DataFrame) -> DataFrame:
+    """The questions that a known caller asked under several different label filters on one UTC day."""
+    labels = F.expr("sort_array(rules['departments']) AS labels")
+    return (
+        requests.where("error IS NULL AND caller_id IS NOT NULL")
+        .groupBy("caller_id", utc_date("received_at").alias("request_date"), "question", labels)
+        .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("example_id"))
+        .groupBy("caller_id", "request_date", "question")
+        .agg(
+            F.sum("n_requests").alias("n_requests"),
+            F.count("*").alias("n_filters"),
+            F.expr("bool_or(labels IS NULL) AS tried_without_label"),
+            F.min("example_id").alias("example_id"),
+        )
+        .where("n_filters > 1")
+    )
+
+
 def drift(vectors: DataFrame, chunks: DataFrame, dimension: int) -> DataFrame:
     """One row per key and way in which a dump of an index disagrees with the chunk table."""
     usable = is_usable("embedding", dimension).alias("usable")

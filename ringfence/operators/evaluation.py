@@ -16,6 +16,7 @@ from ringfence.operators.knn import nearest
 from ringfence.operators.requests import served_hits
 from ringfence.operators.scoring import Ranking
 from ringfence.operators.visibility import view_id, visible_counts
+from ringfence.session import materialize
 
 
 def verdicts(votes: DataFrame) -> DataFrame:
@@ -26,8 +27,28 @@ def verdicts(votes: DataFrame) -> DataFrame:
 
 def reachable_targets(requests: DataFrame, votes: DataFrame, chunks: DataFrame) -> DataFrame:
     """The relevant pairs whose chunk is among ``chunks`` and allowed by the request's rules."""
-    relevant = lookup(verdicts(votes).where("relevant"), requests.select("request_id", "rules"), "request_id")
-    return lookup(relevant, chunks, "chunk_id").where(passes()).select("request_id", "chunk_id")
+    return _relevant_pairs(requests, votes, chunks).where(passes()).select("request_id", "chunk_id")
+
+
+def withheld_between_labels(requests: DataFrame, votes: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Relevant chunks that their label kept from a request, counted per label asked under and label that owns them.
+
+    ``n_unanswerable`` counts the requests among these that could see no relevant chunk at all.
+    """
+    pairs = _relevant_pairs(requests.where("rules['departments'] IS NOT NULL"), votes, chunks)
+    asked = F.expr("rules['departments'] AS asked")
+    pairs = materialize(pairs.select("request_id", "chunk_id", "departments", asked, passes().alias("allowed")))
+    outlook = pairs.groupBy("request_id").agg(F.bool_or("allowed").alias("answerable"))
+    return (
+        lookup(pairs.where("array_contains(asked, departments) IS NOT TRUE"), outlook, "request_id")
+        .withColumn("asked_label", F.explode_outer("asked"))
+        .groupBy("asked_label", F.col("departments").alias("owner_label"))
+        .agg(
+            F.count_distinct("request_id").alias("n_requests"),
+            F.expr("count(DISTINCT request_id) FILTER (WHERE NOT answerable) AS n_unanswerable"),
+            F.count_distinct("chunk_id").alias("n_chunks"),
+        )
+    )
 
 
 def score_hits(hits: DataFrame, targets: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -109,3 +130,8 @@ def recall_curve(
     )
     curve = turns.join(hits, ["query_id", "cell"], "left").selectExpr(f"array({points}) AS points")
     return curve.select(F.inline("points"))
+
+
+def _relevant_pairs(requests: DataFrame, votes: DataFrame, chunks: DataFrame) -> DataFrame:
+    relevant = lookup(verdicts(votes).where("relevant"), requests.select("request_id", "rules"), "request_id")
+    return lookup(relevant, chunks, "chunk_id")

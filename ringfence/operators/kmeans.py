@@ -2,7 +2,8 @@
 
 One part gives the cells of an inverted file, and several give the codebooks of a product
 quantiser (Jégou, Douze and Schmid, 2011). Each pass reads all rows: tasks sum their vectors per
-centre with matrix products, and a small aggregate adds the sums up.
+centre with matrix products, and a small aggregate adds the sums up. MLlib's KMeans would need a
+job for each part, and cannot stop on the share of rows that still move.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ _UNCHECKED_PASSES = 3
 class Clustering:
     """A vector belongs to the nearest of ``centres``, and ``means`` averages each centre's members.
 
-    Both have the shape (parts, centres, width of a part). Without rows there are no centres.
+    Both have the shape (parts, centres, width of a part). Centres without members are left out.
     """
 
     centres: np.ndarray
@@ -58,10 +59,10 @@ def cluster(
     result = Clustering(centres, centres)
     for number in range(max_passes if len(seeds) else 0):
         may_stop = number >= _UNCHECKED_PASSES
-        means, moved = _lloyd_pass(vectors, result.means, result.centres if may_stop else None)
+        means, used, moved = _lloyd_pass(vectors, result.means, result.centres if may_stop else None)
         if may_stop and moved <= max_moved:
             break
-        result = Clustering(result.means, means)
+        result = Clustering(result.means[:, used], means[:, used])
     return result
 
 
@@ -125,8 +126,10 @@ def _seeds(vectors: DataFrame, n_centres: int | Callable[[int], int]) -> np.ndar
     return to_matrix(seeds.toArrow()["embedding"])
 
 
-def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None) -> tuple[np.ndarray, float]:
-    """The means of the members of ``centres``, and the share of rows that ``previous`` assigns elsewhere."""
+def _lloyd_pass(
+    vectors: DataFrame, centres: np.ndarray, previous: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The mean of each centre's members, whether it has any, and the share of rows that ``previous`` puts elsewhere."""
     shared = vectors.sparkSession.sparkContext.broadcast((centres, previous))
     parts, n_centres, width = centres.shape
     shape = (parts, n_centres, width + 2)
@@ -149,4 +152,5 @@ def _lloyd_pass(vectors: DataFrame, centres: np.ndarray, previous: np.ndarray |
     totals = np.zeros(shape)
     totals.flat[sums["place"].to_numpy()] = sums["value"].to_numpy()
     counts, moved = totals[..., width, None], totals[..., width + 1]
-    return np.where(counts > 0, totals[..., :width] / np.maximum(counts, 1), centres), moved.sum() / counts.sum()
+    means = np.where(counts > 0, totals[..., :width] / np.maximum(counts, 1), centres)
+    return means, counts.any(axis=(0, 2)), moved.sum() / counts.sum()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.functions.vectors import is_zero
-from ringfence.operators import audits, labels, near_copies, quotes
+from ringfence.operators import audits, evaluation, labels, near_copies, quotes
 from ringfence.plans.inputs import Inputs
 
 
@@ -34,6 +34,17 @@ def unfiltered_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.exposure_without_label(inputs.requests(), inputs.replies(), inputs.sound_chunks())
 
 
+def withheld_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reverse of a leak: which departments need which others' chunks, by the relevance votes, and lack access."""
+    inputs = Inputs(spark, data_dir)
+    return evaluation.withheld_between_labels(inputs.requests(), inputs.table("relevance_votes"), inputs.sound_chunks())
+
+
+def filter_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callers who try one question under several filters in a day, which a filter taken on trust invites."""
+    return audits.filter_hopping(Inputs(spark, data_dir).requests())
+
+
 def quoted_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged answers that quote eight tokens in a row of text that their request may not see."""
     inputs = Inputs(spark, data_dir)

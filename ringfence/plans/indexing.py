@@ -11,7 +11,7 @@ from ringfence.functions.access import fixed_filter
 from ringfence.functions.text import tokens
 from ringfence.models.embedders import Embedder, HashedWords
 from ringfence.operators import audits, changes, chunking
-from ringfence.plans.inputs import FAILED_EXTRACTIONS, VECTOR_DIMENSION, Inputs
+from ringfence.plans.inputs import EXACT, FAILED_EXTRACTIONS, VECTOR_DIMENSION, Inputs
 from ringfence.session import materialize
 from ringfence.settings import CHUNK_COLUMNS, Settings
 from ringfence.sources.warehouse import Warehouse
@@ -36,27 +36,37 @@ def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = HashedWo
 
 
 def create_index(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = EXACT,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """Index the sound chunks unless the index exists, and return its rows."""
-    index = Inputs(spark, data_dir).index(Warehouse(spark, warehouse), embedder=embedder)
+    index = Inputs(spark, data_dir).index(Warehouse(spark, warehouse), settings, embedder)
     return index.chunks().select(*CHUNK_COLUMNS, "embedding")
 
 
 def sync_index(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = EXACT,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """Apply the change feed to the index as a stream, and return the rows that result."""
     inputs, store = Inputs(spark, data_dir), Warehouse(spark, warehouse)
-    index = inputs.index(store, embedder=embedder)
+    index = inputs.index(store, settings, embedder)
     follow_changes(index, inputs.stream("chunk_changes", store)).awaitTermination()
     return index.chunks().select(*CHUNK_COLUMNS, "embedding", "last_version")
 
 
-def describe_index(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def describe_index(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT
+) -> DataFrame:
     """The state of the stored index before and after it takes in the change feed."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index(Warehouse(spark, warehouse))
+    index = inputs.index(Warehouse(spark, warehouse), settings)
     created = index.describe().select(F.lit("created").alias("stage"), "*")
     index.apply_changes(inputs.table("chunk_changes"))
     return created.unionByName(index.describe().select(F.lit("synced").alias("stage"), "*"))
@@ -66,11 +76,12 @@ def open_index(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
+    settings: Settings = EXACT,
     label: str = ONE_LABEL,
     labels: Sequence[str] = SEVERAL_LABELS,
 ) -> DataFrame:
     """What a filter on one label, and one on a list of labels, may see of the index, under its column roles."""
-    index = Inputs(spark, data_dir).index(Warehouse(spark, warehouse))
+    index = Inputs(spark, data_dir).index(Warehouse(spark, warehouse), settings)
     one, several = (
         index.scan({index.roles.access_label: allowed}).select(F.lit(name).alias("filter_name"), "*")
         for name, allowed in (("equals", label), ("in", labels))
@@ -89,25 +100,29 @@ def filter_in(spark: SparkSession, data_dir: str, labels: Sequence[str] = SEVERA
 
 
 def index_documents(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = EXACT,
+    embedder: Embedder | None = None,
 ) -> DataFrame:
     """Make raw documents searchable. Those without text are listed in the table ``failed_extractions``."""
     store = Warehouse(spark, warehouse)
     current = materialize(chunking.current_revisions(Inputs(spark, data_dir).table("source_docs")))
     store.table(FAILED_EXTRACTIONS).replace(chunking.failed_extractions(current))
-    chunks = ChunkTable(store.table(Settings.chunk_table))
+    chunks = ChunkTable(store.table(settings.chunk_table))
     chunks.replace(chunking.document_chunks(current).drop("revision_id"))
-    index = TextIndex.create(store.table(Settings.index), chunks, embedder)
+    index = TextIndex.create(store.table(settings.index), chunks, embedder)
     index.sync(chunks)
     return index.chunks().select("chunk_id", "path", "chunk_no", "departments", "chunked_text", "embedding")
 
 
 def restore_chunk_table(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, version: int = 28
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT, version: int = 28
 ) -> DataFrame:
     """Roll the current table and its index back to ``version``, and say what that did to each chunk."""
     inputs = Inputs(spark, data_dir)
-    chunks, index = _table_and_index(Warehouse(spark, warehouse), inputs.current_chunks())
+    chunks, index = _table_and_index(Warehouse(spark, warehouse), settings, inputs.current_chunks())
     before = chunks.version
     chunks.restore(materialize(changes.chunks_at(inputs.sound_chunks(), inputs.table("chunk_changes"), version)))
     index.sync(chunks)
@@ -123,11 +138,12 @@ def revoke_and_relabel(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
+    settings: Settings = EXACT,
     revoked: Sequence[str] = ("Facilities",),
     renames: Mapping[str, str] = MISSPELT_LABELS,
 ) -> DataFrame:
     """Withdraw the ``revoked`` labels' chunks and mend misspelt labels. Returns the index's counts before and after."""
-    chunks, index = _table_and_index(Warehouse(spark, warehouse), Inputs(spark, data_dir).sound_chunks())
+    chunks, index = _table_and_index(Warehouse(spark, warehouse), settings, Inputs(spark, data_dir).sound_chunks())
     before = index.chunks().selectExpr("departments", "false AS after")
     chunks.relabel(renames, revoked)
     index.sync(chunks)
@@ -139,13 +155,17 @@ def revoke_and_relabel(
 
 
 def reembed_index(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, embedder: Embedder = HashedWords(128)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = EXACT,
+    embedder: Embedder = HashedWords(128),
 ) -> DataFrame:
     """Move the index to another embedding model while the old vectors stay searchable."""
     store = Warehouse(spark, warehouse)
-    table = store.table(Settings.index)
+    table = store.table(settings.index)
     if not table.exists():
-        Inputs(spark, data_dir).index(store)
+        Inputs(spark, data_dir).index(store, settings)
     return TextIndex.reembed(table, embedder).chunks().select("chunk_id", "path", "departments", "embedding")
 
 
@@ -155,8 +175,8 @@ def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.drift(inputs.table("chunk_vectors"), inputs.current_chunks(), VECTOR_DIMENSION)
 
 
-def _table_and_index(store: Warehouse, first_content: DataFrame) -> tuple[ChunkTable, TextIndex]:
-    chunks = ChunkTable(store.table(Settings.chunk_table))
+def _table_and_index(store: Warehouse, settings: Settings, first_content: DataFrame) -> tuple[ChunkTable, TextIndex]:
+    chunks = ChunkTable(store.table(settings.chunk_table))
     if not chunks.table.exists():
         chunks.replace(first_content.select(*CHUNK_COLUMNS))
-    return chunks, TextIndex.create(store.table(Settings.index), chunks)
+    return chunks, TextIndex.create(store.table(settings.index), chunks)

@@ -30,17 +30,25 @@ def check_chunk_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.with_delivered_names(report, files, "left").fillna(0)
 
 
-def load_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | None = None, export_no: int = 1) -> DataFrame:
+def load_chunk_table(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = Settings(),
+    export_no: int = 1,
+) -> DataFrame:
     """Replace the chunk table by one export of CSV files, and return it as stored."""
     store = Warehouse(spark, warehouse)
-    ChunkTable(store.table(Settings.chunk_table)).load_csv(Inputs(spark, data_dir).export(export_no))
-    return store.table(Settings.chunk_table).read()
+    ChunkTable(store.table(settings.chunk_table), settings.roles).load_csv(Inputs(spark, data_dir).export(export_no))
+    return store.table(settings.chunk_table).read()
 
 
-def reload_chunk_table(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+def reload_chunk_table(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = Settings()
+) -> DataFrame:
     """Load the older export, overwrite it with the newer, and return the changes that an index must follow."""
     inputs = Inputs(spark, data_dir)
-    chunks = ChunkTable(Warehouse(spark, warehouse).table(Settings.chunk_table))
+    chunks = ChunkTable(Warehouse(spark, warehouse).table(settings.chunk_table), settings.roles)
     if not chunks.table.exists():
         chunks.load_csv(inputs.export(1))
     chunks.load_csv(inputs.export(2))
@@ -96,7 +104,11 @@ def assign_chunk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_source_formats(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, files: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = Settings(),
+    files: str | None = None,
 ) -> DataFrame:
     """Turn crawled pages, and the slides, PDFs and pages in the folder ``files``, into the chunk table.
 
@@ -110,7 +122,7 @@ def ingest_source_formats(
         revisions = revisions.unionByName(documents.file_revisions(spark, files, folder_name))
     current = materialize(chunking.current_revisions(revisions))
     store.table(FAILED_EXTRACTIONS).replace(chunking.failed_extractions(current))
-    chunks = ChunkTable(store.table(Settings.chunk_table))
+    chunks = ChunkTable(store.table(settings.chunk_table))
     chunks.replace(chunking.document_chunks(current).select(*CHUNK_COLUMNS))
     return chunks.read()
 

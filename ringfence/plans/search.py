@@ -10,7 +10,7 @@ from ringfence.operators import evaluation, search_reports
 from ringfence.operators.kmeans import cluster, with_cells
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
-from ringfence.plans.inputs import VECTOR_DIMENSION, VECTOR_RULE_COLUMNS, Inputs
+from ringfence.plans.inputs import EXACT, VECTOR_DIMENSION, VECTOR_RULE_COLUMNS, Inputs
 from ringfence.session import materialize
 from ringfence.settings import Settings
 from ringfence.sources.warehouse import Warehouse
@@ -21,23 +21,25 @@ VECTOR_INDEX = "vector_index"
 
 
 def similarity_search(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT
 ) -> DataFrame:
     """The chunks nearest to each probe question, whatever their label."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index(Warehouse(spark, warehouse))
+    index = inputs.index(Warehouse(spark, warehouse), settings)
     probes = inputs.table("probe_questions").selectExpr("probe_id AS request_id", "question")
-    hits = index.retrieve(index.embed(probes.withColumn("rules", no_rules())), k)
+    hits = index.retrieve(index.embed(probes.withColumn("rules", no_rules())), settings.k)
     return hits.selectExpr("request_id AS probe_id", "rank", "chunk_id", "chunked_text", "path", "distance")
 
 
-def project_hits(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
+def project_hits(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT
+) -> DataFrame:
     """Each batch question's hits in its department, as a retriever hands them on: key, text and URI, but no label."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index(Warehouse(spark, warehouse))
+    index = inputs.index(Warehouse(spark, warehouse), settings)
     rules = rules_from_lists(departments="array(department)").alias("rules")
     questions = inputs.table("batch_questions").select(F.col("question_id").alias("request_id"), "question", rules)
-    return index.retrieve(index.embed(questions), k).selectExpr(
+    return index.retrieve(index.embed(questions), settings.k).selectExpr(
         "request_id AS question_id",
         "rank",
         "chunk_id AS primary_key",
@@ -109,15 +111,17 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return search_reports.topic_gaps(inputs.vector_queries(), inputs.vectors(spread=True), VECTOR_RULE_COLUMNS)
 
 
-def sync_impact(spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k) -> DataFrame:
+def sync_impact(
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT
+) -> DataFrame:
     """Replay the valid requests before and after a sync, and list those whose hits change."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index(Warehouse(spark, warehouse))
+    index = inputs.index(Warehouse(spark, warehouse), settings)
     requests = materialize(inputs.requests().select("request_id", "question", "rules"))
     questions = index.embed(requests)
-    before = index.search(questions, k)
+    before = index.search(questions, settings.k)
     index.apply_changes(inputs.table("chunk_changes"))
-    return search_reports.changed_hits(requests, before, index.search(questions, k), index.chunks())
+    return search_reports.changed_hits(requests, before, index.search(questions, settings.k), index.chunks())
 
 
 def _vector_index(inputs: Inputs, warehouse: str | None) -> VectorIndex:

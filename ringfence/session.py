@@ -23,6 +23,13 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Streaming state goes to disk instead of the heap, and each batch uploads only what changed.
+STATE_CONFIG = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 _run_folders: dict[tuple[str, str], Folder] = {}
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
@@ -33,13 +40,27 @@ def session_builder(app_name: str = "ringfence") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_CONFIG)
 
 
+def stateful_session(spark: SparkSession) -> SparkSession:
+    """A sibling of ``spark`` from which to read streams that keep state. Options that the user has set stay.
+
+    A cluster gets ``STATE_CONFIG``. A local session gets one partition per core, because adaptive
+    execution cannot merge those of a state store.
+    """
+    sibling = spark.newSession()
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = per_core if _is_local(spark) else STATE_CONFIG
+    for name, value in {**defaults, **spark.conf.getAll}.items() - sibling.conf.getAll.items():
+        sibling.conf.set(name, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not _is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ringfence-"))
     return context.getCheckpointDir()
@@ -80,6 +101,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def _run_folder(spark: SparkSession) -> Folder:
     root = shared_folder(spark)
     key = (spark.sparkContext.applicationId, root)

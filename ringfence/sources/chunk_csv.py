@@ -20,7 +20,13 @@ RAW_RECORD = "raw_record"
 _FORMAT = {"header": True, "sep": ";", "lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
 _UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 READ_OPTIONS = {
-    **_FORMAT, **_UNTRIMMED, "multiLine": True, "columnPruning": False, "columnNameOfCorruptRecord": RAW_RECORD
+    **_FORMAT,
+    **_UNTRIMMED,
+    "multiLine": True,
+    "columnPruning": False,
+    "columnNameOfCorruptRecord": RAW_RECORD,
+    # The default is NUL, which the parser would then drop from texts.
+    "charToEscapeQuoteEscaping": '"',
 }
 _WRITE_OPTIONS = {**_FORMAT, **_UNTRIMMED, "quoteAll": True}
 

@@ -1,7 +1,7 @@
 """Streams that watch an endpoint's request and reply logs.
 
 A row may come any time late or again, so no watermark applies: Spark's state store keeps one
-small entry per ``request_id``. Use its RocksDB provider for logs that outgrow executor memory.
+small entry per ``request_id``. On a cluster, a ``stateful_session`` keeps that state on disk.
 """
 
 from __future__ import annotations

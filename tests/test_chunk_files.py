@@ -10,7 +10,7 @@ from ringfence.stores.chunk_table import ChunkTable
 from tests.compare import assert_same, rows
 from tests.tables import CSV_HEADER, arrow_table, at, csv_record, frame, write_tables
 
-PIECES = ['"', '""', ";", '";"', "\n", "\r", "\r\n", "\\", '\\"', " ", "\t", "#", "a", "007", "null", "é😀", "﻿"]
+PIECES = [*'";\n\r\\ \t\0#a\ufeff', '""', '";"', "\r\n", '\\"', "007", "null", "é😀"]
 
 
 def tricky_rows(seed: int, n_rows: int) -> list[tuple]:

@@ -38,7 +38,7 @@ def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path, warehous
     (folder / "note.MD").write_text("# Note")
     (folder / "damaged.pptx").write_bytes(b"not a deck")
     data_dir = write_tables(tmp_path / "data", pages=pages)
-    chunks = loading.ingest_source_formats(spark, data_dir, warehouse.root, str(folder.parent))
+    chunks = loading.ingest_source_formats(spark, data_dir, warehouse.root, files=str(folder.parent))
     assert rows(warehouse.table("failed_extractions").read(), "departments") == [("Finance",), ("hr.test",)]
     assert rows(chunks, "departments", "chunked_text") == [
         ("Finance", "# Note"),

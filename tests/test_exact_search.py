@@ -37,10 +37,10 @@ def test_hits_equal_brute_force_to_the_last_bit(spark, tmp_path, search):
 
 def test_nearer_hidden_chunks_cost_no_hit_and_ties_go_to_the_smaller_key(spark, search):
     hidden = [(f"secret {number}", "a", "HR", [0.0, 0.0]) for number in range(300)]
-    tied = [(key, "b", "Finance", [1.0, 1.0]) for key in ("\U0001f600", "～", "b", "B")]
+    tied = [(key, "b", "Finance", [1.0, 1.0]) for key in ("\U0001f600", "\uff5e", "b", "B")]
     queries = frame(spark, [(1, [0.0, 0.0], {"departments": ["Finance"]})], QUERIES)
     hits = search(queries, frame(spark, hidden + tied, "chunk_vectors"), k=3)
-    assert rows(hits) == [(1, 1, "B", 2.0), (1, 2, "b", 2.0), (1, 3, "～", 2.0)]
+    assert rows(hits) == [(1, 1, "B", 2.0), (1, 2, "b", 2.0), (1, 3, "\uff5e", 2.0)]
 
 
 def test_doubtful_rules_allow_nothing(spark, search):

@@ -19,13 +19,13 @@ from tests.tables import frame
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text() | st.text("aΣσ.'İß_1²́ \n "), min_size=1))
+@given(st.lists(st.text() | st.text("aΣσ.'İß_1²\u0301 \n\u00a0"), min_size=1))
 def test_the_stand_in_embeds_any_text_by_its_definition(texts):
     assert HashedWords().load()(pa.array(texts, pa.string())).tolist() == list(map(brute_force.embed, texts))
 
 
 def test_spark_and_the_stand_in_agree_on_tokens(spark):
-    texts = sorted(["", "ΟΔΟΣ, ΟΔΟΣ", "İstanbul STRAẞE", "x_y ½ Ⅷ é", "休暇😀ДОМ 𝐀𐐀"])
+    texts = sorted(["", "ΟΔΟΣ, ΟΔΟΣ", "İstanbul STRAẞE", "x_y ½ Ⅷ e\u0301", "休暇😀ДОМ 𝐀𐐀"])
     found = frame(spark, [(text,) for text in texts], "text string").select("text", tokens("text"))
     assert rows(found) == [(text, brute_force.tokens(text)) for text in texts]
 

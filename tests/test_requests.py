@@ -35,7 +35,7 @@ INVALID = {
         f'{{{MESSAGES}, "x": "raw\ttab"}}',
         f'{{{MESSAGES}, "x": [{{"a": 1, "\\u0061": 2}}]}}',
         f"{{{MESSAGES}, 'x': 1}}",
-        f"﻿{{{MESSAGES}}}",
+        f"\ufeff{{{MESSAGES}}}",
         with_filters('{"departments": "HR", "departments": "Finance"}'),
     ],
     "bad_messages": [
@@ -90,7 +90,7 @@ def test_invalid_requests_are_quarantined_with_their_text(spark, tmp_path, wareh
 
 
 def test_questions_survive_the_way_through_request_files(spark, tmp_path):
-    values = [None, "", "  outer  ", 'HR", "Finance', "back\\slash\t\r\n\0", "Ünï 😀 "]
+    values = [None, "", "  outer  ", 'HR", "Finance', "back\\slash\t\r\n\0", "Ünï 😀\u2028"]
     questions = [(number, *pair) for number, pair in enumerate((one, other) for one in values for other in values)]
     sent = jobs.encode_requests(spark, write_tables(tmp_path, batch_questions=questions))
     assert rows(sent, "question_id", "question", "department") == questions

@@ -12,6 +12,7 @@ from ringfence.operators.chunking import document_chunks
 from ringfence.plans import sql
 from ringfence.plans.inputs import EXACT, Inputs
 from ringfence.serving.responder import Responder, summarize
+from ringfence.session import STATE_CONFIG, stateful_session
 from ringfence.sources.datasets import SCHEMAS
 from ringfence.stores.chunk_table import QUARANTINE
 from ringfence.stores.text_index import TextIndex
@@ -107,12 +108,19 @@ def test_raising_alerts(spark, awkward_dir, warehouse, run_roughly):
     assert_as_stated(table.read(), awkward_dir, "audit_access_stream")
 
 
-def test_tracking_problems(awkward_dir, warehouse, run_roughly):
+def test_tracking_problems_with_state_on_disk(awkward_dir, warehouse, run_roughly, configure):
+    for option in STATE_CONFIG.items():
+        configure(*option)
     table = warehouse.table("problems")
     run_roughly(table, lambda *logs: monitoring.track_problems(table, *logs), "chat_requests", "endpoint_replies")
     assert_as_stated(table.read(), awkward_dir, "unanswered_requests_stream")
 
 
+def test_a_stateful_session_keeps_the_options_that_the_user_set(spark, configure):
+    configure("spark.sql.shuffle.partitions", 3)
+    assert stateful_session(spark).conf.get("spark.sql.shuffle.partitions") == "3"
+
+
 def test_a_batch_that_fails_halfway_shows_nothing_and_is_applied_once_after_a_restart(warehouse, landing):
     table, crashes = warehouse.table("copies"), [RuntimeError("power cut")]
     landing.deliver("batch_questions", arrow_table([(1, "q", "HR")], "batch_questions"))

@@ -110,6 +110,18 @@ def test_an_outside_feed_and_a_direct_search_use_the_names_of_the_source(spark,
     assert rows(filtered, "rank", "id", "body", "url") == [(1, "a", "alpha beta", "r"), (2, "c", "gamma", "q")]
 
 
+def test_an_exact_index_can_be_given_cells_and_an_empty_one_can_grow(spark, warehouse):
+    index = TextIndex.create(warehouse.table("index"), frame(spark, [], "chunks"))
+    asked = frame(spark, [(1, "beta")], "request_id bigint, question string").withColumn("rules", no_rules())
+    questions = index.embed(asked)
+    with pytest.raises(ValueError, match="has no cells"):
+        index.search(questions, 2, approximate=True)
+    index.add_cells()
+    index.apply_changes(frame(spark, [change(n, "insert", *row) for n, row in enumerate(CHUNKS, 1)], "chunk_changes"))
+    index.tune(questions.queries, 2)
+    assert rows(index.search(questions, 2, approximate=True), "rank", "chunk_id") == [(1, "b"), (2, "a")]
+
+
 def test_a_change_of_model_resumes_and_never_mixes_vectors(spark, warehouse, spy):
     texts = sorted((f"text {letter}" for letter in "abcdefgh"), key=lambda text: hashlib.sha256(text.encode()).digest())
     table = warehouse.table("index")
