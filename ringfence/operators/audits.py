@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.access import RULE_COLUMNS, passes
+from ringfence.functions.text import digest
 from ringfence.functions.times import utc_date
 from ringfence.functions.vectors import is_usable
 from ringfence.operators.changes import END, chunk_timeline, deciding_changes
@@ -126,18 +127,19 @@ def exposure_without_label(requests: DataFrame, replies: DataFrame, chunks: Data
 
 
 def filter_hopping(requests: DataFrame) -> DataFrame:
-    """The questions that a known caller asked under several different label filters on one UTC day."""
-    labels = F.expr("sort_array(rules['departments']) AS labels")
+    """One row per known caller and UTC day with several different label filters, of which naming none is one.
+
+    ``n_asked_again`` counts the times that a question came back under a filter that was new for it.
+    """
     return (
         requests.where("error IS NULL AND caller_id IS NOT NULL")
-        .groupBy("caller_id", utc_date("received_at").alias("request_date"), "question", labels)
-        .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("example_id"))
-        .groupBy("caller_id", "request_date", "question")
+        .withColumns({"question": digest("question"), "labels": F.expr("sort_array(rules['departments'])")})
+        .groupBy("caller_id", utc_date("received_at").alias("request_date"))
         .agg(
-            F.sum("n_requests").alias("n_requests"),
-            F.count("*").alias("n_filters"),
-            F.expr("bool_or(labels IS NULL) AS tried_without_label"),
-            F.min("example_id").alias("example_id"),
+            F.count("*").alias("n_requests"),
+            F.expr("count(DISTINCT struct(labels)) AS n_filters"),
+            F.expr("count_if(labels IS NULL) AS n_without_label"),
+            F.expr("count(DISTINCT struct(question, labels)) - count(DISTINCT question) AS n_asked_again"),
         )
         .where("n_filters > 1")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.text import digest
+from ringfence.session import materialize
 
 
 def require_string_columns(frame: DataFrame, names: Sequence[str]) -> None:
@@ -41,8 +42,13 @@ def sound_chunks(chunks: DataFrame) -> DataFrame:
 
 
 def refused_chunks(chunks: DataFrame, sound: DataFrame) -> DataFrame:
-    """The rows of ``chunks`` whose key is not among the ``sound`` ones, each with a ``reason``."""
-    return chunks.join(sound.select("chunk_id"), "chunk_id", "left_anti").withColumn(
+    """The rows of ``chunks`` whose key is not among the ``sound`` ones, each with a ``reason``.
+
+    Their keys are found and stored first. As long as they are few, no text is shuffled.
+    """
+    unsound = chunks.select("chunk_id").distinct().join(sound.select("chunk_id"), "chunk_id", "left_anti")
+    keys = materialize(unsound.toDF("refused_key"))
+    return chunks.join(keys, F.expr("chunk_id <=> refused_key"), "left_semi").withColumn(
         "reason",
         F.expr(
             """CASE WHEN chunk_id IS NULL THEN 'null_key'

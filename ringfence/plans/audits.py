@@ -41,7 +41,7 @@ def withheld_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_hopping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Callers who try one question under several filters in a day, which a filter taken on trust invites."""
+    """Callers who ask under several label filters in a day, which a filter taken on trust invites."""
     return audits.filter_hopping(Inputs(spark, data_dir).requests())
 
 

@@ -140,9 +140,11 @@ class Table:
     def _state(self) -> dict[str, Any]:
         if self._draft is not None:
             return self._draft
-        number = self._published[0] or self.folder.count("commits/*.json")
-        while self.folder.count(_commit_file(number + 1)):
-            number += 1
+        # Commits are numbered without gaps, so the last one is found in growing steps without a listing.
+        number, step = self._published[0], 1
+        while step:
+            found = self.folder.count(_commit_file(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
         if number != self._published[0]:
             self._published = (number, self.folder.read_text(_commit_file(number)))
         return json.loads(self._published[1])
@@ -175,9 +177,14 @@ class Table:
             raise ValueError(f"Table {self.name!r} is keyed by {layout['key']}, not {key}")
 
     def _compact(self, layout: dict[str, Any]) -> None:
-        """Fold the increments into one, or into the base once they reach a quarter of its size."""
-        if 4 * sum(map(self.folder.size, layout["increments"])) < self.folder.size(layout["base"]):
-            layout["increments"] = [self._write(self._increments(layout).hint("rebalance"))]
+        """Fold the newest folders into one. An older one joins them only once they reach a quarter of its size."""
+        names = [layout["base"], *layout["increments"]]
+        sizes, first = list(map(self.folder.size, names)), len(names) - 2
+        while first and sizes[first - 1] <= 4 * sum(sizes[first:]):
+            first -= 1
+        if first:
+            newest = self._increments({**layout, "increments": names[first:]})
+            layout["increments"] = [*names[1:first], self._write(newest.hint("rebalance"))]
         else:
             layout.update(base=self._write(self._merged(layout)), increments=[])
 

@@ -62,6 +62,25 @@ def test_upserts_and_removals_outlive_compaction(spark, warehouse, monkeypatch,
     assert len(table.live_folders()) <= 3
 
 
+def test_small_appends_do_not_rewrite_a_large_earlier_one(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_INCREMENTS", 2)
+    table = warehouse.table("numbers")
+    table.replace(spark.range(1))
+    table.append(spark.range(20_000))
+    large = table.live_folders()[-1]
+    for _ in range(3):
+        table.append(spark.range(1))
+    assert table.live_folders()[-2] == large
+    assert table.read().count() == 20_004
+
+
+def test_a_new_reader_finds_the_last_of_any_number_of_commits(warehouse):
+    table = warehouse.table("numbers")
+    for number in range(20):
+        table.set_properties(number=number)
+        assert warehouse.table("numbers").properties == {"number": number}
+
+
 def test_rows_of_another_shape_and_unsafe_names_are_refused(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(1))
