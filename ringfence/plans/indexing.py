@@ -22,7 +22,7 @@ from ringfence.streaming.indexing import follow_changes
 # The labels that jobs filter on or mend unless they are given others.
 ONE_LABEL = "HR"
 SEVERAL_LABELS = ("Finance", "IT/Ops", "007", "*", "Finance")
-MISSPELT_LABELS = {"hr": "HR", "HR ": "HR"}
+NEW_LABELS = {"Facilities": None, "hr": "HR", "HR ": "HR"}
 
 
 def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = HashedWords()) -> DataFrame:
@@ -139,13 +139,12 @@ def revoke_and_relabel(
     data_dir: str,
     warehouse: str | None = None,
     settings: Settings = EXACT,
-    revoked: Sequence[str] = ("Facilities",),
-    renames: Mapping[str, str] = MISSPELT_LABELS,
+    new_labels: Mapping[str, str | None] = NEW_LABELS,
 ) -> DataFrame:
-    """Withdraw the ``revoked`` labels' chunks and mend misspelt labels. Returns the index's counts before and after."""
+    """Mend misspelt labels, withdraw the chunks of those mapped to None, and count the index before and after."""
     chunks, index = _table_and_index(Warehouse(spark, warehouse), settings, Inputs(spark, data_dir).sound_chunks())
     before = index.chunks().selectExpr("departments", "false AS after")
-    chunks.relabel(renames, revoked)
+    chunks.relabel(new_labels)
     index.sync(chunks)
     return (
         before.unionByName(index.chunks().selectExpr("departments", "true AS after"))

@@ -73,7 +73,7 @@ def scratch_path(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch data written inside the block at its end, so that long streams leave none."""
+    """Remove the scratch data written inside the block at its end, so that long sessions do not pile it up."""
     folder = Folder(spark, scratch_path(spark))
     folder.create()
     token = _scope.set(folder)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,13 +76,15 @@ class ChunkTable:
         """Go back to an earlier content, as a new version."""
         self.merge(self.read(), snapshot.select(self.read().columns))
 
-    def relabel(self, renames: Mapping[str, str], revoked: Collection[str] = ()) -> None:
-        """In one version, delete the keyed chunks under ``revoked`` labels and rename labels. Both match exactly."""
+    def relabel(self, new_labels: Mapping[str, str | None]) -> None:
+        """In one version, rename labels and delete the keyed chunks of those mapped to None. Labels match exactly."""
+        renames = {old: new for old, new in new_labels.items() if new is not None}
+        revoked = [old for old in new_labels if old not in renames]
         key, name = self.roles.primary_key, self.roles.access_label
         label = F.col(name)
         rows = self.read()
-        old = rows.join(rows.where(label.isin([*renames, *revoked])).select(key).distinct(), key, "left_semi")
-        new = old.where(label.isNull() | ~label.isin(list(revoked))).withColumn(name, renamed(label, renames))
+        old = rows.join(rows.where(label.isin(list(new_labels))).select(key).distinct(), key, "left_semi")
+        new = old.where(label.isNull() | ~label.isin(revoked)).withColumn(name, renamed(label, renames))
         self.merge(old, new)
 
     def _record(self, old: DataFrame, new: DataFrame) -> DataFrame | None:

@@ -13,7 +13,7 @@ from ringfence.operators.codes import Coder, learn_coder
 from ringfence.operators.joins import lookup, sieved
 from ringfence.operators.knn import keep_nearest
 from ringfence.operators.scoring import Ranking
-from ringfence.session import materialize
+from ringfence.session import materialize, scratch_scope
 from ringfence.sources.warehouse import Table
 from ringfence.stores.vector_index import CELL_SIZES, CENTRES, ENTRY_COLUMNS, by_cell, read_matrix, store_matrix
 
@@ -35,9 +35,9 @@ class CodeIndex:
         """Learn a ``Coder`` from the usable ``vectors`` and store it with each vector's code, unless that is done."""
         if table.exists():
             return cls(table)
-        usable = materialize(vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension)))
-        coder = learn_coder(usable, code_bytes)
-        with table.transaction():
+        with scratch_scope(table.spark), table.transaction():
+            usable = materialize(vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension)))
+            coder = learn_coder(usable, code_bytes)
             store_matrix(table, CENTRES, coder.centres)
             store_matrix(table, CODEBOOKS, np.concatenate(coder.codebooks))
             table.set_properties(codebook_shape=coder.codebooks.shape)

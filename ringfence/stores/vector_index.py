@@ -17,7 +17,7 @@ from ringfence.operators.joins import with_keys_of
 from ringfence.operators.kmeans import with_cells
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
-from ringfence.session import materialize
+from ringfence.session import materialize, scratch_scope
 from ringfence.settings import CHUNK_COLUMNS
 from ringfence.sources.warehouse import REMOVED, Table
 
@@ -174,10 +174,10 @@ def by_cell(rows: DataFrame) -> DataFrame:
 
 def store_in_cells(table: Table, rows: DataFrame, centres: np.ndarray | None = None) -> None:
     """Replace an index's rows, laid out by cell, its cell centres and its row counts per label and cell."""
-    if centres is None:
-        rows = materialize(rows)
-        centres = learn_cells(rows.where("embedding IS NOT NULL"))
-    with table.transaction():
+    with scratch_scope(table.spark), table.transaction():
+        if centres is None:
+            rows = materialize(rows)
+            centres = learn_cells(rows.where("embedding IS NOT NULL"))
         table.replace(by_cell(with_cells(rows, centres)))
         table.replace(count_cells(table.read()), CELL_SIZES)
         store_matrix(table, CENTRES, centres)

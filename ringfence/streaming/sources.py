@@ -35,16 +35,18 @@ def chunk_file_stream(spark: SparkSession, folder: str, files_per_batch: int | N
 def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
     """The input log ``name`` as a stream of about ``batches`` batches, in order of ``arrived_at``.
 
-    The rows are laid out as files in ``folder`` once, so a restarted stream finds the same files.
+    The rows are laid out as files in ``folder``. A later call adds files for the ids that the log has
+    gained, so a restarted stream reads just those.
     """
     batch_bytes = Folder(spark, data_dir).size(f"{name}.parquet") // batches
     one_per_core = min(batch_bytes // _MIN_REPLAY_FILE_BYTES, spark.sparkContext.defaultParallelism)
     files_per_batch = max(batch_bytes // _MAX_REPLAY_FILE_BYTES, one_per_core, 1)
-    deliveries = Folder(spark, folder)
-    if not deliveries.count("_SUCCESS"):
-        log = read_input(spark, data_dir, name)
-        in_order = log.repartitionByRange(batches * files_per_batch, "arrived_at", log.columns[0])
-        in_order.write.mode("append").parquet(folder)
+    deliveries, due = Folder(spark, folder), read_input(spark, data_dir, name)
+    row_id, resumed = due.columns[0], deliveries.count("part-*") > 0
+    if resumed:
+        due = due.join(spark.read.schema(SCHEMAS[name]).parquet(folder).select(row_id).distinct(), row_id, "left_anti")
+    if not (resumed and due.isEmpty()):
+        due.repartitionByRange(batches * files_per_batch, "arrived_at", row_id).write.mode("append").parquet(folder)
         deliveries.stamp_in_name_order("part-*")
     return file_stream(spark, folder, SCHEMAS[name], files_per_batch=files_per_batch)
 

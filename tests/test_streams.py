@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from ringfence.operators.chunking import document_chunks
 from ringfence.plans import sql
+from ringfence.plans.indexing import sync_index
 from ringfence.plans.inputs import EXACT, Inputs
 from ringfence.serving.responder import Responder, summarize
 from ringfence.session import STATE_CONFIG, stateful_session
@@ -19,7 +20,7 @@ from ringfence.stores.text_index import TextIndex
 from ringfence.streaming import answering, indexing, monitoring, runner
 from ringfence.streaming.sources import chunk_file_stream, file_stream
 from tests.compare import assert_same, rows, run_sql
-from tests.tables import CSV_HEADER, arrow_table, at, frame, request_json
+from tests.tables import CSV_HEADER, arrow_table, at, frame, request_json, write_tables
 
 
 class Landing:
@@ -116,6 +117,15 @@ def test_tracking_problems_with_state_on_disk(awkward_dir, warehouse, run_roughl
     assert_as_stated(table.read(), awkward_dir, "unanswered_requests_stream")
 
 
+def test_a_job_that_runs_again_takes_up_what_its_log_has_gained(spark, tmp_path, warehouse):
+    chunks = [("p", "text", key, "HR") for key in "abc"]
+    deletions = [(number, *chunks[number], "delete", number + 1, at(number), at(0)) for number in range(2)]
+    for n_changes, remaining in [(1, "bc"), (2, "c"), (2, "c")]:
+        data_dir = write_tables(tmp_path / "data", chunks=chunks, chunk_changes=deletions[:n_changes])
+        assert rows(sync_index(spark, data_dir, warehouse.root), "chunk_id") == [(key,) for key in remaining]
+    assert spark.read.parquet(warehouse.files("chunk_changes")).count() == 2
+
+
 def test_a_stateful_session_keeps_the_options_that_the_user_set(spark, configure):
     configure("spark.sql.shuffle.partitions", 3)
     assert stateful_session(spark).conf.get("spark.sql.shuffle.partitions") == "3"

@@ -79,6 +79,14 @@ def test_a_sync_equals_a_rebuild_and_embeds_only_new_text(spark, warehouse, spy,
     assert index.synced_version == 2
 
 
+@pytest.mark.parametrize(("new_labels", "expected"), [({"HR": None}, ["Legal"]), ({"Legal": "HR"}, ["HR"] * 3)])
+def test_only_the_given_labels_are_revoked_or_renamed(spark, warehouse, new_labels, expected):
+    source = ChunkTable(warehouse.table("chunks"))
+    source.replace(frame(spark, CHUNKS, "chunks"))
+    source.relabel(new_labels)
+    assert rows(source.read(), "departments") == [(label,) for label in expected]
+
+
 def test_a_late_older_change_revives_neither_a_chunk_nor_a_label(spark, warehouse):
     index = TextIndex.create(warehouse.table("index"), frame(spark, CHUNKS, "chunks"))
     newer = [change(5, "delete", *CHUNKS[0]), change(6, "update_postimage", "p", "beta", "b", "Legal")]
