@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 * 2**20
 # The most 64-bit words that a sieve broadcasts, whatever the number of its keys.
 _SIEVE_WORDS = 2**21
 # Spark broadcasts fewer keys than this by itself, which beats any sieve.
@@ -34,6 +35,12 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``stored``, marked for broadcast if its rows, written out as JSON, measure at most ``max_bytes``."""
+    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
+
+
 def sieved(rows: DataFrame, wanted: DataFrame, key: str, few_keys: int = _FEW_KEYS) -> DataFrame:
     """``rows`` without most of those whose ``key`` is not in ``wanted``, so that a join on it shuffles few of them.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -30,6 +30,8 @@ STATE_CONFIG = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Nothing reads the shuffles behind a written table again, so their files need not wait for garbage collection.
+_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[tuple[str, str], Folder] = {}
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
@@ -91,9 +93,28 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     chooses between a broadcast and a shuffle.
     """
     spark = spark or frame.sparkSession
+    return _stored(frame, scratch_path(spark), spark)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``step``, then free the scratch tables that it wrote on the way."""
     path = scratch_path(spark)
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    with scratch_scope(spark):
+        return _stored(step(), path, spark)
+
+
+@contextmanager
+def session_option(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Set a session option until the end of the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -101,6 +122,12 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).limit(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema))
 
 
+def _stored(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
+    with session_option(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
 

@@ -44,9 +44,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """An input table. Jobs that do heavy work before their first shuffle ask to have it ``spread``.
 
     That affects only a table in a single file, which may be one row group and thus go to one task.
+    A table without a declared schema is read as it is stored.
     """
     folder, file = Folder(spark, data_dir), f"{name}.parquet"
-    rows = spark.read.schema(SCHEMAS[name]).parquet(folder.child(file))
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    rows = reader.parquet(folder.child(file))
     if spread and folder.is_file(file):
         tasks = min(folder.size(file) // _BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
         return rows.repartition(tasks) if tasks > 1 else rows
