@@ -20,7 +20,7 @@ ROWS_PER_TASK = 100_000
 def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """``node`` and a representative ``component`` for each node that has an edge to another.
 
-    ``edges`` has two string columns. In each pass, tasks find the components within their own
+    ``edges`` has two columns of one type. In each pass, tasks find the components within their own
     blocks of edges, and every node merges into the node with the smallest random draw that one of
     its blocks connects it to. That shrinks the graph by a constant factor at least (Bögeholz, Brand
     and Todor, 2020), and passes go on until no edge is left.
@@ -29,11 +29,11 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     def merge_within_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_luckiest_in_block, in_blocks(batches, rows_per_task))
 
-    merges = []
+    merges, node_type = [], edges.dtypes[0][1]
     edges = _stored_once(edges.toDF("a", "b"))
     while not merges or not edges.isEmpty():
         drawn = edges.selectExpr("*", *(f"xxhash64({len(merges)}, {end}) AS {end}_draw" for end in ("a", "b")))
-        offers = drawn.mapInArrow(merge_within_blocks, "node string, draw bigint, target string")
+        offers = drawn.mapInArrow(merge_within_blocks, f"node {node_type}, draw bigint, target {node_type}")
         merges.append(materialize(offers.groupBy("node").agg(F.expr("min(struct(draw, target)).target AS target"))))
         for end in ("a", "b"):
             merged = lookup(edges, merges[-1].withColumnRenamed("node", end), end)
@@ -81,19 +81,23 @@ def _stored_once(edges: DataFrame) -> DataFrame:
 
 def _luckiest_in_block(edges: pa.Table) -> pa.RecordBatch:
     """For each node, the ``target`` with the smallest ``draw`` in its component of these edges."""
-    parents: dict[tuple[int, str], tuple[int, str]] = {}
-
-    def root(node: tuple[int, str]) -> tuple[int, str]:
-        while parents.setdefault(node, node) != node:
-            parents[node] = parents[parents[node]]
-            node = parents[node]
-        return node
-
-    for ends in zip(*(zip(edges[f"{end}_draw"].to_pylist(), edges[end].to_pylist()) for end in ("a", "b"))):
-        lucky, other = sorted(map(root, ends))
-        parents[other] = lucky
-    draws, targets = zip(*map(root, parents))
-    return pa.record_batch({"node": [name for _, name in parents], "draw": list(draws), "target": list(targets)})
+    ends = pa.concat_tables(edges.select([end, f"{end}_draw"]).rename_columns(["node", "draw"]) for end in ("a", "b"))
+    nodes = ends.group_by(["draw", "node"]).aggregate([]).sort_by([("draw", "ascending"), ("node", "ascending")])
+    names, draws = nodes["node"].combine_chunks(), nodes["draw"].combine_chunks()
+    roots = _smallest_connected(len(nodes), *pc.index_in(ends["node"], names).to_numpy().reshape(2, -1))
+    return pa.record_batch({"node": names, "draw": draws.take(roots), "target": names.take(roots)})
+
+
+def _smallest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0, 1, ... the smallest one that the edges connect it to, by hooking and shortcutting."""
+    roots = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(shortcut := roots[roots], roots):
+            roots = shortcut
+        apart = roots[a] != roots[b]
+        a, b = roots[a[apart]], roots[b[apart]]
+    return roots
 
 
 def _follow_in_block(block: pa.Table) -> pa.RecordBatch:
