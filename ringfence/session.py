@@ -21,6 +21,7 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # Streaming state goes to disk instead of the heap, and each batch uploads only what changed.
@@ -56,6 +57,12 @@ def stateful_session(spark: SparkSession) -> SparkSession:
     return sibling
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a step gets whose partitions adaptive execution cannot size."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
     context = spark.sparkContext
@@ -97,9 +104,9 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
 
 
 def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
-    """Materialize the result of ``step``, then free the scratch tables that it wrote on the way."""
+    """Materialize the result of ``step``, and free the shuffle files and scratch tables that it wrote on the way."""
     path = scratch_path(spark)
-    with scratch_scope(spark):
+    with scratch_scope(spark), session_option(spark, _FREE_SHUFFLE_FILES, "true"):
         return _stored(step(), path, spark)
 
 
@@ -123,8 +130,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def _stored(frame: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    with session_option(frame.sparkSession, _FREE_SHUFFLE_FILES, "true"):
-        frame.write.parquet(path)
+    frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
