@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,24 +24,27 @@ def connected_components(edges: DataFrame, rows_per_task: int = ROWS_PER_TASK) -
     ``edges`` has two columns of one type. In each pass, tasks find the components within their own
     blocks of edges, and every node merges into the node with the smallest random draw that one of
     its blocks connects it to. That shrinks the graph by a constant factor at least (Bögeholz, Brand
-    and Todor, 2020), and passes go on until no edge is left.
+    and Todor, 2020), and passes go on until the edges that are left fit one block.
     """
 
     def merge_within_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_luckiest_in_block, in_blocks(batches, rows_per_task))
+        return map(_luckiest_in_block, in_blocks(batches, rows_per_task, max_bytes=math.inf))
 
-    merges, node_type = [], edges.dtypes[0][1]
-    edges = _stored_once(edges.toDF("a", "b"))
-    while not merges or not edges.isEmpty():
+    def offers(n_tasks: int) -> DataFrame:
         drawn = edges.selectExpr("*", *(f"xxhash64({len(merges)}, {end}) AS {end}_draw" for end in ("a", "b")))
-        offers = drawn.mapInArrow(merge_within_blocks, f"node {node_type}, draw bigint, target {node_type}")
-        merges.append(materialize(offers.groupBy("node").agg(F.expr("min(struct(draw, target)).target AS target"))))
+        return drawn.coalesce(n_tasks).mapInArrow(merge_within_blocks, f"node {kind}, draw bigint, target {kind}")
+
+    merges, kind = [], edges.dtypes[0][1]
+    edges = _stored_once(edges.toDF("a", "b"))
+    while (n_blocks := math.ceil(edges.count() / rows_per_task)) > 1:
+        luckiest = offers(n_blocks).groupBy("node").agg(F.expr("min(struct(draw, target)).target AS target"))
+        merges.append(materialize(luckiest))
         for end in ("a", "b"):
             merged = lookup(edges, merges[-1].withColumnRenamed("node", end), end)
             edges = merged.drop(end).withColumnRenamed("target", end)
         edges = _stored_once(edges)
 
-    components = merges.pop().withColumnRenamed("target", "component")
+    components = materialize(offers(1).selectExpr("node", "target AS component"))
     for merge in reversed(merges):
         placed = lookup(merge, components.withColumnRenamed("node", "target"), "target", "left")
         components = materialize(placed.select("node", F.coalesce("component", "target").alias("component")))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ringfence.operators.joins import broadcast_if_small, lookup
 from ringfence.session import materialize
 
 MAX_TILES_PER_TASK = 16
@@ -54,10 +55,12 @@ def map_tiles(
     place ``work`` finds a string ``patch``: rows with equal routes share exactly one patch.
     """
     spark = left.sparkSession
+    asked = materialize(left.groupBy("route").agg(F.count("*").alias("n_left")))
+    offered = lookup(right.select("route"), broadcast_if_small(asked.select("route")), "route", "left_semi")
     grid = materialize(
-        left.groupBy("route")
-        .agg(F.count("*").alias("n_left"))
-        .join(right.groupBy("route").agg(F.count("*").alias("n_right")), "route")
+        offered.groupBy("route")
+        .agg(F.count("*").alias("n_right"))
+        .join(asked, "route")
         .selectExpr("*", f"ceil(n_left / {shape.lane_rows}) AS lanes", f"ceil(n_right / {shape.shard_rows}) AS shards")
     )
     copies = grid.selectExpr("sum(n_left * shards + n_right * lanes)").first()[0] or 0
@@ -121,12 +124,12 @@ class Matches:
         return self.left[left_start + left_step], self.right[right_start + right_step]
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
-    """Gather a task's batches into tables that end once they reach ``rows`` rows or ``MAX_BLOCK_BYTES``."""
+def in_blocks(batches: Iterable[pa.RecordBatch], rows: int, max_bytes: float = MAX_BLOCK_BYTES) -> Iterator[pa.Table]:
+    """Gather a task's batches into tables that end once they reach ``rows`` rows or ``max_bytes``."""
     held = []
     for batch in filter(len, batches):
         held.append(batch)
-        if sum(map(len, held)) >= rows or sum(part.nbytes for part in held) >= MAX_BLOCK_BYTES:
+        if sum(map(len, held)) >= rows or sum(part.nbytes for part in held) >= max_bytes:
             yield pa.Table.from_batches(held)
             held = []
     if held:
