@@ -132,7 +132,7 @@ def _spans(postings: DataFrame, shapes: list[Row]) -> DataFrame:
     """
     longest = max(shape.length for shape in shapes)
     ahead = Window.partitionBy(*KEY, "width").orderBy("start").rangeBetween(0, longest - 1)
-    gathered = postings.withColumn("ahead", F.collect_list(F.struct("start", "frequency", "shingle")).over(ahead))
+    gathered = postings.withColumn("ahead", F.collect_set(F.struct("start", "frequency", "shingle")).over(ahead))
     listed = ", ".join(f"struct({shape.width}, {shape.length}, {shape.fewest})" for shape in shapes)
     shaped = gathered.selectExpr("*", f"inline(array({listed})) AS (shape_width, length, fewest)")
     cut = computed_once(
