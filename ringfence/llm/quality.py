@@ -20,6 +20,8 @@ from ringfence.llm.rows import utf8
 THRESHOLD = 0.3
 # Knuth's multiplier for hashing 32-bit words.
 _MULTIPLIER = np.uint32(2654435761)
+# A word brings some twenty n-grams into the bag, among which a single mark would be lost.
+_MARKS_PER_REPEAT = 8
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ class Subwords:
     def __call__(self, data: bytes) -> np.ndarray:
         """One row per word, word pair and character n-gram, and an end mark, so that no bag is empty.
 
-        A mean cannot tell a text from its own repetition, so each repeated word triple adds a repeat mark.
+        A mean cannot tell a text from its own repetition, so doubled words and repeated word triples add marks.
         """
         words = word_hashes(data.split())
         rows = [hashes >> np.uint64(64 - self.bits) for hashes in (words, run_hashes(words, 2))]
@@ -48,7 +50,8 @@ class Subwords:
                 rows.append(grams >> np.uint32(32 - self.bits))
             grams = (grams[:-1] ^ characters[size:]) * _MULTIPLIER
         triples = np.sort(run_hashes(words, 3))
-        rows += [np.full(np.count_nonzero(triples[1:] == triples[:-1]), self.n_rows - 2), [self.n_rows - 1]]
+        n_repeats = sum(np.count_nonzero(hashes[1:] == hashes[:-1]) for hashes in (words, triples))
+        rows += [np.full(_MARKS_PER_REPEAT * n_repeats, self.n_rows - 2), [self.n_rows - 1]]
         return np.concatenate(rows, dtype=np.int32, casting="unsafe")
 
 
