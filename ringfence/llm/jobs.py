@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,14 +75,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each document's text with surrogates for personal data.
-
-    The key is the session option ``spark.ringfence.surrogates.secret``. Where none is set, the session gets
-    a random one, so its surrogates can be neither reversed nor matched with those of another session.
-    """
-    if not spark.conf.get(SURROGATE_KEY_OPTION, None):
-        spark.conf.set(SURROGATE_KEY_OPTION, secrets.token_hex())
-    return pseudonymize(_documents(spark, data_dir).select("doc_id", "text"), spark.conf.get(SURROGATE_KEY_OPTION))
+    """Give each document's text with surrogates for personal data, under the key in ``SURROGATE_KEY_OPTION`` if set."""
+    key = spark.conf.get(SURROGATE_KEY_OPTION, None)
+    return pseudonymize(_documents(spark, data_dir).select("doc_id", "text"), key)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ FORMS: dict[str, tuple[Form, ...]] = {
         ((r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", "email"),),
     ),
     r"[\d+(]": (
-        ((r"[2-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", "card"),),
+        ((r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", "card"),),
         ((r"\d{3}-\d\d-\d{4}", "national_id"),),
         ((rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", "ip"),),
         ((r"(?:\+\d{1,3}[ .-]?)?", None), (r"(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}", "phone")),

@@ -24,7 +24,7 @@ from ringfence.llm.personal_data import (
     mention_pattern,
 )
 from ringfence.llm.rows import KEY, beside, key_columns, unpack
-from ringfence.operators.joins import computed_once, lookup
+from ringfence.operators.joins import computed_once, lookup, set_signature
 from ringfence.session import materialize, materialize_step
 
 _ENTITY = ["kind", "value"]
@@ -33,7 +33,7 @@ _NUMBERS, _WORDS = ("card", "national_id", "phone"), ("email", "given_name", "su
 _DRAWS_PER_LENGTH = 4
 
 
-def pseudonymize(docs: DataFrame, key: str, max_draws: int = 64) -> DataFrame:
+def pseudonymize(docs: DataFrame, key: str | None = None, max_draws: int = 64) -> DataFrame:
     """``docs`` with surrogates in each ``text``, their number ``n_replaced``, and their distinct, sorted ``kinds``.
 
     It finds e-mail and IPv4 addresses, phone, card and national id numbers, access keys and assigned
@@ -41,8 +41,6 @@ def pseudonymize(docs: DataFrame, key: str, max_draws: int = 64) -> DataFrame:
     and null texts, stay as they are. The same ``key`` and corpus give the same result; keep the key as
     secret as the data. It raises an error if some entity finds no free surrogate in ``max_draws``.
     """
-    if not key:
-        raise ValueError("Surrogates need a key")
 
     def replacements() -> DataFrame:
         parts = materialize(find_mentions(docs))
@@ -84,12 +82,15 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return pieces.select(*KEY, "mention", "part", kind, written, value.alias("value"))
 
 
-def assign_surrogates(entities: DataFrame, key: str, max_draws: int = 64) -> DataFrame:
+def assign_surrogates(entities: DataFrame, key: str | None = None, max_draws: int = 64) -> DataFrame:
     """Give each of the distinct ``entities`` (``kind``, ``value``) a ``surrogate`` of its own.
 
     Given names are too few to avoid the real ones, so they trade places within their script and gender.
+    Without a ``key``, a hash of all entities serves as one. That is secret only as long as they cannot
+    all be guessed, and gives other surrogates once the corpus changes.
     """
     entities = materialize(entities)
+    key = key or str(tuple(entities.agg(set_signature(*_ENTITY)).first()[0]))
     settled = entities.where("kind = 'given_name'").withColumn("surrogate", _traded_names(key)[F.col("value")])
     pending, claim = entities.where("kind != 'given_name'"), ["kind", "surrogate"]
     for draw in range(max_draws):
