@@ -18,9 +18,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,12 +44,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, group_rows: int = 1024
     """
     runs = repeated_spans(docs, min_bytes, group_rows)
     listed = runs.groupBy(KEY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"))
-    joined = beside(docs, listed).withColumns({"spans": F.expr("coalesce(spans, array())"), "data": utf8("doc.text")})
-    gaps = F.expr(
-        """zip_with(array_prepend(spans.stop, 0), array_append(spans.start, length(data)),
-                    (first, stop) -> string(substring(data, first + 1, stop - first)))"""
-    )
-    return unpack(joined, spans=F.col("spans"), kept=F.array_join(gaps, "").cast("binary"))
+    joined = beside(docs, listed).withColumn("spans", F.expr("coalesce(spans, array())"))
+    return unpack(joined, spans=F.col("spans"), kept=F.arrow_udf(_outside, "binary")(utf8("doc.text"), "spans"))
 
 
 def repeated_spans(docs: DataFrame, min_bytes: int = 200, group_rows: int = 1024) -> DataFrame:
@@ -127,10 +125,10 @@ def _edges(texts: DataFrame, contexts: DataFrame, min_bytes: int, group_rows: in
     """The spans of the repeated windows among those of ``contexts``."""
 
     def compared_in_blocks() -> DataFrame:
-        wanted = contexts.groupBy(KEY).agg(F.collect_set(F.struct("start", "stop", "rank", "copies")).alias("wanted"))
-        cut = f"""transform(wanted, c -> struct(c.start, c.rank, ceil(c.copies / {group_rows}) AS parts,
-                                                substring(data, c.start + 1, c.stop - c.start) AS data))"""
-        pieces = texts.join(materialize(wanted).hint("shuffle_hash"), KEY).selectExpr(*KEY, f"inline({cut})")
+        context = F.struct("start", "stop", "rank", F.ceil(F.col("copies") / group_rows).alias("parts"))
+        wanted = materialize(contexts.groupBy(KEY).agg(F.collect_set(context).alias("wanted"))).hint("shuffle_hash")
+        schema = f"{_KEY_SCHEMA}, start int, rank bigint, parts bigint, data binary"
+        pieces = texts.join(wanted, KEY).mapInArrow(_cut_out, schema)
         dealt = pieces.repartition("rank", F.pmod(F.xxhash64(*KEY, "start"), "parts")).sortWithinPartitions("rank")
         schema = f"{_KEY_SCHEMA}, start int, stop int, rank bigint, window bigint"
         return dealt.mapInArrow(lambda batches: (_compare(block, min_bytes) for block in _blocks(batches)), schema)
@@ -177,6 +175,31 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (least & _POSITION_MASK).view(np.int64)
 
 
+def _cut_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per context that is ``wanted`` of a text, with its bytes as ``data``."""
+    for batch in batches:
+        texts, wanted = batch["data"].to_pylist(), batch["wanted"]
+        all_owners, all_contexts = pc.list_parent_indices(wanted), pa.RecordBatch.from_struct_array(wanted.flatten())
+        for offset in range(0, len(all_contexts), _SLICE):
+            owners, contexts = all_owners.slice(offset, _SLICE), all_contexts.slice(offset, _SLICE)
+            places = zip(*(column.to_numpy().tolist() for column in (owners, contexts["start"], contexts["stop"])))
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(owners) for name in KEY},
+                    **{name: contexts[name] for name in ("start", "rank", "parts")},
+                    "data": pa.array([texts[owner][start:stop] for owner, start, stop in places], pa.binary()),
+                }
+            )
+
+
+def _outside(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def kept(data: bytes, removed: list[dict[str, int]]) -> bytes:
+        edges = [0, *(edge for span in removed for edge in span.values()), len(data)]
+        return b"".join(data[start:stop] for start, stop in batched(edges, 2))
+
+    return pa.array([kept(data.as_py(), removed.as_py()) for data, removed in zip(texts, spans)], pa.binary())
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut contexts that are sorted by rank into small blocks. A rank that has only one part is never cut."""
     held = []
