@@ -105,7 +105,7 @@ class _Similarity:
 
         @F.arrow_udf("boolean")
         def linked(left: pa.Array, right: pa.Array) -> pa.Array:
-            shingles, verdicts = lru_cache(8)(_shingle_set), []
+            shingles, verdicts = lru_cache(2)(_shingle_set), []
             for pair in zip(left, right):
                 a, b = (shingles(data.as_py(), size) for data in pair)
                 common = len(a & b)

@@ -25,7 +25,7 @@ from ringfence.session import materialize, scratch_path
 # A task scores about so many rows against so many queries at once, however crowded their part is.
 TILE_ROWS, TILE_QUERIES = 8192, 1024
 _GRAPH_NEIGHBOURS = 10
-_LEAST_SAMPLE_PER_PART = 16
+_LEAST_SAMPLE_PER_PART = 32
 
 
 @dataclass(frozen=True)
@@ -68,17 +68,16 @@ def build_index(
     """Index every usable row. Of rows that share an id, the one with the greatest vector counts.
 
     The parts are learned from a seeded sample of at most ``sample_rows``. There are ``n_parts``, by
-    default a quarter of the root of the number of rows; it is an error to leave a part under 16 sampled
-    rows. Up to ``trial_rows`` others are searched against all rows by brute force, and ``n_probes`` is
-    the fewest parts that hold ``target_recall`` of their ``k`` nearest.
+    default a quarter of the root of the number of rows, as far as each gets 32 sampled rows; so finer
+    parts for a very large table take a larger sample. Up to ``trial_rows`` other rows are searched
+    against all by brute force, and ``n_probes`` is the fewest parts that hold ``target_recall`` of their ``k`` nearest.
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
     dimension, n_rows = lengths.orderBy(F.desc("count"), "dimension").first() or (1, 0)
     rows = materialize(_usable(vectors, dimension))
     n_trials = min(trial_rows, n_rows // 5)
-    n_sampled, n_parts = min(sample_rows, n_rows - n_trials), n_parts or max(1, math.isqrt(n_rows) // 4)
-    if n_parts > max(1, n_sampled // _LEAST_SAMPLE_PER_PART):
-        raise ValueError(f"{n_sampled} sampled rows are too few for {n_parts} parts: raise sample_rows or lower n_parts")
+    n_sampled = min(sample_rows, n_rows - n_trials)
+    n_parts = max(1, min(n_parts or math.isqrt(n_rows) // 4, n_sampled // _LEAST_SAMPLE_PER_PART))
 
     in_draw = Window.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id")
     drawn = rows.orderBy(F.xxhash64(F.lit(seed), "vec_id"), "vec_id").limit(n_sampled + n_trials)
