@@ -28,7 +28,7 @@ def suggest_labels(vectors: DataFrame, neighbours: int = 7) -> DataFrame:
             F.first("embedding").alias("embedding"), F.mode("departments", deterministic=True).alias("departments")
         )
     )
-    points = materialize(with_cells(points, cluster(points, max_passes=2).means[0]))
+    points = materialize(with_cells(points, cluster(points, passes=2).means[0]))
     voters = points.where("departments IS NOT NULL").selectExpr(
         "point AS chunk_id", "embedding", "departments", "string(cell) AS cell", "string(fold) AS fold"
     )

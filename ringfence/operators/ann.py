@@ -1,8 +1,8 @@
 """Approximate filtered search over chunks that were assigned to cells (an inverted file).
 
-Only broad searches are approximated: those without rules, and those under one of the largest
-labels. Such a search visits the nearest cells until it has seen a set share of *its own visible*
-chunks, so a filter never costs hits. All other searches are small and stay exact.
+A query without rules has one *scope*, the whole index, and a query that names labels has one for each. In every
+scope it visits the nearest cells until it has seen a set number of that scope's chunks. So a filter never costs hits,
+and a query's hits depend on nothing but itself and the index. Rules on other columns are searched exactly.
 
 Moving a query costs as much as comparing it with thousands of chunks. So cells are grouped into
 *shelves* of about one tile, and a query travels once to each shelf that has a cell for it. There
@@ -11,106 +11,56 @@ its ``radius`` picks the cells. Shelves are rules of the exact join, so access i
 
 from __future__ import annotations
 
-import json
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.functions.access import no_rules
+from ringfence.functions.access import OPEN_ROUTE, asked_routes, is_enforceable, offered_route
 from ringfence.functions.vectors import all_distances, row_slices, squared_norms, to_matrix
+from ringfence.operators.joins import broadcast_if_small, lookup
 from ringfence.operators.kmeans import cluster, nearest_centre
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
 from ringfence.operators.tiles import TileShape
 from ringfence.session import materialize
 
-MIN_SCANNED_ROWS = 256
-# A label is broad if it fills the average cell with this many chunks. Smaller ones are faster searched whole.
-BROAD_ROWS_PER_CELL = 32
-MAX_BROAD_LABELS = 255
-TUNING_SEARCHES = 160
-_WHOLE_INDEX = 0
-# Cells need not have settled, because searches are tuned to the cells as they are.
-_TRAINING_PASSES = 2
+# Deep enough for vectors that hardly cluster, such as hashed word counts.
+PROBE_DEPTH = 4.5
+# Further passes move rows between cells but no longer raise recall.
+_TRAINING_PASSES = 3
 # Widens a radius enough that its last cell is still inside when another task measures the distance.
 _RADIUS_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
-class ScanShares:
-    """The share of its visible chunks that a broad search looks at."""
+class Cells:
+    """The cell ``centres``, and rows of ``count_cells`` that add up to the ``sizes`` of each label in each cell.
 
-    unfiltered: float
-    labelled: float
-
-
-@dataclass(frozen=True)
-class CellMap:
-    """The cell centres, and the chunks per cell of each *scope*.
-
-    Scope 0 is the whole index, and scope ``i`` is the broad label ``labels[i - 1]``.
+    Of a scope's ``n`` chunks, a search reads ``probe_depth * n ** 0.75``. That share falls as the
+    scope grows, while recall stays about level. A small scope is thus read whole.
     """
 
     centres: np.ndarray
-    labels: list[str]
-    sizes: np.ndarray
-
-    @classmethod
-    def collect(cls, centres: np.ndarray, cell_sizes: DataFrame) -> CellMap:
-        """Read the bounded part of ``count_cells`` that searches need."""
-        scopes = (
-            cell_sizes.groupingSets([["cell"], ["cell", "departments"]], "cell", "departments")
-            .agg(F.sum("n_chunks").alias("n"), (F.grouping("departments") == 1).alias("whole"))
-            .groupBy("whole", "departments")
-            .agg(F.sum("n").alias("total"), F.collect_list(F.array("cell", "n")).alias("cells"))
-            .where(f"whole OR (departments IS NOT NULL AND total > {BROAD_ROWS_PER_CELL * len(centres)})")
-            .orderBy(F.desc("whole"), F.desc("total"), "departments")
-            .limit(1 + MAX_BROAD_LABELS)
-            .toArrow()
-        )
-        sizes = np.zeros((max(len(scopes), 1), len(centres)), dtype=np.int64)
-        for scope, cells in enumerate(scopes["cells"]):
-            numbers, counts = cells.values.flatten().to_numpy().reshape(-1, 2).T
-            sizes[scope, numbers] = counts
-        return cls(centres, scopes["departments"].to_pylist()[1:], sizes)
-
-    @property
-    def n_chunks(self) -> int:
-        return int(self.sizes[_WHOLE_INDEX].sum())
+    sizes: DataFrame
+    probe_depth: float = PROBE_DEPTH
 
-    def rows_ahead(self, gaps: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        """Per search and cell, the visible chunks in nearer cells. ``gaps`` are the distances to the centres."""
-        order = np.argsort(gaps, axis=1)
-        sizes = np.take_along_axis(self.sizes[scopes], order, axis=1)
-        ahead = np.empty_like(sizes)
-        np.put_along_axis(ahead, order, np.cumsum(sizes, axis=1) - sizes, axis=1)
-        return ahead
 
-    def shelf_widths(self, shard_rows: int) -> np.ndarray:
-        """Per scope, how many cells in a row make a shelf. Half a shard on average leaves room for uneven cells."""
-        return np.maximum(shard_rows // 2 * len(self.centres) // np.maximum(self.sizes.sum(axis=1), 1), 1)
-
-
-def cell_count(n_chunks: int) -> int:
-    """How many cells an index gets. Batches of queries do best with fewer, larger cells than single lookups."""
-    return max(16, math.isqrt(n_chunks) // 4)
-
-
-def learn_cells(vectors: DataFrame, n_cells: Callable[[int], int] = cell_count) -> np.ndarray:
-    """Cell centres, numbered so that neighbours tend to share a shelf."""
-    centres = cluster(vectors, n_cells, max_passes=_TRAINING_PASSES).means[0]
+def learn_cells(vectors: DataFrame) -> np.ndarray:
+    """About as many centres as the root of the number of vectors, numbered so that neighbours tend to share a shelf."""
+    centres = cluster(vectors, passes=_TRAINING_PASSES).means[0]
     if not len(centres):
         return centres
     return centres[np.argsort(nearest_centre(centres, centres[::4]), kind="stable")]
 
 
-def count_cells(chunks: DataFrame) -> DataFrame:
-    return chunks.groupBy("departments", "cell").agg(F.count("*").alias("n_chunks"))
+def count_cells(chunks: DataFrame, weight: Column | int = 1) -> DataFrame:
+    return chunks.groupBy("departments", "cell").agg(F.sum(F.lit(weight)).alias("n_chunks"))
 
 
 def approximate_nearest(
@@ -118,112 +68,97 @@ def approximate_nearest(
     chunks: DataFrame,
     ranking: Ranking,
     rule_columns: Sequence[str],
-    cells: CellMap,
-    shares: ScanShares,
+    cells: Cells,
     tiles: TileShape | None = None,
 ) -> DataFrame:
-    """As ``knn.nearest``, with as many hits per query and true distances, but not always the nearest chunks."""
-    per_scope = np.array([shares.unfiltered, *[shares.labelled] * len(cells.labels)])
-    budgets = np.maximum(per_scope * cells.sizes.sum(axis=1), max(MIN_SCANNED_ROWS, ranking.k))
+    """As ``knn.nearest``, with as many hits per query and true distances, but not always the nearest chunks.
+
+    Cells that no query visits are left out of the scan.
+    """
     tiles = tiles or TileShape.for_search(ranking.k, cells.centres.shape[1])
-    widths = cells.shelf_widths(tiles.shard_rows)
-    narrowed = f"""CASE WHEN scope IS NULL THEN rules
-                        WHEN scope = {_WHOLE_INDEX} THEN map('shelf', cast(reach.shelves AS array<string>))
-                        ELSE map('label_shelf', transform(reach.shelves, n -> concat(n, '/', rules['departments'][0])))
-                   END AS rules"""
-    probes = _with_reach(_split_by_scope(queries, cells), cells, budgets, widths).selectExpr(
-        "query_id", "embedding", "if(scope IS NULL, NULL, reach.radius) AS radius", narrowed
-    )
-    label_widths = _literal(dict(zip(cells.labels, widths[1:].tolist())), "map<string, bigint>")
-    shelved = chunks.withColumn("label_width", label_widths[F.col("departments")]).selectExpr(
+    ranking = replace(ranking, centres=queries.sparkSession.sparkContext.broadcast(cells.centres))
+    probes = materialize(_probes(queries, _scopes(cells, ranking.k, tiles), ranking.centres))
+    # At most two rows per cell.
+    spans_shelves = F.expr(f"scope != '{OPEN_ROUTE}' AND width < {len(cells.centres)}")
+    visits = probes.select(F.explode("cells"), spans_shelves).distinct().collect()
+
+    chunks = chunks.withColumn("scope", offered_route("departments"))
+    if any(spans for _, spans in visits):
+        widths = broadcast_if_small(probes.where(spans_shelves).select("scope", "width").distinct())
+        chunks = lookup(chunks, widths, "scope", "left")
+    else:
+        chunks = chunks.withColumn("width", F.lit(None).cast("bigint"))
+    whole = probes.where(F.col("scope") == OPEN_ROUTE).select("width").first()
+    shelved = chunks.selectExpr(
         "*",
-        f"string(cell DIV {widths[_WHOLE_INDEX]}) AS shelf",
-        "concat(cell DIV label_width, '/', departments) AS label_shelf",
+        f"concat(cell DIV {whole.width if whole else 1}, '/{OPEN_ROUTE}') AS shelf",
+        "concat(coalesce(cell DIV width, 0), '/', scope) AS label_shelf",
     )
-    ranking = replace(ranking, centres=queries.sparkSession.sparkContext.broadcast(cells.centres))
-    return nearest(materialize(probes), shelved, ranking, [*rule_columns, "label_shelf", "shelf"], tiles=tiles)
+
+    def search(some: DataFrame, among: DataFrame) -> DataFrame:
+        return nearest(some, among, ranking, [*rule_columns, "label_shelf", "shelf"], tiles=tiles)
+
+    visited = {cell for cell, _ in visits}
+    if len(visited) in (0, len(cells.centres)):
+        return search(probes, shelved)
+    pruned = shelved.where(f"cell IN ({', '.join(map(str, visited))})")
+    return search(probes.where("scope IS NOT NULL"), pruned).union(search(probes.where("scope IS NULL"), shelved))
 
 
-def tune_scan_shares(
-    queries: DataFrame, chunks: DataFrame, ranking: Ranking, cells: CellMap, recall: float = 0.97
-) -> ScanShares:
-    """The smallest shares at which broad searches like those of ``queries`` find ``recall`` of their exact hits.
+def _scopes(cells: Cells, k: int, tiles: TileShape) -> DataFrame:
+    """Per ``scope``: its ``occupied`` cells, the ``budget`` of chunks to read, and the ``width`` of a shelf in cells.
 
-    It is measured on ``TUNING_SEARCHES`` searches of each kind, at the cost of one scan of the chunks.
+    A shelf holds half a shard on average, which leaves room for uneven cells.
     """
-    searches = _split_by_scope(queries, cells).withColumn("query_id", F.xxhash64("query_id", "scope"))
-    kinds = (F.col("scope") == _WHOLE_INDEX, F.col("scope") > _WHOLE_INDEX)
-    unfiltered, labelled = (searches.where(kind).orderBy("query_id").limit(TUNING_SEARCHES) for kind in kinds)
-    trial = unfiltered.unionByName(labelled).toArrow().sort_by("query_id")
-    if not len(trial) or not cells.sizes.any():
-        return ScanShares(1.0, 1.0)
-
-    trial_queries = queries.sparkSession.createDataFrame(trial, searches.schema)
-    hits = nearest(trial_queries, chunks, replace(ranking, carry=("cell",)), ["departments"]).toArrow()
-    scopes = trial["scope"].to_numpy()
-    search = np.searchsorted(trial["query_id"].to_numpy(), hits["query_id"].to_numpy())
-    gaps = all_distances(to_matrix(trial["embedding"]), cells.centres)
-    ahead = cells.rows_ahead(gaps, scopes)[search, hits["cell"].to_numpy()]
-    needed = (ahead + 0.5) / cells.sizes.sum(axis=1)[scopes[search]]
-
-    def share_for(kind: np.ndarray) -> float:
-        return float(np.quantile(needed[kind], recall, method="higher")) if kind.any() else 1.0
-
-    return ScanShares(share_for(scopes[search] == _WHOLE_INDEX), share_for(scopes[search] != _WHOLE_INDEX))
-
-
-def _split_by_scope(queries: DataFrame, cells: CellMap) -> DataFrame:
-    """One row for each broad ``scope`` of a query, and one with null scope if there is more that it may see."""
-    broad = _literal(cells.labels, "array<string>")
-    labels = F.expr("CASE WHEN cardinality(rules) = 1 THEN rules['departments'] END")
-    broad_scopes = F.transform(F.array_intersect(broad, labels), lambda label: F.array_position(broad, label))
-    narrow_labels = F.array_except(labels, broad)
-    scopes = (
-        F.when(F.cardinality("rules") == 0, F.array(F.lit(_WHOLE_INDEX)))
-        .when(labels.isNull(), F.array(F.lit(None)))
-        .when(F.size(narrow_labels) == 0, broad_scopes)
-        .otherwise(F.array_append(broad_scopes, None))
+    routes = F.array(offered_route("departments"), F.lit(OPEN_ROUTE))
+    sizes = cells.sizes.withColumn("scope", F.explode(routes)).groupBy("scope", "cell").agg(F.sum("n_chunks").alias("n"))
+    return sizes.groupBy("scope").agg(
+        F.collect_list(F.struct("cell", "n")).alias("occupied"),
+        F.expr(f"greatest({k}, {cells.probe_depth}D * pow(sum(n), 0.75)) AS budget"),
+        F.expr(f"greatest(1, {tiles.shard_rows // 2 * len(cells.centres)}L DIV greatest(1, sum(n))) AS width"),
     )
 
-    def only(allowed: Column) -> Column:
-        return F.create_map(F.lit("departments"), allowed)
 
-    rules = (
-        F.when(F.col("scope") == _WHOLE_INDEX, no_rules())
-        .when(F.col("scope").isNotNull(), only(F.array(F.element_at(broad, F.col("scope")))))
-        .when(labels.isNotNull(), only(narrow_labels))
-        .otherwise(F.col("rules"))
-    )
-    return queries.withColumn("scope", F.explode(scopes.cast("array<int>"))).select(
-        "query_id", "embedding", "scope", rules.alias("rules")
+def _probes(queries: DataFrame, scopes: DataFrame, centres: Broadcast) -> DataFrame:
+    """One search per query and ``scope``, whose rules name shelves. A query without scopes keeps its rules."""
+    asked = F.when(is_enforceable(["departments"]), asked_routes(["departments"]))
+    searches = lookup(queries.withColumn("scope", F.explode_outer(asked)), scopes, "scope", "left")
+    shelves = "transform(array_distinct(transform(reach.cells, cell -> cell DIV width)), n -> concat(n, '/', scope))"
+    return (
+        searches.where("scope IS NULL OR occupied IS NOT NULL")
+        .withColumn("reach", _reach(centres))
+        .selectExpr(
+            *(name for name in ("query_id", "embedding", "as_of") if name in queries.columns),
+            "scope",
+            "width",
+            "if(scope IS NULL, NULL, reach.radius) AS radius",
+            "reach.cells",
+            f"if(scope IS NULL, rules, map(if(scope = '{OPEN_ROUTE}', 'shelf', 'label_shelf'), {shelves})) AS rules",
+        )
     )
 
 
-def _with_reach(searches: DataFrame, cells: CellMap, budgets: np.ndarray, widths: np.ndarray) -> DataFrame:
-    """Add ``reach``: the ``radius`` that takes in a broad search's budget of chunks, and the ``shelves`` within it."""
-    shared = searches.sparkSession.sparkContext.broadcast(vars(cells))
+def _reach(centres: Broadcast) -> Column:
+    """The ``radius`` around a search's embedding that takes in its budget of chunks, and the ``cells`` within it."""
 
-    def reach(embeddings: pa.Array, scopes: pa.Array) -> pa.Array:
-        cell_map = CellMap(**shared.value)
-        radii, n_shelves, shelves = np.zeros(len(scopes)), np.zeros(len(scopes), dtype=int), [np.empty(0, dtype=int)]
-        for rows in row_slices(np.flatnonzero(scopes.is_valid()), len(cell_map.centres)):
-            scope, vectors = scopes.take(rows).to_numpy(), to_matrix(embeddings.take(rows))
-            gaps = all_distances(vectors, cell_map.centres.reshape(-1, vectors.shape[1]))
-            visited = (cell_map.rows_ahead(gaps, scope) <= budgets[scope, None]) & (cell_map.sizes[scope] > 0)
-            farthest = gaps.max(axis=1, where=visited, initial=0)
-            radii[rows] = farthest + _RADIUS_SLACK * (farthest + squared_norms(vectors))
-            search, cell = np.nonzero(visited)
-            on_shelf = np.zeros_like(visited)
-            on_shelf[search, cell // widths[scope[search]]] = True
-            n_shelves[rows] = on_shelf.sum(axis=1)
-            shelves.append(np.nonzero(on_shelf)[1])
-        lists = pa.ListArray.from_arrays(np.append(0, np.cumsum(n_shelves)).astype(np.int32), np.concatenate(shelves))
-        return pa.StructArray.from_arrays([radii, lists], ["radius", "shelves"])
-
-    measure = F.arrow_udf(reach, "struct<radius: double, shelves: array<bigint>>")
-    return searches.withColumn("reach", measure("embedding", "scope"))
+    @F.arrow_udf("struct<radius: double, cells: array<bigint>>")
+    def reach(embeddings: pa.Array, occupied: pa.Array, budgets: pa.Array) -> pa.Array:
+        radii, counts, visited = np.zeros(len(budgets)), np.zeros(len(budgets), dtype=int), [np.empty(0, dtype=int)]
+        for rows in row_slices(np.flatnonzero(budgets.is_valid()), len(centres.value)):
+            vectors, lists = to_matrix(embeddings.take(rows)), occupied.take(rows)
+            places = pc.list_parent_indices(lists).to_numpy(), lists.flatten().field("cell").to_numpy()
+            gaps, sizes = np.full((len(rows), len(centres.value)), np.inf), np.zeros((len(rows), len(centres.value)))
+            gaps[places], sizes[places] = all_distances(vectors, centres.value)[places], lists.flatten().field("n")
 
+            order = np.argsort(gaps, axis=1)
+            ranked_gaps, sizes = (np.take_along_axis(values, order, axis=1) for values in (gaps, sizes))
+            needed = (sizes.cumsum(axis=1) - sizes < budgets.take(rows).to_numpy()[:, None]) & (ranked_gaps < np.inf)
+            farthest = ranked_gaps.max(axis=1, where=needed, initial=0)
+            radii[rows] = farthest + _RADIUS_SLACK * (farthest + squared_norms(vectors))
+            inside = gaps <= radii[rows, None]
+            counts[rows] = inside.sum(axis=1)
+            visited.append(np.nonzero(inside)[1])
+        lists = pa.ListArray.from_arrays(np.append(0, counts.cumsum()).astype(np.int32), np.concatenate(visited))
+        return pa.StructArray.from_arrays([radii, lists], ["radius", "cells"])
 
-def _literal(value: list | dict, data_type: str) -> Column:
-    """A constant collection in one step, however many items it has."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return reach("embedding", "occupied", "budget")

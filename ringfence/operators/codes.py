@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.vectors import from_matrix, to_matrix
-from ringfence.operators.ann import cell_count, learn_cells
+from ringfence.operators.ann import learn_cells
 from ringfence.operators.kmeans import cluster, join_parts, nearest_centre, split_parts
 from ringfence.session import materialize
 
 _WORDS_PER_BYTE = 256
 _TRAINING_PASSES = 2
+_CELL_TYPE = np.dtype("<u4")
 
 
 @dataclass(frozen=True)
@@ -47,12 +48,12 @@ class Coder:
 
     @property
     def _layout(self) -> np.dtype:
-        return np.dtype([("cell", _cell_type(self.centres)), ("words", np.uint8, (len(self.codebooks),))])
+        return np.dtype([("cell", _CELL_TYPE), ("words", np.uint8, (len(self.codebooks),))])
 
 
 def learn_coder(vectors: DataFrame, code_bytes: int) -> Coder:
     """Learn codes of ``code_bytes`` from a usable ``embedding`` column that is cheap to read again."""
-    centres = learn_cells(vectors, lambda n_rows: min(max(cell_count(n_rows), 2**8), 2**16))
+    centres = learn_cells(vectors)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def offsets_of(embeddings: pa.Array) -> pa.Array:
@@ -60,9 +61,5 @@ def learn_coder(vectors: DataFrame, code_bytes: int) -> Coder:
         return from_matrix(matrix - shared.value[nearest_centre(matrix, shared.value)])
 
     offsets = materialize(vectors.select(F.arrow_udf(offsets_of, "array<double>")("embedding").alias("embedding")))
-    parts = code_bytes - _cell_type(centres).itemsize
-    return Coder(centres, cluster(offsets, _WORDS_PER_BYTE, parts=parts, max_passes=_TRAINING_PASSES).means)
-
-
-def _cell_type(centres: np.ndarray) -> np.dtype:
-    return np.dtype("u1" if len(centres) <= 2**8 else "<u2")
+    parts = code_bytes - _CELL_TYPE.itemsize
+    return Coder(centres, cluster(offsets, _WORDS_PER_BYTE, parts=parts, passes=_TRAINING_PASSES).means)

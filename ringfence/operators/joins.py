@@ -8,10 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
-# The most 64-bit words that a sieve broadcasts, whatever the number of its keys.
-_SIEVE_WORDS = 2**21
-# Spark broadcasts fewer keys than this by itself, which beats any sieve.
-_FEW_KEYS = 100_000
 
 
 def lookup(
@@ -41,25 +37,21 @@ def broadcast_if_small(stored: DataFrame, max_bytes: int = BROADCAST_BYTES) -> D
     return F.broadcast(stored) if size <= max_bytes else stored
 
 
-def sieved(rows: DataFrame, wanted: DataFrame, key: str, few_keys: int = _FEW_KEYS) -> DataFrame:
-    """``rows`` without most of those whose ``key`` is not in ``wanted``, so that a join on it shuffles few of them.
+def narrowed(stored: DataFrame, wanted: DataFrame, column: str, max_values: int = 200) -> DataFrame:
+    """``stored`` with a predicate that lets its scan skip the values of ``column`` that ``wanted`` lacks.
 
-    No wanted row is lost. The sieve is a Bloom filter that sets three bits of one word per key.
-    ``wanted`` is read twice.
+    No wanted row is lost. With more than ``max_values`` distinct values, there is no predicate.
     """
-    n_keys = wanted.count()
-    if n_keys < few_keys:
-        return rows
-    hashed = f"xxhash64(`{key}`)"
-    word = f"pmod({hashed}, {min(n_keys // 4 + 1, _SIEVE_WORDS)})"
-    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {start}) & 63))" for start in (46, 52, 58))
-    words = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "left_semi")
+    values = [value for (value,) in wanted.select(column).distinct().limit(max_values + 1).collect()]
+    if len(values) > max_values:
+        return stored
+    listed = F.col(column).isin([value for value in values if value is not None])
+    return stored.where(listed | F.col(column).isNull() if None in values else listed)
 
 
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table whose ``key`` is in a ``batch`` of distinct keys. Few others are ever shuffled."""
-    return sieved(stored, batch, key).join(batch.select(key), key, "left_semi")
+    """The rows of a large table whose ``key`` is in ``batch``. A table that is bucketed by it is not shuffled."""
+    return stored.join(batch.select(key).distinct(), key, "left_semi")
 
 
 def not_yet_in(rows: DataFrame, stored: DataFrame, on: str | Sequence[str]) -> DataFrame:

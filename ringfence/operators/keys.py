@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.text import digest
+from ringfence.operators.joins import lookup
 from ringfence.session import materialize
 
 
@@ -25,20 +26,22 @@ def require_string_columns(frame: DataFrame, names: Sequence[str]) -> None:
 def sound_chunks(chunks: DataFrame) -> DataFrame:
     """One row per sound chunk, with its ``text_digest`` added.
 
-    A key is undisputed if its smallest and its greatest row are equal. Both combine before the
-    shuffle, so a key with a billion rows costs one row per task. The text itself is shuffled only
-    if the caller goes on to use it.
+    Repeated keys are found from the key column and stored first. As long as they are few, no other
+    row is shuffled. Such a key is undisputed if its smallest and its greatest row are equal. Both
+    combine before the shuffle, so a key with a billion rows costs one row per task.
     """
     others = [name for name in chunks.columns if name not in ("chunk_id", "chunked_text")]
-    return (
-        chunks.where("chunk_id IS NOT NULL")
-        .select("chunk_id", "chunked_text", F.struct(digest("chunked_text").alias("text_digest"), *others).alias("row"))
+    keyed = chunks.where("chunk_id IS NOT NULL").withColumn("text_digest", digest("chunked_text"))
+    repeated = materialize(keyed.groupBy("chunk_id").count().where("count > 1").drop("count"))
+    undisputed = (
+        lookup(keyed, repeated, "chunk_id", "left_semi")
+        .select("chunk_id", "chunked_text", F.struct("text_digest", *others).alias("row"))
         .groupBy("chunk_id")
         .agg(F.min("row").alias("row"), F.max("row").alias("greatest"), F.first("chunked_text").alias("chunked_text"))
         .where("row = greatest AND row.text_digest IS NOT NULL")
         .select("chunk_id", "chunked_text", "row.*")
-        .select(*chunks.columns, "text_digest")
     )
+    return lookup(keyed.where("chunked_text IS NOT NULL"), repeated, "chunk_id", "left_anti").unionByName(undisputed)
 
 
 def refused_chunks(chunks: DataFrame, sound: DataFrame) -> DataFrame:

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.vectors import RoughDistances, paired_distances, sparse_nonzero, to_matrix
 
-# Centres are collected and broadcast, so they hold at most this many numbers (64 MiB).
-MAX_CENTRE_VALUES = 2**23
+# Centres are collected and broadcast, so asking for more numbers than this (256 MiB) is an error.
+MAX_CENTRE_VALUES = 2**25
+MAX_PASSES = 100
 # Counting moved rows doubles the work of a pass, and the first passes hardly ever settle.
 _UNCHECKED_PASSES = 3
 
@@ -46,23 +47,26 @@ def cluster(
     *,
     parts: int = 1,
     max_moved: float = 0.045,
-    max_passes: int = 50,
+    passes: int | None = None,
 ) -> Clustering:
     """Cluster the usable ``embedding`` column. ``n_centres`` may be a function of the row count.
 
-    Passes go on until at most the share ``max_moved`` of the rows lie nearer to another cluster's
-    mean than to their own, or ``max_passes`` are done. ``vectors`` should be cheap to read again.
+    Unless their number is given, ``passes`` go on until at most the share ``max_moved`` of the rows lie
+    nearer to another cluster's mean than to their own. It is an error if that takes more than
+    ``MAX_PASSES``. ``vectors`` should be cheap to read again.
     """
     vectors = vectors.select("embedding")
     seeds = _seeds(vectors, n_centres)
     centres = split_parts(seeds, parts)
     result = Clustering(centres, centres)
-    for number in range(max_passes if len(seeds) else 0):
-        may_stop = number >= _UNCHECKED_PASSES
+    for number in range(passes or MAX_PASSES) if len(seeds) else ():
+        may_stop = passes is None and number >= _UNCHECKED_PASSES
         means, used, moved = _lloyd_pass(vectors, result.means, result.centres if may_stop else None)
         if may_stop and moved <= max_moved:
-            break
+            return result
         result = Clustering(result.means[:, used], means[:, used])
+    if passes is None and len(seeds):
+        raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes")
     return result
 
 
@@ -120,7 +124,9 @@ def _seeds(vectors: DataFrame, n_centres: int | Callable[[int], int]) -> np.ndar
     n_rows, n_distinct, dimension = shape.first()
     if not n_rows:
         return np.empty((0, 0))
-    wanted = min(n_centres(n_rows) if callable(n_centres) else n_centres, MAX_CENTRE_VALUES // dimension)
+    wanted = n_centres(n_rows) if callable(n_centres) else n_centres
+    if wanted * dimension > MAX_CENTRE_VALUES:
+        raise ValueError(f"{wanted} centres of {dimension} numbers are too many to broadcast: ask for fewer")
     share = (2 * wanted + 64) / n_distinct
     seeds = drawn.where(F.col("draw") / 2.0**64 + 0.5 <= share).dropDuplicates(["draw"]).orderBy("draw").limit(wanted)
     return to_matrix(seeds.toArrow()["embedding"])

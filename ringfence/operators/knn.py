@@ -105,12 +105,14 @@ def _search_in_place(
 
 
 def _pruned(chunks: DataFrame, queries: pa.Table, columns: list[str], max_values: int = 100) -> DataFrame:
-    """Where all queries restrict a column to a few values, let the scan skip the rest."""
+    """Where every query's first list is among a few values, let the scan skip the chunks that have none of them."""
+    wanted = F.lit(False)
     for name in columns:
         values = queries[name].combine_chunks().flatten().unique()
-        if queries[name].null_count == 0 and len(values) <= max_values:
-            chunks = chunks.where(F.col(name).isin(values.to_pylist()))
-    return chunks
+        if len(values) > max_values:
+            return chunks
+        wanted, queries = wanted | F.col(name).isin(values.to_pylist()), queries.filter(queries[name].is_null())
+    return chunks if len(queries) else chunks.where(wanted)
 
 
 def _search_tiles(

@@ -17,19 +17,19 @@ from ringfence.session import materialize
 
 
 def near_copies(
-    vectors: DataFrame, max_distance: float, reach: float = 0.5, tiles: TileShape = TileShape()
+    vectors: DataFrame, max_distance: float, reach: float = 1.0, tiles: TileShape = TileShape()
 ) -> DataFrame:
     """The pairs of usable ``vectors`` with different labels and a squared distance of at most ``max_distance``.
 
     Chunks with the same vector and label count as one point. Points are clustered, and each is
-    compared with its own cell and with the cells whose border is close. With a ``reach`` of 1 no
-    pair can be missed. The default misses only pairs that lie across a border and mostly along its
+    compared with its own cell and with the cells whose border is close. With the full ``reach`` no
+    pair can be missed. A shorter one misses only pairs that lie across a border and mostly along its
     normal, which is rare in many dimensions. Equal vectors are always found.
     """
     point = vector_key("embedding", "departments").alias("point")
     members = vectors.select("chunk_id", "departments", "embedding", point)
     points = materialize(members.drop("chunk_id").dropDuplicates(["point"]))
-    centres = cluster(points, max_passes=2).means[0]
+    centres = cluster(points, passes=2).means[0]
     cells = _cells_within(points, centres, reach * math.sqrt(max_distance) / 2).cast("array<string>")
     placed = materialize(points.withColumns({"cells": cells, "salt": F.xxhash64("point")}))
     residents = placed.withColumn("route", F.col("cells")[0]).drop("cells")
@@ -64,7 +64,7 @@ def _where_other_labels_live(visitors: DataFrame, residents: DataFrame) -> DataF
         .where("least = greatest")
         .selectExpr("cell", "least.departments AS only_label")
     )
-    # There is at most one row per centre, and the number of centres is capped.
+    # There is at most one row per centre, and their number is bounded.
     return visitors.join(F.broadcast(uniform), F.expr("route = cell AND departments <=> only_label"), "left_anti")
 
 

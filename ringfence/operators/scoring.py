@@ -128,6 +128,9 @@ class BlockScorer:
                 yield from in_group(*group)
             queries, rows = small.pairs()
             allowed = sight.visible(queries, rows)
+            if cells is not None:
+                to_centres = paired_distances(self._vectors, queries, self._ranking.centres.value, cells[rows])
+                allowed &= to_centres <= self._radii[queries]
             yield queries[allowed], rows[allowed], np.zeros(allowed.sum())
 
     def _probes(

@@ -54,7 +54,7 @@ def topic_gaps(queries: DataFrame, chunks: DataFrame, rule_columns: Sequence[str
     best = nearest(queries, chunks, Ranking(1), rule_columns).selectExpr("query_id", "distance AS best_distance")
     rows = materialize(topics.join(best, "query_id", "left"))
     gaps = rows.groupBy("topic").agg(F.avg("best_distance").alias("topic_gap"))
-    # There is one row per centre, and the number of centres is capped.
+    # There is one row per centre, and their number is bounded.
     return rows.join(F.broadcast(gaps), "topic").select("query_id", "topic", "best_distance", "topic_gap")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from ringfence.stores.code_index import CodeIndex
 from ringfence.stores.vector_index import VectorIndex
 
 VECTOR_INDEX = "vector_index"
+# A trained model's vectors cluster by subject, so their searches need not go as deep as the default.
+VECTOR_PROBE_DEPTH = 2.5
 
 
 def similarity_search(
@@ -27,7 +31,7 @@ def similarity_search(
     inputs = Inputs(spark, data_dir)
     index = inputs.index(Warehouse(spark, warehouse), settings)
     probes = inputs.table("probe_questions").selectExpr("probe_id AS request_id", "question")
-    hits = index.retrieve(index.embed(probes.withColumn("rules", no_rules())), settings.k)
+    hits = index.retrieve(index.embed(probes.withColumn("rules", no_rules())), settings.k, settings.approximate)
     return hits.selectExpr("request_id AS probe_id", "rank", "chunk_id", "chunked_text", "path", "distance")
 
 
@@ -39,7 +43,7 @@ def project_hits(
     index = inputs.index(Warehouse(spark, warehouse), settings)
     rules = rules_from_lists(departments="array(department)").alias("rules")
     questions = inputs.table("batch_questions").select(F.col("question_id").alias("request_id"), "question", rules)
-    return index.retrieve(index.embed(questions), settings.k).selectExpr(
+    return index.retrieve(index.embed(questions), settings.k, settings.approximate).selectExpr(
         "request_id AS question_id",
         "rank",
         "chunk_id AS primary_key",
@@ -69,13 +73,13 @@ def sync_ann_index(spark: SparkSession, data_dir: str, warehouse: str | None = N
 
 
 def compressed_knn_join(
-    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k
+    spark: SparkSession, data_dir: str, warehouse: str | None = None, k: int = Settings.k, candidates: int = 100
 ) -> DataFrame:
-    """As ``filtered_knn_join``, with candidates picked from stored 16-byte codes."""
+    """As ``filtered_knn_join``, with ``candidates`` picked from stored 16-byte codes."""
     inputs = Inputs(spark, data_dir)
     table = Warehouse(spark, warehouse).table("code_index")
-    index = CodeIndex.create(table, inputs.table("chunk_vectors", spread=True), VECTOR_DIMENSION)
-    return index.search(inputs.vector_queries(), k)
+    index = CodeIndex.create(table, inputs.table("chunk_vectors"), VECTOR_DIMENSION, probe_depth=VECTOR_PROBE_DEPTH)
+    return index.search(inputs.vector_queries(), k, candidates)
 
 
 def train_index_cells(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
@@ -83,7 +87,7 @@ def train_index_cells(spark: SparkSession, data_dir: str, warehouse: str | None
     vectors = materialize(Inputs(spark, data_dir).vectors(spread=True))
     cells = cluster(vectors)
     table = Warehouse(spark, warehouse).table(VECTOR_INDEX)
-    index = VectorIndex.from_vectors(table, vectors, VECTOR_DIMENSION, cells.centres[0])
+    index = VectorIndex.from_vectors(table, vectors, VECTOR_DIMENSION, cells.centres[0], VECTOR_PROBE_DEPTH)
     fitted = with_cells(index.chunks(), cells.centres[0], cells.means[0])
     return fitted.select("chunk_id", "departments", "cell", "distance")
 
@@ -94,7 +98,7 @@ def ann_recall_curve(
     """How recall and work grow with the number of cells searched, up to all of them."""
     inputs = Inputs(spark, data_dir)
     vectors = materialize(inputs.vectors(spread=True))
-    centres = cluster(vectors, max(probes), max_passes=3).means[0]
+    centres = cluster(vectors, max(probes), passes=3).means[0]
     chunks = materialize(with_cells(vectors, centres))
     return evaluation.recall_curve(inputs.vector_queries(), chunks, centres, k, probes, VECTOR_RULE_COLUMNS)
 
@@ -114,16 +118,16 @@ def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_impact(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT
 ) -> DataFrame:
-    """Replay the valid requests before and after a sync, and list those whose hits change."""
+    """Replay the valid requests before and after a trial sync, and list those whose hits change."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index(Warehouse(spark, warehouse), settings)
+    index = inputs.trial_index(Warehouse(spark, warehouse), settings)
     requests = materialize(inputs.requests().select("request_id", "question", "rules"))
-    questions = index.embed(requests)
-    before = index.search(questions, settings.k)
+    search = partial(index.search, index.embed(requests), settings.k, settings.approximate)
+    before = search()
     index.apply_changes(inputs.table("chunk_changes"))
-    return search_reports.changed_hits(requests, before, index.search(questions, settings.k), index.chunks())
+    return search_reports.changed_hits(requests, before, search(), index.chunks())
 
 
 def _vector_index(inputs: Inputs, warehouse: str | None) -> VectorIndex:
     table = Warehouse(inputs.spark, warehouse).table(VECTOR_INDEX)
-    return VectorIndex.from_vectors(table, inputs.table("chunk_vectors", spread=True), VECTOR_DIMENSION)
+    return VectorIndex.from_vectors(table, inputs.table("chunk_vectors"), VECTOR_DIMENSION, None, VECTOR_PROBE_DEPTH)

@@ -1,22 +1,99 @@
-"""Publishing a snapshot in the session's catalog, where SQL users and other engines find it."""
+"""The session's catalog: names under which SQL users find tables, and Spark's bucketed files."""
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from ringfence.sources.filesystem import Folder
+
+
+class Buckets(NamedTuple):
+    """Parquet files in ``n`` buckets by ``key``, each sorted by ``order``.
+
+    Spark knows buckets only from its catalog, so the folder is an external table while a plan is made.
+    """
+
+    n: int
+    key: str
+    order: Sequence[str]
+
+    def deal(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.n, self.key)
+
+    def write(self, dealt: DataFrame, folder: str) -> None:
+        writer = dealt.write.format("parquet").bucketBy(self.n, self.key).sortBy(*self.order)
+        with _passing_name(dealt.sparkSession) as name:
+            writer.saveAsTable(name, path=_location(dealt.sparkSession, folder))
+
+    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+        layout = f"({schema.toNullable().toDDL()}) USING parquet CLUSTERED BY ({self.key}) INTO {self.n} BUCKETS"
+        with _passing_name(spark) as name:
+            spark.sql(f"CREATE TABLE {name} {layout} LOCATION {_location(spark, folder)!r}")
+            return spark.table(name)
+
+
+def define_view(
+    spark: SparkSession,
+    name: str,
+    schema: StructType,
+    folders: Sequence[str],
+    key: Sequence[str] | None,
+    order: str,
+    removed: str,
+) -> None:
+    """Point the view ``name`` at the rows of Parquet ``folders`` that are not ``removed``, all at once.
+
+    Of the rows of a ``key``, only those that come last in ``order`` show. A table of that name is never replaced.
+    """
+    columns = ", ".join(f"`{field.name}`" for field in schema)
+    typed = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema)
+    scans = [f"SELECT {columns}, {order}, {removed} FROM parquet.`{unquote(folder)}`" for folder in folders]
+    rows = " UNION ALL ".join([f"SELECT {typed}, 0L AS {order}, true AS {removed}", *scans])
+    if key:
+        latest = f"SELECT {', '.join(key)}, max({order}) AS latest FROM ({rows}) WHERE {order} > 0 GROUP BY ALL"
+        rows = f"SELECT * FROM ({rows}) LEFT JOIN ({latest}) USING ({', '.join(key)}) WHERE ({order} < latest) IS NOT TRUE"
+    if "." in name:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM ({rows}) WHERE {removed} IS NOT TRUE")
 
 
 def publish(rows: DataFrame, name: str, folder: str, file_format: str = "parquet") -> None:
     """Make ``rows`` the content of the external table ``name``.
 
     The files go to a new location under ``folder`` first, so ``rows`` may derive from the table
-    itself, and a failed write leaves the old content in place. No data is deleted.
+    itself, and a failed write leaves the old content in place. Unless its columns or format change,
+    the table moves there in one step. No data is deleted.
     """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table, and replacing it would delete its data")
-    location = f"{folder}/{uuid.uuid4().hex}"
+    location, shape = _location(spark, f"{folder}/{uuid.uuid4().hex}"), f"{file_format} {rows.schema.simpleString()}"
     rows.write.format(file_format).save(location)
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-    spark.catalog.createTable(name, location, file_format, rows.schema)
+    if exists and spark.catalog.getTable(name).description == shape:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET LOCATION {location!r}", {"name": name})
+    else:
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        spark.catalog.createTable(name, location, file_format, rows.schema, shape)
+
+
+def _location(spark: SparkSession, folder: str) -> str:
+    """The full path, since the catalog would take a relative one to lie in its own warehouse."""
+    return unquote(Folder(spark, folder).uri)
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    """A new name for an external table, which is taken out of the catalog afterwards. Its files stay."""
+    name = f"spark_catalog.default.ringfence_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -25,12 +24,21 @@ class Folder:
         """The path with its scheme and authority spelled out."""
         return self._fs.makeQualified(self._to_path(self.path)).toUri().toString()
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._to_path(self.path))
+
+    def rename(self, path: str) -> None:
+        """Give the folder a path that is not in use."""
+        target = self._to_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._to_path(self.path), target):
+            raise FileExistsError(path)
+
     def ensure(self) -> None:
         self._fs.mkdirs(self._to_path(self.path))
 
     def create(self) -> None:
         """Make the folder, which must be new. Only a folder made this way can be removed."""
-        if self._fs.exists(self._to_path(self.path)):
+        if self.exists():
             raise FileExistsError(self.path)
         self.ensure()
         self._created_here = True
@@ -50,16 +58,10 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.getFileStatus(self._to_path(self.child(name))).isFile()
 
-    def size(self, name: str) -> int:
-        """The bytes stored under an entry."""
+    def size(self, name: str = "") -> int:
+        """The bytes stored under an entry, or in the whole folder."""
         return self._fs.getContentSummary(self._to_path(self.child(name))).getLength()
 
-    def stamp_in_name_order(self, pattern: str) -> None:
-        """Date the matching files so that a file stream takes them by name, where the file system allows it."""
-        now = int(time.time() * 1000)
-        for position, status in enumerate(self._fs.globStatus(self._to_path(self.child(pattern)))):
-            self._fs.setTimes(status.getPath(), now + position, -1)
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._to_path(self.child(name)))
         try:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ringfence.session import scratch_path
+from ringfence.sources import catalog
 from ringfence.sources.filesystem import Folder
 
 ROWS = "rows"
@@ -84,6 +85,14 @@ class Table:
         layouts = self._state()["sections"].values()
         return [self.folder.child(name) for layout in layouts for name in [layout["base"], *layout["increments"]]]
 
+    def expose(self) -> None:
+        """Let SQL users find the live rows under the table's name, through a view that every later commit renews."""
+        layout = self._state()["sections"][ROWS]
+        stored = [name for name in (layout["base"], *layout["increments"]) if self.folder.count(f"{name}/part-*")]
+        schema, folders = StructType.fromJson(layout["schema"]), [f"{self.folder.uri}/{name}" for name in stored]
+        catalog.define_view(self.spark, self.name, schema, folders, layout["key"], _COMMIT, REMOVED)
+        self.set_properties(in_catalog=True)
+
     @contextmanager
     def transaction(self) -> Iterator[None]:
         """Publish all writes of the block together, or none if it fails.
@@ -102,6 +111,8 @@ class Table:
                 number, text = self._draft["number"], json.dumps(self._draft)
                 self.folder.publish_text(_commit_file(number), text)
                 self._published = (number, text)
+                if self._draft["properties"].get("in_catalog"):
+                    self.expose()
         finally:
             self._thread.draft = None
 
@@ -109,11 +120,14 @@ class Table:
         with self.transaction():
             self._draft["properties"].update(properties)
 
-    def replace(self, rows: DataFrame, section: str = ROWS) -> DataFrame:
-        """Make ``rows`` the section's whole content and return them as stored."""
+    def replace(self, rows: DataFrame, section: str = ROWS, buckets: catalog.Buckets | None = None) -> DataFrame:
+        """Make ``rows`` the section's whole content and return them as stored.
+
+        Rows in ``buckets`` by the key of later upserts are never shuffled to be read.
+        """
         with self.transaction():
             self.drop(section)
-            return self._add(rows, section, None)
+            return self._add(rows, section, None, buckets)
 
     def append(self, rows: DataFrame, section: str = ROWS) -> DataFrame:
         """Add ``rows`` and return them as stored."""
@@ -149,15 +163,16 @@ class Table:
             self._published = (number, self.folder.read_text(_commit_file(number)))
         return json.loads(self._published[1])
 
-    def _add(self, rows: DataFrame, section: str, key: list[str] | None) -> DataFrame:
+    def _add(
+        self, rows: DataFrame, section: str, key: list[str] | None, buckets: catalog.Buckets | None = None
+    ) -> DataFrame:
         with self.transaction():
             sections = self._draft["sections"]
             schema = StructType([field for field in rows.schema if field.name != REMOVED])
             if section not in sections:
-                name = self._write(rows)
-                sections[section] = {
-                    "schema": schema.jsonValue(), "key": key, "base": name, "increments": [], "writes": 0
-                }
+                name = self._write(rows, buckets)
+                layout = {"schema": schema.jsonValue(), "key": key, "buckets": buckets}
+                sections[section] = {**layout, "base": name, "increments": [], "writes": 0}
             else:
                 layout = sections[section]
                 self._check_fit(layout, schema, key)
@@ -186,7 +201,8 @@ class Table:
             newest = self._increments({**layout, "increments": names[first:]})
             layout["increments"] = [*names[1:first], self._write(newest.hint("rebalance"))]
         else:
-            layout.update(base=self._write(self._merged(layout)), increments=[])
+            rows, buckets = self._merged(layout), _buckets(layout)
+            layout.update(base=self._write(buckets.deal(rows) if buckets else rows, buckets), increments=[])
 
     def _merged(self, layout: dict[str, Any]) -> DataFrame:
         base = self._scan(layout, [layout["base"]])
@@ -206,14 +222,24 @@ class Table:
 
     def _scan(self, layout: dict[str, Any], names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(layout["schema"]).add(REMOVED, "boolean").add(_COMMIT, "long")
+        if names == [layout["base"]] and _buckets(layout):
+            return _buckets(layout).read(self.spark, self.folder.child(layout["base"]), schema)
         return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
 
-    def _write(self, rows: DataFrame) -> str:
-        name = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder.child(name))
+    def _write(self, rows: DataFrame, buckets: catalog.Buckets | None = None) -> str:
+        name, marks = f"data/{uuid.uuid4().hex}", {REMOVED: "false", _COMMIT: "0L"}
+        rows = rows.selectExpr("*", *(f"{value} AS {mark}" for mark, value in marks.items() if mark not in rows.columns))
+        if buckets:
+            buckets.write(rows, self.folder.child(name))
+        else:
+            rows.write.parquet(self.folder.child(name))
         return name
 
 
+def _buckets(layout: dict[str, Any]) -> catalog.Buckets | None:
+    return catalog.Buckets(*layout["buckets"]) if layout.get("buckets") else None
+
+
 def _commit_file(number: int) -> str:
     return f"commits/{number:012d}.json"
 

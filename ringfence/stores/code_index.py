@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.vectors import is_usable, squared_distance
-from ringfence.operators.ann import CellMap, approximate_nearest, count_cells, tune_scan_shares
+from ringfence.operators.ann import PROBE_DEPTH, Cells, approximate_nearest, count_cells
 from ringfence.operators.codes import Coder, learn_coder
-from ringfence.operators.joins import lookup, sieved
+from ringfence.operators.joins import lookup, with_keys_of
 from ringfence.operators.knn import keep_nearest
 from ringfence.operators.scoring import Ranking
 from ringfence.session import materialize, scratch_scope
 from ringfence.sources.warehouse import Table
-from ringfence.stores.vector_index import CELL_SIZES, CENTRES, ENTRY_COLUMNS, by_cell, read_matrix, store_matrix
+from ringfence.stores.vector_index import (
+    CELL_SIZES,
+    CENTRES,
+    ENTRY_COLUMNS,
+    in_buckets,
+    read_matrix,
+    store_matrix,
+    store_rows,
+)
 
 CODEBOOKS = "codebooks"
-_MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT = 6, 20
 
 
 class CodeIndex:
@@ -31,18 +38,21 @@ class CodeIndex:
         self._coder = table.spark.sparkContext.broadcast((self._centres, codebooks))
 
     @classmethod
-    def create(cls, table: Table, vectors: DataFrame, dimension: int, code_bytes: int = 16) -> CodeIndex:
+    def create(
+        cls, table: Table, vectors: DataFrame, dimension: int, code_bytes: int = 16, probe_depth: float = PROBE_DEPTH
+    ) -> CodeIndex:
         """Learn a ``Coder`` from the usable ``vectors`` and store it with each vector's code, unless that is done."""
         if table.exists():
             return cls(table)
         with scratch_scope(table.spark), table.transaction():
-            usable = materialize(vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension)))
+            usable = vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension))
+            usable = materialize(in_buckets(usable))
             coder = learn_coder(usable, code_bytes)
             store_matrix(table, CENTRES, coder.centres)
             store_matrix(table, CODEBOOKS, np.concatenate(coder.codebooks))
-            table.set_properties(codebook_shape=coder.codebooks.shape)
+            table.set_properties(codebook_shape=coder.codebooks.shape, probe_depth=probe_depth)
             index = cls(table)
-            table.replace(count_cells(table.replace(by_cell(index.with_codes(usable)))), CELL_SIZES)
+            table.replace(count_cells(store_rows(table, index.with_codes(usable))), CELL_SIZES)
         return index
 
     def with_codes(self, vectors: DataFrame) -> DataFrame:
@@ -55,21 +65,15 @@ class CodeIndex:
         coded = F.arrow_udf(encode, "struct<cell: bigint, code: binary>")("embedding")
         return vectors.withColumn("coded", coded).select(*vectors.columns, "coded.*")
 
-    def search(self, queries: DataFrame, k: int, candidates: int | None = None) -> DataFrame:
-        """The ``k`` nearest, by true distance, of the visible ``candidates`` whose codes are nearest to each query.
-
-        In a larger index neighbours lie closer than codes can tell, so the default number grows with it.
-        """
+    def search(self, queries: DataFrame, k: int, candidates: int = 100) -> DataFrame:
+        """The ``k`` nearest, by true distance, of the visible ``candidates`` whose codes are nearest to each query."""
         rows, shared = self.table.read(), self._coder
-        cells = CellMap.collect(self._centres, self.table.read(CELL_SIZES))
-        per_hit = int(np.clip(cells.n_chunks**0.25 / 2, _MIN_CANDIDATES_PER_HIT, _MAX_CANDIDATES_PER_HIT))
-        by_code = Ranking(max(k, candidates or k * per_hit), decode=lambda codes: Coder(*shared.value).decode(codes))
-
+        cells = Cells(self._centres, self.table.read(CELL_SIZES), self.table.properties["probe_depth"])
+        by_code = Ranking(max(k, candidates), decode=lambda codes: Coder(*shared.value).decode(codes))
         coded = rows.withColumn("embedding", F.col("code"))
-        shares = tune_scan_shares(queries, coded, by_code, cells)
-        shortlist = approximate_nearest(queries, coded, by_code, ENTRY_COLUMNS, cells, shares)
+        shortlist = approximate_nearest(queries, coded, by_code, ENTRY_COLUMNS, cells)
         shortlist = materialize(shortlist.select("query_id", "chunk_id"))
 
-        stored = sieved(rows.selectExpr("chunk_id", "embedding AS stored"), shortlist, "chunk_id")
+        stored = with_keys_of(rows, shortlist, "chunk_id").selectExpr("chunk_id", "embedding AS stored")
         pairs = lookup(shortlist, stored, "chunk_id").join(queries, "query_id")
         return keep_nearest(pairs.withColumn("distance", squared_distance("embedding", "stored")), k)

@@ -13,17 +13,25 @@ from ringfence.functions.text import digest
 from ringfence.functions.vectors import is_zero
 from ringfence.models.embedders import Embedder, HashedWords
 from ringfence.operators.changes import deciding_commits
-from ringfence.operators.joins import lookup, sieved, with_keys_of
+from ringfence.operators.joins import lookup, narrowed, with_keys_of
 from ringfence.operators.keys import refused_chunks, require_string_columns, sound_chunks
 from ringfence.operators.questions import Questions
 from ringfence.session import materialize
 from ringfence.settings import CHUNK_COLUMNS, Roles, Settings
-from ringfence.sources.warehouse import REMOVED, Table
+from ringfence.sources.warehouse import Table
 from ringfence.stores.chunk_table import ChunkTable
-from ringfence.stores.vector_index import CENTRES, VectorIndex, by_label, never_changed, store_in_cells
+from ringfence.stores.vector_index import (
+    CENTRES,
+    VectorIndex,
+    in_buckets,
+    never_changed,
+    require_source,
+    store_in_cells,
+    store_rows,
+)
 
 REFUSED = "refused"
-_OWN_COLUMNS = {"text_digest", "embedding", "cell", "last_version", "last_change", "removed"}
+_OWN_COLUMNS = {"text_digest", "embedding", "cell", "last_version", "last_change", "removed", "stored", "kept"}
 
 
 class TextIndex(VectorIndex):
@@ -34,6 +42,7 @@ class TextIndex(VectorIndex):
     """
 
     distance_decimals = 9
+    _KEEPS_VECTOR = "stored.text_digest = text_digest"
 
     def __init__(self, table: Table, embedder: Embedder | None = None):
         super().__init__(table)
@@ -51,14 +60,28 @@ class TextIndex(VectorIndex):
         embedder: Embedder | None = None,
         roles: Roles = Roles(),
         approximate: bool = False,
+        donor: Table | None = None,
     ) -> TextIndex:
-        """Build the index, with cells if it is to be ``approximate``, or open it if it exists.
+        """Open the index if it exists, and else ``build`` it."""
+        return cls(table, embedder) if table.exists() else cls.build(table, source, embedder, roles, approximate, donor)
+
+    @classmethod
+    def build(
+        cls,
+        table: Table,
+        source: DataFrame | ChunkTable,
+        embedder: Embedder | None = None,
+        roles: Roles = Roles(),
+        approximate: bool = False,
+        donor: Table | None = None,
+    ) -> TextIndex:
+        """Make ``table`` an index of ``source``, with cells if it is to be ``approximate``.
 
         Rows that break the primary key are kept apart with a reason. Further source columns are
-        stored too, and can be filtered on if they are strings. A failure leaves no index behind.
+        stored too, and can be filtered on if they are strings. A failure changes no index, and a rerun
+        embeds no text again that an earlier of the model's ``build_steps`` stored. Nor is a text
+        embedded that the index ``donor`` holds under the same model.
         """
-        if table.exists():
-            return cls(table, embedder)
         embedder, origin = embedder or HashedWords(), {"chunk_table": None, "synced_version": 0}
         if isinstance(source, ChunkTable):
             with source.table.transaction():
@@ -69,9 +92,9 @@ class TextIndex(VectorIndex):
         if _OWN_COLUMNS & set(chunks.columns) or len(set(chunks.columns)) < len(chunks.columns):
             raise ValueError(f"Further source columns may not be called {sorted(_OWN_COLUMNS | set(CHUNK_COLUMNS))}")
 
+        known = donor.read() if donor and donor.properties.get("model") == embedder.identity else None
+        rows = _embedded(table, never_changed(sound_chunks(chunks)), embedder, embedder.build_steps, known)
         with table.transaction():
-            rows = never_changed(sound_chunks(chunks))
-            rows = (rows if approximate else by_label(rows)).withColumn("embedding", embedder.embed("chunked_text"))
             _store(table, rows, embedder, approximate)
             table.replace(refused_chunks(chunks, table.read()), REFUSED)
             table.set_properties(
@@ -92,20 +115,9 @@ class TextIndex(VectorIndex):
         """
         if table.properties.get("model") == embedder.identity:
             return cls(table, embedder)
-        staging = f"vectors of {embedder.identity}"
-        for step in range(1, steps + 1):
-            # Digests are spread evenly, so each step reaches an equal part further up their range.
-            texts = table.read().where(F.col("text_digest") <= f"{16**64 * step // steps - 1:064x}")
-            if table.exists(staging):
-                texts = lookup(texts, table.read(staging).select("text_digest"), "text_digest", "left_anti")
-            texts = texts.dropDuplicates(["text_digest"])
-            table.append(texts.select("text_digest", embedder.embed("chunked_text").alias("embedding")), staging)
-
+        rows = _embedded(table, table.read(with_removed=True).drop("embedding"), embedder, steps)
         with table.transaction():
-            rows = lookup(table.read(with_removed=True).drop("embedding"), table.read(staging), "text_digest", "left")
-            approximate = table.exists(CENTRES)
-            _store(table, rows if approximate else by_label(rows), embedder, approximate)
-            table.drop(staging)
+            _store(table, rows, embedder)
         return cls(table, embedder)
 
     @property
@@ -116,6 +128,11 @@ class TextIndex(VectorIndex):
     def source_columns(self) -> Sequence[str]:
         return self.table.properties["source_columns"]
 
+    @property
+    def followed_table(self) -> str | None:
+        """The name of the chunk table that the index follows, or None if it follows an outside feed."""
+        return self.table.properties["chunk_table"]
+
     def refused(self) -> DataFrame:
         """The source rows that were kept out at creation, with their ``reason``."""
         return _renamed(self.table.read(REFUSED), self.roles.from_standard)
@@ -152,15 +169,17 @@ class TextIndex(VectorIndex):
     def retrieve(self, questions: Questions, k: int, approximate: bool = False) -> DataFrame:
         """As ``search``, with ``chunked_text`` and ``path`` fetched after the cut. The label is not returned."""
         with self.table.transaction():
-            hits = materialize(self.search(questions, k, approximate))
-            texts = sieved(self.chunks().select("chunk_id", "chunked_text", "path"), hits, "chunk_id")
-            return lookup(hits, texts, "chunk_id")
-
-    def similarity_search(self, text: str, filters: Filters | None = None, k: int = Settings.k) -> DataFrame:
-        """The exact hits of one query text, nearest first, with key, text and URI under their source names."""
+            hits = materialize(self.search(questions, k, approximate, carry=["departments"]))
+            texts = with_keys_of(narrowed(self.chunks(), hits, "departments"), hits, "chunk_id")
+            return lookup(hits.drop("departments"), texts.select("chunk_id", "chunked_text", "path"), "chunk_id")
+
+    def similarity_search(
+        self, text: str, filters: Filters | None = None, k: int = Settings.k, approximate: bool = False
+    ) -> DataFrame:
+        """The hits of one query text, nearest first, with key, text and URI under their source names."""
         rules = rules_from_filters(filter_literal(self._checked(filters or {})), self.roles)
         request = self.table.spark.range(1).toDF("request_id").withColumns({"question": F.lit(text), "rules": rules})
-        hits = self.retrieve(self.embed(request), k).drop("request_id")
+        hits = self.retrieve(self.embed(request), k, approximate).drop("request_id")
         return _renamed(hits.orderBy("rank"), self.roles.from_standard)
 
     def apply_changes(self, feed: DataFrame) -> None:
@@ -169,34 +188,37 @@ class TextIndex(VectorIndex):
 
     def sync(self, source: ChunkTable) -> None:
         """Catch up with the table that the index was created from. The rows then equal those of a rebuild."""
-        self._require_source(source.table.name)
+        require_source(self.table, source.table.name)
         with source.table.transaction():
             version, feed = source.version, _renamed(source.changes(), self.roles.to_standard)
         if version > self.synced_version:
             pending = feed.where(F.col("commit_version") > self.synced_version)
             self._apply(deciding_commits(pending, self.source_columns), version)
 
+    def hand_over(self, table: Table) -> None:
+        """Store the indexed chunks as a chunk table, and follow that from now on. Nothing is embedded again."""
+        source = ChunkTable(table, self.roles)
+        source.replace(_renamed(self.chunks().select(*self.source_columns), self.roles.from_standard))
+        with self.table.transaction():
+            store_rows(self.table, in_buckets(never_changed(self.chunks().drop("last_version", "last_change"))))
+            self.table.set_properties(chunk_table=table.name, synced_version=source.version)
+
     def replace_documents(self, paths: DataFrame, chunks: DataFrame) -> None:
         """Make the sound ``chunks`` the only ones of the given ``paths``.
 
         A text that one of these documents already had keeps its vector, wherever it has moved.
         """
         with self.table.transaction():
-            old = materialize(with_keys_of(self.chunks(), paths, "path").select("chunk_id", "text_digest", "embedding"))
-            stored = F.struct("text_digest", "embedding").alias("stored")
-            known = old.dropDuplicates(["text_digest"]).select("text_digest", stored)
+            old = materialize(with_keys_of(self.chunks(), paths, "path").drop("chunked_text"))
+            known = old.dropDuplicates(["text_digest"]).selectExpr("text_digest", "embedding AS kept")
             new = chunks.withColumns({"text_digest": digest("chunked_text"), "removed": F.lit(False)})
             gone = old.join(chunks, "chunk_id", "left_anti").select("chunk_id", F.lit(True).alias("removed"))
             embedded = self._with_embeddings(lookup(new, known, "text_digest", "left"))
-            rows = embedded.unionByName(gone, allowMissingColumns=True)
-            self._upsert(never_changed(rows).withColumnRenamed("removed", REMOVED))
+            self._upsert(never_changed(embedded.unionByName(gone, allowMissingColumns=True)), old)
 
     def _with_embeddings(self, decisions: DataFrame) -> DataFrame:
-        """Only a new or changed text goes to the model. Others keep their ``stored`` vector."""
         self._require_model(self.embedder.identity)
-        kept = F.expr("CASE WHEN stored.text_digest = text_digest THEN stored.embedding END")
-        fresh = self.embedder.embed(F.when(kept.isNull() & ~F.col("removed"), F.col("chunked_text")))
-        return decisions.withColumn("embedding", F.coalesce(kept, fresh))
+        return embed_unless_kept(decisions, self.embedder)
 
     def _checked(self, filters: Filters) -> Filters:
         unknown = set(filters) - {*self.roles.columns, *self.extra_filter_columns}
@@ -210,11 +232,40 @@ class TextIndex(VectorIndex):
             raise ValueError(f"Index {self.table.name!r} holds vectors of {built_with}, not of {identity}")
 
 
-def _store(table: Table, rows: DataFrame, embedder: Embedder, approximate: bool) -> None:
-    if approximate:
-        store_in_cells(table, rows)
+def embed_unless_kept(decisions: DataFrame, embedder: Embedder) -> DataFrame:
+    """Add ``embedding``. Only a text that is not ``removed`` and has no ``kept`` vector goes to the model."""
+    fresh = embedder.embed(F.expr("CASE WHEN kept IS NULL AND NOT removed THEN chunked_text END"))
+    return decisions.withColumn("embedding", F.coalesce("kept", fresh)).drop("kept")
+
+
+def _embedded(table: Table, rows: DataFrame, embedder: Embedder, steps: int, known: DataFrame | None = None) -> DataFrame:
+    """``rows`` with their ``embedding``, in buckets. With several ``steps`` or ``known`` vectors, those are staged."""
+    if steps == 1 and known is None:
+        return in_buckets(rows).withColumn("embedding", embedder.embed("chunked_text"))
+    staging = _staging(embedder)
+    if known is not None and not table.exists(staging):
+        table.append(known.select("text_digest", "embedding").dropDuplicates(["text_digest"]), staging)
+    for step in range(1, steps + 1):
+        # Digests are spread evenly, so each step reaches an equal part further up their range.
+        texts = rows.where(F.col("text_digest") <= f"{16**64 * step // steps - 1:064x}")
+        if table.exists(staging):
+            texts = lookup(texts, table.read(staging).select("text_digest"), "text_digest", "left_anti")
+        texts = texts.dropDuplicates(["text_digest"])
+        table.append(texts.select("text_digest", embedder.embed("chunked_text").alias("embedding")), staging)
+    return in_buckets(lookup(rows, table.read(staging), "text_digest", "left"))
+
+
+def _staging(embedder: Embedder) -> str:
+    return f"vectors of {embedder.identity}"
+
+
+def _store(table: Table, dealt: DataFrame, embedder: Embedder, approximate: bool = False) -> None:
+    """An index that had cells gets them again."""
+    if approximate or table.exists(CENTRES):
+        store_in_cells(table, dealt)
     else:
-        table.replace(rows)
+        store_rows(table, dealt)
+    table.drop(_staging(embedder))
     table.set_properties(model=embedder.identity, dimension=embedder.dimension)
 
 

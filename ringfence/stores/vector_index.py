@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -11,14 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringfence.functions.vectors import from_matrix, is_usable, to_matrix
-from ringfence.operators.ann import CellMap, ScanShares, approximate_nearest, count_cells, learn_cells, tune_scan_shares
+from ringfence.operators.ann import PROBE_DEPTH, Cells, approximate_nearest, count_cells, learn_cells
 from ringfence.operators.changes import deciding_changes
-from ringfence.operators.joins import with_keys_of
+from ringfence.operators.joins import narrowed, with_keys_of
 from ringfence.operators.kmeans import with_cells
 from ringfence.operators.knn import nearest
 from ringfence.operators.scoring import Ranking
-from ringfence.session import materialize, scratch_scope
+from ringfence.session import materialize, scratch_scope, task_count
 from ringfence.settings import CHUNK_COLUMNS
+from ringfence.sources.catalog import Buckets
 from ringfence.sources.warehouse import REMOVED, Table
 
 CENTRES = "centres"
@@ -26,7 +26,7 @@ CELL_SIZES = "cell_sizes"
 ENTRY_COLUMNS = ("chunk_id", "path", "departments")
 
 # What a change needs to know about the row that it replaces.
-_REMEMBERED = ("embedding", "text_digest", "last_version", "last_change")
+_REMEMBERED = ("departments", "cell", "text_digest", "last_version", "last_change", REMOVED)
 
 
 class VectorIndex:
@@ -37,16 +37,22 @@ class VectorIndex:
     """
 
     distance_decimals: int | None = None
+    # Whether a change leaves the stored vector valid.
+    _KEEPS_VECTOR = "stored IS NOT NULL"
 
     def __init__(self, table: Table):
         if not table.exists():
             raise LookupError(f"There is no index called {table.name!r}")
         self.table = table
-        self._cell_map: tuple[list[str], CellMap] | None = None
 
     @classmethod
     def from_vectors(
-        cls, table: Table, vectors: DataFrame, dimension: int, centres: np.ndarray | None = None
+        cls,
+        table: Table,
+        vectors: DataFrame,
+        dimension: int,
+        centres: np.ndarray | None = None,
+        probe_depth: float = PROBE_DEPTH,
     ) -> VectorIndex:
         """Index the usable ``vectors`` in cells, learned unless ``centres`` are given.
 
@@ -55,10 +61,10 @@ class VectorIndex:
         if not table.exists():
             usable = vectors.select(*ENTRY_COLUMNS, "embedding").where(is_usable("embedding", dimension))
             with table.transaction():
-                store_in_cells(table, never_changed(usable), centres)
-                table.set_properties(dimension=dimension, synced_version=0)
+                store_in_cells(table, in_buckets(never_changed(usable)), centres)
+                table.set_properties(dimension=dimension, synced_version=0, probe_depth=probe_depth)
         elif centres is not None:
-            store_in_cells(table, table.read(with_removed=True), centres)
+            store_in_cells(table, in_buckets(table.read(with_removed=True)), centres)
         return cls(table)
 
     @property
@@ -81,65 +87,59 @@ class VectorIndex:
             raise ValueError(f"Index {self.table.name!r} has no cells: search it exactly, or call add_cells first")
         return read_matrix(self.table, CENTRES)
 
+    def cells(self) -> Cells:
+        return Cells(self.centres(), self.table.read(CELL_SIZES), self.table.properties.get("probe_depth", PROBE_DEPTH))
+
+    def set_probe_depth(self, probe_depth: float) -> None:
+        """Trade work for recall in all later approximate searches, as ``ann.Cells`` describes."""
+        self.table.set_properties(probe_depth=probe_depth)
+
     def add_cells(self) -> None:
         """Make an index fit for approximate search, unless it is already. Nothing is embedded again."""
         with self.table.transaction():
             if not self.table.exists(CENTRES):
-                store_in_cells(self.table, self.table.read(with_removed=True))
+                store_in_cells(self.table, in_buckets(self.table.read(with_removed=True)))
 
     def search_vectors(
         self, queries: DataFrame, k: int, approximate: bool = False, carry: Sequence[str] = ()
     ) -> DataFrame:
-        """The hits of ``queries``, as ``knn.nearest`` defines both.
-
-        An approximate search of an index that was never tuned first tunes itself on these queries.
-        """
+        """The hits of ``queries``, as ``knn.nearest`` defines both."""
         ranking = Ranking(k, self.distance_decimals, tuple(carry))
         with self.table.transaction():
-            chunks = self.chunks()
-            if not approximate:
-                return nearest(queries, chunks, ranking, self.rule_columns)
-            cells, tuned = self._cells(), self.table.properties.get("scan_shares")
-            shares = ScanShares(**tuned) if tuned else tune_scan_shares(queries, chunks, ranking, cells)
-            return approximate_nearest(queries, chunks, ranking, self.rule_columns, cells, shares)
-
-    def tune(self, queries: DataFrame, k: int, recall: float = 0.97) -> ScanShares:
-        """Measure and store how much approximate searches like ``queries`` must scan to reach ``recall``."""
-        with self.table.transaction():
-            shares = tune_scan_shares(queries, self.chunks(), Ranking(k), self._cells(), recall)
-            self.table.set_properties(scan_shares=asdict(shares))
-        return shares
+            if approximate:
+                return approximate_nearest(queries, self.chunks(), ranking, self.rule_columns, self.cells())
+            return nearest(queries, self.chunks(), ranking, self.rule_columns)
 
     def apply_changes(self, feed: DataFrame) -> None:
         """Apply any part of a change feed in one commit, and record the greatest version seen."""
-        self._require_source(None)
+        require_source(self.table, None)
         version = feed.agg(F.max("commit_version")).first()[0]
         if version is not None:
             self._apply(deciding_changes(feed, self.source_columns), version)
 
-    def _require_source(self, chunk_table: str | None) -> None:
-        """Versions of different sources cannot be compared, and mixing them could skip a revocation."""
-        followed = self.table.properties.get("chunk_table")
-        if followed != chunk_table:
-            raise ValueError(f"Index {self.table.name!r} follows {followed or 'an outside change feed'}")
-
     def _apply(self, decisions: DataFrame, version: int) -> None:
-        with self.table.transaction():
-            decisions = materialize(decisions)
-            stored = with_keys_of(self.table.read(with_removed=True), decisions, "chunk_id")
-            remembered = F.struct(*(name for name in _REMEMBERED if name in stored.columns)).alias("stored")
-            newer = decisions.join(stored.select("chunk_id", remembered), "chunk_id", "left").where(
+        """Keys are looked up without their vectors. Vectors that stay valid are then read where they are known to lie."""
+        with scratch_scope(self.table.spark), self.table.transaction():
+            rows = self.table.read(with_removed=True)
+            remembered = F.struct(*(name for name in _REMEMBERED if name in rows.columns)).alias("stored")
+            known = with_keys_of(rows, decisions, "chunk_id").select("chunk_id", remembered)
+            newer = decisions.join(known, "chunk_id", "left").where(
                 "stored.last_change IS NULL OR (last_version, last_change) > (stored.last_version, stored.last_change)"
             )
-            self._upsert(self._with_embeddings(newer).withColumnRenamed("removed", REMOVED))
+            newer = materialize(newer)
+            keeping = newer.where(self._KEEPS_VECTOR).select("chunk_id", "stored.*")
+            vectors = with_keys_of(narrowed(rows, keeping, _sort_order(rows)[0]), keeping, "chunk_id")
+            changed = newer.join(vectors.selectExpr("chunk_id", "embedding AS kept"), "chunk_id", "left")
+            self._upsert(self._with_embeddings(changed), newer.select("stored.*").where(f"NOT {REMOVED}"))
             self.table.set_properties(synced_version=max(self.synced_version, version))
 
     def _with_embeddings(self, decisions: DataFrame) -> DataFrame:
-        """Without a model, changed chunks keep their ``stored`` vector and unknown keys are ignored."""
-        return decisions.where("stored IS NOT NULL").withColumn("embedding", F.col("stored.embedding"))
+        """Without a model, changed chunks have their ``kept`` vector and unknown keys are ignored."""
+        return decisions.where("kept IS NOT NULL").withColumnRenamed("kept", "embedding")
 
-    def _upsert(self, rows: DataFrame) -> None:
-        columns = [*self.chunks().columns, REMOVED]
+    def _upsert(self, rows: DataFrame, replaced: DataFrame) -> None:
+        """Store ``rows``, and by how much they change the cells' sizes from what the ``replaced`` ones gave."""
+        rows, columns = rows.withColumnRenamed("removed", REMOVED), [*self.chunks().columns, REMOVED]
         if not self.table.exists(CENTRES):
             self.table.upsert(rows.select(columns), ["chunk_id"])
             return
@@ -147,41 +147,40 @@ class VectorIndex:
         if not len(centres):
             centres = np.zeros((1, self.table.properties["dimension"]))
             store_matrix(self.table, CENTRES, centres)
-        self.table.upsert(with_cells(rows, centres).select(columns), ["chunk_id"])
-        self.table.replace(count_cells(self.chunks()), CELL_SIZES)
+        added = self.table.upsert(with_cells(rows, centres).select(columns), ["chunk_id"])
+        self.table.append(count_cells(added.where(f"NOT {REMOVED}")).union(count_cells(replaced, -1)), CELL_SIZES)
+
 
-    def _cells(self) -> CellMap:
-        folders = self.table.live_folders()
-        if self._cell_map is None or self._cell_map[0] != folders:
-            self._cell_map = (folders, CellMap.collect(self.centres(), self.table.read(CELL_SIZES)))
-        return self._cell_map[1]
+def require_source(index: Table, chunk_table: str | None) -> None:
+    """Refuse an existing index that follows another source: mixing their versions could skip a revocation."""
+    followed = index.properties.get("chunk_table")
+    if index.exists() and followed != chunk_table:
+        raise ValueError(f"Index {index.name!r} follows {followed or 'an outside change feed'}")
 
 
 def never_changed(rows: DataFrame) -> DataFrame:
     return rows.selectExpr("*", "0L AS last_version", "bigint(NULL) AS last_change")
 
 
-def by_label(rows: DataFrame) -> DataFrame:
-    """Lay rows out so that a label filter skips whole files, while a large label spans many."""
-    order = ["departments", "chunk_id"]
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+def in_buckets(rows: DataFrame) -> DataFrame:
+    """Deal rows out as ``store_rows`` wants them."""
+    return _buckets(rows).deal(rows)
 
 
-def by_cell(rows: DataFrame) -> DataFrame:
-    """Lay rows out so that a task finds whole cells, while a crowded cell spans many files."""
-    return rows.hint("rebalance", "cell").sortWithinPartitions("cell", "departments")
+def store_rows(table: Table, dealt: DataFrame) -> DataFrame:
+    """Replace an index's rows. Buckets spare lookups by key a shuffle, and the order lets scans skip cells or labels."""
+    return table.replace(dealt, buckets=_buckets(dealt))
 
 
-def store_in_cells(table: Table, rows: DataFrame, centres: np.ndarray | None = None) -> None:
-    """Replace an index's rows, laid out by cell, its cell centres and its row counts per label and cell."""
+def store_in_cells(table: Table, dealt: DataFrame, centres: np.ndarray | None = None) -> None:
+    """Replace an index's rows, each with its cell, its cell centres and its row counts per label and cell."""
     with scratch_scope(table.spark), table.transaction():
         if centres is None:
-            rows = materialize(rows)
-            centres = learn_cells(rows.where("embedding IS NOT NULL"))
-        table.replace(by_cell(with_cells(rows, centres)))
+            dealt = materialize(dealt)
+            centres = learn_cells(dealt.where("embedding IS NOT NULL"))
+        store_rows(table, with_cells(dealt, centres))
         table.replace(count_cells(table.read()), CELL_SIZES)
         store_matrix(table, CENTRES, centres)
-        table.set_properties(scan_shares=None)
 
 
 def store_matrix(table: Table, section: str, matrix: np.ndarray) -> None:
@@ -192,3 +191,11 @@ def store_matrix(table: Table, section: str, matrix: np.ndarray) -> None:
 
 def read_matrix(table: Table, section: str) -> np.ndarray:
     return to_matrix(table.read(section).toArrow().sort_by("number")["vector"])
+
+
+def _sort_order(rows: DataFrame) -> list[str]:
+    return [name for name in ("cell", "departments", "chunk_id") if name in rows.columns]
+
+
+def _buckets(rows: DataFrame) -> Buckets:
+    return Buckets(task_count(rows.sparkSession), "chunk_id", _sort_order(rows))

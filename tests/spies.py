@@ -36,7 +36,7 @@ class Spy:
                 note(text, text)
             return model.load()(pa.array(texts, pa.string()))
 
-        return HostedEmbedder("spy", dimension, lambda: embed)
+        return HostedEmbedder("spy", dimension, lambda: embed, build_steps=2)
 
     def chat_model(self) -> HostedChatModel:
         note = self._noting()

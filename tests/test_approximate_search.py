@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+import re
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from ringfence.functions.access import rules_from_lists
 from ringfence.functions.vectors import from_matrix
-from ringfence.operators import ann
+from ringfence.operators import ann, kmeans
 from ringfence.operators.codes import Coder
 from ringfence.operators.evaluation import recall_curve
 from ringfence.operators.kmeans import split_parts, with_cells
@@ -68,11 +71,9 @@ def test_the_smallest_scan_costs_recall_but_no_hit_and_both_strategies_agree(spa
     inputs = Inputs(spark, data_dir)
     centres = np.random.default_rng(0).normal(size=(16, 64)) / 100
     chunks = materialize(with_cells(inputs.vectors(), centres))
-    cells = ann.CellMap.collect(centres, ann.count_cells(chunks))
-    assert cells.labels == ["HR"]
 
     def recall():
-        arguments = Ranking(20), VECTOR_RULE_COLUMNS, cells, ann.ScanShares(0, 0)
+        arguments = Ranking(20), VECTOR_RULE_COLUMNS, ann.Cells(centres, ann.count_cells(chunks), probe_depth=0)
         hits = ann.approximate_nearest(inputs.vector_queries(), chunks, *arguments, tiles=TileShape(700, 700))
         return checked_recall(hits, visible, k=20)(UNFILTERED)
 
@@ -82,6 +83,45 @@ def test_the_smallest_scan_costs_recall_but_no_hit_and_both_strategies_agree(spa
     assert recall() == pytest.approx(in_place, abs=0.02)
 
 
+def test_hundreds_of_labels_are_all_probed_alike_whatever_else_is_in_the_batch(spark):
+    points = np.random.default_rng(1).normal(size=(300 * 12, 64)).astype(np.float32).tolist()
+    stored = [(str(number), None, f"team {number % 300}", point) for number, point in enumerate(points)]
+    asked = [(number, [f"team {number}"], None, points[number - 1]) for number in range(300)]
+    chunks = materialize(with_cells(frame(spark, stored, "chunk_vectors"), CENTRES))
+    queries = frame(spark, asked, "vector_queries").withColumn("rules", rules_from_lists(departments="allowed_departments"))
+
+    def hits(some):
+        cells = ann.Cells(CENTRES, ann.count_cells(chunks), probe_depth=0)
+        return rows(ann.approximate_nearest(some, chunks, Ranking(1), VECTOR_RULE_COLUMNS, cells), "query_id", "chunk_id")
+
+    cell_of, visible = gaps(points, CENTRES).argmin(axis=1), visible_vectors(asked, stored)
+    best_of_nearest_cell = [
+        (number, min(visible[number], key=lambda key: (gaps([point], CENTRES)[0, cell_of[int(key)]], visible[number][key])))
+        for number, _, _, point in asked
+    ]
+    assert hits(queries) == best_of_nearest_cell
+    assert hits(queries.where("query_id = 299")) == best_of_nearest_cell[-1:]
+
+
+def test_one_search_reads_only_its_cells_and_a_smaller_share_of_a_larger_index(spark, data_dir, warehouse, capsys):
+    inputs, shares = Inputs(spark, data_dir), []
+    for n_chunks in (200, 2000):
+        index = VectorIndex.from_vectors(warehouse.table(f"n{n_chunks}"), inputs.vectors().limit(n_chunks), 64, None, 2)
+        index.search_vectors(inputs.vector_queries().where(f"query_id = {UNFILTERED[0]}"), 5, True).explain("formatted")
+        (cells,) = re.findall(r"PushedFilters: .*In\(cell, \[([\d,]+)\]", capsys.readouterr().out)
+        shares.append(index.chunks().where(f"cell IN ({cells})").count() / n_chunks)
+    assert 1 > shares[0] > shares[1]
+
+
+def test_clustering_fails_rather_than_return_fewer_or_unsettled_centres(spark, data_dir, monkeypatch):
+    vectors = Inputs(spark, data_dir).vectors()
+    with pytest.raises(ValueError, match="too many"):
+        kmeans.cluster(vectors, 10**6)
+    monkeypatch.setattr(kmeans, "MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.cluster(vectors)
+
+
 def test_changes_take_effect_without_learning_the_cells_again(spark, tmp_path, warehouse):
     deleted, moved, kept = CHUNKS[:300], CHUNKS[300:700], CHUNKS[700:]
     images = [(None, None, key, None, "delete", 2) for key, *_ in deleted]
@@ -98,6 +138,8 @@ def test_changes_take_effect_without_learning_the_cells_again(spark, tmp_path, w
     index.apply_changes(frame(spark, feed[500:], "chunk_changes"))
     assert rows(index.chunks(), "chunk_id", "path", "departments", "embedding") == sorted(changed)
     assert np.array_equal(index.centres(), centres)
+    sizes = ann.count_cells(index.cells().sizes, F.col("n_chunks")).where("n_chunks != 0")
+    assert rows(sizes) == rows(ann.count_cells(index.chunks()))
 
 
 def test_stored_codes_are_short_and_can_be_made_again(spark, data_dir, warehouse):
@@ -162,14 +204,14 @@ def test_recall_curve_of_learned_cells_rises_to_one(spark, data_dir):
     assert sorted(shares) == list(shares) and shares[0] <= 0.5 and shares[4] == 1
 
 
-def test_near_copies_are_true_pairs_and_a_full_reach_misses_none(spark, tmp_path):
+def test_near_copies_are_true_pairs_and_the_default_reach_misses_none(spark, tmp_path):
     tables = clustered_vectors(seed=4, n_chunks=300, n_queries=0)
     tables["chunk_vectors"].append(("another zero", None, "only here", [0.0] * 64))
     chunks = sorted(row for row in usable(tables["chunk_vectors"]) if any(row[-1]))
     pairs = ((a[0], b[0], a[2], b[2], distance(a[3], b[3])) for a, b in combinations(chunks, 2) if a[2] != b[2])
     true_pairs = [pair for pair in pairs if pair[-1] <= 0.05]
 
-    found = rows(audits.near_copies_across_labels(spark, write_tables(tmp_path, **tables)))
+    found = rows(audits.near_copies_across_labels(spark, write_tables(tmp_path, **tables), reach=0.5))
     assert {pair for pair in true_pairs if pair[-1] == 0} < set(found) <= set(true_pairs)
     assert len(found) == len(set(found)) >= 0.9 * len(true_pairs)
-    assert rows(near_copies(frame(spark, chunks, "chunk_vectors"), 0.05, reach=1, tiles=TileShape(8, 8))) == true_pairs
+    assert rows(near_copies(frame(spark, chunks, "chunk_vectors"), 0.05, tiles=TileShape(8, 8))) == true_pairs

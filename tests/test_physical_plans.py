@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ringfence.operators.joins import lookup, sieved
+from ringfence.operators.joins import lookup, narrowed
+from ringfence.operators.keys import sound_chunks
 from ringfence.operators.knn import BROADCAST_SETTING
 from ringfence.plans import audits, indexing, search
+from ringfence.plans.inputs import Inputs
+from tests.compare import rows
 
 
 @pytest.fixture
@@ -60,8 +63,23 @@ def test_spark_splits_the_hot_key_of_a_lookup_between_two_aggregates(spark, plan
     assert "skew=true" in plan_of(result)
 
 
-def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
-    wanted = spark.range(0, 200_000, 20)
-    kept = sieved(spark.range(200_000), wanted, "id", few_keys=0)
-    assert wanted.exceptAll(kept).isEmpty()
-    assert kept.count() < 13_000
+def test_a_read_after_upserts_does_not_shuffle_the_base(spark, awkward_dir, warehouse, plan_of, configure):
+    inputs = Inputs(spark, awkward_dir)
+    index = inputs.index(warehouse)
+    index.apply_changes(inputs.table("chunk_changes"))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert shuffled_columns(plan_of(index.chunks())) == {"chunk_id"}
+
+
+def test_rows_with_a_key_of_their_own_pass_no_aggregate(spark, awkward_dir, plan_of):
+    plan = plan_of(sound_chunks(Inputs(spark, awkward_dir).table("chunks")))
+    unique_rows = re.search(r"(?s)Union.*?\n   \+- ", plan)[0]
+    assert "BroadcastHashJoin LeftAnti" in unique_rows and not re.search(r"Aggregate|Sort|- Exchange", unique_rows)
+
+
+def test_a_narrowed_scan_skips_other_labels_and_keeps_nulls(spark, awkward_dir, plan_of):
+    chunks = Inputs(spark, awkward_dir).table("chunks")
+    wanted = chunks.where("departments IS NULL OR departments = 'Finance'")
+    assert rows(narrowed(chunks, wanted, "departments")) == rows(wanted)
+    assert re.search(r"PushedFilters: .*departments,Finance", plan_of(narrowed(chunks, wanted, "departments")))
+    assert narrowed(chunks, wanted, "departments", max_values=1) is chunks

@@ -33,15 +33,18 @@ def test_rows_that_break_the_key_are_refused_with_a_reason(spark, warehouse):
     assert rows(index.refused(), "chunk_id", "reason") == reasons
 
 
-def test_a_failed_build_leaves_no_index_and_a_second_build_changes_nothing(spark, warehouse, spy):
-    table, chunks = warehouse.table("index"), frame(spark, CHUNKS, "chunks")
+def test_a_failed_build_leaves_no_index_but_resumes_and_a_later_one_changes_nothing(spark, warehouse, spy):
+    # By their digests, "delta" is embedded in the first of two steps and "gamma" in the second.
+    table, chunks = warehouse.table("index"), frame(spark, [*CHUNKS[1:], ("p", "delta", "d", "HR")], "chunks")
     spy.fail_on("gamma")
     with pytest.raises(PythonException, match="model unavailable"):
         TextIndex.create(table, chunks, spy.embedder())
     with pytest.raises(LookupError):
         TextIndex(table, spy.embedder())
     spy.fail_on("")
+    assert "delta" in spy.take_calls()
     TextIndex.create(table, chunks, spy.embedder())
+    assert "delta" not in spy.take_calls()
     assert TextIndex.create(table, chunks.limit(0), spy.embedder()).chunks().count() == 3
 
 
@@ -126,7 +129,7 @@ def test_an_exact_index_can_be_given_cells_and_an_empty_one_can_grow(spark, ware
         index.search(questions, 2, approximate=True)
     index.add_cells()
     index.apply_changes(frame(spark, [change(n, "insert", *row) for n, row in enumerate(CHUNKS, 1)], "chunk_changes"))
-    index.tune(questions.queries, 2)
+    index.set_probe_depth(0)
     assert rows(index.search(questions, 2, approximate=True), "rank", "chunk_id") == [(1, "b"), (2, "a")]
 
 
@@ -154,7 +157,7 @@ def test_a_change_of_model_resumes_and_never_mixes_vectors(spark, warehouse, spy
 @pytest.mark.parametrize("job", [indexing.restore_chunk_table, indexing.revoke_and_relabel, indexing.index_documents])
 def test_a_second_run_leaves_table_and_index_as_they_are(spark, awkward_dir, warehouse, job):
     def run():
-        job(spark, awkward_dir, warehouse.root)
+        job(spark, awkward_dir, warehouse.root, Settings(query_type="exact"))
         index = TextIndex(warehouse.table(Settings.index))
         return ChunkTable(warehouse.table(Settings.chunk_table)).version, index.chunks()
 
