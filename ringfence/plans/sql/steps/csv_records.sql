@@ -1,8 +1,9 @@
 WITH records AS (
-    SELECT file_name, export_no, unnest(regexp_extract_all(csv_text, '(?:"[^"]*(?:"|$)|[^"\n])+')[2:]) AS record FROM chunk_files
+    SELECT file_name, export_no, unnest([r FOR r IN regexp_extract_all(csv_text, field || '(?:;' || field || ')*') IF r != ''][2:]) AS record, field
+    FROM (SELECT *, '(?:"(?:[^"]|"")*"?)?[^;\n]*' AS field FROM chunk_files)
 ), split AS (
-    SELECT *, [nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
-               FOR f IN regexp_extract_all(';' || record, ';((?:"[^"]*(?:"|$)|[^";])*)', 1)] AS fields
+    SELECT *, [nullif(if(f LIKE '"%', regexp_replace(f[2:], '"("?)', '\1', 'g'), f), '')
+               FOR f IN regexp_extract_all(';' || record, ';(' || field || ')', 1)] AS fields
     FROM records
 )
 SELECT file_name, export_no, len(fields) = 4 AS well_formed,

@@ -1,49 +1,65 @@
 """Chunk CSV files: a header, ``;`` between fields, LF after records, and quoted multi-line text.
 
 Values are never trimmed or converted, and an empty field is null. A record without exactly four
-fields is malformed. A multi-line CSV file cannot be split, so exports should come as many files.
+fields is malformed. Only a quote at the start of a field opens it, and an unclosed one runs to the end.
+
+Records are cut out of whole files by patterns. Spark's CSV parser fails a whole load on one overlong
+record, and splits or misreads records that are cut off. A multi-line CSV file cannot be divided between
+tasks by either means, so exports should come as many files, each of at most some hundred megabytes.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from ringfence.settings import Roles
 from ringfence.sources.filesystem import Folder
 
 RAW_RECORD = "raw_record"
 
-_FORMAT = {"header": True, "sep": ";", "lineSep": "\n", "escape": '"', "encoding": "UTF-8"}
-_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-READ_OPTIONS = {
-    **_FORMAT,
-    **_UNTRIMMED,
-    "multiLine": True,
-    "columnPruning": False,
-    "columnNameOfCorruptRecord": RAW_RECORD,
-    # The default is NUL, which the parser would then drop from texts.
-    "charToEscapeQuoteEscaping": '"',
+_FIELD = r'(?:"(?:[^"]++|"")*+"?)?+[^;\n]*+'
+_RECORD = rf"(?=[^\n]){_FIELD}(?:;{_FIELD})*+"
+_WRITE_OPTIONS = {
+    "header": True,
+    "sep": ";",
+    "lineSep": "\n",
+    "escape": '"',
+    "quoteAll": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {**_FORMAT, **_UNTRIMMED, "quoteAll": True}
-
-
-def record_schema(roles: Roles = Roles()) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*roles.columns, RAW_RECORD)])
+# Tells an export from any other folder. Readers skip names that start with an underscore.
+_EXPORT_MARK = "_CHUNK_EXPORT"
 
 
 def read_records(spark: SparkSession, folder: str, roles: Roles = Roles()) -> DataFrame:
     """Every record of a folder's files, with its ``file_name``. ``raw_record`` is set if it is malformed."""
-    reader = spark.read.schema(record_schema(roles)).options(**READ_OPTIONS, recursiveFileLookup=True)
-    return with_file_name(reader.csv(current_export(spark, folder)))
-
-
-def with_file_name(records: DataFrame) -> DataFrame:
-    """Add ``file_name`` to a file scan. Spark gives it percent-encoded, where a plus sign is no space."""
-    return records.withColumn("file_name", F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))"))
+    return parse_files(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), roles)
+
+
+def parse_files(files: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """As ``read_records``, for a batch or streaming scan of whole text files. Partition columns are kept."""
+
+    def unquoted(field: Column) -> Column:
+        value = F.when(field.startswith('"'), F.regexp_replace(field, r'\A"|"("?)', "$1")).otherwise(field)
+        return F.when(~field.isin("", '"', '""'), value)
+
+    kept = [name for name in files.columns if name != "value"]
+    # Spark gives the name percent-encoded, where a plus sign is no space.
+    file_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name")
+    cut = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0)).alias("position", "record")
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(";"), "record"), F.lit(f";({_FIELD})"), 1), unquoted)
+    records = files.select(*kept, file_name, cut).where("position > 0").withColumn("fields", F.explode(F.array(fields)))
+    fits = F.size("fields") == len(roles.columns)
+    return records.select(
+        *(F.when(fits, F.col("fields")[position]).alias(name) for position, name in enumerate(roles.columns)),
+        F.when(~fits, F.col("record")).alias(RAW_RECORD),
+        *kept,
+        "file_name",
+    )
 
 
 def well_formed(records: DataFrame) -> DataFrame:
@@ -59,53 +75,29 @@ def read_chunks(spark: SparkSession, folder: str, roles: Roles = Roles()) -> Dat
 
 
 def file_report(records: DataFrame) -> DataFrame:
-    """Per ``file_name`` with records: how many are malformed or incomplete, and how many keys fit their text.
-
-    Stray quotes can make Spark split a cut-off record into pieces. Malformed pieces that follow
-    an unclosed quote belong to that record, and do not count again.
-    """
-    facts = records.selectExpr(
-        "file_name",
-        "monotonically_increasing_id() AS position",
-        f"{RAW_RECORD} IS NULL AS good",
-        f"coalesce(regexp_count({RAW_RECORD}, '\"'), 0) AS quotes",
-        f"({' OR '.join(f'{name} IS NULL' for name in Roles().columns)}) AS incomplete",
-        "chunk_id = md5(chunked_text) AS fits",
-        "coalesce(length(chunked_text), 0) AS chars",
-    )
-    quotes_before = F.sum("quotes").over(Window.partitionBy("file_name").orderBy("position")) - F.col("quotes")
-    return (
-        facts.withColumn("inside_quote", quotes_before % 2 == 1)
-        .where("good OR NOT inside_quote")
-        .groupBy("file_name")
-        .agg(
-            F.count("*").alias("n_records"),
-            F.expr("count_if(NOT good) AS n_malformed"),
-            F.expr("count_if(good AND incomplete) AS n_incomplete"),
-            F.expr("count_if(good AND fits) AS n_hash_ok"),
-            F.expr("sum(if(good, chars, 0)) AS text_chars"),
-        )
+    """Per ``file_name`` with records: how many are malformed or incomplete, and how many keys fit their text."""
+    incomplete = " OR ".join(f"{name} IS NULL" for name in Roles().columns)
+    return records.groupBy("file_name").agg(
+        F.count("*").alias("n_records"),
+        F.count(RAW_RECORD).alias("n_malformed"),
+        F.expr(f"count_if({RAW_RECORD} IS NULL AND ({incomplete})) AS n_incomplete"),
+        F.expr("count_if(chunk_id = md5(chunked_text)) AS n_hash_ok"),
+        F.expr("sum(coalesce(length(chunked_text), 0)) AS text_chars"),
     )
 
 
-def export_chunks(chunks: DataFrame, folder: str, roles: Roles = Roles()) -> str:
-    """Write ``chunks`` as the folder's current export, and return where its files are.
+def export_chunks(chunks: DataFrame, folder: str, roles: Roles = Roles()) -> None:
+    """Make the files of ``chunks`` the only content of ``folder``, once they are all written.
 
-    The new export takes the place of the last one only when it is complete. No file is deleted.
+    An earlier export is not deleted but kept beside the folder, as ``<folder>.superseded-<id>``, for
+    a retention policy to clear. A folder that exists and is no export is refused.
     """
-    exports = Folder(chunks.sparkSession, folder)
-    name = f"export-{uuid.uuid4().hex}"
-    chunks.select(roles.columns).write.options(**_WRITE_OPTIONS).csv(exports.child(name))
-    exports.publish_text(_pointer(exports.count("_current/*.txt") + 1), name)
-    return exports.child(name)
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """Where the files of the folder's current export are. A folder of plain files is its own export."""
-    exports = Folder(spark, folder)
-    number = exports.count("_current/*.txt")
-    return exports.child(exports.read_text(_pointer(number))) if number else folder
-
-
-def _pointer(number: int) -> str:
-    return f"_current/{number:08d}.txt"
+    target = Folder(chunks.sparkSession, folder)
+    if target.exists() and not target.count(_EXPORT_MARK):
+        raise FileExistsError(f"{folder} is not an earlier export")
+    draft = Folder(chunks.sparkSession, f"{target.path}.draft-{uuid.uuid4().hex}")
+    chunks.select(roles.columns).write.options(**_WRITE_OPTIONS).csv(draft.path)
+    draft.publish_text(_EXPORT_MARK, "")
+    if target.exists():
+        target.rename(f"{target.path}.superseded-{uuid.uuid4().hex}")
+    draft.rename(target.path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from ringfence.plans import loading
 from ringfence.sources import chunk_csv
 from ringfence.stores.chunk_table import ChunkTable
@@ -20,10 +22,29 @@ def tricky_rows(seed: int, n_rows: int) -> list[tuple]:
 
 def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_path):
     chunks = [*tricky_rows(1, 3000), (None,) * 4, tuple(CSV_HEADER.strip().split(";")), ("p", "x" * 300_000, "k", "HR")]
-    chunk_csv.export_chunks(frame(spark, [("older", "", "", None)], "chunks"), str(tmp_path))
-    assert rows(chunk_csv.read_chunks(spark, str(tmp_path))) == [("older", None, None, None)]
-    chunk_csv.export_chunks(frame(spark, chunks, "chunks").repartition(3), str(tmp_path))
-    assert_same(chunk_csv.read_chunks(spark, str(tmp_path)), arrow_table(chunks, "chunks"))
+    folder = str(tmp_path / "export")
+    chunk_csv.export_chunks(frame(spark, [("older", "", "", None)], "chunks"), folder)
+    assert rows(chunk_csv.read_chunks(spark, folder)) == [("older", None, None, None)]
+    chunk_csv.export_chunks(frame(spark, chunks, "chunks").repartition(3), folder)
+    assert_same(chunk_csv.read_chunks(spark, folder), arrow_table(chunks, "chunks"))
+    plain = spark.read.csv(folder, sep=";", escape='"', header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    assert len(plain.collect()) == chunk_csv.read_chunks(spark, folder).count() == len(chunks)
+
+
+def test_an_export_leaves_any_other_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        chunk_csv.export_chunks(frame(spark, [], "chunks"), str(tmp_path))
+    assert [file.name for file in tmp_path.iterdir()] == ["notes.txt"]
+
+
+def test_overlong_records_stray_quotes_and_a_final_opening_quote(spark, tmp_path):
+    texts = [";" * 21_000 + "\np;t;k;HR", 'p;t;k1;"', '5" disk;x\nshort\np;t;k2;HR\nalso;short\n', 'p;t;k3;""""']
+    data_dir = write_tables(tmp_path, chunk_files=[(f"{n}.csv", 1, at(0), CSV_HEADER + t) for n, t in enumerate(texts)])
+    counts = rows(loading.check_chunk_files(spark, data_dir), "file_name", "n_records", "n_malformed")
+    assert counts == [("0.csv", 2, 1), ("1.csv", 1, 0), ("2.csv", 4, 3), ("3.csv", 1, 0)]
+    loaded = rows(loading.load_chunk_table(spark, data_dir), "chunk_id", "departments")
+    assert loaded == [("k", "HR"), ("k1", None), ("k2", "HR"), ("k3", '"')]
 
 
 def test_a_file_that_is_cut_anywhere_in_a_text_loses_only_that_record(spark, tmp_path):
