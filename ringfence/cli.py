@@ -59,20 +59,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("--warehouse", help="the folder in which tables and indexes are kept between runs")
-    run.add_argument("--settings", type=Path, help="a YAML or JSON file of names, column roles, k and templates")
+    run.add_argument("--settings", help="a YAML or JSON file of names, column roles, models, k and templates")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="another argument of the job")
     run.add_argument("--output", help="a new folder for the result as Parquet; without one, its first rows are shown")
     return parser
 
 
 def _job_options(given: argparse.Namespace, types: dict[str, str]) -> dict[str, Any]:
-    """Text arguments are taken as they are, so that a label such as 007 stays one. All others are read as YAML."""
-    options = {
-        name: value if types.get(name) in ("str", "str | None") else yaml.safe_load(value)
-        for name, _, value in (pair.partition("=") for pair in given.set)
-    }
-    if given.warehouse:
-        options["warehouse"] = given.warehouse
-    if given.settings:
-        options["settings"] = Settings.from_dict(yaml.safe_load(given.settings.read_text(encoding="utf-8")))
-    return options
+    files = {"warehouse": given.warehouse, "settings": given.settings}
+    texts = dict(pair.partition("=")[::2] for pair in given.set) | {name: path for name, path in files.items() if path}
+    return {name: _parsed(text, types.get(name)) for name, text in texts.items()}
+
+
+def _parsed(text: str, annotation: str | None) -> Any:
+    """Text is taken as it is, so that a label such as 007 stays one. Settings come from a file, and the rest is YAML."""
+    if annotation == "Settings":
+        return Settings.from_dict(yaml.safe_load(Path(text).read_text(encoding="utf-8")))
+    return text if annotation in ("str", "str | None") else yaml.safe_load(text)

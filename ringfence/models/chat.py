@@ -26,18 +26,19 @@ class ChatModel(ABC):
 
 @dataclass(frozen=True)
 class ContextEcho(ChatModel):
-    """The offline stand-in: it answers with the first ``max_tokens`` words of the prompt's context.
+    """The offline stand-in: it answers with the first ``max_tokens`` words of the prompt's context, or the last.
 
     With a ``context_window`` it refuses, as real models do, prompts that have more words than that.
     """
 
     system_template: str = Settings.system_template
     context_window: int | None = None
+    from_end: bool = False
 
     def complete(self, prompts: DataFrame, max_tokens: int, temperature: float) -> DataFrame:
         before, after = (F.length(single_spaced(F.lit(text))) for text in text_around(self.system_template, "context"))
         context = F.trim(F.substring("_system", before + 1, F.length("_system") - before - after))
-        refused = F.lit(False)
+        n_words, refused = -max_tokens if self.from_end else max_tokens, F.lit(False)
         if self.context_window is not None:
             question = single_spaced(F.expr("messages[1].content"))
             refused = word_count(F.col("_system")) + word_count(question) > self.context_window
@@ -49,7 +50,7 @@ class ContextEcho(ChatModel):
         return (
             prompts.withColumn("_system", single_spaced(F.expr("messages[0].content")))
             .withColumn("_context", context)
-            .withColumns({"_answer": F.substring_index("_context", " ", max_tokens), "_refused": refused})
+            .withColumns({"_answer": F.substring_index("_context", " ", n_words), "_refused": refused})
             .withColumn("reply", F.when(F.col("_context").isNotNull(), reply))
             .drop("_system", "_context", "_answer", "_refused")
         )

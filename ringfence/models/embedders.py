@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringfence.functions.text import tokens
 from ringfence.functions.vectors import from_matrix, squared_norms
 
 _TOKEN = re.compile(r"[^\W_]+")
@@ -24,6 +25,8 @@ class Embedder(ABC):
     """A model that maps texts to vectors of ``dimension`` numbers."""
 
     dimension: int
+    # In how many commits an index stores its vectors while it is built. A rerun resumes after the last one.
+    build_steps = 1
 
     @property
     @abstractmethod
@@ -49,6 +52,10 @@ class Embedder(ABC):
 
         return F.arrow_udf(embed_batches, "array<double>")(text)
 
+    def count_and_embed(self, text: str) -> Column:
+        """A struct of ``n_tokens`` and ``embedding`` for each non-null text."""
+        return F.struct(F.size(tokens(text)).cast("bigint").alias("n_tokens"), self.embed(text).alias("embedding"))
+
 
 @dataclass(frozen=True)
 class HashedWords(Embedder):
@@ -61,13 +68,22 @@ class HashedWords(Embedder):
         return f"hashed-words/{self.dimension}"
 
     def load(self) -> Callable[[pa.Array], np.ndarray]:
-        def count_by_slot(texts: pa.Array) -> np.ndarray:
-            found = hash_tokens(texts)
-            places = found.rows * self.dimension + found.hashes % self.dimension
-            counts = np.bincount(places, minlength=len(texts) * self.dimension)
-            return unit_length(counts.reshape(len(texts), self.dimension).astype(float))
+        return lambda texts: unit_length(self._count_by_slot(texts).astype(float))
+
+    def count_and_embed(self, text: str) -> Column:
+        """The slots' counts add up to the number of tokens, so one pass gives both."""
+
+        def both(texts: pa.Array) -> pa.Array:
+            counts = self._count_by_slot(texts)
+            fields = [counts.sum(axis=1), from_matrix(unit_length(counts.astype(float)))]
+            return pa.StructArray.from_arrays(fields, ["n_tokens", "embedding"])
+
+        return F.arrow_udf(both, "struct<n_tokens: bigint, embedding: array<double>>")(text)
 
-        return count_by_slot
+    def _count_by_slot(self, texts: pa.Array) -> np.ndarray:
+        found = hash_tokens(texts)
+        places = found.rows * self.dimension + found.hashes % self.dimension
+        return np.bincount(places, minlength=len(texts) * self.dimension).reshape(len(texts), self.dimension)
 
 
 class TokenHashes(NamedTuple):

@@ -75,6 +75,7 @@ class HostedEmbedder(Embedder):
     connect: Callable[[], Callable[[list[str]], Sequence[Sequence[float]]]]
     batch_size: int = 64
     policy: CallPolicy = CallPolicy()
+    build_steps: int = 8
 
     @property
     def identity(self) -> str:

@@ -18,7 +18,7 @@ def offline_embedder(dimension: int = 64, policy: CallPolicy = CallPolicy()) ->
         model = HashedWords(dimension).load()
         return lambda texts: model(pa.array(texts, pa.string()))
 
-    return HostedEmbedder("offline", dimension, connect, batch_size=512, policy=policy)
+    return HostedEmbedder("offline", dimension, connect, batch_size=512, policy=policy, build_steps=2)
 
 
 def offline_chat_model(system_template: str, policy: CallPolicy = CallPolicy()) -> HostedChatModel:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.models.chat import ChatModel, ContextEcho
+from ringfence.models.registry import chat_model_of
 from ringfence.operators import prompts, requests
 from ringfence.operators.joins import not_yet_in
 from ringfence.operators.usage import known_hits
@@ -111,7 +113,8 @@ def generate(
     due = inputs.requests().where("error IS NULL")
     if table.exists():
         due = not_yet_in(due, table.read(), "request_id")
-    model = model or ContextEcho(settings.system_template, context_window=2000)
+    if model is None and isinstance(model := chat_model_of(settings), ContextEcho):
+        model = replace(model, context_window=2000)
     replies = prompts.generate_answers(_with_logged_contexts(due, inputs, settings), model, settings)
     table.append(replies.select("request_id", "answer", "truncated", "error"))
     return table.read()

@@ -44,7 +44,7 @@ CHUNK_COLUMNS = tuple(Roles().columns)
 
 @dataclass(frozen=True)
 class Settings:
-    """Table names, column roles, search parameters, templates and model parameters."""
+    """Table names, column roles, search parameters, templates, and the models as ``models.registry`` names them."""
 
     chunk_table: str = "chunks"
     index: str = "chunk_index"
@@ -55,6 +55,8 @@ class Settings:
     query_type: str = "ann"
     require_label_filter: bool = False
 
+    embedder: str | None = None
+    chat_model: str = "first-words"
     passage_template: str = "Passage: {chunk_text}\n"
     system_template: str = "Answer the question from the relevant passages only.\n\nContext: {context}"
     max_tokens: int = 1500
@@ -66,6 +68,15 @@ class Settings:
         if self.query_type not in QUERY_TYPES:
             raise ValueError(f"query_type must be one of {QUERY_TYPES}, got {self.query_type!r}")
 
+    @property
+    def approximate(self) -> bool:
+        return self.query_type == "ann"
+
+    def answer_table_for(self, *uses: str) -> str:
+        """The name of an answer table. Each mode and use has its own, since their answers differ."""
+        modes = ["ann"] * self.approximate + ["restricted"] * self.require_label_filter
+        return "_".join([self.answer_table, *modes, *uses])
+
     @classmethod
     def from_dict(cls, values: Mapping[str, Any]) -> Settings:
         """Build settings from parsed JSON or YAML. Unknown keys are an error."""
