@@ -103,25 +103,33 @@ def assign_chunk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunking.key_collisions(chunk_documents(spark, data_dir))
 
 
+def extract_file_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text of every stored PDF, slide deck and wiki file, or why it gives none."""
+    return documents.extract_text(Inputs(spark, data_dir).table("source_files", spread=True))
+
+
 def ingest_source_formats(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    settings: Settings = Settings(),
+    settings: Settings = Settings(chunk_table="ingested_chunks"),
     files: str | None = None,
 ) -> DataFrame:
-    """Turn crawled pages, and the slides, PDFs and pages in the folder ``files``, into the chunk table.
+    """Turn crawled pages, stored files, and the slides, PDFs and pages in the folder ``files`` into a chunk table.
 
-    A page is labelled with its site, and a file with the name of the folder that it lies in.
-    Documents that give no text are listed in the table ``failed_extractions``.
+    A page is labelled with its site, and a file in a folder with that folder's name. Whatever has no
+    path or gives no text is listed with a ``reason`` in the table ``failed_extractions``.
     """
-    store, pages = Warehouse(spark, warehouse), Inputs(spark, data_dir).table("pages", spread=True)
-    revisions = documents.page_revisions(pages, F.try_parse_url("url", F.lit("HOST")))
+    store, inputs = Warehouse(spark, warehouse), Inputs(spark, data_dir)
+    revisions = documents.page_revisions(inputs.table("pages", spread=True), F.try_parse_url("url", F.lit("HOST")))
+    revisions = revisions.unionByName(documents.stored_file_revisions(inputs.table("source_files", spread=True)))
     if files:
         folder_name = F.split_part("path", F.lit("/"), F.lit(-2))
         revisions = revisions.unionByName(documents.file_revisions(spark, files, folder_name))
-    current = materialize(chunking.current_revisions(revisions))
-    store.table(FAILED_EXTRACTIONS).replace(chunking.failed_extractions(current))
+    revisions = materialize(revisions.withColumn("reason", F.expr("if(path IS NULL, 'no_path', problem)")))
+    failed = revisions.where("reason IS NOT NULL").select("path", "revision_id", "departments", "modified_at", "reason")
+    store.table(FAILED_EXTRACTIONS).replace(failed)
+    current = chunking.current_revisions(revisions.where("path IS NOT NULL"))
     chunks = ChunkTable(store.table(settings.chunk_table))
     chunks.replace(chunking.document_chunks(current).select(*CHUNK_COLUMNS))
     return chunks.read()

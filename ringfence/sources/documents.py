@@ -3,95 +3,107 @@
 from __future__ import annotations
 
 import html
-import io
-import re
-import zipfile
-from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|nav|footer|aside|template)(?=[\s>]).*?(?:</\1\s*>|\z)"
-_ATTRIBUTES = r"""(?:"[^"]*+"|'[^']*+'|[^<>])*+>"""
-_BLOCK_TAG = rf"(?i)</?(?:p|br|hr|div|li|tr|h[1-6]|article|section|blockquote|pre|table|ul|ol|dt|dd)\b{_ATTRIBUTES}"
-_CELL_TAG = rf"(?i)</?t[dh]\b{_ATTRIBUTES}"
-_OTHER_TAG = rf"</?[A-Za-z!]{_ATTRIBUTES}"
-_LAYOUT = ((_BLOCK_TAG, "\n"), (_CELL_TAG, " "), (_OTHER_TAG, ""), (" {2,}", " "), (r" ?\n[ \n]*", "\n"))
-_DRAWING = "{http://schemas.openxmlformats.org/drawingml/2006/main}"
-
-
-def html_text(markup: Column | str) -> Column:
-    """The readable text of a page, one line per block, without scripts, navigation and footers."""
-    text = F.regexp_replace(F.regexp_replace(markup, _NOT_CONTENT, " "), r"[\t\r\n]", " ")
-    for pattern, replacement in _LAYOUT:
-        text = F.regexp_replace(text, pattern, replacement)
-
-    def unescape(texts: pa.Array) -> pa.Array:
-        return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
-
-    return F.arrow_udf(unescape, "string")(F.btrim(text, F.lit(" \n")))
+from ringfence.operators.joins import computed_once
+from ringfence.sources.file_formats import DAMAGE, deck_lines, pdf_lines
+
+_ATTRIBUTES = r"""(?=[\s/>])(?:"[^"]*+"|'[^']*+'|[^<>])*+>"""
+_BLOCKS = "p|br|hr|div|li|tr|h[1-6]|article|section|blockquote|pre|table|ul|ol|dt|dd"
+_NEVER_SHOWN = r"(?is)<!--.*?(?:-->|\z)|<(script|style|title|template)(?=[\s>]).*?(?:</\1\s*>|\z)"
+_ARTICLES = rf"(?is)<article{_ATTRIBUTES}(?:.*</article\s*>|.*)"
+_LAYOUT = (
+    (r"(?i)[\t\r\n]|&#(?:0*(?:9|10|13)|x0*[9ad]);", " "),
+    (r"(?is)<(nav|footer|aside)(?=[\s>]).*?(?:</\1\s*>|\z)", "\n"),
+    (rf"(?i)</?(?:{_BLOCKS}){_ATTRIBUTES}", "\n"),
+    (rf"(?i)</?t[dh]{_ATTRIBUTES}", " "),
+    (rf"</?[A-Za-z!?][^\s/>]*{_ATTRIBUTES}", ""),
+)
+# How the files of each format begin.
+_SIGNATURES = {"pdf": b"%PDF-", "deck": b"PK", "html": b"<"}
+_READERS = {"pdf": pdf_lines, "deck": deck_lines}
+
+
+def extract_text(files: DataFrame, is_plain: Column | bool = False) -> DataFrame:
+    """Replace the binary ``content`` by its ``file_format`` and either its ``doc_text`` or a ``problem``.
+
+    The first bytes tell ``pdf``, ``deck`` and ``html``; only the caller can say that a file ``is_plain``
+    text. Lines are single-spaced, and blank ones go. A page gives one line per block of its article, or
+    of its body if it has none, without scripts, menus and footers. The problems are ``empty``,
+    ``unsupported``, ``damaged`` and ``no_text``, and none affects another file.
+    """
+    kept, content, kind = [name for name in files.columns if name != "content"], F.col("content"), F.col("file_format")
+    signed = (F.when(F.startswith(content, F.lit(start)), name) for name, start in _SIGNATURES.items())
+    sniffed = files.withColumn("file_format", F.coalesce(F.when(F.lit(is_plain), "text"), *signed))
+    as_text, is_binary = F.make_valid_utf8(content.cast("string")), kind.isin(*_READERS)
+    text = F.when(kind == "text", as_text).when(kind == "html", _without_markup(as_text))
+    read = computed_once(
+        sniffed,
+        [*kept, "file_format"],
+        is_empty=F.coalesce(F.length(content), F.lit(0)) == 0,
+        text=F.coalesce(text, F.arrow_udf(_read_batch, "string")(kind, F.when(is_binary, content))),
+    )
+    escaped = F.when((kind == "html") & F.col("text").contains("&"), F.col("text"))
+    spaced = F.regexp_replace(F.coalesce(F.arrow_udf(_unescape_batch, "string")(escaped), "text"), r"[ \t\r]+", " ")
+    tidy = F.btrim(F.regexp_replace(spaced, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+    return computed_once(read, [*kept, "file_format", "is_empty"], text=tidy).selectExpr(
+        *kept,
+        "file_format",
+        "nullif(text, '') AS doc_text",
+        """CASE WHEN is_empty THEN 'empty' WHEN file_format IS NULL THEN 'unsupported'
+                WHEN text IS NULL THEN 'damaged' WHEN text = '' THEN 'no_text' END AS problem""",
+    )
 
 
 def page_revisions(pages: DataFrame, label: Column) -> DataFrame:
     """Crawled ``page_id``, ``url`` and ``html`` as revisions. Of a URL's crawls, the greatest id is current."""
-    return pages.where("url IS NOT NULL").select(
-        F.col("page_id").alias("revision_id"),
-        F.substring_index("url", "#", 1).alias("path"),
-        label.alias("departments"),
-        html_text("html").alias("doc_text"),
-        F.lit(False).alias("removed"),
-        F.timestamp_seconds(F.lit(0)).alias("modified_at"),
-    )
-
+    content = F.when(F.col("html") != "", F.concat(F.lit("<html>"), "html")).cast("binary")
+    files = pages.select("page_id", F.substring_index("url", "#", 1), label, content)
+    return stored_file_revisions(files.toDF("file_id", "path", "departments", "content"))
 
-def file_revisions(spark: SparkSession, folder: str, label: Column) -> DataFrame:
-    """A folder's ``.html``, ``.txt``, ``.md``, ``.pptx`` and ``.pdf`` files as revisions, labelled from their ``path``.
 
-    A file that cannot be read gets a null ``doc_text``. PDFs need the optional ``pypdf`` package on the executors.
-    """
-    files = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(folder)
-    kind = F.lower(F.substring_index("path", ".", -1))
-    as_text = F.make_valid_utf8(F.col("content").cast("string"))
+def stored_file_revisions(files: DataFrame) -> DataFrame:
+    """``file_id``, ``path``, ``departments`` and ``content`` as revisions. A path's greatest id is current."""
+    undated = files.withColumns({"removed": F.lit(False), "modified_at": F.timestamp_seconds(F.lit(0))})
+    return extract_text(undated.withColumnRenamed("file_id", "revision_id"))
 
-    def extract(kinds: pa.Array, contents: pa.Array) -> pa.Array:
-        return pa.array(map(_binary_text, kinds.to_pylist(), contents.to_pylist()), pa.string())
 
-    text = F.coalesce(
-        F.when(kind.isin("txt", "md"), as_text),
-        html_text(F.when(kind.isin("html", "htm"), as_text)),
-        F.arrow_udf(extract, "string")(kind, F.when(kind.isin("pptx", "pdf"), F.col("content"))),
-    )
-    return files.select(
+def file_revisions(spark: SparkSession, folder: str, label: Column) -> DataFrame:
+    """A folder's files as revisions, labelled from their ``path``. ``.txt`` and ``.md`` files are plain text."""
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True).load(folder)
+    revisions = files.select(
         F.xxhash64("path", "modificationTime").alias("revision_id"),
         "path",
         label.alias("departments"),
-        text.alias("doc_text"),
+        "content",
         F.lit(False).alias("removed"),
         F.col("modificationTime").alias("modified_at"),
     )
+    return extract_text(revisions, F.col("path").rlike(r"(?i)\.(?:txt|md)\z"))
+
 
+def _without_markup(markup: Column) -> Column:
+    def articles_or_all(shown: Column) -> Column:
+        return F.coalesce(F.get(F.regexp_extract_all(shown, F.lit(_ARTICLES), 0), 0), shown)
 
-def _binary_text(kind: str, content: bytes | None) -> str | None:
-    if content is None:
-        return None
-    try:
-        return _slide_text(content) if kind == "pptx" else _pdf_text(content)
-    except Exception:
-        return None
+    text = articles_or_all(F.regexp_replace(markup, _NEVER_SHOWN, ""))
+    for pattern, replacement in _LAYOUT:
+        text = F.regexp_replace(text, pattern, replacement)
+    return text
 
 
-def _slide_text(content: bytes) -> str:
-    with zipfile.ZipFile(io.BytesIO(content)) as deck:
-        matches = filter(None, (re.fullmatch(r"ppt/slides/slide(\d+)\.xml", name) for name in deck.namelist()))
-        in_order = sorted(matches, key=lambda match: int(match[1]))
-        slides = [ElementTree.fromstring(deck.read(match[0])) for match in in_order]
-    paragraphs = (paragraph for slide in slides for paragraph in slide.iter(f"{_DRAWING}p"))
-    lines = ("".join(run.text or "" for run in paragraph.iter(f"{_DRAWING}t")) for paragraph in paragraphs)
-    return "\n".join(filter(None, lines))
+def _read_batch(kinds: pa.Array, contents: pa.Array) -> pa.Array:
+    def read(kind: str, content: bytes | None) -> str | None:
+        try:
+            return content and "\n".join(line.replace("\n", " ") for line in _READERS[kind](content))
+        except DAMAGE:
+            return None
 
+    return pa.array([read(kind.as_py(), content.as_py()) for kind, content in zip(kinds, contents)], pa.string())
 
-def _pdf_text(content: bytes) -> str:
-    from pypdf import PdfReader
 
-    return "\n".join(page.extract_text() for page in PdfReader(io.BytesIO(content)).pages)
+def _unescape_batch(texts: pa.Array) -> pa.Array:
+    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())

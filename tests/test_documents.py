@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import zipfile
+import zlib
 
 import pytest
 
@@ -17,11 +19,50 @@ PAGE = """<!DOCTYPE html><html><head><title>Tab</title><style>p{margin:0}</style
   1 < 2 &#233;</p><table><tr><td>Days</td><td>30</td></tr></table><footer>Imprint</footer></body></html>"""
 
 
-def write_slides(path, *slides):
-    with zipfile.ZipFile(path, "w") as deck:
-        for number, text in slides:
-            body = f'<a:p xmlns:a="http://schemas.openxmlformats.org/drawingml/2006/main"><a:t>{text}</a:t></a:p>'
-            deck.writestr(f"ppt/slides/slide{number}.xml", f"<sld>{body}</sld>")
+def deck(*slides) -> bytes:
+    """Slides, each the number of its part and its text, in the order in which they are shown."""
+    office, content = "http://schemas.openxmlformats.org", io.BytesIO()
+    spaces = f'xmlns="{office}/presentationml/2006/main" xmlns:r="{office}/officeDocument/2006/relationships"'
+    with zipfile.ZipFile(content, "w") as parts:
+        shown = "".join(f'<sldId r:id="s{number}"/>' for number, _ in slides)
+        links = "".join(f'<Relationship Id="s{number}" Target="slides/slide{number}.xml"/>' for number, _ in slides)
+        parts.writestr("ppt/presentation.xml", f"<presentation {spaces}>{shown}</presentation>")
+        parts.writestr("ppt/_rels/presentation.xml.rels", f"<Relationships>{links}</Relationships>")
+        for name, text in [*((f"slides/slide{n}", text) for n, text in sorted(slides)), ("notesSlides/note1", "Note")]:
+            parts.writestr(f"ppt/{name}.xml", f'<p xmlns="{office}/drawingml/2006/main"><t>{text[:2]}</t><t>{text[2:]}</t></p>')
+    return content.getvalue()
+
+
+def pdf(first: bytes, second: bytes) -> bytes:
+    """Two pages with the given drawing commands. The second is deflated, and is stored before the first."""
+    objects = [
+        b"<< /Type /Catalog /Pages 2 0 R >>",
+        b"<< /Type /Pages /Kids [5 0 R 3 0 R] >>",
+        b"<< /Type /Page /Contents 4 0 R >>",
+        b"<< /Filter /FlateDecode >>\nstream\n%b\nendstream" % zlib.compress(second),
+        b"<< /Type /Page /Contents 6 0 R >>",
+        b"<< >>\nstream\n%b\nendstream" % first,
+    ]
+    body = b"".join(b"%d 0 obj\n%b\nendobj\n" % numbered for numbered in enumerate(objects, 1))
+    return b"%PDF-1.4\n" + body + b"trailer\n<< /Root 1 0 R >>\n%%EOF\n"
+
+
+def test_each_file_gives_its_lines_or_its_problem_whatever_its_name(spark, tmp_path):
+    drawn = rb"BT /F1 8 Tf 9 TL 40 100 Td ( Low\051  \200) Tj T* <4c61> Tj (st) Tj 0 99 Td [(T) -8 (op (a))] TJ ET"
+    whole = pdf(drawn, b"BT (Page two) Tj ET")
+    cases = [
+        (whole, "pdf", "Top (a)\nLow) €\nLast\nPage two", None),
+        (whole[:-9], "pdf", None, "damaged"),
+        (pdf(b"", b"BT ( ) Tj ET"), "pdf", None, "no_text"),
+        (deck((10, "Shown\tfirst "), (2, "Second")), "deck", "Shown first\nSecond", None),
+        (deck((1, "Cut"))[:-30], "deck", None, "damaged"),
+        (b"<div>Menu</div><ARTICLE><p>In<b>line</b><!-- x -->d&nbsp;&#32; &lt;b&gt;</ARTICLE>x", "html", "Inlined\xa0 <b>", None),
+        (b"\x89PNG", None, None, "unsupported"),
+        (b"", None, None, "empty"),
+        (None, None, None, "empty"),
+    ]
+    data_dir = write_tables(tmp_path, source_files=[(n, "same.pdf", None, case[0]) for n, case in enumerate(cases)])
+    assert rows(loading.extract_file_text(spark, data_dir)) == [(n, "same.pdf", None, *c[1:]) for n, c in enumerate(cases)]
 
 
 def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path, warehouse):
@@ -34,12 +75,17 @@ def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path, warehous
     ]
     folder = tmp_path / "files" / "Finance"
     folder.mkdir(parents=True)
-    write_slides(folder / "plan.pptx", (10, "Tenth"), (2, "Second"))
+    (folder / "plan.pptx").write_bytes(deck((2, "Second"), (10, "Tenth")))
     (folder / "note.MD").write_text("# Note")
     (folder / "damaged.pptx").write_bytes(b"not a deck")
     data_dir = write_tables(tmp_path / "data", pages=pages)
     chunks = loading.ingest_source_formats(spark, data_dir, warehouse.root, files=str(folder.parent))
-    assert rows(warehouse.table("failed_extractions").read(), "departments") == [("Finance",), ("hr.test",)]
+    assert rows(warehouse.table("failed_extractions").read(), "departments", "reason") == [
+        (None, "no_path"),
+        ("Finance", "unsupported"),
+        ("hr.test", "empty"),
+        ("hr.test", "no_text"),
+    ]
     assert rows(chunks, "departments", "chunked_text") == [
         ("Finance", "# Note"),
         ("Finance", "Second\nTenth"),
