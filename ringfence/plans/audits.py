@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ringfence.functions.vectors import is_zero
-from ringfence.operators import audits, evaluation, labels, near_copies, quotes
+from ringfence.operators import audits, entitlements, evaluation, labels, near_copies, quotes
 from ringfence.plans.inputs import Inputs
 
 
@@ -34,6 +34,13 @@ def unfiltered_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.exposure_without_label(inputs.requests(), inputs.replies(), inputs.sound_chunks())
 
 
+def review_entitlements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each caller's grants against what they asked for and were served: unused grants, and access without one."""
+    inputs = Inputs(spark, data_dir)
+    grants = inputs.table("caller_entitlements")
+    return entitlements.access_findings(grants, inputs.requests(), inputs.replies(), inputs.sound_chunks())
+
+
 def withheld_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reverse of a leak: which departments need which others' chunks, by the relevance votes, and lack access."""
     inputs = Inputs(spark, data_dir)
@@ -73,6 +80,8 @@ def shared_text_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.shared_text_groups(Inputs(spark, data_dir).table("chunks"))
 
 
-def near_copies_across_labels(spark: SparkSession, data_dir: str, max_distance: float = 0.05) -> DataFrame:
-    """Pairs of nearly identical chunks that are filed under different labels."""
-    return near_copies.near_copies(Inputs(spark, data_dir).vectors().where(~is_zero("embedding")), max_distance)
+def near_copies_across_labels(
+    spark: SparkSession, data_dir: str, max_distance: float = 0.05, reach: float = 1.0
+) -> DataFrame:
+    """Pairs of nearly identical chunks that are filed under different labels. A ``reach`` under 1 may miss some."""
+    return near_copies.near_copies(Inputs(spark, data_dir).vectors().where(~is_zero("embedding")), max_distance, reach)

@@ -1,16 +1,18 @@
-"""Numbered releases of the answering job, and trial runs before they go live."""
+"""Numbered releases of the answering job, trial runs before they go live, and rollouts."""
 
 from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
 from ringfence.models.chat import ChatModel
 from ringfence.models.embedders import Embedder
+from ringfence.models.registry import embedder_of
 from ringfence.operators.requests import once_each
 from ringfence.serving.responder import Responder
 from ringfence.settings import Settings
@@ -22,7 +24,7 @@ RELEASE_TABLE = "releases"
 
 @dataclass(frozen=True)
 class Release:
-    """Settings, which name the index, and the request and response schemas declared to callers."""
+    """Settings, which name the index and both models, and the request and response schemas declared to callers."""
 
     settings: Settings
     request_schema: str = (
@@ -30,10 +32,12 @@ class Release:
     )
     response_schema: str = "content string"
 
-    def store(self, warehouse: Warehouse) -> int:
-        """Add the release to the warehouse and return its number."""
-        table = warehouse.table(RELEASE_TABLE)
+    def store(self, warehouse: Warehouse, registry: str = RELEASE_TABLE) -> int:
+        """The release's number in the table ``registry``, to which it is added unless it is there."""
+        table = warehouse.table(registry)
         with table.transaction():
+            if table.exists() and (known := table.read().where(F.col("release") == json.dumps(asdict(self))).first()):
+                return known.number
             number = table.properties.get("latest", 0) + 1
             row = warehouse.spark.range(number, number + 1, numPartitions=1)
             table.append(row.select(F.col("id").alias("number"), F.lit(json.dumps(asdict(self))).alias("release")))
@@ -41,8 +45,8 @@ class Release:
         return number
 
     @classmethod
-    def load(cls, warehouse: Warehouse, number: int) -> Release:
-        row = warehouse.table(RELEASE_TABLE).read().where(F.col("number") == number).first()
+    def load(cls, warehouse: Warehouse, number: int, registry: str = RELEASE_TABLE) -> Release:
+        row = warehouse.table(registry).read().where(F.col("number") == number).first()
         if row is None:
             raise LookupError(f"There is no release {number}")
         fields = json.loads(row.release)
@@ -51,7 +55,9 @@ class Release:
     def responder(
         self, warehouse: Warehouse, embedder: Embedder | None = None, model: ChatModel | None = None
     ) -> Responder:
-        return Responder(TextIndex(warehouse.table(self.settings.index), embedder), self.settings, model)
+        """Open the release's index with its models. An index that another embedder built is refused."""
+        index = TextIndex(warehouse.table(self.settings.index), embedder or embedder_of(self.settings))
+        return Responder(index, self.settings, model)
 
     def trial(self, responder: Responder, requests: DataFrame) -> DataFrame:
         """Answer ``requests`` without publishing, and count them by outcome and fit to the declared request schema.
@@ -73,3 +79,17 @@ class Release:
             F.min("request_id").alias("example_id"),
             F.count_if("truncated").alias("n_truncated"),
         )
+
+
+@dataclass(frozen=True)
+class Rollout:
+    """The release ``candidate`` serves the requests received from ``start`` to before ``end``, and ``stable`` all others."""
+
+    stable: int
+    candidate: int
+    start: datetime
+    end: datetime
+
+    def release_no(self) -> Column:
+        rolled_out = (F.col("received_at") >= self.start) & (F.col("received_at") < self.end)
+        return F.when(rolled_out, self.candidate).otherwise(self.stable).cast("bigint")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringfence.models.chat import ChatModel, ContextEcho
+from ringfence.models.chat import ChatModel
+from ringfence.models.registry import chat_model_of
 from ringfence.operators.prompts import generate_answers, with_contexts
 from ringfence.operators.requests import deny_unrestricted, parse_requests
 from ringfence.session import materialize
@@ -23,7 +26,13 @@ class Responder:
     def __init__(self, index: TextIndex, settings: Settings = Settings(), model: ChatModel | None = None):
         self.index = index
         self.settings = settings
-        self.model = model or ContextEcho(settings.system_template)
+        self.model = model or chat_model_of(settings)
+
+    @property
+    def setup(self) -> dict:
+        """All that decides an answer, apart from the request and the index's rows."""
+        used = {"index": self.index.table.name, "embedder": self.index.embedder.identity, "model": type(self.model).__name__}
+        return {**asdict(self.settings), **used}
 
     def respond(self, requests: DataFrame) -> DataFrame:
         """One row for each row of a unique ``request_id`` and its ``request_json``, valid or not.
@@ -31,7 +40,7 @@ class Responder:
         The result has the other input columns, those of ``parse_requests``, and ``hits``, ``answer``
         and ``truncated``. The model is called whenever it is evaluated, so write it once.
         """
-        return self.answer(self.admit(requests))
+        return self.answer(materialize(self.admit(requests)))
 
     def admit(self, requests: DataFrame) -> DataFrame:
         """Decode the requests and give an ``error`` to those that are invalid or denied."""
@@ -39,11 +48,10 @@ class Responder:
         return deny_unrestricted(parsed) if self.settings.require_label_filter else parsed
 
     def answer(self, admitted: DataFrame) -> DataFrame:
-        """Search and generate. Requests with an ``error`` reach neither the index nor the model."""
-        requests = materialize(admitted)
-        questions = self.index.embed(requests.where("error IS NULL"))
-        hits = self.index.retrieve(questions, self.settings.k, self.settings.query_type == "ann")
-        contexts = with_contexts(requests.drop("rules"), hits, self.settings.passage_template)
+        """Search and generate for stored requests. Those with an ``error`` reach neither the index nor the model."""
+        questions = self.index.embed(admitted.where("error IS NULL"))
+        hits = self.index.retrieve(questions, self.settings.k, self.settings.approximate)
+        contexts = with_contexts(admitted.drop("rules"), hits, self.settings.passage_template)
         return generate_answers(contexts, self.model, self.settings)
 
 

@@ -133,6 +133,10 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
             (draw.randrange(12), draw.choice([None, 0, 1]), draw.choice([None, "user", "assistant"]), _any_text(draw))
             for _ in range(40)
         ],
+        "caller_entitlements": [
+            (number, draw.choice([None, 1, 1, 3]), draw.choice(LABELS), at(draw.randrange(40)), end)
+            for number, end in enumerate([None, *map(at, range(10, 50, 4))] * 5)
+        ],
     }
 
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ringfence.functions.templates import fill
-from ringfence.plans import answering
+from ringfence.plans import answering, streams
 from ringfence.plans import requests as request_jobs
 from ringfence.plans.inputs import EXACT
 from ringfence.serving.answer_table import DENIED, add_answers
@@ -139,7 +139,7 @@ def test_approximate_answers_follow_from_nearly_exact_visible_hits(spark, tmp_pa
         number: {key: distance(question, vector) for key, label, vector in stored if labels is None or label in labels}
         for number, (question, labels) in enumerate((embed(text), labels) for text, labels in asked)
     }
-    recall = checked_recall(trace(warehouse.table(Settings.answer_table).read()).where("rank > 0"), visible)
+    recall = checked_recall(trace(warehouse.table("answers_ann").read()).where("rank > 0"), visible)
     assert recall(visible) >= 0.9
     assert recall([number for number, (_, labels) in enumerate(asked) if labels is None]) >= 0.9
     assert answers.pop() == (80, None, None)
@@ -154,10 +154,41 @@ def test_a_release_is_stored_under_its_number_and_its_trial_publishes_nothing(sp
     assert rows(answering.validate_release(spark, data_dir, warehouse.root)) == [("no_hits", False, 1, 0, 0)]
     assert [Release.load(warehouse, number) for number in (1, 2)] == [earlier, Release(EXACT)]
     assert not warehouse.table(EXACT.answer_table).exists()
+    assert earlier.store(warehouse) == 1
     with pytest.raises(LookupError):
         Release.load(warehouse, 3)
 
 
+def test_a_caller_gets_only_the_labels_held_and_a_withdrawn_grant_withdraws_stored_answers(spark, tmp_path, warehouse):
+    asked = [{}, {"departments": ["HR", "Finance"], "chunk_id": ["hr1", "fin1"]}, {"departments": "Finance"}, {}]
+    log = logged(*(request_json("leave booked", **filters) for filters in asked), "{")
+    grants = [(1, 7, "HR", at(1), None), (2, 7, "HR", at(1), at(9)), (3, 7, "Finance", at(-5), at(0))]
+
+    def run():
+        data_dir = write_tables(tmp_path / "data", chunks=CHUNKS, chat_requests=log, caller_entitlements=grants)
+        answers = answering.enforce_entitlements(spark, data_dir, warehouse.root)
+        denied = rows(warehouse.table("answers_entitled").read(DENIED), "request_id", "caller_id")
+        return [row[1:] for row in rows(answers, "request_id", "allowed_departments", "hit_ids", "error")], denied
+
+    no, broken = ([], None, "denied"), ([], None, "bad_json")
+    assert run() == ([no, (["HR"], "hr1", None), no, (["HR"], "hr2,hr1", None), broken], [(0, 7), (2, 7)])
+    grants = [(4, 7, "Finance", at(1), at(2))]
+    assert run() == ([no, (["Finance"], "fin1", None), no, no, broken], [(0, 7), (2, 7), (3, 7)])
+
+
+def test_each_release_serves_its_time_with_its_own_models(spark, tmp_path, warehouse):
+    log = logged(*[request_json("leave", chunk_id="hr2")] * 3, "{")
+    data_dir = write_tables(tmp_path / "data", chunks=CHUNKS, chat_requests=log + log)
+    candidate = replace(streams.CANDIDATE, max_tokens=2)
+    served = streams.deploy_releases(spark, data_dir, warehouse.root, candidate=candidate, start=at(1), end=at(2))
+    whole = "Passage: Leave is booked online"
+    expected = [(0, 1, whole), (1, 2, "booked online"), (2, 1, whole), (3, 1, None)]
+    assert rows(served, "request_id", "release_no", "answer") == expected
+    assert Release.load(warehouse, 2, streams.DEPLOYED_RELEASES).responder(warehouse).index.embedder.dimension == 128
+    with pytest.raises(ValueError, match="holds vectors of"):
+        Release(replace(candidate, index=EXACT.index)).responder(warehouse)
+
+
 @pytest.mark.parametrize("template", ["{other}", "{text!r}", "{text:>9}", "{}"])
 def test_templates_take_only_plain_known_placeholders(spark, template):
     with pytest.raises(ValueError):
