@@ -1,16 +1,18 @@
-"""File streams with declared schemas, and the replay of a stored log as such a stream."""
+"""File streams with declared schemas."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from ringfence.sources.chunk_csv import READ_OPTIONS, record_schema, with_file_name
+from ringfence.sources.chunk_csv import parse_files
 from ringfence.sources.datasets import SCHEMAS, read_input
 from ringfence.sources.filesystem import Folder
 
-_MIN_REPLAY_FILE_BYTES, _MAX_REPLAY_FILE_BYTES = 2**18, 2**25
+_BATCH_BYTES_PER_CORE = 2**27
 # By default Spark would ignore files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 
@@ -28,27 +30,30 @@ def file_stream(
 
 def chunk_file_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The records of chunk CSV files that land in partition folders such as ``export_no=2``."""
-    reader = _reader(spark, record_schema().add("export_no", "integer"), files_per_batch).options(**READ_OPTIONS)
-    return with_file_name(reader.csv(folder))
+    return parse_files(_reader(spark, "value string, export_no int", files_per_batch).text(folder, wholetext=True))
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, folder: str, batches: int = 3) -> DataFrame:
-    """The input log ``name`` as a stream of about ``batches`` batches, in order of ``arrived_at``.
+def log_stream(spark: SparkSession, data_dir: str, name: str, spare_folder: str, batches: int = 3) -> DataFrame:
+    """The input log ``name`` as a stream whose batches have a bounded size. What has arrived makes some ``batches``.
 
-    The rows are laid out as files in ``folder``. A later call adds files for the ids that the log has
-    gained, so a restarted stream reads just those.
+    A log that is a folder is streamed where it lies. A file stream can neither divide a single file nor
+    see it grow, so the rows of such a log that are new are first copied to files in ``spare_folder``.
     """
-    batch_bytes = Folder(spark, data_dir).size(f"{name}.parquet") // batches
-    one_per_core = min(batch_bytes // _MIN_REPLAY_FILE_BYTES, spark.sparkContext.defaultParallelism)
-    files_per_batch = max(batch_bytes // _MAX_REPLAY_FILE_BYTES, one_per_core, 1)
-    deliveries, due = Folder(spark, folder), read_input(spark, data_dir, name)
-    row_id, resumed = due.columns[0], deliveries.count("part-*") > 0
+    tables, entry = Folder(spark, data_dir), f"{name}.parquet"
+    landing = Folder(spark, spare_folder if tables.is_file(entry) else tables.child(entry))
+    if tables.is_file(entry):
+        _copy_new_rows(read_input(spark, data_dir, name), landing, batches)
+    limit = min(landing.size() // batches, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return _reader(spark, SCHEMAS[name], None).option("maxBytesPerTrigger", max(limit, 1)).parquet(landing.path)
+
+
+def _copy_new_rows(log: DataFrame, landing: Folder, n_files: int) -> None:
+    row_id, resumed = log.columns[0], landing.count("part-*") > 0
     if resumed:
-        due = due.join(spark.read.schema(SCHEMAS[name]).parquet(folder).select(row_id).distinct(), row_id, "left_anti")
-    if not (resumed and due.isEmpty()):
-        due.repartitionByRange(batches * files_per_batch, "arrived_at", row_id).write.mode("append").parquet(folder)
-        deliveries.stamp_in_name_order("part-*")
-    return file_stream(spark, folder, SCHEMAS[name], files_per_batch=files_per_batch)
+        log = log.join(log.sparkSession.read.schema(log.schema).parquet(landing.path), row_id, "left_anti")
+    n_rows = log.count()
+    if n_rows or not resumed:
+        log.write.mode("append").option("maxRecordsPerFile", math.ceil(n_rows / n_files)).parquet(landing.path)
 
 
 def _reader(spark: SparkSession, schema: StructType | str, files_per_batch: int | None) -> DataStreamReader:

@@ -14,6 +14,7 @@ from ringfence.plans.indexing import sync_index
 from ringfence.plans.inputs import EXACT, Inputs
 from ringfence.serving.responder import Responder, summarize
 from ringfence.session import STATE_CONFIG, stateful_session
+from ringfence.settings import Settings
 from ringfence.sources.datasets import SCHEMAS
 from ringfence.stores.chunk_table import QUARANTINE
 from ringfence.stores.text_index import TextIndex
@@ -89,13 +90,39 @@ def test_serving(spark, awkward_dir, warehouse, run_roughly):
     assert_as_stated(summarize(table.read(), "request_id", "received_at"), awkward_dir, "answer_stream")
 
 
-def test_serving_while_the_chunks_change(spark, awkward_dir, warehouse, run_roughly):
-    table, responder = warehouse.table("answers"), Responder(Inputs(spark, awkward_dir).index(warehouse), EXACT)
+@pytest.mark.parametrize("settings", [EXACT, Settings(query_type="ann")], ids=["exact", "ann"])
+def test_serving_while_the_chunks_change(spark, awkward_dir, warehouse, run_roughly, settings):
+    table = warehouse.table("answers")
+    responder = Responder(Inputs(spark, awkward_dir).index(warehouse, settings), settings)
     logs = "chat_requests", "chunk_changes"
     run_roughly(table, lambda *streams: answering.serve_as_of_request_time(table, responder, *streams), *logs)
     assert_as_stated(summarize(table.read(), "request_id", "index_version"), awkward_dir, "answer_stream_live_index")
 
 
+def test_a_late_change_searches_again_only_the_requests_that_it_could_reach(spark, warehouse, landing, spy):
+    chunks = frame(spark, [("p", "leave", "a", "HR"), ("q", "budget", "b", "Finance")], "chunks")
+    responder = Responder(TextIndex.create(warehouse.table("index"), chunks, spy.embedder()), EXACT)
+    labels, table = ["Finance", "HR", "Legal"], warehouse.table("answers")
+    requests = [(n, at(5), None, request_json(f"for {x}", departments=x), at(5)) for n, x in enumerate(labels)]
+    for arrivals in [(requests, []), ([], [(1, "p", "leave", "a", "Legal", "update_postimage", 1, at(1), at(9))])]:
+        spy.take_calls()
+        logs = dict(zip(["chat_requests", "chunk_changes"], arrivals))
+        for name, log in logs.items():
+            landing.deliver(name, arrow_table(log, name))
+        answering.serve_as_of_request_time(table, responder, *map(landing.stream, logs)).awaitTermination()
+    assert spy.take_calls() == ["for HR", "for Legal"]
+    answers = summarize(table.read(), "request_id", "index_version")
+    assert rows(answers, "request_id", "index_version", "hit_ids") == [(0, 1, "b"), (1, 1, ""), (2, 1, "a")]
+
+
+def test_a_log_that_is_a_folder_is_streamed_where_it_lies_in_several_batches(spark, tmp_path, warehouse, landing):
+    for number in range(3):
+        landing.deliver("batch_questions.parquet", arrow_table([(number, "q", "HR")], "batch_questions"))
+    batches, stream = [], Inputs(spark, str(tmp_path)).stream("batch_questions", warehouse)
+    runner.start(stream, warehouse.table("seen"), "questions", lambda batch: batches.append(batch.count())).awaitTermination()
+    assert batches == [1, 1, 1] and not Path(warehouse.files("batch_questions")).exists()
+
+
 def test_counting_traffic(awkward_dir, warehouse, run_roughly, configure):
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     table = warehouse.table("traffic")
