@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringfence.functions.access import fixed_filter
-from ringfence.functions.text import tokens
 from ringfence.models.embedders import Embedder, HashedWords
+from ringfence.models.registry import embedder_of
 from ringfence.operators import audits, changes, chunking
-from ringfence.plans.inputs import EXACT, FAILED_EXTRACTIONS, VECTOR_DIMENSION, Inputs
+from ringfence.operators.joins import lookup
+from ringfence.plans.inputs import EXACT, FAILED_EXTRACTIONS, VECTOR_DIMENSION, Inputs, indexed_table, synced_index
 from ringfence.session import materialize
 from ringfence.settings import CHUNK_COLUMNS, Settings
 from ringfence.sources.warehouse import Warehouse
@@ -23,16 +25,16 @@ from ringfence.streaming.indexing import follow_changes
 ONE_LABEL = "HR"
 SEVERAL_LABELS = ("Finance", "IT/Ops", "007", "*", "Finance")
 NEW_LABELS = {"Facilities": None, "hr": "HR", "HR ": "HR"}
+# Each collection has names of its own, since an index follows one source.
+DOCUMENTS = replace(EXACT, chunk_table="document_chunks", index="document_chunk_index")
+FOLDER = replace(EXACT, chunk_table="folder_chunks", index="folder_index")
 
 
 def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = HashedWords()) -> DataFrame:
     """The vector and token count of each distinct chunk text."""
     texts = Inputs(spark, data_dir).table("chunks").select("chunked_text").dropna().distinct()
-    return texts.select(
-        F.md5("chunked_text").alias("text_hash"),
-        F.size(tokens("chunked_text")).cast("bigint").alias("n_tokens"),
-        embedder.embed("chunked_text").alias("embedding"),
-    )
+    embedded = texts.select(F.md5("chunked_text").alias("text_hash"), embedder.count_and_embed("chunked_text").alias("both"))
+    return embedded.select("text_hash", "both.*")
 
 
 def create_index(
@@ -47,6 +49,28 @@ def create_index(
     return index.chunks().select(*CHUNK_COLUMNS, "embedding")
 
 
+def folder_to_index(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: str | None = None,
+    settings: Settings = FOLDER,
+    folder: str | None = None,
+) -> DataFrame:
+    """Load a ``folder`` of CSV files, index it, and show what SQL users find under the two names.
+
+    Without a folder it takes the newer archived export. The names are views that follow every later commit.
+    """
+    store = Warehouse(spark, warehouse)
+    chunks = indexed_table(store, settings)
+    chunks.load_csv(folder or Inputs(spark, data_dir).export(2))
+    for table in (chunks.table, synced_index(store, settings, chunks).table):
+        table.expose()
+    rows = spark.table(settings.chunk_table).groupBy(settings.roles.columns).agg(F.count("*").alias("n_copies"))
+    vectors = spark.table(settings.index).select(F.col("chunk_id").alias(settings.roles.primary_key), "embedding")
+    found = lookup(rows, vectors, settings.roles.primary_key, "left")
+    return found.select(*rows.columns, F.col("embedding").isNotNull().alias("indexed"), "embedding")
+
+
 def sync_index(
     spark: SparkSession,
     data_dir: str,
@@ -64,9 +88,9 @@ def sync_index(
 def describe_index(
     spark: SparkSession, data_dir: str, warehouse: str | None = None, settings: Settings = EXACT
 ) -> DataFrame:
-    """The state of the stored index before and after it takes in the change feed."""
+    """The state of an index before and after it takes in the change feed. The serving index stays as it is."""
     inputs = Inputs(spark, data_dir)
-    index = inputs.index(Warehouse(spark, warehouse), settings)
+    index = inputs.trial_index(Warehouse(spark, warehouse), settings)
     created = index.describe().select(F.lit("created").alias("stage"), "*")
     index.apply_changes(inputs.table("chunk_changes"))
     return created.unionByName(index.describe().select(F.lit("synced").alias("stage"), "*"))
@@ -103,17 +127,16 @@ def index_documents(
     spark: SparkSession,
     data_dir: str,
     warehouse: str | None = None,
-    settings: Settings = EXACT,
+    settings: Settings = DOCUMENTS,
     embedder: Embedder | None = None,
 ) -> DataFrame:
     """Make raw documents searchable. Those without text are listed in the table ``failed_extractions``."""
     store = Warehouse(spark, warehouse)
+    chunks = indexed_table(store, settings)
     current = materialize(chunking.current_revisions(Inputs(spark, data_dir).table("source_docs")))
     store.table(FAILED_EXTRACTIONS).replace(chunking.failed_extractions(current))
-    chunks = ChunkTable(store.table(settings.chunk_table))
     chunks.replace(chunking.document_chunks(current).drop("revision_id"))
-    index = TextIndex.create(store.table(settings.index), chunks, embedder)
-    index.sync(chunks)
+    index = synced_index(store, settings, chunks, embedder)
     return index.chunks().select("chunk_id", "path", "chunk_no", "departments", "chunked_text", "embedding")
 
 
@@ -122,7 +145,7 @@ def restore_chunk_table(
 ) -> DataFrame:
     """Roll the current table and its index back to ``version``, and say what that did to each chunk."""
     inputs = Inputs(spark, data_dir)
-    chunks, index = _table_and_index(Warehouse(spark, warehouse), settings, inputs.current_chunks())
+    chunks, index = _table_and_index(inputs, Warehouse(spark, warehouse), settings, after_feed=True)
     before = chunks.version
     chunks.restore(materialize(changes.chunks_at(inputs.sound_chunks(), inputs.table("chunk_changes"), version)))
     index.sync(chunks)
@@ -142,7 +165,7 @@ def revoke_and_relabel(
     new_labels: Mapping[str, str | None] = NEW_LABELS,
 ) -> DataFrame:
     """Mend misspelt labels, withdraw the chunks of those mapped to None, and count the index before and after."""
-    chunks, index = _table_and_index(Warehouse(spark, warehouse), settings, Inputs(spark, data_dir).sound_chunks())
+    chunks, index = _table_and_index(Inputs(spark, data_dir), Warehouse(spark, warehouse), settings)
     before = index.chunks().selectExpr("departments", "false AS after")
     chunks.relabel(new_labels)
     index.sync(chunks)
@@ -174,8 +197,22 @@ def index_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.drift(inputs.table("chunk_vectors"), inputs.current_chunks(), VECTOR_DIMENSION)
 
 
-def _table_and_index(store: Warehouse, settings: Settings, first_content: DataFrame) -> tuple[ChunkTable, TextIndex]:
-    chunks = ChunkTable(store.table(settings.chunk_table))
-    if not chunks.table.exists():
-        chunks.replace(first_content.select(*CHUNK_COLUMNS))
-    return chunks, TextIndex.create(store.table(settings.index), chunks)
+def _table_and_index(
+    inputs: Inputs, store: Warehouse, settings: Settings, after_feed: bool = False
+) -> tuple[ChunkTable, TextIndex]:
+    """The index and the stored table that it follows, so that a change of that table is sure to reach it.
+
+    An index that has followed the outside feed is handed over to a new table of its own rows. From
+    then on it refuses that feed, which could otherwise undo a revocation.
+    """
+    chunks = ChunkTable(store.table(settings.chunk_table), settings.roles)
+    if not store.table(settings.index).exists():
+        if not chunks.table.exists():
+            chunks.replace((inputs.current_chunks() if after_feed else inputs.sound_chunks()).select(*CHUNK_COLUMNS))
+        return chunks, synced_index(store, settings, chunks)
+    index = TextIndex(store.table(settings.index), embedder_of(settings))
+    if index.followed_table is None:
+        if after_feed:
+            index.apply_changes(inputs.table("chunk_changes"))
+        index.hand_over(store.table(f"{settings.index}_source") if chunks.table.exists() else chunks.table)
+    return ChunkTable(store.table(index.followed_table), index.roles), index

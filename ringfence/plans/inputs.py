@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.access import rules_from_lists
 from ringfence.functions.vectors import is_usable
 from ringfence.models.embedders import Embedder
+from ringfence.models.registry import embedder_of
 from ringfence.operators.changes import current_chunks
 from ringfence.operators.joins import computed_once
 from ringfence.operators.keys import sound_chunks
@@ -19,8 +20,10 @@ from ringfence.settings import Roles, Settings
 from ringfence.sources.archive import unpack
 from ringfence.sources.datasets import read_input
 from ringfence.sources.warehouse import Warehouse
+from ringfence.stores.chunk_table import ChunkTable
 from ringfence.stores.text_index import TextIndex
-from ringfence.streaming.sources import replay
+from ringfence.stores.vector_index import require_source
+from ringfence.streaming.sources import log_stream
 
 EXACT = Settings(query_type="exact")
 FAILED_EXTRACTIONS = "failed_extractions"
@@ -37,8 +40,8 @@ class Inputs:
         return read_input(self.spark, self.data_dir, name, spread)
 
     def stream(self, name: str, store: Warehouse) -> DataFrame:
-        """A log, replayed in order of arrival."""
-        return replay(self.spark, self.data_dir, name, store.files(name))
+        """A log as a stream of several batches."""
+        return log_stream(self.spark, self.data_dir, name, store.files(name))
 
     def export(self, export_no: int) -> str:
         """Unpack one export of the archived CSV files, and return its folder."""
@@ -55,13 +58,18 @@ class Inputs:
         """The index of ``chunks``, created unless the warehouse has it, and opened by name."""
         if settings.roles != Roles():
             raise ValueError("The input tables have the standard column names, so their roles cannot be changed")
-        approximate = settings.query_type == "ann"
-        TextIndex.create(store.table(settings.index), self.table("chunks"), embedder, approximate=approximate)
-        index = TextIndex(store.table(settings.index), embedder)
-        if approximate:
+        embedder = embedder or embedder_of(settings)
+        index = TextIndex.create(store.table(settings.index), self.table("chunks"), embedder, approximate=settings.approximate)
+        if settings.approximate:
             index.add_cells()
         return index
 
+    def trial_index(self, store: Warehouse, settings: Settings) -> TextIndex:
+        """A passing index of ``chunks`` that a report may change. It takes the vectors that the serving one has."""
+        table, serving = Warehouse(self.spark).table(settings.index), store.table(settings.index)
+        options = {"approximate": settings.approximate, "donor": serving}
+        return TextIndex.build(table, self.table("chunks"), embedder_of(settings), **options)
+
     def raw_requests(self) -> DataFrame:
         return self.table("chat_requests").drop("arrived_at")
 
@@ -82,3 +90,19 @@ class Inputs:
         rules = rules_from_lists(path="allowed_paths", departments="allowed_departments")
         usable = self.table("vector_queries", spread=True).where(is_usable("embedding", VECTOR_DIMENSION))
         return computed_once(usable, ["query_id", "embedding"], rules=rules)
+
+
+def indexed_table(store: Warehouse, settings: Settings) -> ChunkTable:
+    """The chunk table to write. It is refused before any write if the index could not follow it."""
+    require_source(store.table(settings.index), settings.chunk_table)
+    return ChunkTable(store.table(settings.chunk_table), settings.roles)
+
+
+def synced_index(store: Warehouse, settings: Settings, chunks: ChunkTable, embedder: Embedder | None = None) -> TextIndex:
+    """The index of a chunk table, created or brought up to date."""
+    embedder = embedder or embedder_of(settings)
+    index = TextIndex.create(store.table(settings.index), chunks, embedder, approximate=settings.approximate)
+    index.sync(chunks)
+    if settings.approximate:
+        index.add_cells()
+    return index

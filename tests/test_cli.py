@@ -6,6 +6,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from ringfence.cli import jobs, main
+from ringfence.models.hosted import HostedChatModel
+from ringfence.models.offline import offline_embedder
+from tests.compare import rows
+from tests.tables import CSV_HEADER, at, request_json, write_tables
+
+# A user's own models, which settings name by their place.
+OWN_EMBEDDER = offline_embedder(32)
+OWN_CHAT_MODEL = HostedChatModel(lambda: lambda messages, **_: messages[1]["content"].upper())
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -22,6 +30,30 @@ def test_a_job_runs_with_a_settings_file_and_keeps_its_tables(awkward_dir, tmp_p
     assert warehouse.table("handbook").exists()
 
 
+def test_a_folder_of_csv_files_becomes_answers_and_live_catalog_names(spark, tmp_path, warehouse):
+    folder, settings = tmp_path / "export", tmp_path / "settings.yaml"
+    folder.mkdir()
+    settings.write_text("query_type: exact\nchunk_table: handbook.chunks\nindex: handbook.search\n")
+    data_dir = write_tables(tmp_path / "data", batch_questions=[(1, "leave", "HR")])
+    shared = [data_dir, f"--settings={settings}", f"--warehouse={warehouse.root}", f"--set=folder={folder}"]
+    (folder / "all.csv").write_text(CSV_HEADER + "p;old leave;a;HR\np;gone;b;HR\np;budget;c;IT\n")
+    main(["run", "folder_to_index", *shared])
+    (folder / "all.csv").write_text(CSV_HEADER + "p;new leave;a;HR\np;budget;c;IT\n")
+    main(["run", "files_to_answers", *shared, f"--output={tmp_path / 'out'}"])
+    assert pq.read_table(tmp_path / "out")["answer"].to_pylist() == ["Passage: new leave"]
+    for name in ("handbook.chunks", "handbook.search"):
+        assert rows(spark.newSession().sql(f"SELECT chunked_text FROM {name}")) == [("budget",), ("new leave",)]
+
+
+def test_a_settings_file_selects_both_models_for_a_stream(spark, tmp_path, warehouse):
+    settings, log = tmp_path / "settings.yaml", [(1, at(0), None, request_json("leave?"), at(0))]
+    settings.write_text(f"query_type: exact\nembedder: {__name__}:OWN_EMBEDDER\nchat_model: {__name__}:OWN_CHAT_MODEL\n")
+    data_dir = write_tables(tmp_path / "data", chunks=[("p", "leave", "a", "HR")], chat_requests=log)
+    main(["run", "answer_stream", data_dir, f"--settings={settings}", f"--warehouse={warehouse.root}"])
+    assert rows(warehouse.table("answers_streamed").read(), "hits.chunk_id", "answer") == [(["a"], "LEAVE?")]
+    assert warehouse.table("chunk_index").properties["model"] == OWN_EMBEDDER.identity
+
+
 def test_a_text_argument_stays_text(spark, awkward_dir, tmp_path):
     main(["run", "filter_equals", awkward_dir, "--set", "label=007", "--output", str(tmp_path / "out")])
     assert set(pq.read_table(tmp_path / "out")["departments"].to_pylist()) == {"007"}
