@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -11,6 +12,7 @@ from ringfence.plans import sql
 from tests.compare import assert_same, run_sql
 
 JOBS = jobs()
+TABLES = ["sample_dir"] * ("TEST_DATA_DIR" in os.environ) + ["awkward_dir", "empty_dir"]
 
 
 @pytest.fixture(scope="module")
@@ -21,14 +23,17 @@ def results(request, spark):
 
     def run(job: str, tables: str):
         expected = run_sql(folders[tables], sql.statement(job)) if job in sql.names() else None
-        return JOBS[job](spark, folders[tables]).toArrow(), expected
+        result = JOBS[job](spark, folders[tables])
+        actual = result.toArrow()
+        assert tables != "empty_dir" or result.count() == len(actual)
+        return actual, expected
 
     pool = ThreadPoolExecutor(6)
     yield {(case["job"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("job", sql.names())
 def test_job_gives_the_rows_of_its_sql(results, job, tables):
     assert_same(*results[job, tables].result())
