@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ringfence.functions.access import RULE_COLUMNS, passes
 from ringfence.functions.text import digest
-from ringfence.functions.times import utc_date
+from ringfence.functions.times import utc_date, utc_hour
 from ringfence.functions.vectors import is_usable
 from ringfence.operators.changes import END, chunk_timeline, deciding_changes
 from ringfence.operators.joins import lookup
@@ -67,7 +67,7 @@ def violations_at_request_time(
                     ELSE 'filter_ignored' END AS cause"""
     explained = checked_hits(hits, initial).selectExpr("request_id", "rank", "chunk_id", "rules", "received_at", cause)
     return (
-        _in_force(explained, "received_at", _timeline(initial, feed), "left")
+        _in_force(materialize(explained), "received_at", _timeline(initial, feed), "left")
         .withColumn("existed", F.col("valid_from").isNotNull())
         .where(~(F.col("existed") & passes()))
         .select("request_id", "rank", "chunk_id", "existed", "departments", "cause")
@@ -172,6 +172,9 @@ def _timeline(initial: DataFrame, feed: DataFrame) -> DataFrame:
 
 
 def _in_force(rows: DataFrame, time: str, timeline: DataFrame, how: str) -> DataFrame:
-    """Join each row to the image that its ``chunk_id`` had at ``time``."""
+    """Join each row to the image that its ``chunk_id`` had at ``time``. A row meets only the images of its own hour."""
+    hourly = rows.withColumn("_hour", F.unix_micros(utc_hour(time)))
+    in_hour = F.expr(f"valid_from < _hour + {3600 * 10**6} AND _hour < valid_to")
+    images = lookup(hourly.select("chunk_id", "_hour").distinct(), timeline, "chunk_id", where=in_hour)
     at_time = F.expr(f"valid_from <= unix_micros({time}) AND unix_micros({time}) < valid_to")
-    return lookup(rows, timeline, "chunk_id", how, at_time)
+    return lookup(hourly, images, ["chunk_id", "_hour"], how, at_time).drop("_hour")

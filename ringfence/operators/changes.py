@@ -188,18 +188,17 @@ def with_version_at(rows: DataFrame, time: str, commits: DataFrame) -> DataFrame
 
     They are 0 and ``BEGINNING`` before the first commit. Rows are joined by hour to a calendar that
     holds the state at the start of each hour and the commits within it. The one unpartitioned
-    window runs over that calendar, not over rows.
+    window sees two numbers per hour.
     """
-    moments = commits.groupBy("committed_at").agg(F.max("commit_version").alias("version"))
-    by_hour = (
-        moments.withColumn("micros", F.unix_micros("committed_at"))
-        .groupBy(utc_hour("committed_at").alias("_hour"))
-        .agg(F.collect_list(F.struct("micros", "version")).alias("_within"))
-    )
-    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
-    at_start = (F.max(F.array_max(f"_within.{name}")).over(earlier_hours).alias(name) for name in ("micros", "version"))
+    versions = commits.groupBy("committed_at").agg(F.max("commit_version").alias("version"))
+    moments = versions.select(utc_hour("committed_at").alias("_hour"), F.unix_micros("committed_at"), "version")
+    by_hour, names = moments.toDF("_hour", "micros", "version").groupBy("_hour"), ("micros", "version")
     hours = rows.select(utc_hour(time).alias("_hour")).distinct()
-    calendar = by_hour.join(hours, "_hour", "full").withColumn("_at_start", F.struct(*at_start))
+    peaks = by_hour.agg(*(F.max(name).alias(name) for name in names)).join(hours, "_hour", "full")
+    earlier_hours = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    at_start = F.struct(*(F.max(name).over(earlier_hours).alias(name) for name in names))
+    within = by_hour.agg(F.collect_list(F.struct(*names)).alias("_within"))
+    calendar = peaks.select("_hour", at_start.alias("_at_start")).join(within, "_hour", "left")
 
     def latest(name: str, default: int) -> str:
         so_far = f"filter(_within, moment -> moment.micros <= unix_micros({time}))"
