@@ -6,6 +6,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import yaml
@@ -18,27 +19,29 @@ from ringfence.settings import Settings
 _JOB_MODULES = (loading, indexing, requests, search, answering, audits, quality, learning, streams)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The ready-made jobs by name."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation == "DataFrame"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
+    offered = jobs(modules)
+    parser = _parser(list(offered))
     given = parser.parse_args(arguments)
     if given.command == "list":
-        for name, job in jobs().items():
+        for name, job in offered.items():
             print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
         return
 
-    job = jobs()[given.job]
+    job = offered[given.job]
     types = {name: parameter.annotation for name, parameter in list(inspect.signature(job).parameters.items())[2:]}
     options = _job_options(given, types)
     unknown = set(options) - set(types)
@@ -51,12 +54,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(names: Sequence[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringfence", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=jobs(), metavar="job")
+    run.add_argument("job", choices=names, metavar="job")
     run.add_argument("data_dir", help="the folder of input tables")
     run.add_argument("--warehouse", help="the folder in which tables and indexes are kept between runs")
     run.add_argument("--settings", help="a YAML or JSON file of names, column roles, models, k and templates")
@@ -72,7 +75,7 @@ def _job_options(given: argparse.Namespace, types: dict[str, str]) -> dict[str,
 
 
 def _parsed(text: str, annotation: str | None) -> Any:
-    """Text is taken as it is, so that a label such as 007 stays one. Settings come from a file, and the rest is YAML."""
+    """Text is taken as it is, so that a label such as 007 stays one. Settings name a file, and the rest is YAML."""
     if annotation == "Settings":
         return Settings.from_dict(yaml.safe_load(Path(text).read_text(encoding="utf-8")))
     return text if annotation in ("str", "str | None") else yaml.safe_load(text)

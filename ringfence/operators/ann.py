@@ -111,7 +111,8 @@ def _scopes(cells: Cells, k: int, tiles: TileShape) -> DataFrame:
     A shelf holds half a shard on average, which leaves room for uneven cells.
     """
     routes = F.array(offered_route("departments"), F.lit(OPEN_ROUTE))
-    sizes = cells.sizes.withColumn("scope", F.explode(routes)).groupBy("scope", "cell").agg(F.sum("n_chunks").alias("n"))
+    scoped = cells.sizes.withColumn("scope", F.explode(routes))
+    sizes = scoped.groupBy("scope", "cell").agg(F.sum("n_chunks").alias("n"))
     return sizes.groupBy("scope").agg(
         F.collect_list(F.struct("cell", "n")).alias("occupied"),
         F.expr(f"greatest({k}, {cells.probe_depth}D * pow(sum(n), 0.75)) AS budget"),

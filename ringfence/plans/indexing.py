@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
@@ -33,7 +34,7 @@ FOLDER = replace(EXACT, chunk_table="folder_chunks", index="folder_index")
 def embed_text(spark: SparkSession, data_dir: str, embedder: Embedder = HashedWords()) -> DataFrame:
     """The vector and token count of each distinct chunk text."""
     texts = Inputs(spark, data_dir).table("chunks").select("chunked_text").dropna().distinct()
-    embedded = texts.select(F.md5("chunked_text").alias("text_hash"), embedder.count_and_embed("chunked_text").alias("both"))
+    embedded = texts.withColumns({"text_hash": F.md5("chunked_text"), "both": embedder.count_and_embed("chunked_text")})
     return embedded.select("text_hash", "both.*")
 
 
@@ -59,7 +60,11 @@ def folder_to_index(
     """Load a ``folder`` of CSV files, index it, and show what SQL users find under the two names.
 
     Without a folder it takes the newer archived export. The names are views that follow every later commit.
+    Without a warehouse the tables pass with the session, so their names get a suffix and take nobody else's place.
     """
+    if not warehouse:
+        suffix = uuid.uuid4().hex
+        settings = replace(settings, chunk_table=f"{settings.chunk_table}_{suffix}", index=f"{settings.index}_{suffix}")
     store = Warehouse(spark, warehouse)
     chunks = indexed_table(store, settings)
     chunks.load_csv(folder or Inputs(spark, data_dir).export(2))

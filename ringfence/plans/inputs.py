@@ -59,7 +59,8 @@ class Inputs:
         if settings.roles != Roles():
             raise ValueError("The input tables have the standard column names, so their roles cannot be changed")
         embedder = embedder or embedder_of(settings)
-        index = TextIndex.create(store.table(settings.index), self.table("chunks"), embedder, approximate=settings.approximate)
+        table = store.table(settings.index)
+        index = TextIndex.create(table, self.table("chunks"), embedder, approximate=settings.approximate)
         if settings.approximate:
             index.add_cells()
         return index
@@ -98,7 +99,9 @@ def indexed_table(store: Warehouse, settings: Settings) -> ChunkTable:
     return ChunkTable(store.table(settings.chunk_table), settings.roles)
 
 
-def synced_index(store: Warehouse, settings: Settings, chunks: ChunkTable, embedder: Embedder | None = None) -> TextIndex:
+def synced_index(
+    store: Warehouse, settings: Settings, chunks: ChunkTable, embedder: Embedder | None = None
+) -> TextIndex:
     """The index of a chunk table, created or brought up to date."""
     embedder = embedder or embedder_of(settings)
     index = TextIndex.create(store.table(settings.index), chunks, embedder, approximate=settings.approximate)

@@ -83,7 +83,7 @@ class Release:
 
 @dataclass(frozen=True)
 class Rollout:
-    """The release ``candidate`` serves the requests received from ``start`` to before ``end``, and ``stable`` all others."""
+    """Release ``candidate`` serves the requests received from ``start`` to before ``end``, and ``stable`` the rest."""
 
     stable: int
     candidate: int

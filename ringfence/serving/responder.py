@@ -31,8 +31,8 @@ class Responder:
     @property
     def setup(self) -> dict:
         """All that decides an answer, apart from the request and the index's rows."""
-        used = {"index": self.index.table.name, "embedder": self.index.embedder.identity, "model": type(self.model).__name__}
-        return {**asdict(self.settings), **used}
+        models = {"embedder": self.index.embedder.identity, "model": type(self.model).__name__}
+        return {**asdict(self.settings), **models, "index": self.index.table.name}
 
     def respond(self, requests: DataFrame) -> DataFrame:
         """One row for each row of a unique ``request_id`` and its ``request_json``, valid or not.

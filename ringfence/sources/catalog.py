@@ -58,7 +58,8 @@ def define_view(
     rows = " UNION ALL ".join([f"SELECT {typed}, 0L AS {order}, true AS {removed}", *scans])
     if key:
         latest = f"SELECT {', '.join(key)}, max({order}) AS latest FROM ({rows}) WHERE {order} > 0 GROUP BY ALL"
-        rows = f"SELECT * FROM ({rows}) LEFT JOIN ({latest}) USING ({', '.join(key)}) WHERE ({order} < latest) IS NOT TRUE"
+        dated = f"({rows}) LEFT JOIN ({latest}) USING ({', '.join(key)})"
+        rows = f"SELECT * FROM {dated} WHERE ({order} < latest) IS NOT TRUE"
     if "." in name:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM ({rows}) WHERE {removed} IS NOT TRUE")

@@ -36,7 +36,9 @@ SCHEMAS = {
     "relevance_votes": "vote_id bigint, request_id bigint, chunk_id string, relevant boolean, voted_at timestamp",
     "batch_questions": "question_id bigint, question string, department string",
     "probe_questions": "probe_id bigint, question string, own_department string, other_department string",
-    "caller_entitlements": "grant_id bigint, caller_id bigint, departments string, valid_from timestamp, valid_to timestamp",
+    "caller_entitlements": (
+        "grant_id bigint, caller_id bigint, departments string, valid_from timestamp, valid_to timestamp"
+    ),
     "source_files": "file_id bigint, path string, departments string, content binary",
     "pilot_answers": "request_id bigint, answer string, hit_ids array<string>",
     "conversations": "conv_id bigint, turn bigint, role string, text string",

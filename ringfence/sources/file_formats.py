@@ -14,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
-DAMAGE = (ValueError, LookupError, TypeError, EOFError, RuntimeError, zlib.error, zipfile.BadZipFile, ElementTree.ParseError)
+DAMAGE = (ValueError, LookupError, TypeError, EOFError, RuntimeError, SyntaxError, zlib.error, zipfile.BadZipFile)
 
 # The namespaces of Office Open XML.
 _DRAWING = "{http://schemas.openxmlformats.org/drawingml/2006/main}"
@@ -23,7 +23,8 @@ _LINKS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 
 _OBJECT = re.compile(rb"(?<!\d)(\d+) \d+ obj\b(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj", re.DOTALL)
 _LITERAL = rb"\((?:[^\\()]|\\.|\((?:[^\\()]|\\.)*+\))*+\)"
-_TOKEN = re.compile(rb"(" + _LITERAL + rb"|<[\s\da-fA-F]*>)|([-+]?[\d.]+)|([A-Za-z'\"*]+)|/[^\s/<(\[]*|%[^\r\n]*", re.DOTALL)
+# A string, a number or an operator. Names and comments match too, but fill no group.
+_TOKEN = re.compile(rb"(?s)(" + _LITERAL + rb"|<[\s\da-fA-F]*>)|([-+]?[\d.]+)|([A-Za-z'\"*]+)|/[^\s/<(\[]*|%[^\r\n]*")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
@@ -52,7 +53,8 @@ def pdf_lines(content: bytes) -> Iterator[str]:
         return [objects[number] for entry in entries[-1:] for number in re.findall(rb"(\d+) \d+ R", entry)]
 
     def pages(node: bytes) -> Iterator[bytes]:
-        yield b"\n".join(zlib.decompress(data) if b"/Filter" in body else data for body, data in linked(node, b"Contents"))
+        streams = linked(node, b"Contents")
+        yield b"\n".join(zlib.decompress(data) if b"/Filter" in body else data for body, data in streams)
         for kid, _ in linked(node, b"Kids"):
             yield from pages(kid)
 

@@ -228,7 +228,7 @@ class Table:
 
     def _write(self, rows: DataFrame, buckets: catalog.Buckets | None = None) -> str:
         name, marks = f"data/{uuid.uuid4().hex}", {REMOVED: "false", _COMMIT: "0L"}
-        rows = rows.selectExpr("*", *(f"{value} AS {mark}" for mark, value in marks.items() if mark not in rows.columns))
+        rows = rows.withColumns({mark: F.expr(value) for mark, value in marks.items() if mark not in rows.columns})
         if buckets:
             buckets.write(rows, self.folder.child(name))
         else:

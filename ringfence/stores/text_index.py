@@ -238,7 +238,9 @@ def embed_unless_kept(decisions: DataFrame, embedder: Embedder) -> DataFrame:
     return decisions.withColumn("embedding", F.coalesce("kept", fresh)).drop("kept")
 
 
-def _embedded(table: Table, rows: DataFrame, embedder: Embedder, steps: int, known: DataFrame | None = None) -> DataFrame:
+def _embedded(
+    table: Table, rows: DataFrame, embedder: Embedder, steps: int, known: DataFrame | None = None
+) -> DataFrame:
     """``rows`` with their ``embedding``, in buckets. With several ``steps`` or ``known`` vectors, those are staged."""
     if steps == 1 and known is None:
         return in_buckets(rows).withColumn("embedding", embedder.embed("chunked_text"))

@@ -118,7 +118,7 @@ class VectorIndex:
             self._apply(deciding_changes(feed, self.source_columns), version)
 
     def _apply(self, decisions: DataFrame, version: int) -> None:
-        """Keys are looked up without their vectors. Vectors that stay valid are then read where they are known to lie."""
+        """Keys are looked up without their vectors. Those that stay valid are then read where they are known to lie."""
         with scratch_scope(self.table.spark), self.table.transaction():
             rows = self.table.read(with_removed=True)
             remembered = F.struct(*(name for name in _REMEMBERED if name in rows.columns)).alias("stored")
@@ -168,7 +168,7 @@ def in_buckets(rows: DataFrame) -> DataFrame:
 
 
 def store_rows(table: Table, dealt: DataFrame) -> DataFrame:
-    """Replace an index's rows. Buckets spare lookups by key a shuffle, and the order lets scans skip cells or labels."""
+    """Replace an index's rows. Buckets spare lookups by key a shuffle, and sorting lets scans skip cells or labels."""
     return table.replace(dealt, buckets=_buckets(dealt))
 
 

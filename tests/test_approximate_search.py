@@ -88,15 +88,17 @@ def test_hundreds_of_labels_are_all_probed_alike_whatever_else_is_in_the_batch(s
     stored = [(str(number), None, f"team {number % 300}", point) for number, point in enumerate(points)]
     asked = [(number, [f"team {number}"], None, points[number - 1]) for number in range(300)]
     chunks = materialize(with_cells(frame(spark, stored, "chunk_vectors"), CENTRES))
-    queries = frame(spark, asked, "vector_queries").withColumn("rules", rules_from_lists(departments="allowed_departments"))
+    rules = rules_from_lists(departments="allowed_departments")
+    queries = frame(spark, asked, "vector_queries").withColumn("rules", rules)
 
     def hits(some):
         cells = ann.Cells(CENTRES, ann.count_cells(chunks), probe_depth=0)
-        return rows(ann.approximate_nearest(some, chunks, Ranking(1), VECTOR_RULE_COLUMNS, cells), "query_id", "chunk_id")
+        found = ann.approximate_nearest(some, chunks, Ranking(1), VECTOR_RULE_COLUMNS, cells)
+        return rows(found, "query_id", "chunk_id")
 
     cell_of, visible = gaps(points, CENTRES).argmin(axis=1), visible_vectors(asked, stored)
     best_of_nearest_cell = [
-        (number, min(visible[number], key=lambda key: (gaps([point], CENTRES)[0, cell_of[int(key)]], visible[number][key])))
+        (number, min((gaps([point], CENTRES)[0, cell_of[int(key)]], d, key) for key, d in visible[number].items())[-1])
         for number, _, _, point in asked
     ]
     assert hits(queries) == best_of_nearest_cell

@@ -27,7 +27,8 @@ def test_an_export_reads_back_unchanged_and_replaces_the_one_before(spark, tmp_p
     assert rows(chunk_csv.read_chunks(spark, folder)) == [("older", None, None, None)]
     chunk_csv.export_chunks(frame(spark, chunks, "chunks").repartition(3), folder)
     assert_same(chunk_csv.read_chunks(spark, folder), arrow_table(chunks, "chunks"))
-    plain = spark.read.csv(folder, sep=";", escape='"', header=True, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    reader = spark.read.options(sep=";", escape='"', header=True, multiLine=True, lineSep="\n")
+    plain = reader.csv(folder, recursiveFileLookup=True)
     assert len(plain.collect()) == chunk_csv.read_chunks(spark, folder).count() == len(chunks)
 
 

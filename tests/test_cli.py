@@ -47,7 +47,8 @@ def test_a_folder_of_csv_files_becomes_answers_and_live_catalog_names(spark, tmp
 
 def test_a_settings_file_selects_both_models_for_a_stream(spark, tmp_path, warehouse):
     settings, log = tmp_path / "settings.yaml", [(1, at(0), None, request_json("leave?"), at(0))]
-    settings.write_text(f"query_type: exact\nembedder: {__name__}:OWN_EMBEDDER\nchat_model: {__name__}:OWN_CHAT_MODEL\n")
+    models = f"embedder: {__name__}:OWN_EMBEDDER\nchat_model: {__name__}:OWN_CHAT_MODEL\n"
+    settings.write_text(f"query_type: exact\n{models}")
     data_dir = write_tables(tmp_path / "data", chunks=[("p", "leave", "a", "HR")], chat_requests=log)
     main(["run", "answer_stream", data_dir, f"--settings={settings}", f"--warehouse={warehouse.root}"])
     assert rows(warehouse.table("answers_streamed").read(), "hits.chunk_id", "answer") == [(["a"], "LEAVE?")]

@@ -29,7 +29,8 @@ def deck(*slides) -> bytes:
         parts.writestr("ppt/presentation.xml", f"<presentation {spaces}>{shown}</presentation>")
         parts.writestr("ppt/_rels/presentation.xml.rels", f"<Relationships>{links}</Relationships>")
         for name, text in [*((f"slides/slide{n}", text) for n, text in sorted(slides)), ("notesSlides/note1", "Note")]:
-            parts.writestr(f"ppt/{name}.xml", f'<p xmlns="{office}/drawingml/2006/main"><t>{text[:2]}</t><t>{text[2:]}</t></p>')
+            runs = f"<t>{text[:2]}</t><t>{text[2:]}</t>"
+            parts.writestr(f"ppt/{name}.xml", f'<p xmlns="{office}/drawingml/2006/main">{runs}</p>')
     return content.getvalue()
 
 
@@ -56,13 +57,14 @@ def test_each_file_gives_its_lines_or_its_problem_whatever_its_name(spark, tmp_p
         (pdf(b"", b"BT ( ) Tj ET"), "pdf", None, "no_text"),
         (deck((10, "Shown\tfirst "), (2, "Second")), "deck", "Shown first\nSecond", None),
         (deck((1, "Cut"))[:-30], "deck", None, "damaged"),
-        (b"<div>Menu</div><ARTICLE><p>In<b>line</b><!-- x -->d&nbsp;&#32; &lt;b&gt;</ARTICLE>x", "html", "Inlined\xa0 <b>", None),
+        (b"<p>Menu<ARTICLE>In<b>line</b><!-- x -->d&nbsp;&#32; &lt;b&gt;</ARTICLE>x", "html", "Inlined\xa0 <b>", None),
         (b"\x89PNG", None, None, "unsupported"),
         (b"", None, None, "empty"),
         (None, None, None, "empty"),
     ]
     data_dir = write_tables(tmp_path, source_files=[(n, "same.pdf", None, case[0]) for n, case in enumerate(cases)])
-    assert rows(loading.extract_file_text(spark, data_dir)) == [(n, "same.pdf", None, *c[1:]) for n, c in enumerate(cases)]
+    extracted = rows(loading.extract_file_text(spark, data_dir))
+    assert extracted == [(number, "same.pdf", None, *case[1:]) for number, case in enumerate(cases)]
 
 
 def test_pages_slides_and_texts_become_labelled_chunks(spark, tmp_path, warehouse):

@@ -60,7 +60,8 @@ def test_a_table_is_not_written_if_its_index_follows_another_source(run, warehou
 
 def test_reports_neither_change_the_serving_index_nor_depend_on_it(run, warehouse):
     def reports():
-        return rows(run(indexing.describe_index), "stage", "synced_version"), rows(run(search.sync_impact), "request_id")
+        stages = rows(run(indexing.describe_index), "stage", "synced_version")
+        return stages, rows(run(search.sync_impact), "request_id")
 
     run(indexing.create_index)
     expected = [("created", 0), ("synced", 4)], [(1,), (2,)]

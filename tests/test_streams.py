@@ -119,7 +119,8 @@ def test_a_log_that_is_a_folder_is_streamed_where_it_lies_in_several_batches(spa
     for number in range(3):
         landing.deliver("batch_questions.parquet", arrow_table([(number, "q", "HR")], "batch_questions"))
     batches, stream = [], Inputs(spark, str(tmp_path)).stream("batch_questions", warehouse)
-    runner.start(stream, warehouse.table("seen"), "questions", lambda batch: batches.append(batch.count())).awaitTermination()
+    query = runner.start(stream, warehouse.table("seen"), "questions", lambda batch: batches.append(batch.count()))
+    query.awaitTermination()
     assert batches == [1, 1, 1] and not Path(warehouse.files("batch_questions")).exists()
 
 

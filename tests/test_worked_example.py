@@ -47,14 +47,18 @@ TABLES = {
     ],
     "probe_questions": [(1, "leave", "HR", "Finance"), (2, "pay pay", "Legal", "*")],
     "caller_entitlements": [(1, 7, "HR", at(0), at(30)), (2, 7, "Finance", at(1), None), (3, 8, "IT", at(0), None)],
-    "conversations": [(1, 0, "user", "hi"), (1, 1, "assistant", "yes?"), (1, None, "user", "z"), (2, None, "user", "x")],
+    "conversations": [(1, 0, "user", "hi"), (1, 1, "assistant", "yes?"), (1, None, "user", "z"), (2, None, None, "x")],
     "source_docs": [
         (1, "one", "HR", "old", False, at(0), at(9)),
         (2, "one", "HR", "same", False, at(1), at(1)),
         (3, "two", None, "same", False, at(0), at(0)),
         (4, "gone", "HR", None, True, at(0), at(0)),
     ],
-    "chunk_vectors": [("a", "people", "HR", [1.0] * 64), ("b", "people", "Finance", [0.0] * 64), ("c", "x", "Finance", [])],
+    "chunk_vectors": [
+        ("a", "people", "HR", [1.0] * 64),
+        ("b", "people", "Finance", [0.0] * 64),
+        ("c", "x", "Finance", []),
+    ],
     "vector_queries": [(1, ["HR"], None, [0.0] * 64), (2, None, None, [0.25] * 64), (3, [], None, [0.0] * 64)],
 }
 EXPECTED = {
@@ -150,10 +154,19 @@ EXPECTED = {
         (3, 2, "notes", 1, 2, "d"),
     ],
     "evaluate_retrieval": [(1, 2, 1, 0.5, 0.2, 1 / 3)],
-    "document_usage": [("deals", 1, 0, 0, 0, 0, None), ("notes", 1, 0, 0, 0, 0, None), ("people", 2, 5, 2, 2, 2, at(30))],
+    "document_usage": [
+        ("deals", 1, 0, 0, 0, 0, None),
+        ("notes", 1, 0, 0, 0, 0, None),
+        ("people", 2, 5, 2, 2, 2, at(30)),
+    ],
     "context_overlap": [(at(0).date(), 2, 76, 7, 52), (at(30).date(), 1, 17, 0, 17)],
     "answer_grounding": [(1, 9, 1, 1 / 9)],
-    "request_traffic_stream": [(at(1), "single", 1), (at(2), "open", 1), (at(3), "invalid", 1), (at(30), "multiple", 1)],
+    "request_traffic_stream": [
+        (at(1), "single", 1),
+        (at(2), "open", 1),
+        (at(3), "invalid", 1),
+        (at(30), "multiple", 1),
+    ],
 }
 
 
