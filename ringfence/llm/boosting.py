@@ -96,7 +96,8 @@ def _grow(rows: DataFrame, features: Sequence[str], depth: int, rate: float) ->
         )
         spread = placed.where("leaf IS NOT NULL").selectExpr("*", "explode(bins) AS (feature, edge)")
         histograms = [defaultdict(list) for _ in frontier]
-        for leaf, feature, *sums in sorted(spread.groupBy("leaf", "feature", "edge").sum("slope", "curvature").collect()):
+        summed = spread.groupBy("leaf", "feature", "edge").sum("slope", "curvature")
+        for leaf, feature, *sums in sorted(summed.collect()):
             histograms[leaf][feature].append(sums)
         frontier = [child for leaf, sums in zip(frontier, histograms) for child in _split(leaf, sums, rate)]
         if not frontier:
@@ -105,7 +106,7 @@ def _grow(rows: DataFrame, features: Sequence[str], depth: int, rate: float) ->
 
 
 def _split(leaf: Node, histogram: dict[str, list], rate: float) -> list[Node]:
-    """Split a leaf where that gains most, given each feature's sorted (edge, slope, curvature). Returns its children."""
+    """Split a leaf where that gains most and return its children. A feature's bins are (edge, slope, curvature)."""
     best = _LEAST_GAIN
     for feature, bins in histogram.items():
         _, all_slope, all_curvature = map(sum, zip(*bins))

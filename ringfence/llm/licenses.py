@@ -148,5 +148,6 @@ class _Scanner:
         for match in sorted(matches, key=lambda match: (match.start, match.number)):
             notice, similarity = self.notices[match.number], 1 - match.edits / len(self.phrases[match.number])
             first, last = spaces.searchsorted([match.start, match.stop]) - 1
-            described.append((notice.label, notice.phrase, match.edits, similarity, first, spans[first][0], spans[last][1]))
+            start, stop = spans[first][0], spans[last][1]
+            described.append((notice.label, notice.phrase, match.edits, similarity, first, start, stop))
         return described

@@ -97,7 +97,8 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[Level], budget: int | None,
     shares = _divide(tiers.pop().withColumn("available", F.lit(float(budget))))
     for tier in reversed(tiers):
         shares = _divide(tier.join(shares.toDF("parent", "available"), "parent"))
-    return leaves.join(shares, "path").selectExpr("path", "tokens", "bigint(round(share)) AS budget").where("budget > 0")
+    budgets = shares.selectExpr("path", "bigint(round(share)) AS budget")
+    return leaves.join(budgets.where("budget > 0"), "path")
 
 
 def _divide(children: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def _draw(seed: int, epoch: str) -> Column:
 
 
 def _cuts(sizes: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
-    """Per leaf, its ``last_epoch``, the last draw read in it (``cut``), and the ``rest`` of tokens for its ``n_rows``."""
+    """Per leaf, its ``last_epoch``, the last draw read in it (``cut``), and the ``rest`` left for its ``n_rows``."""
     cuts = materialize(
         budgets.selectExpr("path", "int((budget - 1) DIV tokens) AS last_epoch", "(budget - 1) % tokens + 1 AS rest")
     )

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ringfence.llm.partitioning import Router, balanced_parts, fit_router
@@ -30,7 +30,7 @@ _LEAST_SAMPLE_PER_PART = 32
 
 @dataclass(frozen=True)
 class PartitionIndex:
-    """All usable ``rows`` with their ``part``, the ``sizes`` of the parts, and the ``recall`` measured at ``n_probes``."""
+    """All usable ``rows`` with their ``part``, the parts' ``sizes``, and the ``recall`` measured at ``n_probes``."""
 
     rows: DataFrame
     router: Router
@@ -143,19 +143,20 @@ def _likeliest_parts(router: Router, at_least: int, sizes: np.ndarray | None = N
         routes = []
         for first in range(0, len(vectors), TILE_QUERIES):
             orders = np.argsort(-router.logits(_matrix(vectors.slice(first, TILE_QUERIES))), axis=1, kind="stable")
-            enough = (sizes[orders].cumsum(axis=1) < min_rows).sum(axis=1) + 1 if min_rows else np.ones(len(orders), int)
-            routes += [order[:depth].astype(np.int32) for order, depth in zip(orders, np.maximum(enough, at_least))]
+            n_short = (sizes[orders].cumsum(axis=1) < min_rows).sum(axis=1) if min_rows else np.zeros(len(orders), int)
+            routes += [order[: max(short + 1, at_least)].astype(np.int32) for order, short in zip(orders, n_short)]
         return pa.array(routes, pa.list_(pa.int32()))
 
     return likeliest_parts("embedding")
 
 
 def _nearest(queries: DataFrame, n_queries: Sequence[int], rows: DataFrame, n_rows: Sequence[int], k: int) -> DataFrame:
-    """Rank the ``rows`` of each ``part`` for its ``queries``. A part is cut into lanes of queries and shards of rows."""
+    """Rank each ``part``'s ``rows`` for its ``queries``, cut into lanes of queries and shards of rows."""
 
-    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
         placed = side.withColumn(own, F.pmod(F.hash("vec_id"), cuts[own]))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), cuts[other] - 1))).groupBy("part", "lane", "shard")
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), cuts[other] - 1)))
+        return copied.groupBy("part", "lane", "shard")
 
     def pieces(counts: Sequence[int], most: int) -> Column:
         return F.expr(f"array({', '.join(str(max(1, math.ceil(count / most))) for count in counts)})[part]")

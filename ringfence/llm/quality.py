@@ -85,7 +85,8 @@ def train(
     none of which takes over a sixteenth of that. Other labels, null ids and contradicted labels are
     ignored, and repeated rows count once. Without any label, every text scores 0.5.
     """
-    agreed = labels.where("label IN (0, 1)").groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    is_binary = F.col("label").isin(0, 1)
+    agreed = labels.where(is_binary).groupBy("doc_id").agg(F.avg("label").alias("label")).where(is_binary)
     draw = F.xxhash64(F.lit(seed), "doc_id")
     chosen = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(draw).limit(max_rows)
     texts = docs.select("doc_id", utf8().alias("data")).join(F.broadcast(chosen), "doc_id")

@@ -100,7 +100,11 @@ def _rerank(tied: DataFrame) -> DataFrame:
     ordered = pairs.groupBy(pair).count().where("count > 1").orderBy(pair)
     ranks = materialize(ordered.select(*pair, F.monotonically_increasing_id().alias("new_rank")))
     return lookup(pairs, ranks.hint("shuffle_hash"), pair).selectExpr(
-        *KEY, "start", "new_rank AS rank", "if(next_step > 0, step + next_step, 0) AS step", "step + next_length AS length"
+        *KEY,
+        "start",
+        "new_rank AS rank",
+        "if(next_step > 0, step + next_step, 0) AS step",
+        "step + next_length AS length",
     )
 
 

@@ -146,7 +146,8 @@ def _proposals(entities: DataFrame, key: str, draw: int) -> DataFrame:
         "phone": F.concat((_below(8, "seed", -1) + 2).cast("string"), F.substr(digits, F.lit(2))),
         "national_id": digits,
     }
-    return seeded.select(*_ENTITY, F.coalesce(*(F.when(kind == k, new) for k, new in by_kind.items())).alias("surrogate"))
+    surrogate = F.coalesce(*(F.when(kind == name, drawn) for name, drawn in by_kind.items()))
+    return seeded.select(*_ENTITY, surrogate.alias("surrogate"))
 
 
 def _hmac(key: str, message: Column) -> Column:

@@ -35,7 +35,7 @@ _LEXICAL = {
                             0D, (bits, share) -> bits - share * log2(share))""",
 }
 # The host's last label and the path's file extension. Each is described by how it fared among the labelled URLs.
-_SUFFIXES = {"host_suffix": r"regexp_extract(host, '\\.([^.]*)$')", "path_suffix": r"regexp_extract(path, '\\.([^./]*)$')"}
+_SUFFIXES = {f"{part}_suffix": f"regexp_extract({part}, '[.]([^./]*)$')" for part in ("host", "path")}
 FEATURES = (*_LEXICAL, *(f"{suffix}_{figure}" for suffix in _SUFFIXES for figure in ("count", "rate")))
 # A suffix's block rate starts from so many URLs of the average rate.
 _PRIOR_URLS = 20
@@ -105,7 +105,8 @@ def _lexical_features(urls: DataFrame, keep: Sequence[str]) -> DataFrame:
     url = F.coalesce("url", F.lit(""))
     path, query = (F.regexp_extract(url, _PARTS, group) for group in (2, 3))
     parsed = computed_once(urls, keep, url=url, host=_host(url), path=path, query=query)
-    return parsed.selectExpr(*keep, "host", "path", *(f"{sql} AS {name}" for name, sql in (_LEXICAL | _SUFFIXES).items()))
+    features = (f"{sql} AS {name}" for name, sql in (_LEXICAL | _SUFFIXES).items())
+    return parsed.selectExpr(*keep, "host", "path", *features)
 
 
 def _with_statistics(features: DataFrame, statistics: Mapping[str, DataFrame], block_rate: float) -> DataFrame:

@@ -33,7 +33,7 @@ def test_every_occurrence_of_every_window_is_found_among_few_distinct_words(spar
 
     def expected(doc_id, text):
         words = (text or "").split()
-        found = [(n, at, len(run)) for n, run in windows for at, span in enumerate(runs(words, len(run))) if span == run]
+        found = [(n, at, len(w)) for n, w in windows for at, span in enumerate(runs(words, len(w))) if span == w]
         hit = {at + offset for _, at, size in found for offset in range(size)}
         return doc_id, len(words), len(hit), sorted({n for n, _, _ in found})
 
@@ -62,7 +62,8 @@ def test_the_filters_lose_no_span_that_contains_enough_of_a_window(spark, contai
 def test_the_job_ignores_punctuation_and_ascii_case_and_sorts_ids_as_strings(spark, tmp_path):
     item = prose(1, 12).replace("é", "e")
     texts = [f"{prose(2, 30_000)} ({item.upper().replace(' ', ',_')})", item.rsplit(" ", 3)[0], "CAFÉ noir", None]
-    data_dir = write_corpus(tmp_path, documents=as_documents(texts), benchmark=[(9, item), (10, item), (3, "café noir")])
+    items = [(9, item), (10, item), (3, "café noir")]
+    data_dir = write_corpus(tmp_path, documents=as_documents(texts), benchmark=items)
     both, none = (hashlib.sha256(ids).hexdigest() for ids in (b"10,9", b""))
     assert rows(jobs.benchmark_overlap(spark, data_dir)) == [
         (0, 30_012, 12, 2, both, True),

@@ -50,7 +50,8 @@ def test_the_job_counts_exact_places_and_adds_the_labels_of_inexact_ones(spark,
         "",
         None,
     ]
-    assert rows(jobs.license_scan(spark, write_corpus(tmp_path, documents=as_documents(texts))).drop("notices_json")) == [
+    scanned = jobs.license_scan(spark, write_corpus(tmp_path, documents=as_documents(texts)))
+    assert rows(scanned.drop("notices_json")) == [
         (0, 7, 3, 0, 5, "apache,mit", "apache,mit", 1),
         (1, 6, 0, None, None, "", "gpl", 1 - 2 / 22),
         (2, 6, 0, None, None, "", "", 0),

@@ -45,7 +45,8 @@ def test_all_parts_in_small_tiles_give_brute_force_although_a_third_are_copies(s
     vectors[::3] = vectors[0]
     given = list(enumerate(vectors.tolist()))
     table = with_clashes(frame(spark, [*given, *given[:50], (None, [9.0] * 16)], SCHEMAS["embeddings"]))
-    assert rows(neighbours.build_index(table).search(table.where("vec_id % 20 = 0"), n_probes=99)) == [*brute_force(vectors)]
+    found = neighbours.build_index(table).search(table.where("vec_id % 20 = 0"), n_probes=99)
+    assert rows(found) == list(brute_force(vectors))
 
 
 def test_with_few_candidates_a_query_gets_them_all(spark, tmp_path):

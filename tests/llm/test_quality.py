@@ -45,7 +45,8 @@ def test_a_score_is_the_softmax_of_the_mean_vector_of_the_whole_text(spark):
     model = quality.fit([text.encode() for text in texts], truth)
     docs = list(enumerate([*texts[:9], texts[4] + texts[0] * 3000]))
     for (_, text), (_, score) in zip(docs, rows(corpus(spark, docs).select("doc_id", model.score())), strict=True):
-        odds = np.exp(model.embeddings[model.subwords(text.encode())].mean(axis=0, dtype=float) @ model.output + model.bias)
+        mean = model.embeddings[model.subwords(text.encode())].mean(axis=0, dtype=float)
+        odds = np.exp(mean @ model.output + model.bias)
         assert score == pytest.approx(odds[1] / odds.sum(), abs=1e-4)
     assert rows(quality.keep_good(corpus(spark, docs), model), "doc_id") == [(number,) for number in range(3, 9)]
 

@@ -45,7 +45,8 @@ def spliced(size):
 @pytest.mark.parametrize(("size", "group_rows"), [(200, 1024), (33, 3), (9, 8)])
 def test_exactly_the_repeated_bytes_go(spark, size, group_rows):
     docs = list(enumerate(spliced(size)))
-    docs += [(900, prose("twice", 80))] * 2 + [(doc_id, prose(n, 80)) for n, doc_id in enumerate([None, None, 901, 901])]
+    docs += [(900, prose("twice", 80))] * 2
+    docs += [(doc_id, prose(number, 80)) for number, doc_id in enumerate([None, None, 901, 901])]
     found = remove_repeats(corpus(spark, docs), size, group_rows)
     expected = [(*doc, *result) for doc, result in zip(docs, brute_force([text for _, text in docs], size))]
     assert sorted(rows(found, "doc_id", "text", "spans", "kept"), key=repr) == sorted(expected, key=repr)

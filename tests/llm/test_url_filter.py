@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pytest
 
 from ringfence.llm import boosting, jobs, url_filter
 from tests.compare import rows
