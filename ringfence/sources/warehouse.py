@@ -59,6 +59,7 @@ class Table:
         self.folder = Folder(spark, path)
         self._published = (0, json.dumps({"number": 0, "sections": {}, "properties": {}}))
         self._thread = threading.local()
+        self._bucketed: dict[str, DataFrame] = {}
 
     def exists(self, section: str = ROWS) -> bool:
         return section in self._state()["sections"]
@@ -223,7 +224,9 @@ class Table:
     def _scan(self, layout: dict[str, Any], names: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(layout["schema"]).add(REMOVED, "boolean").add(_COMMIT, "long")
         if names == [layout["base"]] and _buckets(layout):
-            return _buckets(layout).read(self.spark, self.folder.child(layout["base"]), schema)
+            if names[0] not in self._bucketed:
+                self._bucketed[names[0]] = _buckets(layout).read(self.spark, self.folder.child(names[0]), schema)
+            return self._bucketed[names[0]]
         return self.spark.read.schema(schema).parquet(*map(self.folder.child, names))
 
     def _write(self, rows: DataFrame, buckets: catalog.Buckets | None = None) -> str:
