@@ -1,12 +1,12 @@
 """Remove long repeated byte strings, found by prefix doubling over a sparse suffix array.
 
-A row for every byte would multiply the corpus some hundred times in each round. So only *anchored* suffixes are
+A row for every byte would multiply the corpus some hundred times in each pass. So only *anchored* suffixes are
 ranked. Each window of ``min_bytes`` bytes is anchored where its half-length substring with the least fingerprint, its
 *seed*, starts. Equal windows thus have equal seeds, and about one position in ``min_bytes / 4`` is an anchor.
 
 1. Anchored suffixes are ranked by their seeds.
 2. Spark pairs each rank with the rank of the suffix one step further on and ranks the pairs, which doubles the step
-   (Manber and Myers, 1993). A suffix drops out once it is unique (Dementiev et al., 2008), and rounds end when every
+   (Manber and Myers, 1993). A suffix drops out once it is unique (Dementiev et al., 2008), and passes end when every
    tie is ``min_bytes`` long. Those ties are repeats.
 3. A repeat may reach a little beyond its outermost anchors. The few windows with a shared seed that the ties leave
    uncovered are compared one by one, which makes the result exact to the byte.
@@ -92,7 +92,7 @@ def _doubled(seeds: DataFrame, min_bytes: int) -> DataFrame:
 
 
 def _rerank(tied: DataFrame) -> DataFrame:
-    """One round: sort the pairs of ranks that occur more than once, and number them in that order."""
+    """One pass: sort the pairs of ranks that occur more than once, and number them in that order."""
     place, pair = [*KEY, "next"], ["rank", "step", "next_rank"]
     ahead = tied.selectExpr(*KEY, "start AS next", *(f"{name} AS next_{name}" for name in ("rank", "step", "length")))
     behind = tied.where("step > 0").withColumn("next", F.expr("start + step")).drop("length")
