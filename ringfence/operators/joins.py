@@ -43,10 +43,14 @@ def narrowed(stored: DataFrame, wanted: DataFrame, column: str, max_values: int
     No wanted row is lost. With more than ``max_values`` distinct values, there is no predicate.
     """
     values = [value for (value,) in wanted.select(column).distinct().limit(max_values + 1).collect()]
-    if len(values) > max_values:
-        return stored
-    listed = F.col(column).isin([value for value in values if value is not None])
-    return stored.where(listed | F.col(column).isNull() if None in values else listed)
+    return stored if len(values) > max_values else stored.where(is_among(column, values))
+
+
+def is_among(column: str, values: Sequence[str | int | None]) -> Column:
+    """As ``isin``, but null matches null, and the list reaches the JVM in one call. Hex spares texts any escaping."""
+    literals = [f"string(X'{v.encode().hex()}')" if isinstance(v, str) else str(v) for v in values if v is not None]
+    listed = F.expr(f"`{column}` IN ({', '.join(literals)})" if literals else "false")
+    return listed | F.col(column).isNull() if None in values else listed
 
 
 def with_keys_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -23,16 +23,21 @@ def require_string_columns(frame: DataFrame, names: Sequence[str]) -> None:
         raise ValueError(f"These columns must be strings: {unfit}")
 
 
-def sound_chunks(chunks: DataFrame) -> DataFrame:
+def repeated_keys(chunks: DataFrame) -> DataFrame:
+    """The keys that several rows have, found from the key column alone and stored."""
+    return materialize(chunks.groupBy("chunk_id").count().where("chunk_id IS NOT NULL AND count > 1").drop("count"))
+
+
+def sound_chunks(chunks: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """One row per sound chunk, with its ``text_digest`` added.
 
-    Repeated keys are found from the key column and stored first. As long as they are few, no other
-    row is shuffled. Such a key is undisputed if its smallest and its greatest row are equal. Both
-    combine before the shuffle, so a key with a billion rows costs one row per task.
+    As long as the ``repeated`` keys are few, no other row is shuffled. Such a key is undisputed if its
+    smallest and its greatest row are equal. Both combine before the shuffle, so a key with a billion
+    rows costs one row per task.
     """
     others = [name for name in chunks.columns if name not in ("chunk_id", "chunked_text")]
     keyed = chunks.where("chunk_id IS NOT NULL").withColumn("text_digest", digest("chunked_text"))
-    repeated = materialize(keyed.groupBy("chunk_id").count().where("count > 1").drop("count"))
+    repeated = repeated_keys(chunks) if repeated is None else repeated
     undisputed = (
         lookup(keyed, repeated, "chunk_id", "left_semi")
         .select("chunk_id", "chunked_text", F.struct("text_digest", *others).alias("row"))
@@ -44,14 +49,12 @@ def sound_chunks(chunks: DataFrame) -> DataFrame:
     return lookup(keyed.where("chunked_text IS NOT NULL"), repeated, "chunk_id", "left_anti").unionByName(undisputed)
 
 
-def refused_chunks(chunks: DataFrame, sound: DataFrame) -> DataFrame:
-    """The rows of ``chunks`` whose key is not among the ``sound`` ones, each with a ``reason``.
-
-    Their keys are found and stored first. As long as they are few, no text is shuffled.
-    """
-    unsound = chunks.select("chunk_id").distinct().join(sound.select("chunk_id"), "chunk_id", "left_anti")
-    keys = materialize(unsound.toDF("refused_key"))
-    return chunks.join(keys, F.expr("chunk_id <=> refused_key"), "left_semi").withColumn(
+def refused_chunks(chunks: DataFrame, repeated: DataFrame, sound: DataFrame) -> DataFrame:
+    """The rows of ``chunks`` that are not ``sound``, each with a ``reason``."""
+    disputed = repeated.join(sound, "chunk_id", "left_anti")
+    contested = lookup(chunks.where("chunked_text IS NOT NULL"), repeated, "chunk_id", "left_semi")
+    incomplete = chunks.where("chunk_id IS NULL OR chunked_text IS NULL")
+    return incomplete.union(lookup(contested, disputed, "chunk_id", "left_semi")).withColumn(
         "reason",
         F.expr(
             """CASE WHEN chunk_id IS NULL THEN 'null_key'

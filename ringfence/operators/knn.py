@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ringfence.functions.access import OPEN_ROUTE, asked_routes, is_enforceable, offered_route
+from ringfence.operators.joins import is_among
 from ringfence.operators.scoring import BlockScorer, Ranking
 from ringfence.operators.tiles import TileShape, in_blocks, map_tiles
 from ringfence.session import no_rows
@@ -111,7 +112,7 @@ def _pruned(chunks: DataFrame, queries: pa.Table, columns: list[str], max_values
         values = queries[name].combine_chunks().flatten().unique()
         if len(values) > max_values:
             return chunks
-        wanted, queries = wanted | F.col(name).isin(values.to_pylist()), queries.filter(queries[name].is_null())
+        wanted, queries = wanted | is_among(name, values.to_pylist()), queries.filter(queries[name].is_null())
     return chunks if len(queries) else chunks.where(wanted)
 
 

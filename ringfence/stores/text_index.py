@@ -14,7 +14,7 @@ from ringfence.functions.vectors import is_zero
 from ringfence.models.embedders import Embedder, HashedWords
 from ringfence.operators.changes import deciding_commits
 from ringfence.operators.joins import lookup, narrowed, with_keys_of
-from ringfence.operators.keys import refused_chunks, require_string_columns, sound_chunks
+from ringfence.operators.keys import refused_chunks, repeated_keys, require_string_columns, sound_chunks
 from ringfence.operators.questions import Questions
 from ringfence.session import materialize
 from ringfence.settings import CHUNK_COLUMNS, Roles, Settings
@@ -93,10 +93,11 @@ class TextIndex(VectorIndex):
             raise ValueError(f"Further source columns may not be called {sorted(_OWN_COLUMNS | set(CHUNK_COLUMNS))}")
 
         known = donor.read() if donor and donor.properties.get("model") == embedder.identity else None
-        rows = _embedded(table, never_changed(sound_chunks(chunks)), embedder, embedder.build_steps, known)
+        repeated = repeated_keys(chunks)
+        rows = _embedded(table, never_changed(sound_chunks(chunks, repeated)), embedder, embedder.build_steps, known)
         with table.transaction():
             _store(table, rows, embedder, approximate)
-            table.replace(refused_chunks(chunks, table.read()), REFUSED)
+            table.replace(refused_chunks(chunks, repeated, table.read()), REFUSED)
             table.set_properties(
                 roles=asdict(roles),
                 source_columns=chunks.columns,
