@@ -6,7 +6,7 @@ labels 0 and 1. The model is fitted on a bounded sample and applied to every who
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +22,7 @@ THRESHOLD = 0.3
 _MULTIPLIER = np.uint32(2654435761)
 # A word brings some twenty n-grams into the bag, among which a single mark would be lost.
 _MARKS_PER_REPEAT = 8
+_WEIGHTS = ("embeddings", "output", "bias")
 
 
 @dataclass(frozen=True)
@@ -92,8 +93,18 @@ def train(
     texts = docs.select("doc_id", utf8().alias("data")).join(F.broadcast(chosen), "doc_id")
     usable = texts.where(F.length("data") <= max_bytes // 16).distinct().orderBy(draw, "data").limit(max_rows)
     so_far = F.sum(F.length("data")).over(Window.orderBy(draw, "data"))
-    sample = usable.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).collect()
-    return fit([bytes(row.data) for row in sample], [int(row.label) for row in sample], seed=seed, **options)
+    sample = usable.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes)
+
+    def fit_sample(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples = [row for batch in batches for row in batch.to_pylist()]
+        model = fit([row["data"] for row in examples], [int(row["label"]) for row in examples], seed=seed, **options)
+        yield pa.record_batch({name: [getattr(model, name).ravel()] for name in _WEIGHTS})
+
+    # The sample's n-grams take far more memory than the model, so it is fitted in the task that holds it.
+    fitted = sample.coalesce(1).mapInArrow(fit_sample, ", ".join(f"{name} array<float>" for name in _WEIGHTS))
+    embeddings, output, bias = (column[0].values.to_numpy() for column in fitted.toArrow().columns)
+    subwords = options.get("subwords", Subwords())
+    return QualityModel(subwords, embeddings.reshape(subwords.n_rows, -1), output.reshape(-1, 2), bias)
 
 
 def fit(
