@@ -1,7 +1,7 @@
 """Group near-duplicate documents by MinHash with tensored banding (Andoni and Indyk, 2006; Christiani, 2019).
 
 A document gets a few short *half keys* of some minhashes each, and every pair of half keys is the key of one table.
-With the defaults, 48 minhashes make 120 tables of six, for which plain banding would compute 720.
+With the defaults, 66 minhashes make 231 tables of six, for which plain banding would compute 1,386.
 
 Documents that share a bucket are candidates, and each link is confirmed on the full shingle sets. Buckets are never
 expanded into all pairs: equal sets are merged first, then each member is compared with its bucket's first member, and
@@ -14,7 +14,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import lru_cache
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from ringfence.llm.hashing import combine, run_hashes, word_hashes
 from ringfence.llm.rows import KEY, key_columns, utf8, without
 from ringfence.operators.graphs import connected_components
 from ringfence.operators.joins import lookup
-from ringfence.session import materialize, materialize_step
+from ringfence.session import materialize, materialize_step, task_count
 
 _PARITY_WORDS = 16
 _SHINGLES_PER_BLOCK = 2048
@@ -36,7 +35,7 @@ _SHINGLES_PER_BLOCK = 2048
 class Banding:
     """``half_keys`` collections of ``minhashes`` each. Larger corpora want more of both, to keep chance pairs rare."""
 
-    half_keys: int = 16
+    half_keys: int = 22
     minhashes: int = 3
     seed: int = 0
 
@@ -45,10 +44,6 @@ class Banding:
         equal = similarity**self.minhashes
         return 1 - (1 - equal) ** self.half_keys - self.half_keys * equal * (1 - equal) ** (self.half_keys - 1)
 
-    def table_keys(self, halves: str) -> Column:
-        pairs = combinations(range(self.half_keys), 2)
-        return F.expr(f"array({', '.join(f'xxhash64({halves}[{i}], {halves}[{j}])' for i, j in pairs)})")
-
 
 def near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
@@ -67,7 +62,7 @@ def near_duplicates(
     texts = docs.select(*key_columns(), F.col("doc_id").cast("bigint"), utf8().alias("data"))
     sketched = texts.withColumn("sketch", _sketch(F.col("data"), shingle_words, banding))
     sketches = materialize(sketched.select(*KEY, "doc_id", "sketch.*"))
-    components = materialize_step(docs.sparkSession, lambda: _components(texts, sketches, similarity, banding))
+    components = materialize_step(docs.sparkSession, lambda: _components(texts, sketches, similarity))
     return lookup(sketches, components, "doc_id", "left").selectExpr(
         *KEY,
         "doc_id",
@@ -116,38 +111,55 @@ class _Similarity:
         return both.where(linked("data", "other_data")).select("doc_id", "other")
 
 
-def _components(texts: DataFrame, sketches: DataFrame, similarity: _Similarity, banding: Banding) -> DataFrame:
+def _components(texts: DataFrame, sketches: DataFrame, similarity: _Similarity) -> DataFrame:
     """The least id, ``component``, that is connected to each linked ``doc_id``."""
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").drop(*KEY)
     firsts = usable.groupBy("set_hash").agg(F.min("doc_id").alias("other"))
     ranked = materialize(lookup(usable, firsts, "set_hash").drop("set_hash").distinct())
     copies, sets = ranked.where("doc_id != other"), ranked.where("doc_id = other").drop("other")
 
-    members = materialize(_bucket_members(sets, banding))
+    members = materialize_step(sets.sparkSession, lambda: _bucket_members(sets))
     candidates = materialize(members.select("doc_id").distinct()).hint("shuffle_hash")
     texts = materialize(texts.select("doc_id", "data").join(candidates, "doc_id", "left_semi"))
     outlines = sets.select("doc_id", "n_shingles", "parity")
 
     with_first = members.where("doc_id != other").select("doc_id", "other").distinct()
     outlined = lookup(lookup(with_first, outlines, "doc_id"), _as_other(outlines), "other", where=similarity.possible())
-    groups = connected_components(similarity.confirmed(outlined.select("doc_id", "other"), texts)).toDF("doc_id", "group")
+    links = similarity.confirmed(outlined.select("doc_id", "other"), texts)
+    groups = connected_components(links).toDF("doc_id", "group")
     bridges = similarity.confirmed(materialize(_pairs_across_groups(members, groups, outlines, similarity)), texts)
 
     joined = connected_components(copies.select("doc_id", "other").union(groups).union(bridges)).toDF("doc_id", "group")
     return lookup(joined, joined.groupBy("group").agg(F.min("doc_id").alias("component")), "group").drop("group")
 
 
-def _bucket_members(sets: DataFrame, banding: Banding) -> DataFrame:
-    """``bucket`` and ``doc_id`` for the buckets of several sets, with the least id in the bucket as ``other``."""
-    entries = sets.select("doc_id", F.explode(banding.table_keys("halves")).alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("other"), F.count("*").alias("n_members"))
-    shared = materialize(ends.where("n_members > 1").drop("n_members"))
-    return lookup(entries, shared.hint("shuffle_hash"), "bucket")
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """``bucket`` and ``doc_id`` for the buckets of several sets, with the least id in the bucket as ``other``.
+
+    A half key that no other set has cannot be part of a shared table key, so only the others are paired.
+    """
+    halves = sets.select("doc_id", F.hash("halves").alias("variant"), F.explode("halves").alias("half"))
+    in_order = F.sort_array(F.collect_set("half"))
+    usable = _shared(halves, "half").groupBy("doc_id", "variant").agg(in_order.alias("halves"))
+    # Each row is about to turn into many, which adaptive execution cannot foresee.
+    spread = materialize(usable.where("size(halves) > 1")).repartition(task_count(sets.sparkSession))
+    pairs = spread.selectExpr("*", "posexplode(halves) AS (place, first)").selectExpr(
+        "doc_id", "first", "explode(slice(halves, place + 2, size(halves))) AS second"
+    )
+    return _shared(pairs.select("doc_id", F.xxhash64("first", "second").alias("bucket")), "bucket")
 
 
-def _pairs_across_groups(members: DataFrame, groups: DataFrame, outlines: DataFrame, similarity: _Similarity) -> DataFrame:
+def _shared(entries: DataFrame, key: str) -> DataFrame:
+    """The entries whose ``key`` is not unique, each with the least ``doc_id`` of that key as ``other``."""
+    counted = entries.groupBy(key).agg(F.min("doc_id").alias("other"), F.count("*").alias("n_entries"))
+    return lookup(entries, materialize(counted.where("n_entries > 1").drop("n_entries")).hint("shuffle_hash"), key)
+
+
+def _pairs_across_groups(
+    members: DataFrame, groups: DataFrame, outlines: DataFrame, similarity: _Similarity
+) -> DataFrame:
     """The possible links between bucket mates of different groups. One end lies outside the bucket's largest group."""
-    grouped = lookup(members, groups, "doc_id", "left").selectExpr("bucket", "doc_id", "coalesce(group, doc_id) AS group")
+    grouped = lookup(members.drop("other"), groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     sizes = grouped.groupBy("bucket", "group").count()
     largest = sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups"))
     divided = materialize(lookup(grouped, largest.where("n_groups > 1").drop("n_groups"), "bucket"))

@@ -58,4 +58,4 @@ def test_one_document_of_each_group_stays_with_all_its_rows_and_columns(spark):
 
 
 def test_the_default_banding_finds_links_and_spares_unrelated_texts():
-    assert Banding().recall(0.8) > 0.9998 and Banding().recall(0.05) < 2e-6
+    assert Banding().recall(0.8) > 0.999996 and Banding().recall(0.05) < 4e-6
