@@ -101,8 +101,11 @@ def train(
         yield pa.record_batch({name: [getattr(model, name).ravel()] for name in _WEIGHTS})
 
     # The sample's n-grams take far more memory than the model, so it is fitted in the task that holds it.
-    fitted = sample.coalesce(1).mapInArrow(fit_sample, ", ".join(f"{name} array<float>" for name in _WEIGHTS))
-    embeddings, output, bias = (column[0].values.to_numpy() for column in fitted.toArrow().columns)
+    schema = ", ".join(f"{name} array<float>" for name in _WEIGHTS)
+    fitted = sample.coalesce(1).mapInArrow(fit_sample, schema).toArrow()
+    if not len(fitted):
+        return fit([], [], seed=seed, **options)
+    embeddings, output, bias = (column[0].values.to_numpy() for column in fitted.columns)
     subwords = options.get("subwords", Subwords())
     return QualityModel(subwords, embeddings.reshape(subwords.n_rows, -1), output.reshape(-1, 2), bias)
 
