@@ -17,8 +17,8 @@ from ringfence.llm.rows import KEY, key_columns, without
 from ringfence.operators.joins import broadcast_if_small, computed_once, lookup
 from ringfence.session import materialize
 
-# Words are runs of ASCII letters, digits and anything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Words are runs of ASCII letters, digits and anything beyond ASCII. The JVM tests listed characters faster than ranges.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, **options) -> DataFrame:
@@ -36,7 +36,10 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10, **o
     listed = met.groupBy(KEY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     counted = docs.select(*key_columns(), "doc_id", F.regexp_count("text", F.lit(_WORD)).alias("n_words"))
     return counted.join(hits.join(listed, KEY), KEY, "left").selectExpr(
-        "doc_id", "coalesce(n_words, 0L) AS n_words", "coalesce(n_hit, 0L) AS n_hit", "coalesce(item_ids, array()) AS item_ids"
+        "doc_id",
+        "coalesce(n_words, 0L) AS n_words",
+        "coalesce(n_hit, 0L) AS n_hit",
+        "coalesce(item_ids, array()) AS item_ids",
     )
 
 
@@ -76,8 +79,9 @@ def find_overlaps(
     rarity = broadcast_if_small(materialize(postings.groupBy("shingle").agg(F.count("*").alias("frequency"))))
 
     rated = lookup(tokens, rarity, "shingle", "left").fillna({"frequency": 0})
-    ordered = rated.groupBy("window").agg(F.sort_array(F.collect_list(F.struct("frequency", "shingle"))).alias("wanted"))
-    prefixes = probes.join(ordered.withColumn("wanted", F.col("wanted.shingle")), "window").selectExpr(
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle")))
+    ordered = rated.groupBy("window").agg(rarest_first["shingle"].alias("wanted"))
+    prefixes = probes.join(ordered, "window").selectExpr(
         "*", "posexplode(slice(wanted, 1, size(wanted) - needed + 1)) AS (wanted_place, shingle)"
     )
     spans = _spans(lookup(postings, rarity, "shingle"), shapes).selectExpr(
