@@ -5,8 +5,8 @@ With the defaults, 66 minhashes make 231 tables of six, for which plain banding
 
 Documents that share a bucket are candidates, and each link is confirmed on the full shingle sets. Buckets are never
 expanded into all pairs: equal sets are merged first, then each member is compared with its bucket's first member, and
-only members that this leaves outside their bucket's largest group meet the others. The groups are the same as if
-every pair in every bucket had been compared.
+only the *strays* that this leaves outside their bucket's largest group meet the others. A bucket with many strays, as
+a shared passage makes one, is split by its members' rarest shingles first. No link between bucket mates is lost.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.llm.hashing import combine, run_hashes, word_hashes
@@ -46,7 +46,7 @@ class Banding:
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding(), max_strays: int = 64
 ) -> DataFrame:
     """For each row its ``KEY``, ``doc_id``, ``n_shingles``, ``component_id`` and whether it is ``kept``.
 
@@ -55,6 +55,7 @@ def near_duplicates(
     similarity of ``threshold`` or more are linked, and ``component_id`` is the least id that links
     reach; the rows with that id are kept. Texts without words and rows without id are linked with
     nothing and kept. Rows that share an id are one document, which has the links of all of them.
+    Buckets with more than ``max_strays`` are split by an exact filter, which changes the cost but loses no link.
     """
     if shingle_words < 1 or not 0 < threshold <= 1 or banding.half_keys < 2 or banding.minhashes < 1:
         raise ValueError("Needs a word per shingle, a threshold in (0, 1] and two half keys of a minhash each")
@@ -62,7 +63,7 @@ def near_duplicates(
     texts = docs.select(*key_columns(), F.col("doc_id").cast("bigint"), utf8().alias("data"))
     sketched = texts.withColumn("sketch", _sketch(F.col("data"), shingle_words, banding))
     sketches = materialize(sketched.select(*KEY, "doc_id", "sketch.*"))
-    components = materialize_step(docs.sparkSession, lambda: _components(texts, sketches, similarity))
+    components = materialize_step(docs.sparkSession, lambda: _components(texts, sketches, similarity, max_strays))
     return lookup(sketches, components, "doc_id", "left").selectExpr(
         *KEY,
         "doc_id",
@@ -94,6 +95,29 @@ class _Similarity:
                 AND {whole + part} * ({flips}) <= {whole - part} * (n_shingles + other_shingles)"""
         )
 
+    def prefixes(self, texts: DataFrame) -> DataFrame:
+        """Per ``doc_id``, the rarest shingles of its set as ``bucket``, of which the very rarest are ``leading``.
+
+        The rarest shingle that two linked sets share is in both prefixes, and leads in that of the smaller
+        set (Xiao et al., 2008). A passage that many ``texts`` have comes last, and so stays out of them.
+        """
+        size, (part, whole) = self.shingle_words, self.threshold.as_integer_ratio()
+
+        @F.arrow_udf("array<bigint>")
+        def hashed(batch: pa.Array) -> pa.Array:
+            hashes = [_shingle_hashes(data.as_py(), size).view(np.int64) for data in batch]
+            return pa.array(hashes, pa.list_(pa.int64()))
+
+        sets = texts.select("doc_id", F.xxhash64("data").alias("variant"), hashed("data").alias("shingles"))
+        sized = sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
+        entries = sized.select("doc_id", "variant", "n_shingles", F.explode("shingles").alias("bucket"))
+        shared = materialize(entries.groupBy("bucket").count().where("count > 1"))
+        commonest_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("count"), "bucket")
+        placed = lookup(entries, shared, "bucket").withColumn("n_left", F.dense_rank().over(commonest_first))
+        return placed.where(f"{whole}L * n_left >= {part} * n_shingles").selectExpr(
+            "doc_id", "bucket", f"{whole + part}L * n_left >= {2 * part} * n_shingles AS leading"
+        )
+
     def confirmed(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
         """The ``pairs`` of ``doc_id`` and ``other`` whose full sets of shingles, compared as words, are linked."""
         size, threshold = self.shingle_words, self.threshold
@@ -111,7 +135,7 @@ class _Similarity:
         return both.where(linked("data", "other_data")).select("doc_id", "other")
 
 
-def _components(texts: DataFrame, sketches: DataFrame, similarity: _Similarity) -> DataFrame:
+def _components(texts: DataFrame, sketches: DataFrame, similarity: _Similarity, max_strays: int) -> DataFrame:
     """The least id, ``component``, that is connected to each linked ``doc_id``."""
     usable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL").drop(*KEY)
     firsts = usable.groupBy("set_hash").agg(F.min("doc_id").alias("other"))
@@ -127,7 +151,10 @@ def _components(texts: DataFrame, sketches: DataFrame, similarity: _Similarity)
     outlined = lookup(lookup(with_first, outlines, "doc_id"), _as_other(outlines), "other", where=similarity.possible())
     links = similarity.confirmed(outlined.select("doc_id", "other"), texts)
     groups = connected_components(links).toDF("doc_id", "group")
-    bridges = similarity.confirmed(materialize(_pairs_across_groups(members, groups, outlines, similarity)), texts)
+    across = materialize_step(
+        sets.sparkSession, lambda: _pairs_across_groups(members, groups, outlines, texts, similarity, max_strays)
+    )
+    bridges = similarity.confirmed(across, texts)
 
     joined = connected_components(copies.select("doc_id", "other").union(groups).union(bridges)).toDF("doc_id", "group")
     return lookup(joined, joined.groupBy("group").agg(F.min("doc_id").alias("component")), "group").drop("group")
@@ -156,17 +183,41 @@ def _shared(entries: DataFrame, key: str) -> DataFrame:
 
 
 def _pairs_across_groups(
-    members: DataFrame, groups: DataFrame, outlines: DataFrame, similarity: _Similarity
+    members: DataFrame,
+    groups: DataFrame,
+    outlines: DataFrame,
+    texts: DataFrame,
+    similarity: _Similarity,
+    max_strays: int,
 ) -> DataFrame:
-    """The possible links between bucket mates of different groups. One end lies outside the bucket's largest group."""
-    grouped = lookup(members.drop("other"), groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    """The possible links between bucket mates of different groups, as ``doc_id`` and ``other``."""
+
+    def meetings(entries: DataFrame, partners: DataFrame) -> DataFrame:
+        strays = lookup(entries.where("group != largest"), outlines, "doc_id")
+        mates = _as_other(lookup(partners.select("bucket", "doc_id", "group"), outlines, "doc_id"))
+        once = F.expr("other_group = largest OR other_group < group")
+        return lookup(strays, mates, "bucket", where=once & similarity.possible()).select("doc_id", "other")
+
+    divided, crowded = _divided_buckets(members.drop("other"), groups), F.col("n_strays") > max_strays
+    pairs = meetings(divided.where(~crowded), divided.where(~crowded))
+    crowd = divided.where(crowded).select("doc_id")
+    if not crowd.isEmpty():
+        crowd_texts = materialize(lookup(texts, materialize(crowd.distinct()), "doc_id", "left_semi").distinct())
+        prefixes, leading = materialize(similarity.prefixes(crowd_texts)), F.col("leading")
+        led = lookup(prefixes, prefixes.where(leading).select("bucket").distinct(), "bucket", "left_semi")
+        split = _divided_buckets(materialize(led), groups)
+        pairs = pairs.union(meetings(split.where(leading), split))
+        pairs = pairs.union(meetings(split.where(~leading), split.where(leading)))
+    return pairs.distinct()
+
+
+def _divided_buckets(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries of buckets with several groups, with their ``group`` and the bucket's ``largest`` and ``n_strays``."""
+    grouped = lookup(entries, groups, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
     sizes = grouped.groupBy("bucket", "group").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("group", "count").alias("largest"), F.count("*").alias("n_groups"))
-    divided = materialize(lookup(grouped, largest.where("n_groups > 1").drop("n_groups"), "bucket"))
-    strays = lookup(divided.where("group != largest"), outlines, "doc_id")
-    mates = _as_other(lookup(divided.drop("largest"), outlines, "doc_id"))
-    once = F.expr("other_group = largest OR other_group < group")
-    return lookup(strays, mates, "bucket", where=once & similarity.possible()).select("doc_id", "other").distinct()
+    n_strays = (F.sum("count") - F.max("count")).alias("n_strays")
+    buckets = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"), n_strays)
+    return materialize(lookup(grouped, buckets.where("n_strays > 0"), "bucket"))
 
 
 def _as_other(frame: DataFrame) -> DataFrame:
@@ -179,15 +230,20 @@ def _shingle_set(data: bytes, size: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(words[offset:] for offset in range(min(size, len(words))))))
 
 
+def _shingle_hashes(data: bytes, size: int) -> np.ndarray:
+    """The distinct fingerprints of a text's shingles, sorted."""
+    words = word_hashes(data.lower().split())
+    shingles = np.sort(run_hashes(words, min(size, len(words))))
+    return np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+
+
 def _sketch(data: Column, shingle_words: int, banding: Banding) -> Column:
     """Of a text's set: its size, a 128-bit hash, the half keys and the parity bits."""
     count = banding.half_keys * banding.minhashes
     multipliers = np.random.default_rng(banding.seed).integers(0, 2**64, (count, 1), np.uint64) | np.uint64(1)
 
     def describe(text: bytes) -> tuple[int, bytes, np.ndarray, np.ndarray]:
-        words = word_hashes(text.lower().split())
-        shingles = np.sort(run_hashes(words, min(shingle_words, len(words))))
-        shingles = np.append(shingles[:1], shingles[1:][shingles[1:] != shingles[:-1]])
+        shingles = _shingle_hashes(text, shingle_words)
         least = np.full(count, 2**64 - 1, np.uint64)
         for first in range(0, len(shingles), _SHINGLES_PER_BLOCK):
             np.minimum(least, (multipliers * shingles[first : first + _SHINGLES_PER_BLOCK]).min(axis=1), out=least)

@@ -24,8 +24,9 @@ def brute_force(texts, size):
     return [(number, len(sets[number]), group, group == number) for number, group in enumerate(groups)]
 
 
+@pytest.mark.parametrize("max_strays", [0, 64])
 @pytest.mark.parametrize("size", [2, 5])
-def test_groups_are_those_of_all_pairs_for_chains_crowds_and_shared_passages(spark, size):
+def test_groups_are_those_of_all_pairs_for_chains_crowds_and_shared_passages(spark, size, max_strays):
     draw, words = random.Random(size), prose("chain", 600).split()
 
     def edited(text, n_edits):
@@ -39,10 +40,20 @@ def test_groups_are_those_of_all_pairs_for_chains_crowds_and_shared_passages(spa
     texts += [f"{prose('passage', 60)} {prose(number, number % 25)}" for number in range(100)]
     texts += [prose("copy", 50)] * 60 + [edited(prose("long", 9000), n_edits) for n_edits in (0, 100, 2500)]
     draw.shuffle(texts)
-    found = near_duplicates(corpus(spark, list(enumerate(texts))), shingle_words=size)
+    found = near_duplicates(corpus(spark, list(enumerate(texts))), shingle_words=size, max_strays=max_strays)
     assert rows(found, "doc_id", "n_shingles", "component_id", "kept") == brute_force(texts, size)
 
 
+def test_a_link_that_only_crowded_buckets_hold_is_found_at_exactly_the_threshold(spark):
+    passage = prose("passage", 81)
+    texts = [f"{passage} {prose(number, 21)}" for number in range(400)]
+    texts += [f"{passage} {prose('larger', 14)}", f"{passage} {prose('smaller', 6)}"]
+    found = near_duplicates(corpus(spark, [*enumerate(texts), (401, texts[401])]), shingle_words=2, max_strays=8)
+    expected = brute_force(texts, 2)
+    assert [row for row in expected if not row[3]] == [(401, 86, 400, False)]
+    assert rows(found, "doc_id", "n_shingles", "component_id", "kept") == [*expected, expected[401]]
+
+
 def test_the_job_links_at_exactly_the_threshold_and_never_links_texts_without_words(spark, tmp_path):
     texts = ["a b c d e f", "A\tb\nc\x0bd\x0ce\r", "a b c d", "one", "ONE", "é", "É", "a\xa0b", "", "", " ", None, None]
     found = rows(jobs.near_duplicate_groups(spark, write_corpus(tmp_path, documents=as_documents(texts))))
