@@ -19,6 +19,23 @@ GIVEN_NAMES = {
 }
 # Endings by which Russian, Polish, Czech and Greek surnames show gender.
 SURNAME_ENDING = r"(?<=..)(?:ов|ова|ев|ева|ин|ина|ский|ская|ski|ska|ová|ος|ου|ης)$"
+# Countries whose bank accounts have IBANs, by the length of these.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI NL",
+    19: "SI",
+    20: "AT EE LT LU",
+    21: "CH HR LI LV",
+    22: "BG DE GB IE RS",
+    24: "CZ ES RO SA SE SK",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC",
+    28: "CY HU PL",
+    29: "BR UA",
+    31: "MT",
+}
 
 # A character that fits a class is replaced by one of its letters. The first fit counts.
 WORD_ALPHABETS = (
@@ -32,9 +49,9 @@ WORD_ALPHABETS = (
     (r"\p{IsHan}", "王李张刘陈杨黄赵吴周明华伟芳静文"),
     (r"\p{L}", "bcdfghjklmnprstvwz"),
 )
+HEX_ALPHABETS = (("[0-9]", "0123456789"), ("[a-f]", "abcdef"))
 SECRET_ALPHABETS = (
-    ("[0-9]", "0123456789"),
-    ("[a-f]", "abcdef"),
+    *HEX_ALPHABETS,
     ("[A-F]", "ABCDEF"),
     (r"\p{Lu}", "GHIJKLMNOPQRSTUVWXYZ"),
     (r"\p{L}", "ghijklmnopqrstuvwxyz"),
@@ -44,16 +61,32 @@ SECRET_ALPHABETS = (
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _SURNAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
 _TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Mme|Mlle|Monsieur|Madame|Sr|Sra|Señor|Señora)\.? "
+_BETWEEN_NAMES = rf" (?:\p{{Lu}}\. )?(?!{_TITLE})"
+_IBAN = "|".join(
+    rf"(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_HEXTET = r"\p{XDigit}{1,4}"
+# Written out, or with zeros left out after at least two groups. Shorter forms look like names in source code.
+_IPV6 = rf"{_HEXTET}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
 
 # A form is a sequence of parts, each a pattern and the kind of entity that it holds. Parts of no kind stay as they
 # are. Forms are grouped under a cheap test of their first characters, and the first form that fits counts.
 Form = tuple[tuple[str, str | None], ...]
+_FIRST_NAME: Form = ((f"(?:{_TITLE})?", None), (_GIVEN, "given_name"))
+_TITLED_NAME: Form = ((f"(?:{_TITLE}){{1,3}}+(?!{_GIVEN} )", None), (_SURNAME, "surname"))
+_LAST_NAME: Form = ((_BETWEEN_NAMES, None), (_SURNAME, "surname"))
 FORMS: dict[str, tuple[Form, ...]] = {
     r"[^\s@]{1,64}+@": (
         ((r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}", "email"),),
     ),
+    rf"{_HEXTET}+:": (
+        ((_IPV6, "ipv6"),),
+        ((r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}", "mac_address"),),
+    ),
+    r"[A-Z]{2}\d": (((_IBAN, "iban"),),),
     r"[\d+(]": (
         ((r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}", "card"),),
         ((r"\d{3}-\d\d-\d{4}", "national_id"),),
@@ -67,9 +100,11 @@ FORMS: dict[str, tuple[Form, ...]] = {
         ((_ASSIGNMENT, None), (r"""(?=[-_./=]*+[^\s"'])[^\s"']{6,}+""", "secret")),
     ),
     r"\p{Lu}": (
-        ((f"(?:{_TITLE})?", None), (_GIVEN, "given_name"), (" ", None), (_SURNAME, "surname")),
-        ((f"(?:{_TITLE})?", None), (_GIVEN, "given_name")),
-        ((f"(?:{_TITLE}){{1,3}}+(?!{_GIVEN} )", None), (_SURNAME, "surname")),
+        (*_FIRST_NAME, ("[ -]", None), (_GIVEN, "given_name"), *_LAST_NAME),
+        (*_FIRST_NAME, *_LAST_NAME),
+        _FIRST_NAME,
+        (*_TITLED_NAME, *_LAST_NAME),
+        _TITLED_NAME,
     ),
 }
 
@@ -80,5 +115,13 @@ def mention_pattern() -> str:
     def either(forms: tuple[Form, ...]) -> str:
         return "|".join("".join(f"(?:{pattern})" for pattern, _ in form) for form in forms)
 
-    guarded = "|".join(f"(?={test})(?:{either(forms)})" for test, forms in FORMS.items())
-    return rf"(?<![\p{{L}}\p{{N}}])(?:{guarded})(?![\p{{L}}\p{{N}}])"
+    return _standalone("|".join(f"(?={test})(?:{either(forms)})" for test, forms in FORMS.items()))
+
+
+def surname_pattern() -> str:
+    """A pattern for any word that is spelt like a surname, whatever stands before it."""
+    return _standalone(_SURNAME)
+
+
+def _standalone(pattern: str) -> str:
+    return rf"(?<![\p{{L}}\p{{N}}])(?:{pattern})(?![\p{{L}}\p{{N}}])"

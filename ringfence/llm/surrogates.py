@@ -18,17 +18,21 @@ from pyspark.sql import functions as F
 from ringfence.llm.personal_data import (
     FORMS,
     GIVEN_NAMES,
+    HEX_ALPHABETS,
     SECRET_ALPHABETS,
     SURNAME_ENDING,
     WORD_ALPHABETS,
     mention_pattern,
+    surname_pattern,
 )
 from ringfence.llm.rows import KEY, beside, key_columns, unpack
 from ringfence.operators.joins import computed_once, lookup, set_signature
 from ringfence.session import materialize, materialize_step
 
 _ENTITY = ["kind", "value"]
-_NUMBERS, _WORDS = ("card", "national_id", "phone"), ("email", "given_name", "surname")
+# The kinds of entity that are the same whatever their separators, and whatever their capitals.
+_NUMBERS = ("card", "iban", "national_id", "phone")
+_WORDS = ("email", "given_name", "surname", "ipv6", "mac_address")
 # A short word has few look-alikes, so after every so many failed draws its surrogate grows by a syllable.
 _DRAWS_PER_LENGTH = 4
 
@@ -36,32 +40,30 @@ _DRAWS_PER_LENGTH = 4
 def pseudonymize(docs: DataFrame, key: str | None = None, max_draws: int = 64) -> DataFrame:
     """``docs`` with surrogates in each ``text``, their number ``n_replaced``, and their distinct, sorted ``kinds``.
 
-    It finds e-mail and IPv4 addresses, phone, card and national id numbers, access keys and assigned
-    secrets, listed given names, and surnames that follow such a name or a title. Texts without any,
-    and null texts, stay as they are. The same ``key`` and corpus give the same result; keep the key as
-    secret as the data. It raises an error if some entity finds no free surrogate in ``max_draws``.
+    It finds e-mail, IP and MAC addresses, phone, card, bank account and national id numbers, access keys
+    and assigned secrets, listed given names, and surnames that follow such a name or a title. A surname
+    found like that is also replaced where it stands alone in the same text. Texts without any, and null
+    texts, stay as they are. The same ``key`` and corpus give the same result; keep the key as secret as
+    the data. It raises an error if some entity finds no free surrogate in ``max_draws``.
     """
 
     def replacements() -> DataFrame:
         parts = materialize(find_mentions(docs))
         table = assign_surrogates(parts.where("kind IS NOT NULL").select(_ENTITY).distinct(), key, max_draws)
-        dressed = lookup(parts, table, _ENTITY, "left").withColumn("written", _dressed())
-        in_order = F.sort_array(F.collect_set(F.struct("part", "written")))["written"]
+        dressed = lookup(parts, table, _ENTITY, "left").withColumn("new", _dressed())
         mentions = dressed.repartition(*KEY).groupBy(*KEY, "mention")
-        rewritten = mentions.agg(F.array_join(in_order, "").alias("written"), F.collect_set("kind").alias("kinds"))
+        rewritten = mentions.agg(
+            F.array_join(F.sort_array(F.collect_set(F.struct("part", "new")))["new"], "").alias("new"),
+            F.collect_set("kind").alias("kinds"),
+            F.collect_set(F.when(F.col("kind") == "surname", F.struct("written", "new"))).alias("surnames"),
+        )
         return rewritten.groupBy(KEY).agg(
-            F.sort_array(F.collect_list(F.struct("mention", "written")))["written"].alias("written"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("kinds")))).alias("kinds"),
+            F.sort_array(F.collect_list(F.struct("mention", "new")))["new"].alias("new"),
+            F.sort_array(_all_distinct("kinds")).alias("kinds"),
+            F.map_from_entries(_all_distinct("surnames")).alias("surnames"),
         )
 
-    joined = beside(docs, materialize_step(docs.sparkSession, replacements))
-    woven = F.zip_with(F.split("doc.text", mention_pattern()), "written", lambda gap, new: F.concat_ws("", gap, new))
-    return unpack(
-        joined,
-        text=F.when(F.col("written").isNull(), F.col("doc.text")).otherwise(F.array_join(woven, "")),
-        n_replaced=F.expr("bigint(coalesce(array_size(written), 0))"),
-        kinds=F.expr("coalesce(kinds, array())"),
-    )
+    return _rewritten(beside(docs, materialize_step(docs.sparkSession, replacements)))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:
@@ -77,7 +79,8 @@ def find_mentions(docs: DataFrame) -> DataFrame:
         ]
         readings.append(F.when(F.col("whole").rlike(groups), F.array(*parts)))
     kind, written = F.col("piece.kind"), F.col("piece.written")
-    value = F.when(kind.isin(*_NUMBERS), _digits(written)).when(kind.isin(*_WORDS), F.lower(written)).otherwise(written)
+    value = F.when(kind.isin(*_NUMBERS), F.regexp_replace(written, "[^0-9A-Z]", ""))
+    value = value.when(kind.isin(*_WORDS), F.lower(written)).otherwise(written)
     pieces = mentions.select(*KEY, "mention", F.posexplode(F.coalesce(*readings)).alias("part", "piece"))
     return pieces.select(*KEY, "mention", "part", kind, written, value.alias("value"))
 
@@ -107,6 +110,38 @@ def assign_surrogates(entities: DataFrame, key: str | None = None, max_draws: in
     return settled
 
 
+def _all_distinct(lists: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(lists)))
+
+
+def _rewritten(joined: DataFrame) -> DataFrame:
+    """Each ``doc`` with its ``new`` mentions, and with its ``surnames`` exchanged in the gaps between them too."""
+    surnames, mentioned = F.col("surnames"), F.col("new").isNotNull()
+
+    def capitalised(gap: Column) -> Column:
+        return F.regexp_extract_all(gap, F.lit(surname_pattern()), 0)
+
+    def renamed(gap: Column) -> Column:
+        words = F.transform(capitalised(gap), lambda word: F.coalesce(F.try_element_at(surnames, word), word))
+        return F.when(F.size(surnames) > 0, _woven(F.split(gap, surname_pattern()), words)).otherwise(gap)
+
+    gaps = F.when(mentioned, F.split("doc.text", mention_pattern()))
+    split = computed_once(joined, ["doc", "new", "kinds", "surnames"], gaps=gaps)
+    alone = F.filter(F.flatten(F.transform("gaps", capitalised)), lambda word: F.map_contains_key(surnames, word))
+    n_alone = F.when(F.size(surnames) > 0, F.size(alone)).otherwise(0)
+    return unpack(
+        split,
+        text=F.when(mentioned, _woven(F.transform("gaps", renamed), F.col("new"))).otherwise(F.col("doc.text")),
+        n_replaced=F.when(mentioned, F.size("new") + n_alone).otherwise(0).cast("bigint"),
+        kinds=F.expr("coalesce(kinds, array())"),
+    )
+
+
+def _woven(gaps: Column, fillers: Column) -> Column:
+    """The text in which ``gaps`` and ``fillers`` take turns."""
+    return F.array_join(F.zip_with(gaps, fillers, lambda gap, filler: F.concat_ws("", gap, filler)), "")
+
+
 def _traded_names(key: str) -> Column:
     """A map from each given name to the next in a keyed circle of its group, which is never itself."""
     traded = {}
@@ -137,10 +172,14 @@ def _proposals(entities: DataFrame, key: str, draw: int) -> DataFrame:
     domain, top_level = (F.regexp_extract("tail", r"(.*)(\.[^.]*)", group) for group in (1, 2))
     digits = _scrambled(value, "seed", WORD_ALPHABETS[:1])
     octets = [_below(223, "seed", 0) + 1, _below(256, "seed", 1), _below(256, "seed", 2), _below(254, "seed", 3) + 1]
+    hex_digits = _scrambled(value, "seed", HEX_ALPHABETS)
     by_kind = {
         "surname": F.concat(word, "tail"),
         "email": F.concat(word, _scrambled(domain, "tail_seed", WORD_ALPHABETS), top_level),
         "secret": _scrambled(value, "seed", SECRET_ALPHABETS),
+        "ipv6": hex_digits,
+        "mac_address": hex_digits,
+        "iban": _iban(F.substring(value, 1, 2), F.substr(digits, F.lit(5))),
         "ip": F.concat_ws(".", *octets),
         "card": _with_check_digit(F.concat(F.substring(value, 1, 1), F.substring(digits, 2, F.length(value) - 2))),
         "phone": F.concat((_below(8, "seed", -1) + 2).cast("string"), F.substr(digits, F.lit(2))),
@@ -183,18 +222,25 @@ def _with_check_digit(payload: Column) -> Column:
     return F.concat(payload, F.pmod(-total, F.lit(10)).cast("string"))
 
 
-def _digits(text: Column) -> Column:
-    return F.regexp_replace(text, r"\D", "")
+def _iban(country: Column, account: Column) -> Column:
+    """Join both with the check digits of ISO 13616, for which letters count as the numbers 10 to 35."""
+
+    def carried(rest: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (rest * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    remainder = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), carried)
+    return F.format_string("%s%02d%s", country, 98 - remainder, account)
 
 
 def _dressed() -> Column:
     """A part's ``surrogate`` with the separators and capitals of what is ``written``."""
     kind, written, surrogate = F.col("kind"), F.col("written"), F.col("surrogate")
-    separated = F.zip_with(F.split(written, r"\d"), F.split(surrogate, ""), lambda gap, new: F.concat_ws("", gap, new))
+    separated = _woven(F.split(written, "[0-9A-Z]"), F.split(surrogate, ""))
     capitalised = F.zip_with(
         F.split(written, ""),
         F.split(surrogate, ""),
         lambda old, new: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
-    dressed = F.when(kind.isin(*_NUMBERS), separated).when(kind.isin(*_WORDS), capitalised)
-    return F.coalesce(F.array_join(dressed, ""), surrogate, written)
+    dressed = F.when(kind.isin(*_NUMBERS), separated).when(kind.isin(*_WORDS), F.array_join(capitalised, ""))
+    return F.coalesce(dressed, surrogate, written)
