@@ -3,6 +3,9 @@
 How often a line occurs says little, since one site may repeat it at will. Sites are counted with a HyperLogLog sketch
 per line, which tasks merge before the shuffle, so even a line on every page sends one small sketch from each task.
 Only lines whose estimate is near the threshold are counted exactly.
+
+An article that many sites reprint is as widespread as a footer. Removing its lines would leave no copy of it at all,
+so such reprints can be kept out of the count and left to a deduplication of whole documents.
 """
 
 from __future__ import annotations
@@ -20,18 +23,35 @@ from ringfence.session import materialize, materialize_step
 _DOUBT = 6
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
+def remove_boilerplate(
+    docs: DataFrame,
+    site: str = "source",
+    min_sites: int = 10,
+    sketch_bits: int = 10,
+    reprint_share: float | None = None,
+) -> DataFrame:
     """``docs`` without the lines that at least ``min_sites`` sites have, and with ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds and are compared without the white space around them. Blank lines stay.
     A null site is no site: it adds to no count, but its documents are cleaned too. Every row is
     returned, a null text as null with no lines, and repeated rows change no count.
+
+    With ``reprint_share``, a document is a reprint if such lines make up that share of its bytes or
+    more. Reprints add to no count: they lose only the lines that enough sites have in other documents.
     """
+    if min_sites < 1 or not (reprint_share is None or 0 < reprint_share <= 1):
+        raise ValueError("Needs at least one site and a reprint_share in (0, 1]")
+
+    def widespread(lines: DataFrame, counted: DataFrame) -> DataFrame:
+        return lookup(lines, materialize(widespread_lines(counted, min_sites, sketch_bits)), "line", "left_semi")
 
     def removals() -> DataFrame:
         lines = materialize(hashed_lines(docs, site))
-        spread = materialize(widespread_lines(lines, min_sites, sketch_bits))
-        return lookup(lines, spread, "line", "left_semi").groupBy(KEY).agg(F.collect_set("number").alias("removed"))
+        found = widespread(lines, lines)
+        if reprint_share is not None:
+            found = materialize(found)
+            found = widespread(found, _outside_reprints(found, reprint_share))
+        return found.groupBy(KEY).agg(F.collect_set("number").alias("removed"))
 
     joined = beside(docs, materialize_step(docs.sparkSession, removals))
     split = computed_once(joined, ["doc", "removed"], lines=F.split("doc.text", "\n"))
@@ -45,11 +65,15 @@ def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 1
 
 
 def hashed_lines(docs: DataFrame, site: str = "source") -> DataFrame:
-    """For each line that is not blank: its document's ``KEY`` and ``site``, its ``number`` and its hash, ``line``."""
+    """For each line that is not blank: its document's ``KEY`` and ``site``, its ``number`` and its hash, ``line``.
+
+    ``line_bytes`` and ``text_bytes`` measure it and its document, as if every line ended in a line feed.
+    """
     keyed = docs.select(*key_columns(), F.col(site).cast("string").alias("site"), "text")
-    lines = keyed.select(*KEY, "site", F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    trimmed = lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
-    return trimmed.withColumn("line", F.unhex(F.md5("line")))
+    sized = keyed.withColumn("text_bytes", F.octet_length("text") + 1)
+    lines = sized.select(*KEY, "site", "text_bytes", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    trimmed = lines.withColumns({"line_bytes": F.octet_length("line") + 1, "line": F.btrim("line", F.lit(" \t\r"))})
+    return trimmed.where("line != ''").withColumn("line", F.unhex(F.md5("line")))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = 10, sketch_bits: int = 10) -> DataFrame:
@@ -67,3 +91,11 @@ def widespread_lines(lines: DataFrame, min_sites: int = 10, sketch_bits: int = 1
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("n_sites")).where(n_sites >= min_sites)
     certain = likely.where(n_sites >= min_sites + margin)
     return certain.withColumn("exact", F.lit(False)).unionByName(counted.withColumn("exact", F.lit(True)))
+
+
+def _outside_reprints(found: DataFrame, share: float) -> DataFrame:
+    """The widespread lines that were ``found``, in the documents of which they make up less than ``share``."""
+    once = found.select(*KEY, "text_bytes", "number", "line_bytes").distinct()
+    covered = once.groupBy(*KEY, "text_bytes").agg(F.sum("line_bytes").alias("shared_bytes"))
+    reprints = covered.where(F.col("shared_bytes") >= share * F.col("text_bytes")).select(KEY)
+    return lookup(found, reprints, KEY, "left_anti")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ringfence.llm.line_dedup import remove_boilerplate, widespread_lines
 from tests.compare import rows
-from tests.llm.corpus import corpus
+from tests.llm.corpus import corpus, prose
 
 
 def test_only_lines_of_enough_distinct_sites_go(spark):
@@ -34,6 +36,23 @@ def test_only_lines_of_enough_distinct_sites_go(spark):
     ]
 
 
+def test_reprints_keep_their_body_and_lose_only_what_other_pages_share(spark):
+    article = "\n".join(prose(number, 20) for number in range(5))
+    bodies = [(body, site) for site in "abc" for body in (article, f"{article}\nby {site}", prose(site, 20))]
+    docs = [(number, f"menu\n{body}", site) for number, (body, site) in enumerate(bodies)] * 30
+    table = corpus(spark, [*docs, (9, "menu", "a"), (10, None, None), (11, "", "a")], ", source string")
+    cleaned = rows(remove_boilerplate(table, min_sites=3, reprint_share=0.5), "doc_id", "text")
+    assert len(cleaned) == len(docs) + 3
+    assert dict(cleaned) == dict(enumerate([*(body for body, _ in bodies), "", None, ""]))
+    assert dict(rows(remove_boilerplate(table, min_sites=3), "doc_id", "text"))[0] == ""
+
+
+@pytest.mark.parametrize("options", [{"min_sites": 0}, {"reprint_share": 0}, {"reprint_share": 1.5}])
+def test_senseless_thresholds_are_refused(spark, options):
+    with pytest.raises(ValueError, match="Needs"):
+        remove_boilerplate(corpus(spark, [], ", source string"), **options)
+
+
 def test_rough_sketches_decide_only_far_from_the_threshold(spark):
     spreads = "explode(array(1, 200, 497, 498, 499, 500, 501, 502, 3000)) AS line"
     lines = spark.range(2).selectExpr(spreads).selectExpr("line", "explode(sequence(1, line)) AS site")
