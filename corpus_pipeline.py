@@ -23,8 +23,12 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that many sources share, and the documents that consist of nothing else."""
-    cleaned = line_dedup.remove_boilerplate(docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source"))
+    """Remove the lines that many sources share, and the documents that consist of nothing else.
+
+    An article that many sources reprint keeps its body, so that the next stage can keep one copy of it.
+    """
+    packed = docs.select(F.struct("*").alias("doc"), "doc_id", "text", "source")
+    cleaned = line_dedup.remove_boilerplate(packed, reprint_share=0.5)
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("doc.n_chars"))
     return unpack(cleaned.where(r"n_removed = 0 OR text RLIKE '\\S'"), text=F.col("text"), n_chars=n_chars)
 
