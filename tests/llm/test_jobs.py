@@ -63,3 +63,12 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert mixed == rows(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir), "doc_id", "epoch", "text", "n_chars")
     assert {doc_id for doc_id, *_ in mixed} == {*range(60), 84}
     assert all((text, n_chars) == (clean[n], len(clean[n])) for n, _, text, n_chars in mixed if n < 60)
+
+
+def test_one_copy_of_an_article_that_every_source_reprints_stays(spark, tmp_path):
+    article = "\n".join(prose(number, 30) for number in range(4))
+    data_dir = write_corpus(tmp_path, documents=as_documents([article] * 12 + [f"{article}\n{n}" for n in range(12)]))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    for stage in (corpus_pipeline.strip_boilerplate, corpus_pipeline.drop_near_duplicates):
+        docs = materialize(stage(spark, docs, data_dir))
+    assert rows(docs, "doc_id", "text") == [(0, article)]
