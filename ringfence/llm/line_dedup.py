@@ -5,14 +5,14 @@ per line, which tasks merge before the shuffle, so even a line on every page sen
 Only lines whose estimate is near the threshold are counted exactly.
 
 An article that many sites reprint is as widespread as a footer. Removing its lines would leave no copy of it at all,
-so such reprints can be kept out of the count and left to a deduplication of whole documents.
+so such reprints can keep them and be left to a deduplication of whole documents.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringfence.llm.rows import KEY, beside, key_columns, unpack
@@ -37,20 +37,16 @@ def remove_boilerplate(
     returned, a null text as null with no lines, and repeated rows change no count.
 
     With ``reprint_share``, a document is a reprint if such lines make up that share of its bytes or
-    more. Reprints add to no count: they lose only the lines that enough sites have in other documents.
+    more. A reprint keeps each line that stands more often in reprints than in other documents.
     """
     if min_sites < 1 or not (reprint_share is None or 0 < reprint_share <= 1):
         raise ValueError("Needs at least one site and a reprint_share in (0, 1]")
 
-    def widespread(lines: DataFrame, counted: DataFrame) -> DataFrame:
-        return lookup(lines, materialize(widespread_lines(counted, min_sites, sketch_bits)), "line", "left_semi")
-
     def removals() -> DataFrame:
         lines = materialize(hashed_lines(docs, site))
-        found = widespread(lines, lines)
+        found = lookup(lines, materialize(widespread_lines(lines, min_sites, sketch_bits)), "line", "left_semi")
         if reprint_share is not None:
-            found = materialize(found)
-            found = widespread(found, _outside_reprints(found, reprint_share))
+            found = _outside_articles(found, reprint_share)
         return found.groupBy(KEY).agg(F.collect_set("number").alias("removed"))
 
     joined = beside(docs, materialize_step(docs.sparkSession, removals))
@@ -93,9 +89,10 @@ def widespread_lines(lines: DataFrame, min_sites: int = 10, sketch_bits: int = 1
     return certain.withColumn("exact", F.lit(False)).unionByName(counted.withColumn("exact", F.lit(True)))
 
 
-def _outside_reprints(found: DataFrame, share: float) -> DataFrame:
-    """The widespread lines that were ``found``, in the documents of which they make up less than ``share``."""
-    once = found.select(*KEY, "text_bytes", "number", "line_bytes").distinct()
-    covered = once.groupBy(*KEY, "text_bytes").agg(F.sum("line_bytes").alias("shared_bytes"))
-    reprints = covered.where(F.col("shared_bytes") >= share * F.col("text_bytes")).select(KEY)
-    return lookup(found, reprints, KEY, "left_anti")
+def _outside_articles(found: DataFrame, share: float) -> DataFrame:
+    """The widespread lines that were ``found``, less those that make up the article in a reprint."""
+    shared_bytes = F.sum("line_bytes").over(Window.partitionBy(KEY))
+    marked = found.drop("site").distinct().withColumn("reprint", shared_bytes >= share * F.col("text_bytes"))
+    marked = materialize(marked.select(*KEY, "number", "line", "reprint"))
+    votes = marked.groupBy("line").agg(F.expr("2 * count_if(reprint) > count(*) AS in_article"))
+    return lookup(marked, materialize(votes.where("in_article").select("line")), "line", "left_anti", F.col("reprint"))

@@ -38,15 +38,24 @@ def test_only_lines_of_enough_distinct_sites_go(spark):
 
 def test_reprints_keep_their_body_and_lose_only_what_other_pages_share(spark):
     article = "\n".join(prose(number, 20) for number in range(5))
-    bodies = [(body, site) for site in "abc" for body in (article, f"{article}\nby {site}", prose(site, 20))]
+    bodies = [(body, site) for site in "abc" for body in (article, f"{article}\nby {site}")]
+    bodies += [(prose((site, number), 20), site) for site in "abc" for number in range(3)]
     docs = [(number, f"menu\n{body}", site) for number, (body, site) in enumerate(bodies)] * 30
-    table = corpus(spark, [*docs, (9, "menu", "a"), (10, None, None), (11, "", "a")], ", source string")
+    table = corpus(spark, [*docs, (15, "menu", "a"), (16, None, None), (17, "", "a")], ", source string")
     cleaned = rows(remove_boilerplate(table, min_sites=3, reprint_share=0.5), "doc_id", "text")
     assert len(cleaned) == len(docs) + 3
     assert dict(cleaned) == dict(enumerate([*(body for body, _ in bodies), "", None, ""]))
     assert dict(rows(remove_boilerplate(table, min_sites=3), "doc_id", "text"))[0] == ""
 
 
+def test_quotations_on_many_sites_go_and_cost_the_article_no_line(spark):
+    article, remarks = prose("article", 20), [prose(site, 60) for site in "abc"]
+    texts = [*[article] * 6, *(f"{article}\n{remark}" for remark in remarks)]
+    table = corpus(spark, [(number, text, "abc"[number % 3]) for number, text in enumerate(texts)], ", source string")
+    cleaned = remove_boilerplate(table, min_sites=3, reprint_share=0.5)
+    assert rows(cleaned, "doc_id", "text") == list(enumerate([article] * 6 + remarks))
+
+
 @pytest.mark.parametrize("options", [{"min_sites": 0}, {"reprint_share": 0}, {"reprint_share": 1.5}])
 def test_senseless_thresholds_are_refused(spark, options):
     with pytest.raises(ValueError, match="Needs"):
