@@ -20,9 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ringfence.functions.batches import in_slices
 from ringfence.models.chat import ChatModel
 from ringfence.models.embedders import Embedder
 
+# As Python objects, prompts and their replies take several times their size in a batch.
+_PROMPT_BYTES_PER_THREAD = 2**19
+
 
 @dataclass(frozen=True)
 class CallPolicy:
@@ -118,7 +122,8 @@ class HostedChatModel(ChatModel):
 
             with ThreadPoolExecutor(self.policy.concurrent_calls) as pool:
                 for batch in batches:
-                    yield pa.array(pool.map(reply_to, batch.to_pylist()), reply_type)
+                    for some in in_slices(batch, _PROMPT_BYTES_PER_THREAD * self.policy.concurrent_calls):
+                        yield pa.array(pool.map(reply_to, some.to_pylist()), reply_type)
 
         schema = "struct<answer: string, truncated: boolean, error: string>"
         model = F.arrow_udf(reply_to_batches, schema).asNondeterministic()
