@@ -140,12 +140,14 @@ def _search_tiles(
     identity = [name for name in ("chunk_id", "valid_from") if name in chunks.columns]
     offering = chunks.select("*", F.xxhash64(*identity).alias("salt"), F.explode(F.array(*routes)).alias("route"))
 
-    def search(tile_queries: pa.Table, tile_chunks: pa.Table) -> pa.Table:
+    def sweep(tile_queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
         patches = tile_queries["patch"].combine_chunks()
         as_lists = pa.ListArray.from_arrays(pa.array(range(len(patches) + 1), pa.int32()), patches)
         tile_queries = tile_queries.drop_columns("patch").append_column("patch", as_lists)
-        blocks = in_blocks(tile_chunks.to_batches(_BLOCK_ROWS), _BLOCK_ROWS)
-        hits = BlockScorer(tile_queries, ["patch", *columns[1:]], ranking).search(blocks)
+        hits = BlockScorer(tile_queries, ["patch", *columns[1:]], ranking).search(in_blocks(batches, _BLOCK_ROWS))
         return pa.table(hits.columns, names=hits.column_names)
 
-    return map_tiles(asking, offering, search, schema, tiles)
+    def search(tile_queries: pa.Table, tile_chunks: pa.Table) -> pa.Table:
+        return sweep(tile_queries, tile_chunks.to_batches(_BLOCK_ROWS))
+
+    return map_tiles(asking, offering, search, schema, tiles, sweep)

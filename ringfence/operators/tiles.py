@@ -4,6 +4,10 @@ A route with many rows on either side is salted on both: its left rows are dealt
 right rows into shards, and each lane meets each shard in one *patch*. Small patches are packed
 into shared tiles. A task works on one tile at a time with matrix products, so pairs are never
 shuffled and no group outgrows a task, however hot its route.
+
+Patches copy each row once per lane or shard of the other side, which grows with the square of a
+route that is long on both sides. Such a route can be *swept* instead: both sides are written out
+once, and a task holds one lane while a *stripe* of the right rows streams past it.
 """
 
 from __future__ import annotations
@@ -11,6 +15,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +24,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ringfence.operators.joins import broadcast_if_small, lookup
+from ringfence.operators.joins import broadcast_if_small, is_among, lookup
 from ringfence.session import materialize
 
 MAX_TILES_PER_TASK = 16
 TASKS_PER_CORE = 8
 MAX_SIDE_BYTES = 128 * 2**20
 MAX_BLOCK_BYTES = 32 * 2**20
+# A route is swept if it has more lanes and more shards than this.
+MAX_COPIES = 2
+# Each sweep is a branch of the plan. Beyond so many, the lighter routes stay in tiles.
+MAX_SWEEPS = 32
+MIN_STRIPES = 4
+
+Sweep = Callable[[pa.Table, Iterable[pa.RecordBatch]], pa.Table]
 
 
 @dataclass(frozen=True)
@@ -48,11 +61,15 @@ def map_tiles(
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
     shape: TileShape = TileShape(),
+    sweep: Sweep | None = None,
 ) -> DataFrame:
     """Apply ``work`` to the left and right rows of every tile.
 
     Both inputs need a string ``route`` and a well-spread, repeatable integer ``salt``. In their
     place ``work`` finds a string ``patch``: rows with equal routes share exactly one patch.
+
+    ``sweep`` is the same work for right rows that come as a stream of batches, too many to hold.
+    If given, it takes over the routes that are long on both sides.
     """
     spark = left.sparkSession
     asked = materialize(left.groupBy("route").agg(F.count("*").alias("n_left")))
@@ -63,6 +80,9 @@ def map_tiles(
         .join(asked, "route")
         .selectExpr("*", f"ceil(n_left / {shape.lane_rows}) AS lanes", f"ceil(n_right / {shape.shard_rows}) AS shards")
     )
+    heaviest = grid.where(f"least(lanes, shards) > {MAX_COPIES}").orderBy(F.expr("lanes * shards").desc(), "route")
+    swept = heaviest.select("route", "lanes", "shards").take(MAX_SWEEPS) if sweep else []
+    grid = grid.where(~is_among("route", [row.route for row in swept]))
     copies = grid.selectExpr("sum(n_left * shards + n_right * lanes)").first()[0] or 0
     cores = spark.sparkContext.defaultParallelism
     n_tiles = max(math.ceil(2 * copies / (shape.lane_rows + shape.shard_rows)), cores)
@@ -82,7 +102,54 @@ def map_tiles(
         )
 
     lanes, shards = deal(left, "lane", "shard"), deal(right, "shard", "lane")
-    return lanes.groupBy("task", "tile").cogroup(shards.groupBy("task", "tile")).applyInArrow(work, schema)
+    tiled = lanes.groupBy("task", "tile").cogroup(shards.groupBy("task", "tile")).applyInArrow(work, schema)
+    return reduce(lambda found, row: found.union(_sweep_route(left, right, sweep, schema, *row)), swept, tiled)
+
+
+def _sweep_route(
+    left: DataFrame, right: DataFrame, sweep: Sweep, schema: StructType | str, route: str, n_lanes: int, n_shards: int
+) -> DataFrame:
+    """Apply ``sweep`` to each lane and stripe of one route, in a task of their own.
+
+    Stripes grow longer with the route, not more numerous, so a left row's results do not multiply either.
+    """
+    cores = left.sparkSession.sparkContext.defaultParallelism
+    n_stripes = min(n_shards, max(MIN_STRIPES, math.ceil(2 * cores / n_lanes)))
+
+    def in_parts(side: DataFrame, n_parts: int) -> DataFrame:
+        added = {"patch": F.lit(""), "part": F.expr(f"int(pmod(salt, {n_parts}))")}
+        return side.where(F.col("route") == route).withColumns(added).drop("route", "salt")
+
+    def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _packed(pa.Table.from_batches([batch])).to_batches()
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packs = (pack for batch in batches for pack in chain(filter(None, batch["lane"].to_pylist()), batch["rows"]))
+        if lane := next(packs, None):
+            stripe = chain.from_iterable(pa.ipc.open_stream(pack.as_py()) for pack in packs)
+            yield from sweep(pa.ipc.open_stream(lane).read_all(), stripe).to_batches()
+
+    def dealt(packs: DataFrame, n_parts: int, name: str) -> DataFrame:
+        # The hint rules out a broadcast, which would bring several lanes into one task.
+        return packs.repartitionById(n_parts, "part").select(F.col("rows").alias(name)).hint("shuffle_replicate_nl")
+
+    lanes = in_parts(left, n_lanes).groupBy("part").applyInArrow(_packed, "part int, rows binary")
+    stripes = in_parts(right, n_stripes).mapInArrow(pack_batches, "part int, rows binary")
+    meetings = dealt(stripes, n_stripes, "rows").crossJoin(dealt(lanes, n_lanes, "lane"))
+    first_in_task = F.monotonically_increasing_id() % 2**33 == 0
+    return meetings.select(F.when(first_in_task, F.col("lane")).alias("lane"), "rows").mapInArrow(run, schema)
+
+
+def _packed(table: pa.Table) -> pa.Table:
+    """The ``rows`` of each ``part`` as one value, which Spark hands to many tasks without converting it each time."""
+    parts, packs = table["part"].unique(), []
+    for part in parts.to_pylist():
+        rows, sink = table.drop_columns("part").filter(table["part"].to_numpy() == part), pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, rows.schema) as writer:
+            writer.write_table(rows)
+        packs.append(sink.getvalue().to_pybytes())
+    return pa.table({"part": parts, "rows": pa.array(packs, pa.binary())})
 
 
 @dataclass(frozen=True)

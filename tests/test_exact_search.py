@@ -63,6 +63,35 @@ def test_a_hot_route_is_cut_into_small_patches_that_cover_each_pair_once(spark):
     assert sum(n_left * n_right for n_left, n_right in patches) == 1000**2 + 400 * 5**2
 
 
+def test_a_route_that_is_long_on_both_sides_is_swept_in_few_stripes(spark):
+    side = spark.range(3000).selectExpr("if(id < 1000, 'hot', string(id % 400)) AS route", "xxhash64(id) AS salt")
+
+    def pairs(left, right, swept=False):
+        n_pairs = len(left.join(right, "patch", join_type="inner"))
+        return pa.table({"swept": [swept], "n_left": [len(left)], "n_pairs": [n_pairs]})
+
+    def sweep(left, batches):
+        return pairs(left, pa.Table.from_batches(list(batches)), swept=True)
+
+    schema = "swept boolean, n_left bigint, n_pairs bigint"
+    found = rows(map_tiles(side, side, lambda left, right: pairs(left, right), schema, TileShape(250, 5), sweep))
+    n_left, n_pairs = map(sum, zip(*(sizes for swept, *sizes in found if swept)))
+    assert n_pairs == 1000**2 and n_left <= 1000 * max(4, spark.sparkContext.defaultParallelism)
+    assert sum(n_pairs for swept, _, n_pairs in found if not swept) == 400 * 5**2
+
+
+def test_swept_hits_equal_brute_force_even_with_empty_lanes(spark, tmp_path, capsys):
+    chunks = [(f"c{n:02}", f"p{n % 3}", "HR" if n % 4 else None, [float(n % 9)] * 64) for n in range(40)]
+    queries = [(n, ["HR"] if n % 2 else None, ["p1"] if n > 7 else None, [n / 2] * 64) for n in range(10)]
+    tables = {"chunk_vectors": chunks, "vector_queries": queries}
+    inputs = Inputs(spark, write_tables(tmp_path, **tables))
+    search = inputs.vector_queries(), inputs.vectors().repartition(3), Ranking(5), VECTOR_RULE_COLUMNS
+    hits = nearest(*search, allow_broadcast=False, tiles=TileShape(1, 10))
+    hits.explain()
+    assert capsys.readouterr().out.count("CartesianProduct") == 2
+    assert rows(hits) == brute_force.exact_hits(brute_force.visible_vectors(**tables))
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(
     seed=st.integers(0, 2**32),
