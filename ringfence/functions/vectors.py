@@ -95,7 +95,8 @@ class RoughDistances:
         dtype = np.float32 if self._left_norms.max() + self._right_norms.max() < 1e30 else np.float64
         self._precision = np.finfo(dtype)
         self._left = np.hstack([left, self._left_norms[:, None], np.ones((len(left), 1))], dtype=dtype)
-        self._right = np.hstack([-2 * right, np.ones((len(right), 1)), self._right_norms[:, None]], dtype=dtype)
+        self._right = np.hstack([right, np.ones((len(right), 1)), self._right_norms[:, None]], dtype=dtype)
+        self._right[:, :-2] *= -2
 
     def slices(
         self, left_rows: np.ndarray | None = None, right_rows: np.ndarray | slice = slice(None), size: int = 2**19

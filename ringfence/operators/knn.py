@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ringfence.functions.access import OPEN_ROUTE, asked_routes, is_enforceable, offered_route
+from ringfence.functions.batches import in_slices
 from ringfence.operators.joins import is_among
 from ringfence.operators.scoring import BlockScorer, Ranking
 from ringfence.operators.tiles import TileShape, in_blocks, map_tiles
@@ -18,6 +19,7 @@ from ringfence.session import no_rows
 BROADCAST_SETTING = "spark.ringfence.search.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 _BLOCK_ROWS = 32768
+_BLOCK_BYTES = 4 * 2**20
 
 
 def nearest(
@@ -83,6 +85,12 @@ def _query_bytes() -> Column:
     return F.expr("64 + octet_length(string(query_id)) + 8L * size(embedding) + 2L * octet_length(to_json(rules))")
 
 
+def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Chunks in blocks of bounded size, however wide their vectors are."""
+    slices = (part for batch in batches for part in in_slices(batch, _BLOCK_BYTES // 4))
+    return in_blocks(slices, _BLOCK_ROWS, _BLOCK_BYTES)
+
+
 def _query_columns(queries: DataFrame) -> list[str]:
     return [name for name in ("query_id", "embedding", "as_of", "radius") if name in queries.columns]
 
@@ -98,7 +106,7 @@ def _search_in_place(
     shared = queries.sparkSession.sparkContext.broadcast(table)
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = BlockScorer(shared.value, columns, ranking).search(in_blocks(batches, _BLOCK_ROWS))
+        hits = BlockScorer(shared.value, columns, ranking).search(_blocks(batches))
         if hits is not None:
             yield from hits.to_batches()
 
@@ -144,7 +152,7 @@ def _search_tiles(
         patches = tile_queries["patch"].combine_chunks()
         as_lists = pa.ListArray.from_arrays(pa.array(range(len(patches) + 1), pa.int32()), patches)
         tile_queries = tile_queries.drop_columns("patch").append_column("patch", as_lists)
-        hits = BlockScorer(tile_queries, ["patch", *columns[1:]], ranking).search(in_blocks(batches, _BLOCK_ROWS))
+        hits = BlockScorer(tile_queries, ["patch", *columns[1:]], ranking).search(_blocks(batches))
         return pa.table(hits.columns, names=hits.column_names)
 
     def search(tile_queries: pa.Table, tile_chunks: pa.Table) -> pa.Table:

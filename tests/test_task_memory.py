@@ -5,14 +5,25 @@ from __future__ import annotations
 import sys
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
+from ringfence.functions.access import no_rules
 from ringfence.functions.batches import in_slices
+from ringfence.functions.vectors import to_matrix
 from ringfence.models.hosted import HostedChatModel
+from ringfence.operators.knn import nearest
+from ringfence.operators.scoring import Ranking
 from tests.compare import rows
 
 MIB = 2**20
 
 
+def on_a_line(spark, n_queries, n_chunks, dimension=1):
+    point = F.expr(f"array_repeat(double(id), {dimension}) AS embedding")
+    queries = spark.range(n_queries).select(F.col("id").alias("query_id"), point, no_rules().alias("rules"))
+    return queries, spark.range(n_chunks, numPartitions=1).select(F.expr("string(id) AS chunk_id"), point)
+
+
 def test_slices_keep_every_row_in_order_and_a_large_row_comes_alone():
     texts = ["a" * 40, None, "b" * 500, "", "c" * 40, "d" * 40, "e" * 40]
     slices = list(in_slices(pa.array(texts), 100))
@@ -33,3 +44,12 @@ def test_a_hosted_model_unpacks_only_a_few_prompts_at_a_time(spark):
     echoes, live_objects = zip(*(map(int, answer.split()) for _, answer in replies))
     assert list(echoes) == [number for number, _ in replies] and len(replies) == 9000
     assert max(live_objects) < 30_000
+
+
+def test_wide_vectors_are_scored_in_blocks_of_few_bytes(spark):
+    def decode(vectors):
+        assert vectors.nbytes < 6 * MIB
+        return to_matrix(vectors)
+
+    hits = nearest(*on_a_line(spark, 2, 4000, dimension=512), Ranking(1, decode=decode), [])
+    assert rows(hits) == [(0, 1, "0", 0.0), (1, 1, "1", 0.0)]
