@@ -3,21 +3,32 @@
 from __future__ import annotations
 
 import sys
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from ringfence.functions.access import no_rules
 from ringfence.functions.batches import in_slices
-from ringfence.functions.vectors import to_matrix
+from ringfence.functions.vectors import from_matrix, to_matrix
 from ringfence.models.hosted import HostedChatModel
 from ringfence.operators.knn import nearest
-from ringfence.operators.scoring import Ranking
+from ringfence.operators.scoring import BlockScorer, Ranking
 from tests.compare import rows
 
 MIB = 2**20
 
 
+def with_peak(work):
+    """The result of ``work``, and the most bytes that Python and numpy held for it."""
+    tracemalloc.start()
+    try:
+        return work(), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def on_a_line(spark, n_queries, n_chunks, dimension=1):
     point = F.expr(f"array_repeat(double(id), {dimension}) AS embedding")
     queries = spark.range(n_queries).select(F.col("id").alias("query_id"), point, no_rules().alias("rules"))
@@ -53,3 +64,13 @@ def test_wide_vectors_are_scored_in_blocks_of_few_bytes(spark):
 
     hits = nearest(*on_a_line(spark, 2, 4000, dimension=512), Ranking(1, decode=decode), [])
     assert rows(hits) == [(0, 1, "0", 0.0), (1, 1, "1", 0.0)]
+
+
+def test_candidates_that_all_tie_are_measured_a_few_at_a_time():
+    corners = (np.arange(2048)[:, None] >> np.arange(11) & 1) * 2.0 - 1
+    always = {"valid_from": np.zeros(2048, dtype=int), "valid_to": np.full(2048, 9)}
+    block = pa.table({"chunk_id": [f"{n:04}" for n in range(2048)], "embedding": from_matrix(corners), **always})
+    queries = pa.table({"query_id": range(1024), "embedding": from_matrix(np.zeros((1024, 11))), "as_of": [1] * 1024})
+    hits, peak = with_peak(lambda: BlockScorer(queries, [], Ranking(2)).search([block]))
+    assert hits["chunk_id"].to_pylist() == ["0000", "0001"] * 1024
+    assert peak < 100 * MIB
