@@ -18,6 +18,8 @@ from ringfence.session import no_rows
 
 BROADCAST_SETTING = "spark.ringfence.search.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
+# What a task needs for each hit that a query may get: its bound, its row, and their copies while hits are merged.
+_HIT_BYTES = 384
 _BLOCK_ROWS = 32768
 _BLOCK_BYTES = 4 * 2**20
 
@@ -41,13 +43,13 @@ def nearest(
     Rules apply before the cut, so hidden chunks never cost a query a hit. The distance is squared
     Euclidean, and ties go to the smaller ``chunk_id``.
 
-    Queries that measure less than ``BROADCAST_SETTING`` bytes are broadcast, and the chunks are
-    searched where they lie. Otherwise both sides are shuffled into tiles by route. Either way
-    a task passes on at most ``k`` rows per query.
+    Queries that take less than ``BROADCAST_SETTING`` bytes of a task's memory, with their hits, are
+    broadcast, and the chunks are searched where they lie. Otherwise both sides are shuffled into
+    tiles by route. Either way a task passes on at most ``k`` rows per query.
     """
     queries = queries.where(is_enforceable(rule_columns))
     size, dimension, any_open, *in_use = queries.agg(
-        F.sum(_query_bytes()),
+        F.sum(_query_bytes() + ranking.k * _HIT_BYTES),
         F.max(F.size("embedding")),
         F.expr("bool_or(cardinality(rules) = 0)"),
         *(F.expr(f"bool_or(rules['{name}'] IS NOT NULL)") for name in rule_columns),

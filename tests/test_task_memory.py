@@ -13,7 +13,7 @@ from ringfence.functions.access import no_rules
 from ringfence.functions.batches import in_slices
 from ringfence.functions.vectors import from_matrix, to_matrix
 from ringfence.models.hosted import HostedChatModel
-from ringfence.operators.knn import nearest
+from ringfence.operators.knn import BROADCAST_SETTING, nearest
 from ringfence.operators.scoring import BlockScorer, Ranking
 from tests.compare import rows
 
@@ -74,3 +74,10 @@ def test_candidates_that_all_tie_are_measured_a_few_at_a_time():
     hits, peak = with_peak(lambda: BlockScorer(queries, [], Ranking(2)).search([block]))
     assert hits["chunk_id"].to_pylist() == ["0000", "0001"] * 1024
     assert peak < 100 * MIB
+
+
+def test_queries_are_broadcast_only_if_their_hits_fit_too(spark, configure, capsys):
+    configure(BROADCAST_SETTING, MIB)
+    for k, tiled in ((1, False), (100, True)):
+        nearest(*on_a_line(spark, 200, 200), Ranking(k), []).explain()
+        assert ("FlatMapCoGroupsInArrow" in capsys.readouterr().out) == tiled
