@@ -36,6 +36,8 @@ PROBE_DEPTH = 4.5
 _TRAINING_PASSES = 3
 # Widens a radius enough that its last cell is still inside when another task measures the distance.
 _RADIUS_SLACK = 1e-9
+# Ranking the cells of some searches takes over a dozen matrices of this size.
+_GAPS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -145,7 +147,7 @@ def _reach(centres: Broadcast) -> Column:
     @F.arrow_udf("struct<radius: double, cells: array<bigint>>")
     def reach(embeddings: pa.Array, occupied: pa.Array, budgets: pa.Array) -> pa.Array:
         radii, counts, visited = np.zeros(len(budgets)), np.zeros(len(budgets), dtype=int), [np.empty(0, dtype=int)]
-        for rows in row_slices(np.flatnonzero(budgets.is_valid()), len(centres.value)):
+        for rows in row_slices(np.flatnonzero(budgets.is_valid()), len(centres.value), _GAPS_AT_ONCE):
             vectors, lists = to_matrix(embeddings.take(rows)), occupied.take(rows)
             places = pc.list_parent_indices(lists).to_numpy(), lists.flatten().field("cell").to_numpy()
             gaps, sizes = np.full((len(rows), len(centres.value)), np.inf), np.zeros((len(rows), len(centres.value)))

@@ -13,6 +13,7 @@ from ringfence.functions.access import no_rules
 from ringfence.functions.batches import in_slices
 from ringfence.functions.vectors import from_matrix, to_matrix
 from ringfence.models.hosted import HostedChatModel
+from ringfence.operators import ann
 from ringfence.operators.knn import BROADCAST_SETTING, nearest
 from ringfence.operators.scoring import BlockScorer, Ranking
 from tests.compare import rows
@@ -81,3 +82,13 @@ def test_queries_are_broadcast_only_if_their_hits_fit_too(spark, configure, caps
     for k, tiled in ((1, False), (100, True)):
         nearest(*on_a_line(spark, 200, 200), Ranking(k), []).explain()
         assert ("FlatMapCoGroupsInArrow" in capsys.readouterr().out) == tiled
+
+
+def test_cells_are_ranked_for_a_few_searches_at_a_time(spark, monkeypatch):
+    centres = np.arange(1000.0)[:, None]
+    occupied = pa.array([[{"cell": cell, "n": 1} for cell in range(1000)]]).take([0] * 1000)
+    batch = from_matrix(centres), occupied, pa.array([1.0] * 1000)
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: lambda *_: function(*batch))
+    reach, peak = with_peak(lambda: ann._reach(spark.sparkContext.broadcast(centres)))
+    assert reach.field("cells").to_pylist() == [[cell] for cell in range(1000)]
+    assert peak < 20 * MIB
