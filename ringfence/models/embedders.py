@@ -15,10 +15,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringfence.functions.batches import in_slices
 from ringfence.functions.text import tokens
 from ringfence.functions.vectors import from_matrix, squared_norms
 
 _TOKEN = re.compile(r"[^\W_]+")
+# Tokens take over ten times the memory of their text.
+_TEXT_BYTES_AT_ONCE = 4 * 2**20
 
 
 class Embedder(ABC):
@@ -81,6 +84,9 @@ class HashedWords(Embedder):
         return F.arrow_udf(both, "struct<n_tokens: bigint, embedding: array<double>>")(text)
 
     def _count_by_slot(self, texts: pa.Array) -> np.ndarray:
+        return np.concatenate([self._count_slice(some) for some in in_slices(texts, _TEXT_BYTES_AT_ONCE)])
+
+    def _count_slice(self, texts: pa.Array) -> np.ndarray:
         found = hash_tokens(texts)
         places = found.rows * self.dimension + found.hashes % self.dimension
         return np.bincount(places, minlength=len(texts) * self.dimension).reshape(len(texts), self.dimension)

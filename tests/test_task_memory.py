@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ringfence.functions.access import no_rules
 from ringfence.functions.batches import in_slices
 from ringfence.functions.vectors import from_matrix, to_matrix
+from ringfence.models.embedders import HashedWords
 from ringfence.models.hosted import HostedChatModel
 from ringfence.operators import ann
 from ringfence.operators.knn import BROADCAST_SETTING, nearest
@@ -92,3 +93,11 @@ def test_cells_are_ranked_for_a_few_searches_at_a_time(spark, monkeypatch):
     reach, peak = with_peak(lambda: ann._reach(spark.sparkContext.broadcast(centres)))
     assert reach.field("cells").to_pylist() == [[cell] for cell in range(1000)]
     assert peak < 20 * MIB
+
+
+def test_long_texts_are_embedded_a_few_at_a_time():
+    model, texts = HashedWords().load(), [f"leave{number % 7} ok " * 1000 for number in range(2100)]
+    batch = pa.array(texts)
+    vectors, peak = with_peak(lambda: model(batch))
+    assert np.array_equal(vectors, np.tile(model(pa.array(texts[:7])), (300, 1)))
+    assert peak < 25 * MIB
