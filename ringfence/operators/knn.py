@@ -20,7 +20,8 @@ BROADCAST_SETTING = "spark.ringfence.search.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 # What a task needs for each hit that a query may get: its bound, its row, and their copies while hits are merged.
 _HIT_BYTES = 384
-_BLOCK_ROWS = 32768
+# Scoring holds about six copies of a block's vectors.
+_BLOCK_ROWS = 8192
 _BLOCK_BYTES = 4 * 2**20
 
 

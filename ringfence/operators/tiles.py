@@ -99,6 +99,7 @@ def map_tiles(
             .select(*payload, F.concat_ws("/", "lane", "shard", "route").alias("patch"), tile)
             .withColumn("task", F.expr(f"int(tile % {n_tasks})"))
             .repartitionById(n_tasks, "task")
+            .sortWithinPartitions("task", "tile", "patch")
         )
 
     lanes, shards = deal(left, "lane", "shard"), deal(right, "shard", "lane")

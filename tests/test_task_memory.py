@@ -101,3 +101,12 @@ def test_long_texts_are_embedded_a_few_at_a_time():
     vectors, peak = with_peak(lambda: model(batch))
     assert np.array_equal(vectors, np.tile(model(pa.array(texts[:7])), (300, 1)))
     assert peak < 25 * MIB
+
+
+def test_narrow_vectors_are_scored_in_blocks_of_few_rows(spark):
+    def decode(vectors):
+        assert len(vectors) < 20_000
+        return to_matrix(vectors)
+
+    hits = nearest(*on_a_line(spark, 2, 50_000), Ranking(1, decode=decode), [])
+    assert rows(hits) == [(0, 1, "0", 0.0), (1, 1, "1", 0.0)]
