@@ -83,9 +83,10 @@ def map_tiles(
     heaviest = grid.where(f"least(lanes, shards) > {MAX_COPIES}").orderBy(F.expr("lanes * shards").desc(), "route")
     swept = heaviest.select("route", "lanes", "shards").take(MAX_SWEEPS) if sweep else []
     grid = grid.where(~is_among("route", [row.route for row in swept]))
-    copies = grid.selectExpr("sum(n_left * shards + n_right * lanes)").first()[0] or 0
+    # Each side counts against its own size, so that long shards leave no room for more left rows than a lane.
+    load = f"sum(n_left * shards / {shape.lane_rows} + n_right * lanes / {shape.shard_rows})"
     cores = spark.sparkContext.defaultParallelism
-    n_tiles = max(math.ceil(2 * copies / (shape.lane_rows + shape.shard_rows)), cores)
+    n_tiles = max(math.ceil(grid.selectExpr(load).first()[0] or 0), cores)
     n_tasks = max(min(n_tiles, TASKS_PER_CORE * cores), n_tiles // MAX_TILES_PER_TASK)
     # The patches of a route take consecutive tiles, so those of a hot one are spread evenly.
     tile = F.expr(f"pmod(shiftright(xxhash64(route), 1) + lane * shards + shard, {n_tiles}) AS tile")

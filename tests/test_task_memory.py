@@ -17,6 +17,7 @@ from ringfence.models.hosted import HostedChatModel
 from ringfence.operators import ann
 from ringfence.operators.knn import BROADCAST_SETTING, nearest
 from ringfence.operators.scoring import BlockScorer, Ranking
+from ringfence.operators.tiles import TileShape, map_tiles
 from tests.compare import rows
 
 MIB = 2**20
@@ -110,3 +111,15 @@ def test_narrow_vectors_are_scored_in_blocks_of_few_rows(spark):
 
     hits = nearest(*on_a_line(spark, 2, 50_000), Ranking(1, decode=decode), [])
     assert rows(hits) == [(0, 1, "0", 0.0), (1, 1, "1", 0.0)]
+
+
+def test_long_shards_do_not_let_a_tile_fill_up_with_queries(spark):
+    n_routes = 50 * spark.sparkContext.defaultParallelism
+    left, right = (spark.range(n * n_routes).selectExpr(f"string(id DIV {n}) AS route", "id AS salt") for n in (8, 1))
+
+    def size(lane, _):
+        return pa.table({"n_left": [len(lane)]})
+
+    sizes = [n_left for (n_left,) in rows(map_tiles(left, right, size, "n_left bigint", TileShape(100, 100_000)))]
+    assert sum(sizes) == 8 * n_routes
+    assert max(sizes) < 300
