@@ -18,7 +18,8 @@ TABLES = ["sample_dir"] * ("TEST_DATA_DIR" in os.environ) + ["awkward_dir", "emp
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected cases, started side by side, because one small job leaves most cores idle."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.path == request.path]
+    cases = [item.callspec.params for item in own if "results" in item.fixturenames]
     folders = {case["tables"]: request.getfixturevalue(case["tables"]) for case in cases}
 
     def run(job: str, tables: str):
